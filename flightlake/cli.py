@@ -1,0 +1,305 @@
+"""The command line: one command per job.
+
+A TOPIC is `kafka://host:port/name` or a folder. A TABLE is `postgres:name`, reached as the POSTGRES_*
+environment variables say, or a Parquet folder.
+"""
+
+import argparse
+import logging
+import signal
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightlake.analytics import countries, lookups, topics
+from flightlake.functions.clock import LATENESS
+from flightlake.functions.geo import NARROW_BOX, WIDE_BOX, Box
+from flightlake.jobs import archive, snapshots
+from flightlake.jobs.batch import BatchProcessor
+from flightlake.jobs.scheduled import DailyStatistics, ScheduledSync
+from flightlake.plans import catalog
+from flightlake.records.changes import FLIGHT_STATISTICS
+from flightlake.records.markers import as_geojson
+from flightlake.schema import API_RESPONSE, ARCHIVE_ROW, WATCH_BOX
+from flightlake.session import build_session
+from flightlake.sinks.tables import write_parquet
+from flightlake.sinks.warehouse import open_warehouse
+from flightlake.sources.tables import read_archive, stream_parquet
+from flightlake.sources.topics import open_topic
+from flightlake.streaming import alerts, contact, dashboards, ingest, publish, replication
+from flightlake.streaming.job import TRIGGER_SECONDS, StreamJob
+
+Arguments = argparse.Namespace
+Option = tuple[str, dict]
+
+# Jobs that need nothing but their topic and a folder.
+MONITORS: dict[str, type[StreamJob]] = {
+    "window-stats": dashboards.WindowStats,
+    "window-stats-console": dashboards.WindowStatsConsole,
+    "event-time-windows": dashboards.EventTimeWindows,
+    "latest-state": dashboards.LatestState,
+    "suppress-resends": alerts.ResendFilter,
+    "emergency-alerts": alerts.EmergencyAlerts,
+    "contact-sessions": contact.ContactSessions,
+    "signal-loss": contact.SignalLoss,
+    "live-map": publish.LiveMap,
+    "raw-landing": ingest.RawLanding,
+}
+VIEWS: dict[str, type[StreamJob]] = {"countries": dashboards.CountryView, "sliding-hour": dashboards.SlidingHour}
+PUBLISHERS = {"processed": publish.ProcessedPublisher, "map": publish.MapPublisher}
+
+_COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], tuple[Option, ...]]] = []
+
+
+def option(name: str, help: str | None = None, **details: object) -> Option:
+    return name, {"help": help, **details}
+
+
+def command(*options: Option):
+    """Make a function a command. Its name and docstring become the command's name and help."""
+
+    def register(function):
+        _COMMANDS.append((function, options))
+        return function
+
+    return register
+
+
+def box(text: str) -> Box:
+    return {"wide": WIDE_BOX, "narrow": NARROW_BOX}.get(text) or Box(*map(float, text.split(",")))
+
+
+def instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+TOPIC = option("topic", "TOPIC to read")
+FOLDER = option("folder", "folder for the job's output and checkpoint")
+ARCHIVE = option("archive", "pattern of Parquet files with state vectors")
+RESPONSES = option("responses", "Parquet with the landed API responses")
+BOX_HELP = "wide, narrow or LAMIN,LAMAX,LOMIN,LOMAX"
+UNTIL = option("--until", "end of this run (default: now)", type=instant)
+LATE = option("--lateness", "seconds that a record may trail the newest", type=int, default=LATENESS)
+TRIGGER = (
+    option("--every", "seconds between batches", type=int, default=TRIGGER_SECONDS),
+    option("--drain", "process what has arrived, then stop", action="store_true"),
+)
+STREAM = (
+    *TRIGGER,
+    option("--start", "where a new job starts to read", choices=("earliest", "latest"), default="earliest"),
+    option("--batch-size", "records per batch (default: all that have arrived)", type=int),
+)
+RESULT = (
+    option("--output", "write the result to this new Parquet folder instead of showing it"),
+    option("--rows", "how many rows to show", type=int, default=20),
+)
+
+
+@command(
+    RESPONSES,
+    option("topic", "TOPIC to publish to"),
+    option("--box", BOX_HELP, type=box, default=WIDE_BOX),
+    option("--first", "use only this many entries of each snapshot", type=int),
+)
+def collect(spark: SparkSession, args: Arguments) -> None:
+    """Publish the states of landed API responses as messages."""
+    responses = spark.read.schema(API_RESPONSE).parquet(args.responses)
+    snapshots.collect(responses, open_topic(spark, args.topic), uuid.uuid4().hex, args.box, args.first)
+
+
+@command(RESPONSES, FOLDER, option("--box", BOX_HELP, type=box, default=NARROW_BOX))
+def export_csv(spark: SparkSession, args: Arguments) -> None:
+    """Write each landed snapshot as CSV."""
+    snapshots.export_csv(spark.read.schema(API_RESPONSE).parquet(args.responses), args.folder, args.box)
+
+
+@command(option("topic", "TOPIC to publish to"), option("values", "the messages", nargs="+"))
+def send(spark: SparkSession, args: Arguments) -> None:
+    """Send a few messages by hand."""
+    open_topic(spark, args.topic).send(args.values)
+
+
+@command(TOPIC, option("--between", "only this stretch of time", type=instant, nargs=2), *RESULT)
+def show_topic(spark: SparkSession, args: Arguments) -> None:
+    """Show a topic's records with their metadata."""
+    records = open_topic(spark, args.topic).read()
+    _deliver(topics.as_text(topics.time_range(records, *args.between) if args.between else records), args)
+
+
+@command(option("table", "TABLE to check"))
+def ping(spark: SparkSession, args: Arguments) -> None:
+    """Check that the warehouse table answers."""
+    open_warehouse(spark, args.table).ping()
+    print(f"{args.table} answers")
+
+
+@command(TOPIC, option("table", "TABLE to fill"), FOLDER, *STREAM)
+def consume(spark: SparkSession, args: Arguments) -> None:
+    """Store the first valid message of every key in the warehouse table."""
+    _follow_topics(ingest.Consumer(spark, args.folder, open_warehouse(spark, args.table)), args, args.topic)
+
+
+@command(TOPIC, FOLDER, option("--table", "TABLE for the keyed copy (default: in the folder)"), *STREAM)
+def process_stream(spark: SparkSession, args: Arguments) -> None:
+    """Feed the analytic table, the window totals and the keyed copy from the raw topic."""
+    warehouse = open_warehouse(spark, args.table) if args.table else None
+    _follow_topics(ingest.StreamingProcessor(spark, args.folder, warehouse), args, args.topic)
+
+
+@command(
+    option("kind", choices=("files", "table")),
+    option("source", "pattern of JSON-lines files, or the TABLE"),
+    FOLDER,
+    option("--days", "first and last ingestion day of the table", type=date.fromisoformat, nargs=2),
+)
+def process_batch(spark: SparkSession, args: Arguments) -> None:
+    """Load landed files or warehouse days into the analytic table, and aggregate them."""
+    processor = BatchProcessor(spark, args.folder)
+    if args.kind == "files":
+        processor.load_files(args.source).show()
+    else:
+        processor.load_table(open_warehouse(spark, args.source), *args.days).show()
+
+
+@command(option("kind", choices=PUBLISHERS), TOPIC, option("target", "TOPIC to publish to"), FOLDER, *STREAM)
+def forward(spark: SparkSession, args: Arguments) -> None:
+    """Forward raw messages to the processed topic or to the map's topic."""
+    _follow_topics(PUBLISHERS[args.kind](spark, args.folder, open_topic(spark, args.target)), args, args.topic)
+
+
+@command(option("kind", choices=MONITORS), TOPIC, FOLDER, LATE, *STREAM)
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep a dashboard, an alert table, the live map or the raw landing current."""
+    _follow_topics(MONITORS[args.kind](spark, args.folder, args.lateness), args, args.topic)
+
+
+@command(TOPIC, option("boxes", "Parquet with the watched boxes"), FOLDER, LATE, *STREAM)
+def monitor_boxes(spark: SparkSession, args: Arguments) -> None:
+    """Count the aircraft in each watched box."""
+    boxes = spark.read.schema(WATCH_BOX).parquet(args.boxes)
+    _follow_topics(dashboards.BoxOccupancy(spark, args.folder, boxes, args.lateness), args, args.topic)
+
+
+@command(TOPIC, option("changes", "TOPIC with the flight changes"), FOLDER, LATE, *STREAM)
+def monitor_delay(spark: SparkSession, args: Arguments) -> None:
+    """Measure how fast raw messages reach the processed table."""
+    _follow_topics(replication.ProcessingDelay(spark, args.folder, args.lateness), args, args.topic, args.changes)
+
+
+@command(option("kind", choices=VIEWS), option("states", "folder to which state vectors are appended"), FOLDER, LATE, *TRIGGER)
+def view(spark: SparkSession, args: Arguments) -> None:
+    """Keep country statistics current as rows are appended to the analytic table."""
+    _follow(VIEWS[args.kind](spark, args.folder, args.lateness), args, stream_parquet(spark, args.states, ARCHIVE_ROW))
+
+
+@command(option("folder", "the live map's folder"), option("moment", type=instant), option("output", "a new folder"))
+def export_map(spark: SparkSession, args: Arguments) -> None:
+    """Write the markers of one refresh of the live map as GeoJSON lines."""
+    as_geojson(publish.LiveMap(spark, args.folder).refresh(args.moment)).write.json(args.output)
+
+
+@command(TOPIC, FOLDER, option("--totals", "keep totals per country instead of whole rows", action="store_true"), *STREAM)
+def sync_flights(spark: SparkSession, args: Arguments) -> None:
+    """Keep a replica of the processed flights table in step with its change topic."""
+    job = replication.CountryTotals if args.totals else replication.ReplicaSync
+    _follow_topics(job(spark, args.folder), args, args.topic)
+
+
+@command(TOPIC, FOLDER, UNTIL)
+def sync_statistics(spark: SparkSession, args: Arguments) -> None:
+    """Merge the unread changes of the statistics table into its replica."""
+    sync = ScheduledSync(spark, args.folder, FLIGHT_STATISTICS)
+    sync.run(open_topic(spark, args.topic).read(), args.until or datetime.now(UTC))
+
+
+@command(option("table", "TABLE to read"), FOLDER, UNTIL)
+def daily_statistics(spark: SparkSession, args: Arguments) -> None:
+    """Merge newly ingested rows into the daily country statistics."""
+    DailyStatistics(spark, args.folder).run(open_warehouse(spark, args.table).read(), args.until or datetime.now(UTC))
+
+
+@command(ARCHIVE, option("table", "TABLE to fill"), option("quarantine", "folder for the refused rows"))
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Fill the warehouse table's gaps from the archive."""
+    states = read_archive(spark, args.archive)
+    archive.backfill(states, open_warehouse(spark, args.table), args.quarantine, uuid.uuid4().hex)
+
+
+@command(ARCHIVE, FOLDER, option("--day", "rewrite only this day", type=date.fromisoformat))
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the archive as day folders without exact repeats."""
+    archive.compact(read_archive(spark, args.archive), args.folder, args.day).show()
+
+
+@command(ARCHIVE)
+def archive_stats(spark: SparkSession, args: Arguments) -> None:
+    """Count the archive and show its ten leading countries."""
+    archive.analyse(spark, args.archive)
+
+
+@command(ARCHIVE, *RESULT)
+def last_hour(spark: SparkSession, args: Arguments) -> None:
+    """Show the last hour's reports and mean speed per country, busiest first."""
+    _deliver(countries.last_hour(read_archive(spark, args.archive)).orderBy("country_rank"), args)
+
+
+@command(option("by", choices=("address", "callsign")), option("value"), option("table", "TABLE to search"), *RESULT)
+def lookup(spark: SparkSession, args: Arguments) -> None:
+    """Find the stored rows of one aircraft or one flight."""
+    find = lookups.by_address if args.by == "address" else lookups.by_callsign
+    _deliver(find(open_warehouse(spark, args.table).read(), args.value), args)
+
+
+@command(option("name", "one of: %(choices)s", choices=catalog(), metavar="name"), option("data_dir"), *RESULT)
+def plan(spark: SparkSession, args: Arguments) -> None:
+    """Run any job or report over the tables of a data folder."""
+    _deliver(catalog()[args.name](spark, args.data_dir), args)
+
+
+def parse(argv: Sequence[str] | None = None) -> Arguments:
+    parser = argparse.ArgumentParser(prog="flightlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, options in _COMMANDS:
+        sub = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        sub.set_defaults(run=function)
+        for name, details in options:
+            sub.add_argument(name, **details)
+    args = parser.parse_args(argv)
+    if args.run is process_batch and (args.kind == "table") != bool(args.days):
+        parser.error("process-batch needs --days for a table, and only for a table")
+    return args
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = parse(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flightlake").setLevel(logging.INFO)
+    args.run(build_session(), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        write_parquet(result, args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _follow_topics(job: StreamJob, args: Arguments, *addresses: str) -> None:
+    streams = (
+        open_topic(job.spark, address).stream(args.start, args.batch_size, f"{job.folder}/start-{number}")
+        for number, address in enumerate(addresses)
+    )
+    _follow(job, args, *streams)
+
+
+def _follow(job: StreamJob, args: Arguments, *streams: DataFrame) -> None:
+    if args.drain:
+        job.drain(*streams)
+    else:
+        for ending in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(ending, lambda *_: job.stop())
+        job.run(*streams, every=args.every)

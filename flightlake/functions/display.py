@@ -26,7 +26,10 @@ def speed_color(speed: ColumnOrName) -> Column:
 
 
 def popup(callsign: ColumnOrName, speed: ColumnOrName, altitude: ColumnOrName) -> Column:
-    """The marker's HTML. `rint` takes halves to even; the formatter alone would take them up."""
+    """The marker's HTML, with numbers exact to 17 digits.
+
+    `rint` takes halves to even; the formatter alone would take them up.
+    """
     return F.format_string(POPUP_FORMAT, callsign, F.rint(speed), F.rint(altitude))
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StringType, StructType
 
 OBJECT = "object"
 NO_OBJECT = "no_object"
@@ -64,6 +64,9 @@ def typed_sql(variant: str, kind: DataType, quoted_numbers: bool = False) -> str
     fits = f"schema_of_variant({variant}) {_FITTING_TYPES[kind.simpleString()]}"
     if quoted_numbers and kind == DoubleType():
         fits += f" OR CAST({variant} AS STRING) RLIKE r'{_QUOTED_NUMBER}'"
+    if kind == ArrayType(IntegerType()):
+        # The cast would turn an element that is too large into null.
+        fits += f" AND TRY_CAST({variant} AS array<int>) = TRY_CAST({variant} AS array<bigint>)"
     return f"IF({fits}, TRY_CAST({variant} AS {kind.simpleString()}), NULL)"
 
 

@@ -4,3 +4,24 @@ A plan is a function `(spark, data_dir) -> DataFrame`. Plans that write do so in
 `spark.checkpoint.dir` and return what they stored. Streaming plans play the stored topics through
 the real streaming job.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("collection", "ingestion", "loads", "reports", "audits", "changes", "monitors", "flights", "learning")
+
+
+def catalog() -> dict[str, Plan]:
+    """All plans by name: the public functions of the modules above."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -50,5 +50,14 @@ def markers(records: DataFrame) -> DataFrame:
     return filled.withColumns({"color": speed_color("speed"), "popup": popup("callsign", "speed", "alt")})
 
 
+def as_geojson(markers: DataFrame) -> DataFrame:
+    """Markers as GeoJSON features, which map libraries draw as they are."""
+    return markers.select(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
+        F.struct("callsign", "speed", "alt", "color", "popup").alias("properties"),
+    )
+
+
 def _decoded(records: DataFrame) -> DataFrame:
     return records.select("*", json.decode("msg_value", MAP_RECORD))

@@ -8,12 +8,15 @@ before a crash counts as seen.
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from flightlake.functions.clock import DAY, epoch_day, in_calendar
 from flightlake.operators.picks import first_per_key
@@ -21,7 +24,7 @@ from flightlake.operators.pruning import TimeCover, time_cover
 from flightlake.schema import STATE, STATE_KEY, TEXT_LIMITS, WAREHOUSE_ROW
 from flightlake.sinks.tables import read_parquet, write_parquet
 from flightlake.sources.tables import no_rows
-from flightlake.storage import Folder
+from flightlake.storage import Folder, checkpointed
 
 # A key has at most 10 characters and a bigint, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
@@ -41,8 +44,8 @@ class Warehouse(ABC):
         """All stored rows."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
-        """Store rows whose keys are known to be new."""
+    def append(self, rows: DataFrame) -> int:
+        """Store rows whose keys are known to be new; return how many."""
 
     @abstractmethod
     def _rows_within(self, cover: TimeCover) -> DataFrame:
@@ -65,10 +68,7 @@ class Warehouse(ABC):
         seen = self._rows_within(cover).where(cover.holds("time_position")).select(key)
         if cover.rows <= MAX_BROADCAST_KEYS:
             seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
-        unseen = first_per_key(rows, key, order).join(seen, key, "left_anti")
-        saved = Observation()
-        self.append(unseen.observe(saved, F.count("*").alias("rows")))
-        return saved.get["rows"]
+        return self.append(first_per_key(rows, key, order).join(seen, key, "left_anti"))
 
 
 class ParquetWarehouse(Warehouse):
@@ -88,11 +88,14 @@ class ParquetWarehouse(Warehouse):
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, self.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         day = F.when(in_calendar("time_position"), epoch_day("time_position"))
         dated = rows.select(*self.schema.names, day.alias("position_day"))
-        in_order = dated.sortWithinPartitions("position_day", "time_position")
+        saved = Observation()
+        counted = dated.observe(saved, F.count("*").alias("rows"))
+        in_order = counted.sortWithinPartitions("position_day", "time_position")
         write_parquet(in_order, self.path, ["position_day"], mode="append")
+        return saved.get["rows"]
 
     def _rows_within(self, cover: TimeCover) -> DataFrame:
         """Names the day folders itself, because Spark would list the whole table before pruning."""
@@ -132,26 +135,53 @@ class Connection:
         return cls(f"jdbc:postgresql://{host}:{port}/{database}", login)
 
     @property
-    def has_arrays(self) -> bool:
+    def is_postgres(self) -> bool:
         return self.url.startswith("jdbc:postgresql:")
 
 
 class JdbcWarehouse(Warehouse):
-    """The table in a database. One without arrays gets `sensors` as JSON text."""
+    """The table in PostgreSQL. Another database gets standard SQL types, with `sensors` as JSON text."""
+
+    _SQL_TYPES = {
+        "bigint": "BIGINT",
+        "int": "SMALLINT",
+        "double": "DOUBLE PRECISION",
+        "boolean": "BOOLEAN",
+        "timestamp": "TIMESTAMP",
+    }
+    _CONSTRAINTS = {
+        "icao24": " NOT NULL",
+        "time_position": " NOT NULL",
+        "on_ground": " DEFAULT FALSE NOT NULL",
+        "ingestion_time": " DEFAULT CURRENT_TIMESTAMP",
+    }
+    # For recent rows, for lookups by callsign and for finding seen keys. The key serves addresses.
+    _INDEXED = ("ingestion_time", "callsign", "time_position")
 
     def __init__(self, spark: SparkSession, connection: Connection, table: str = "flights_raw"):
         self.spark, self.connection, self.table = spark, connection, table
 
     def create(self) -> None:
-        """Creates the columns with their limits. The key is kept by `append_unseen`."""
-        limits = [f"{name} VARCHAR({length})" for name, length in TEXT_LIMITS.items()]
-        writer = self._writer(no_rows(self.spark, WAREHOUSE_ROW)).mode("ignore")
-        writer.option("createTableColumnTypes", ", ".join([*limits, "position_source SMALLINT"])).save()
+        with suppress(ConnectionError):
+            return self.ping()
+        for statement in self.definition():
+            # Spark sends free-form SQL only as the prelude to a read.
+            self._reader(query="SELECT one FROM (VALUES (1)) AS t (one)", sessionInitStatement=statement).load().first()
+
+    def definition(self) -> list[str]:
+        """The statements that create the table and its indexes."""
+        types = {column.name: self._sql_type(column) for column in WAREHOUSE_ROW}
+        columns = ", ".join(f'"{name}" {kind}{self._CONSTRAINTS.get(name, "")}' for name, kind in types.items())
+        indexed = (name for name in self._INDEXED if types[name] != "CLOB")
+        return [
+            f'CREATE TABLE {self.table} ({columns}, PRIMARY KEY ("icao24", "time_position"))',
+            *(f'CREATE INDEX {self.table.replace(".", "_")}_{name} ON {self.table} ("{name}")' for name in indexed),
+        ]
 
     def ping(self) -> None:
         try:
             self._reader(query=f"SELECT 1 AS answer FROM {self.table} WHERE 1 = 0").load().isEmpty()
-        except Exception as error:
+        except (Py4JJavaError, PySparkException) as error:
             raise ConnectionError(f"{self.table} at {self.connection.url} doesn't answer") from error
 
     def read(self) -> DataFrame:
@@ -163,8 +193,14 @@ class JdbcWarehouse(Warehouse):
         start, end = _day_bounds(first, last)
         return self._scan("ingestion_time", start, end).where(_ingested_between(start, end))
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save()
+    def append(self, rows: DataFrame) -> int:
+        rows = rows.select(*WAREHOUSE_ROW.names)
+        if not self.connection.is_postgres:
+            rows = rows.withColumn("sensors", F.to_json("sensors"))
+        # The rows may stem from a read of this very table, which must be over before it changes.
+        rows = checkpointed(rows)
+        rows.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
+        return rows.count()
 
     def _rows_within(self, cover: TimeCover) -> DataFrame:
         return self._scan("time_position", cover.ranges[0][0], cover.ranges[-1][1])
@@ -173,7 +209,7 @@ class JdbcWarehouse(Warehouse):
         """The whole table, read in parallel stripes of `column` that are spread over low..high."""
         stripes = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
         rows = self._reader(dbtable=self.table, **stripes).load()
-        if not self.connection.has_arrays:
+        if not self.connection.is_postgres:
             rows = rows.withColumn("sensors", F.from_json("sensors", STATE["sensors"].dataType))
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in WAREHOUSE_ROW))
 
@@ -181,14 +217,15 @@ class JdbcWarehouse(Warehouse):
         connection = self.connection
         return {"url": connection.url, "numPartitions": connection.max_connections, **connection.properties}
 
-    def _reader(self, **options: object):
+    def _reader(self, **options: object) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(), **options)
 
-    def _writer(self, rows: DataFrame):
-        rows = rows.select(*WAREHOUSE_ROW.names)
-        if not self.connection.has_arrays:
-            rows = rows.withColumn("sensors", F.to_json("sensors"))
-        return rows.write.format("jdbc").options(**self._options(), dbtable=self.table)
+    def _sql_type(self, column: StructField) -> str:
+        if plain := self._SQL_TYPES.get(column.dataType.simpleString()):
+            return plain
+        if not self.connection.is_postgres and column.name not in STATE_KEY:
+            return "CLOB"
+        return f"VARCHAR({TEXT_LIMITS[column.name]})" if column.name in TEXT_LIMITS else "INTEGER[]"
 
 
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:

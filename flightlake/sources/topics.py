@@ -3,7 +3,9 @@
 Both give records with the columns of `schema.TOPIC_RECORD`, so no job knows which it is reading.
 """
 
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import urlsplit
 
@@ -22,6 +24,7 @@ BYTES_PER_RECORD = 50
 
 
 class Topic(ABC):
+    spark: SparkSession
     name: str
 
     @abstractmethod
@@ -42,6 +45,17 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, batch: str) -> bool:
         """Deliver the named batch of messages; false if the topic knows that it has it already."""
 
+    def send(self, values: Sequence[str]) -> None:
+        """Publish a few texts as keyless messages, for trying a pipeline out by hand."""
+        messages = self.spark.range(1).select(F.posexplode(F.lit(list(values)))).select(
+            F.lit(0).alias("msg_partition"),
+            (F.unix_micros(F.current_timestamp()) + F.col("pos")).alias("msg_offset"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("col").cast("binary").alias("msg_value"),
+            F.date_trunc("millisecond", F.current_timestamp()).alias("msg_time"),
+        )
+        self.publish(messages, uuid.uuid4().hex)
+
 
 class KafkaTopic(Topic):
     """A Kafka topic. It needs Spark's Kafka connector, and publishes at least once."""

@@ -10,7 +10,7 @@ from flightlake.functions.clock import MINUTE, plus_seconds
 from flightlake.records.states import has_key, message_fields
 from flightlake.schema import ARRIVAL_ORDER, STATE_KEY
 from flightlake.sinks.tables import AppendTable
-from flightlake.streaming.job import StreamJob, each_batch
+from flightlake.streaming.job import StreamJob, each_update
 
 # Transponder codes for hijacking, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
@@ -48,7 +48,7 @@ class _BurstJob(StreamJob):
         return self.table.read()
 
     def _append_starts(self, records: DataFrame, key: Sequence[str], quiet: int) -> DataStreamWriter:
-        return each_batch(burst_starts(records, key, quiet), self.table.append).outputMode("update")
+        return each_update(burst_starts(records, key, quiet), self.table.append, self.table.has)
 
 
 class ResendFilter(_BurstJob):

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, ways to run, and two kinds of output."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Mapping
@@ -8,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from flightlake.functions.clock import LATENESS
@@ -37,6 +39,7 @@ class StreamJob(ABC):
         self.spark, self.folder, self.lateness = spark, folder, lateness
         self.checkpoint = f"{folder}/checkpoint"
         self.counts: Counter[str] = Counter()
+        self._stopping = threading.Event()
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -52,14 +55,17 @@ class StreamJob(ABC):
         return self
 
     def run(self, *streams: DataFrame, every: int = TRIGGER_SECONDS) -> Self:
-        """Process a batch every so many seconds until interrupted, then finish what has arrived."""
+        """Process a batch every so many seconds until `stop` is called, then finish what has arrived."""
         writer = self.writer(*streams)
-        try:
-            self._follow(self._start(writer, processingTime=f"{every} seconds"))
-        except KeyboardInterrupt:
-            self._follow(self._start(writer, availableNow=True))
+        self._follow(self._start(writer, processingTime=f"{every} seconds"), until=self._stopping.is_set)
+        self._stopping.clear()
+        self._follow(self._start(writer, availableNow=True))
         return self
 
+    def stop(self) -> None:
+        """Ask `run` to end. This is safe to call from a signal handler or another thread."""
+        self._stopping.set()
+
     def play(self, replay: Replay) -> Self:
         """Process the rest of a replay, stopping and resuming from the checkpoint for each stretch."""
         writer = self.writer(*replay.streams)
@@ -75,12 +81,12 @@ class StreamJob(ABC):
         with session_settings(self.spark, {**PRUNABLE_TIMESTAMPS, IDLE_BATCHES: "false", **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def _follow(self, query: StreamingQuery) -> None:
-        """Wait for the query to end, reporting each batch; stop it if the wait is cut short."""
+    def _follow(self, query: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
+        """Report each batch until the query ends or is to end. It never outlives this call."""
         reported, ended = -1, False
         try:
             while not ended:
-                ended = query.awaitTermination(1)
+                ended = query.awaitTermination(1) or until()
                 for progress in query.recentProgress:
                     if progress.batchId > reported and "addBatch" in progress.durationMs:
                         reported = progress.batchId
@@ -88,7 +94,7 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def _report(self, progress) -> None:
+    def _report(self, progress: StreamingQueryProgress) -> None:
         counts = Counter(read=progress.numInputRows)
         if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
             counts["late_groups"] = dropped
@@ -131,7 +137,7 @@ class UpsertJob(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/table", self.columns, self.key)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self.groups(stream), self.store).outputMode("update")
+        return each_update(self.groups(stream), self.store, self.table.has)
 
     def store(self, changed: DataFrame, batch: str) -> None:
         self.table.upsert(changed, batch)
@@ -152,3 +158,18 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, str], object]) -
         process(rows, f"{query_id}-{number}")
 
     return stream.writeStream.foreachBatch(named)
+
+
+def each_update(
+    groups: DataFrame, store: Callable[[DataFrame, str], object], is_stored: Callable[[str], bool]
+) -> DataStreamWriter:
+    """Call `store` with the groups of a streaming aggregate that each batch changed."""
+
+    def process(changed: DataFrame, batch: str) -> None:
+        if is_stored(batch):
+            # Spark saves the state while it computes the rows, so a redone batch must compute them too.
+            changed.write.format("noop").mode("append").save()
+        else:
+            store(changed, batch)
+
+    return each_batch(groups, process).outputMode("update")
