@@ -42,7 +42,7 @@ def flight_audit_log(records: DataFrame) -> DataFrame:
 def operation_counts(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Records and distinct log positions per source table, UTC hour and kind of event."""
     named = (records.withColumn("source_table", F.lit(name)) for name, records in topics.items())
-    events = reduce(DataFrame.unionByName, named).select("*", json.decode("msg_value", HEADER))
+    events = json.decode(reduce(DataFrame.unionByName, named), "msg_value", HEADER)
     kind = F.when(F.col("msg_value").isNull(), "tombstone").when(F.col("json_kind") != json.OBJECT, "malformed")
     for code, name in OPERATIONS.items():
         kind = kind.when(F.col("op") == code, name)

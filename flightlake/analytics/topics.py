@@ -81,15 +81,19 @@ def late_records(records: DataFrame, allowance: int = LATENESS) -> DataFrame:
 
 
 def shape_census(records: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type in the messages: how often, since when, and if declared."""
+    """Every top-level key and JSON type in the messages: how often, since when, and if declared.
+
+    Messages come in few shapes, so those are counted first and only then taken apart into keys.
+    """
+    shapes = (
+        json.with_shape(records, "msg_value")
+        .groupBy("keys", "types")
+        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+    )
     return (
-        records.select("msg_time", F.inline(json.key_types("msg_value")))
+        shapes.select(json.shape_fields(), "messages", "first", "last")
         .groupBy("field_name", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("declared", F.col("field_name").isin(*STATE_FIELDS))
     )
 

@@ -1,10 +1,12 @@
 """JSON with exact types.
 
 `from_json` alone is too forgiving for a consumer that must say why it refused a message: it turns
-a number into text, takes a quoted "NaN" for a number, ignores what follows the first value, and
-reports a wrong type and broken syntax alike. `decode` therefore reads a value with the declared
-types first, which settles nearly all messages in one parse, and looks at the doubtful rest again
-with every field as a variant, which keeps its JSON type.
+a number into text, takes a quoted "NaN" for a number and ignores what follows the first value. Two
+changes to the text make it strict:
+
+* The value is put in an envelope, whose end the parser reaches only if the value is whole.
+* Where types are in doubt, every string gets a space after its opening quote and all fields are
+  read as text. "1" then differs from 1. A value in this form is called *marked* below.
 
 The expressions are put together as SQL text: a schema yields hundreds of nodes, and each would
 otherwise be a call into the JVM.
@@ -12,126 +14,142 @@ otherwise be a call into the JVM.
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
 OBJECT = "object"
 NO_OBJECT = "no_object"
 MALFORMED = "malformed"
 
-# For each declared type, the variant types that may be cast to it.
-_FITTING_TYPES = {
-    "string": "= 'STRING'",
-    "boolean": "= 'BOOLEAN'",
-    "int": "= 'BIGINT'",
-    "bigint": "= 'BIGINT'",
-    "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-    "array<int>": "IN ('ARRAY<BIGINT>', 'ARRAY<VOID>')",
-    "array<variant>": "LIKE 'ARRAY%'",
-}
+# The declared type for an array whose elements are left marked, to be typed one by one later.
+MARKED_ARRAY = ArrayType(StringType())
+
+# The JSON type of a marked value by its first character. Anything else is a number.
+_TYPE_BY_INITIAL = {" ": "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 _QUOTED_NUMBER = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
-def encode(fields: Sequence[str], keep_nulls: bool = True) -> Column:
+def encode(fields: Sequence[Column | str], keep_nulls: bool = True) -> Column:
     """The fields as one UTF-8 JSON object. NaN and the infinities are written in quotes."""
     options = {"ignoreNullFields": str(not keep_nulls).lower()}
     return F.to_json(F.struct(*fields), options).cast("binary")
 
 
-def decode(column: str, schema: StructType, quoted_numbers: bool = False) -> Column:
-    """Expand a column of JSON text or bytes into `json_kind`, `well_typed` and the schema's fields.
+def decode(rows: DataFrame, column: str, schema: StructType, quoted_numbers: bool = False) -> DataFrame:
+    """Add `json_kind`, `well_typed` and the schema's fields, read from a column of JSON text or bytes.
 
     `json_kind` is OBJECT, NO_OBJECT or MALFORMED. Absent and mistyped fields are null, and
     `well_typed` is true for an object without mistyped ones. With `quoted_numbers`, "12.5" fits a
-    double. The result is a generator, so later filters can't make Spark parse a value twice.
+    double. One parse with the declared types settles nearly all values; only the rest is marked.
     """
     text = f"CAST(`{column}` AS STRING)"
-    declared = _type_sql(schema, lambda kind: "variant" if kind == StringType() else kind.simpleString())
-    doubts = [doubt for value, kind in _leaves("first.value", schema) if (doubt := _doubt(value, kind))]
-    fields = _fields_sql("first.value", schema, lambda value, kind: f"CAST({value} AS {kind.simpleString()})")
+    doubts = " OR ".join(dict.fromkeys(_doubts(text, "parsed.value", schema)))
+    fields = ", ".join(f"'{name}', parsed.value.`{name}`" for name in schema.names)
     decoded = f"""
-        IF({_complete("first")} AND first.value IS NOT NULL AND is_valid_utf8({text})
-               AND ({" OR ".join(doubts) or "false"}) IS NOT TRUE,
+        IF({_is_whole("parsed")} AND parsed.value IS NOT NULL AND ({doubts}) IS NOT TRUE,
            named_struct('json_kind', '{OBJECT}', 'well_typed', true, {fields}),
-           {_second_look(text, schema, quoted_numbers)})"""
-    return F.expr(f"inline(transform(array({_parse(text, declared)}), first -> {decoded}))")
+           {_decode_marked(_marked(text), schema, quoted_numbers)})"""
+    return (
+        rows.withColumn("parsed", F.expr(_parse(text, schema.simpleString())))
+        .withColumn("decoded", F.expr(decoded))
+        # Spark can't push a later filter below a generator, where it would parse each value again.
+        .select(*rows.columns, F.inline(F.array("decoded")))
+    )
 
 
-def typed_sql(variant: str, kind: DataType, quoted_numbers: bool = False) -> str:
-    """SQL for a variant as the declared type; null if its JSON type or its size doesn't fit."""
-    fits = f"schema_of_variant({variant}) {_FITTING_TYPES[kind.simpleString()]}"
-    if quoted_numbers and kind == DoubleType():
-        fits += f" OR CAST({variant} AS STRING) RLIKE r'{_QUOTED_NUMBER}'"
-    if kind == ArrayType(IntegerType()):
-        # The cast would turn an element that is too large into null.
-        fits += f" AND TRY_CAST({variant} AS array<int>) = TRY_CAST({variant} AS array<bigint>)"
-    return f"IF({fits}, TRY_CAST({variant} AS {kind.simpleString()}), NULL)"
+def typed_sql(marked: str, kind: DataType, quoted_numbers: bool = False) -> str:
+    """SQL for a marked value as the declared type; null if its JSON type or its size doesn't fit."""
+    is_string = f"startswith({marked}, ' ')"
+    match kind:
+        case StringType():
+            return f"IF({is_string}, substring({marked}, 2), NULL)"
+        case BooleanType():
+            return f"CASE {marked} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case ArrayType():
+            return f"IF(startswith({marked}, '['), from_json({marked}, '{kind.simpleString()}'), NULL)"
+        case DoubleType():
+            fits = f"{marked} RLIKE r'{_QUOTED_NUMBER}'" if quoted_numbers else "false"
+            # A bare NaN or infinity comes back in quotes, though without the mark.
+            return f"""IF(NOT {is_string} OR {fits}, TRY_CAST(replace({marked}, '"') AS double), NULL)"""
+        case _:
+            return f"IF({is_string}, NULL, TRY_CAST({marked} AS {kind.simpleString()}))"
+
+
+def with_shape(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value is a JSON object, with its top-level `keys` and one letter each in `types`.
+
+    Objects with the same keys and types are equal in both, so they can be counted together.
+    """
+    initials = "array_join(transform(map_values(parsed.value), marked -> left(marked, 1)), '', 'n')"
+    shape = F.struct(
+        F.map_keys("parsed.value").alias("keys"),
+        F.translate(F.expr(initials), '123456789-"f', "00000000000t").alias("types"),
+    )
+    is_object = F.expr(_is_whole("parsed")) & F.col("parsed.value").isNotNull()
+    return (
+        rows.withColumn("parsed", F.expr(_parse(_marked(f"CAST(`{column}` AS STRING)"), "map<string,string>")))
+        .withColumn("shapes", F.when(is_object, F.array(shape)))
+        .select(*rows.columns, F.inline(F.coalesce("shapes", F.array())))
+    )
 
 
-def key_types(column: str) -> Column:
-    """The top-level (field_name, json_type) pairs of a JSON object, or null for any other value.
+def shape_fields() -> Column:
+    """The (field_name, json_type) rows of a shape. Of a key that is given twice, the last counts."""
+    cases = " ".join(f"WHEN '{initial}' THEN '{name}'" for initial, name in _TYPE_BY_INITIAL.items())
+    field = f"""named_struct('field_name', substring(key, 2),
+                             'json_type', CASE substring(types, i + 1, 1) {cases} ELSE 'number' END)"""
+    fields = f"transform(keys, (key, i) -> {field})"
+    last_ones = f"filter({fields}, (field, i) -> NOT array_contains(slice(keys, i + 2, size(keys)), keys[i]))"
+    return F.expr(f"inline(IF(size(array_distinct(keys)) = size(keys), {fields}, {last_ones}))")
 
-    Of a key given twice the last counts. Read as text, "1" and 1 look alike, so every string, keys
-    included, first gets a `$` after its opening quote.
-    """
-    marked = rf"""regexp_replace(try_validate_utf8(CAST(`{column}` AS STRING)),
-                                 r'"((?:[^"\\]++|\\.)*+"?)', r'"\$$1')"""
-    entries = """
-        IF(size(array_distinct(map_keys(parsed.value))) = size(parsed.value),
-           map_entries(parsed.value),
-           filter(reverse(map_entries(parsed.value)),
-                  (entry, i) -> array_position(reverse(map_keys(parsed.value)), entry.key) = i + 1))"""
-    json_type = """
-        CASE left(coalesce(entry.value, 'null'), 1)
-            WHEN '$' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-            WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
-    pair = f"named_struct('field_name', substring(entry.key, 2), 'json_type', {json_type})"
-    pairs = f"IF({_complete('parsed')}, transform({entries}, entry -> {pair}), NULL)"
-    return F.expr(_let("parsed", _parse(marked, "map<string,string>"), pairs))
-
-
-def _second_look(text: str, schema: StructType, quoted_numbers: bool) -> str:
-    """SQL that decodes a doubtful value: first its syntax, then the type of each field."""
-    json_kind = _let(
-        "syntax",
-        _parse(text, "string"),
-        rf"""CASE WHEN (is_valid_utf8({text}) AND {_complete("syntax")}) IS NOT TRUE THEN '{MALFORMED}'
-                  WHEN {text} RLIKE r'^\s*\{{' THEN '{OBJECT}' ELSE '{NO_OBJECT}' END""",
-    )
 
-    def typed(value: str, kind: DataType) -> str:
-        return typed_sql(value, kind, quoted_numbers)
+def _doubts(text: str, path: str, schema: StructType) -> Iterator[str]:
+    """SQL conditions under which the declared types may have accepted a value of another JSON type."""
+    # The value could forge the end of the envelope, or hide a key from these tests behind an escape.
+    yield f"""{text} RLIKE '"closed"'"""
+    yield rf"{text} RLIKE r'\\u00[3-7]'"
+    for value, field in _leaves(path, schema):
+        if field.dataType == StringType():
+            yield rf"""{text} RLIKE r'"{field.name}"\s*+:\s*+[^"n]'"""
+        elif field.dataType == DoubleType():
+            yield f"isnan({value} * 0)"
+        elif field.dataType == MARKED_ARRAY:
+            yield "true"
 
-    fits = " AND ".join(
-        f"({value} IS NULL OR is_variant_null({value}) OR {typed(value, kind)} IS NOT NULL)"
-        for value, kind in _leaves("second.value", schema)
-    )
-    variants = f"IF(found = '{OBJECT}', {_parse(text, _type_sql(schema, lambda _: 'variant'))}, NULL)"
-    decoded = f"""named_struct('json_kind', found,
-                               'well_typed', ({_complete("second")} AND {fits}) IS TRUE,
-                               {_fields_sql("second.value", schema, typed)})"""
-    return _let("found", json_kind, _let("second", variants, decoded))
+
+def _decode_marked(marked: str, schema: StructType, quoted_numbers: bool) -> str:
+    """SQL for the struct that `decode` expands, with each field typed from its marked text."""
+
+    def typed(value: str, field: StructField) -> str:
+        return typed_sql(value, field.dataType, quoted_numbers)
+
+    kind_by_syntax = f"""CASE WHEN {_is_whole("syntax")} IS NOT TRUE THEN '{MALFORMED}'
+                              WHEN startswith(syntax.value, '{{') THEN '{OBJECT}' ELSE '{NO_OBJECT}' END"""
+    json_kind = f"""IF({_is_whole("texts")} AND texts.value IS NOT NULL, '{OBJECT}',
+                       {_let("syntax", _parse(marked, "string"), kind_by_syntax)})"""
+    fitting = (f"({value} IS NULL OR {typed(value, field)} IS NOT NULL)" for value, field in _leaves("members", schema))
+    result = f"""named_struct('json_kind', found, 'well_typed', found = '{OBJECT}' AND texts.error IS NULL
+                              AND {" AND ".join(fitting)}, {_rebuilt("members", schema, typed)})"""
+    members = f"IF(found = '{OBJECT}', CAST(texts.value AS {_as_texts(schema)}), NULL)"
+    texts = _parse(marked, _as_texts(schema, key_mark=" "))
+    return _let("texts", texts, _let("found", json_kind, _let("members", members, result)))
 
 
-def _doubt(value: str, kind: DataType) -> str | None:
-    """SQL for a field that the first parse accepted although its JSON type may be wrong."""
-    if kind == StringType():
-        return f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"
-    if kind == DoubleType():
-        return f"isnan({value} * 0)"
-    return None
+def _marked(text: str) -> str:
+    """SQL that puts a space after every quote but the escaped ones. After a closing one it means nothing."""
+    return rf"""replace(replace({text}, '"', '" '), r'\" ', r'\"')"""
 
 
 def _parse(text: str, value_type: str) -> str:
-    """SQL that parses the text inside an envelope, whose end is reached only if the text is whole."""
-    envelope = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
+    envelope = f"""concat('{{"value":', try_validate_utf8({text}), ',"closed":true}}')"""
     return f"from_json({envelope}, 'value {value_type}, closed boolean, error string', {_OPTIONS})"
 
 
-def _complete(envelope: str) -> str:
-    return f"{envelope}.closed AND {envelope}.error IS NULL"
+def _is_whole(envelope: str) -> str:
+    return f"({envelope}.closed AND {envelope}.error IS NULL)"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -139,29 +157,28 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _leaves(path: str, schema: StructType) -> Iterator[tuple[str, DataType]]:
+def _leaves(path: str, schema: StructType) -> Iterator[tuple[str, StructField]]:
     for field in schema:
         if isinstance(field.dataType, StructType):
             yield from _leaves(f"{path}.`{field.name}`", field.dataType)
         else:
-            yield f"{path}.`{field.name}`", field.dataType
+            yield f"{path}.`{field.name}`", field
 
 
-def _type_sql(kind: DataType, leaf_type: Callable[[DataType], str]) -> str:
+def _as_texts(kind: DataType, key_mark: str = "") -> str:
     if not isinstance(kind, StructType):
-        return leaf_type(kind)
-    fields = ",".join(f"`{field.name}`:{_type_sql(field.dataType, leaf_type)}" for field in kind)
-    return f"struct<{fields}>"
+        return "string"
+    return f"struct<{','.join(f'`{key_mark}{field.name}`:{_as_texts(field.dataType, key_mark)}' for field in kind)}>"
 
 
-def _fields_sql(path: str, schema: StructType, leaf: Callable[[str, DataType], str]) -> str:
+def _rebuilt(path: str, schema: StructType, convert: Callable[[str, StructField], str]) -> str:
     """The arguments of a `named_struct` that rebuilds the struct at `path` leaf by leaf."""
     arguments = []
     for field in schema:
         value = f"{path}.`{field.name}`"
         if isinstance(field.dataType, StructType):
-            rebuilt = f"IF({value} IS NULL, NULL, named_struct({_fields_sql(value, field.dataType, leaf)}))"
+            rebuilt = f"IF({value} IS NULL, NULL, named_struct({_rebuilt(value, field.dataType, convert)}))"
         else:
-            rebuilt = leaf(value, field.dataType)
+            rebuilt = convert(value, field)
         arguments.append(f"'{field.name}', {rebuilt}")
     return ", ".join(arguments)

@@ -44,7 +44,7 @@ def check_events(records: DataFrame, table: CapturedTable, whole_before: bool =
     """
     envelope = record(HEADER, before=(table if whole_before else table.only()).row, after=table.row)
     is_delete = F.col("op") == "d"
-    events = records.select("*", json.decode("msg_value", envelope)).withColumns(
+    events = json.decode(records, "msg_value", envelope).withColumns(
         {name: F.when(is_delete, F.col("before")[name]).otherwise(F.col("after")[name]) for name in table.key}
     )
     reason = (

@@ -60,4 +60,4 @@ def as_geojson(markers: DataFrame) -> DataFrame:
 
 
 def _decoded(records: DataFrame) -> DataFrame:
-    return records.select("*", json.decode("msg_value", MAP_RECORD))
+    return json.decode(records, "msg_value", MAP_RECORD)

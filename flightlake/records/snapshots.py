@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, VariantType
+from pyspark.sql.types import LongType
 
 from flightlake.functions import json
 from flightlake.schema import STATE, record
 
-_BODY = record(time=LongType(), states=ArrayType(VariantType()))
+_BODY = record(time=LongType(), states=json.MARKED_ARRAY)
 
 
 def answered() -> Column:
@@ -20,7 +20,7 @@ def is_usable() -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its `time` and `states`; they are null where it has no such values."""
-    return responses.select("*", json.decode("body", _BODY)).drop("body", "json_kind", "well_typed")
+    return json.decode(responses, "body", _BODY).drop("body", "json_kind", "well_typed")
 
 
 def snapshot_states(snapshots: DataFrame, first: int | None = None) -> DataFrame:
@@ -34,10 +34,11 @@ def snapshot_states(snapshots: DataFrame, first: int | None = None) -> DataFrame
         f"{json.typed_sql(f'get(state, {place})', field.dataType)} AS {field.name}"
         for place, field in enumerate(STATE)
     )
-    states = F.transform(entries, lambda entry: entry.try_cast(ArrayType(VariantType())))
+    values = F.from_json("entry", json.MARKED_ARRAY)
     return (
         snapshots.where(is_usable())
-        .select(*kept, F.posexplode(states).alias("state_index", "state"))
-        .where(F.array_size("state") > 0)
+        .select(*kept, F.posexplode(entries).alias("state_index", "entry"))
+        .where(F.col("entry").startswith("[") & (F.col("entry") != "[]"))
+        .select(*kept, "state_index", F.explode(F.array(values)).alias("state"))
         .selectExpr(*kept, "state_index", *fields)
     )

@@ -54,7 +54,7 @@ def broken_limit() -> Column:
 
 def message_fields(records: DataFrame, *names: str, quoted_numbers: bool = False) -> DataFrame:
     """Add `json_kind` and the named state fields to topic records, neither cleaned nor checked."""
-    return records.select("*", json.decode("msg_value", state_subset(*names), quoted_numbers))
+    return json.decode(records, "msg_value", state_subset(*names), quoted_numbers)
 
 
 def check_messages(records: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     `reason` is null for a good line. `line_text` is kept only for the others.
     """
-    decoded = lines.select("*", json.decode("line_text", record(STATE, fetch_time=StringType()), True))
+    decoded = json.decode(lines, "line_text", record(STATE, fetch_time=StringType()), quoted_numbers=True)
     reason = (
         F.when(F.col("json_kind") != json.OBJECT, F.col("json_kind"))
         .when(~F.col("well_typed"), "bad_type")

@@ -1,8 +1,7 @@
 """Decoding and checking messages. All values here are made up, the corrupted ones on purpose."""
 
 import math
-
-from pyspark.sql import functions as F
+from json import dumps
 
 from flightlake.functions import json
 from flightlake.records.states import check_messages
@@ -22,8 +21,9 @@ def test_kind_of_value(spark):
         json.MALFORMED: [None, b"", b" ", b"{", b"{} x", b"{}{}", b"{}}", b'{"a": 1,}', b"{'a': 1}", b'{"a": 01}'],
     }
     kinds[json.MALFORMED] += [b'{"a": "\xff"}', b'{"a": "\n"}', b"\xef\xbb\xbf{}", b'{"velocity": "x", "a": tru}', b"[1"]
+    kinds[json.MALFORMED] += [b'{}, "closed": true} x']
     wanted = [(text, kind) for kind, texts in kinds.items() for text in texts]
-    decoded = values(spark, [text for text, _ in wanted]).select("*", json.decode("value", state_subset("icao24", "velocity")))
+    decoded = json.decode(values(spark, [text for text, _ in wanted]), "value", state_subset("icao24", "velocity"))
     assert_same_rows(decoded.select("value", "json_kind"), wanted)
 
 
@@ -37,21 +37,28 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark):
         "sensors": ['"[1]"', "1", '[1, "2"]', "[1.5]", "[[1]]", "[2147483648]", '[{"squawk": 1}]'],
     }
     texts = [f'{{"{name}": {value}, "squawk": "0005"}}'.encode() for name in mistyped for value in mistyped[name]]
-    decoded = values(spark, texts).select(json.decode("value", state_subset(*mistyped, "squawk")))
+    decoded = json.decode(values(spark, texts), "value", state_subset(*mistyped, "squawk")).drop("value")
     assert_same_rows(decoded, [(json.OBJECT, False, *[None] * len(mistyped), "0005")] * len(texts))
 
 
+def test_text_comes_back_exactly_whatever_quotes_and_spaces_it_holds(spark):
+    wanted = ["", " ", '"', '" ', ' "" ', "\\", '\\"', '\\" ', "\\\\", '":"', "null", "123", "[1]", "é😀"]
+    texts = [dumps({"icao24": text, "squawk": "1"}).encode() for text in wanted] + [rb'{"\u0069cao24": "\u0022 x"}']
+    decoded = json.decode(values(spark, texts), "value", state_subset("icao24"))
+    assert_same_rows(decoded.select("icao24", "well_typed"), [(text, True) for text in [*wanted, '" x']])
+
+
 def test_quoted_numbers_fit_a_double_on_request(spark):
     wanted = {'"12.5"': 12.5, '" -1e2 "': -100.0, '"NaN"': math.nan, '"-inf"': -math.inf, "NaN": math.nan, "3": 3.0}
     wanted |= dict.fromkeys(['"1d"', '"0x1p3"', '"n/a"', '""', "true"])
     texts = {f'{{"velocity": {value}}}'.encode(): number for value, number in wanted.items()}
-    decoded = values(spark, texts).select("*", json.decode("value", state_subset("velocity"), quoted_numbers=True))
+    decoded = json.decode(values(spark, texts), "value", state_subset("velocity"), quoted_numbers=True)
     assert_same_rows(decoded.drop("json_kind"), [(text, number is not None, number) for text, number in texts.items()])
 
 
 def test_key_types_tell_quoted_from_bare_values_and_keep_the_last_of_a_key(spark):
     text = rb'{"a": 1, "b": "1", "c": NaN, "d": "NaN", "e": {"x": 1, "x": 2}, "$\"": "\\", "a": [], "f": null, "": false}'
-    found = values(spark, [text, b"[1]", b'{"a": "', None]).select(F.inline(json.key_types("value")))
+    found = json.with_shape(values(spark, [text, b"[1]", b'{"a": "', None]), "value").select(json.shape_fields())
     wanted = {"a": "array", "b": "string", "c": "number", "d": "string", "e": "object", '$"': "string", "f": "null"}
     assert_same_rows(found, [*wanted.items(), ("", "boolean")])
 
