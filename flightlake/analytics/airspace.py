@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from flightlake.analytics.tracks import MAX_GAP, POSITION, TRACK, fixes
 from flightlake.functions.geo import earth_xyz, great_circle_km, on_globe
 from flightlake.functions.numbers import is_finite
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.operators.spatial import join_boxes, neighbour_candidates
-from flightlake.operators.timeline import MICROS_BITS, Timeline, previous_row
+from flightlake.operators.timeline import MICROS_BITS, Timeline, next_row, previous_row
 from flightlake.records.states import is_airborne
 from flightlake.storage import checkpointed
 
@@ -57,6 +58,7 @@ def close_approaches(
         .select("fetch_time", "icao24", *POSITION, "baro_altitude")
         .distinct()
     )
+    # A little slack keeps rounding from hiding a pair that is just within the limits.
     slack = 1.001
     axes = [*(axis / (distance_km * slack) for axis in earth_xyz()), F.col("baro_altitude") / (height * slack)]
     return (
@@ -73,23 +75,30 @@ def close_approaches(
 def poll_turnover(states: DataFrame) -> DataFrame:
     """For every poll, how many aircraft appeared and vanished since the poll before.
 
-    An aircraft stayed if it was last seen in the previous poll, the latest in which any can have
-    been. So each poll needs only the number of aircraft with its latest earlier sighting.
+    Every report speaks for its own poll and for the next, so one aggregate compares the two.
     """
-    sightings = states.select("icao24", F.unix_micros("fetch_time").alias("poll")).distinct()
-    linked = Timeline(["icao24"], "poll", MICROS_BITS).scan(sightings, seen=previous_row("poll"))
-    polls = checkpointed(
-        linked.groupBy("poll", F.col("seen.poll").alias("last_seen"))
-        .count()
+    times = states.select(F.unix_micros("fetch_time").alias("poll")).distinct()
+    linked = Timeline([], "poll", MICROS_BITS).scan(times, previous=previous_row("poll"), following=next_row("poll"))
+    polls = checkpointed(linked.selectExpr("poll", "previous.poll AS previous_poll", "following.poll AS next_poll"))
+
+    is_here, was_here = F.col("is_here"), F.col("was_here")
+    turnover = (
+        states.select("icao24", F.unix_micros("fetch_time").alias("poll"))
+        .join(broadcast_if_small(polls), "poll")
+        .selectExpr("icao24", "posexplode(array(poll, next_poll)) AS (polls_ago, poll)")
+        .groupBy("poll", "icao24")
+        .agg((F.min("polls_ago") == 0).alias("is_here"), (F.max("polls_ago") == 1).alias("was_here"))
         .groupBy("poll")
-        .agg(F.sum("count").alias("aircraft"), F.max(F.struct("last_seen", "count")).alias("latest"))
+        .agg(
+            F.count_if(is_here).alias("aircraft"),
+            F.count_if(~was_here).alias("appeared"),
+            F.count_if(~is_here).alias("vanished"),
+        )
     )
-    paired = Timeline([], "poll", MICROS_BITS).scan(polls, previous=previous_row("poll", "aircraft"))
-    stayed = F.when(F.col("latest.last_seen") == F.col("previous.poll"), F.col("latest.count")).otherwise(0)
-    return paired.select(
+    return polls.join(turnover, "poll").select(
         F.timestamp_micros("poll").alias("fetch_time"),
-        F.timestamp_micros("previous.poll").alias("previous_fetch"),
+        F.timestamp_micros("previous_poll").alias("previous_fetch"),
         "aircraft",
-        (F.col("aircraft") - stayed).alias("appeared"),
-        (F.coalesce("previous.aircraft", F.lit(0)) - stayed).alias("vanished"),
+        "appeared",
+        "vanished",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.clock import MICROS, MINUTE
 from flightlake.functions.text import nonblank
 from flightlake.operators.graphs import connected_components
+from flightlake.operators.joins import with_group_totals
 from flightlake.operators.timeline import MICROS_BITS, Timeline
 from flightlake.storage import checkpointed
 
@@ -50,16 +51,17 @@ def fleets(states: DataFrame) -> DataFrame:
     The users of a callsign are linked to the least of them, not to each other.
     """
     uses = checkpointed(states.select("icao24", nonblank("callsign").alias("name")).distinct())
-    leaders = uses.groupBy("name").agg(F.min("icao24").alias("leader"))
-    links = uses.join(leaders, "name").selectExpr("icao24 AS a", "leader AS b").where("a != b").distinct()
+    led = with_group_totals(uses.dropna(), ["name"], spread_by="icao24", leader=(F.min, "icao24"))
+    links = led.selectExpr("icao24 AS a", "leader AS b").where("a != b").distinct()
     members = (
         uses.select("icao24")
         .distinct()
         .join(connected_components(links).withColumnRenamed("node", "icao24"), "icao24", "left")
         .select("icao24", F.coalesce("component", "icao24").alias("fleet"))
     )
-    sizes = members.groupBy("fleet").agg(F.min("icao24").alias("fleet_id"), F.count("*").alias("fleet_size"))
-    return members.join(sizes, "fleet").drop("fleet")
+    return with_group_totals(
+        members, ["fleet"], spread_by="icao24", fleet_id=(F.min, "icao24"), fleet_size=(F.sum, F.lit(1))
+    ).drop("fleet")
 
 
 def _named_polls(states: DataFrame) -> DataFrame:

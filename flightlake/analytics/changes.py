@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import json
-from flightlake.functions.clock import HOUR, period_start
+from flightlake.functions.clock import HOUR, MINUTE, period_start
 from flightlake.operators.picks import last_per_key
-from flightlake.operators.timeline import LOG_POSITION_BITS, Timeline, next_row, previous_row, running_sum
+from flightlake.operators.timeline import LOG_POSITION_BITS, Timeline, next_row, running_sum
 from flightlake.records.changes import (
     CHANGE_ORDER,
     HEADER,
@@ -21,6 +21,7 @@ from flightlake.records.changes import (
     read_changes,
 )
 from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
+from flightlake.storage import checkpointed
 
 
 def flight_audit_log(records: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def flight_audit_log(records: DataFrame) -> DataFrame:
 
 def operation_counts(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Records and distinct log positions per source table, UTC hour and kind of event."""
-    named = (records.withColumn("source_table", F.lit(name)) for name, records in topics.items())
-    events = json.decode(reduce(DataFrame.unionByName, named), "msg_value", HEADER)
+    events = _headers(topics)
     kind = F.when(F.col("msg_value").isNull(), "tombstone").when(F.col("json_kind") != json.OBJECT, "malformed")
     for code, name in OPERATIONS.items():
         kind = kind.when(F.col("op") == code, name)
@@ -51,6 +51,27 @@ def operation_counts(topics: Mapping[str, DataFrame]) -> DataFrame:
     ).agg(F.count("*").alias("records"), F.count_distinct("source.lsn").alias("distinct_changes"))
 
 
+def delivery_lag(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source table and UTC hour, how long after their commit changes first reached the topic.
+
+    A change is known by its log position, and belongs to the hour of its first delivery.
+    """
+    changes = (
+        _headers(topics)
+        .where(F.col("source.lsn").isNotNull() & (F.col("source.ts_ms") >= 0))
+        .groupBy("source_table", "source.lsn")
+        .agg(F.count("*").alias("deliveries"), F.min("msg_time").alias("sent"), F.min("source.ts_ms").alias("ts_ms"))
+    )
+    lag_ms = F.unix_millis("sent") - F.col("ts_ms")
+    return changes.groupBy("source_table", period_start("sent", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.count_if(lag_ms > MINUTE * 1000).alias("over_one_minute"),
+        F.avg(lag_ms).alias("avg_lag_ms"),
+        F.max(lag_ms).alias("max_lag_ms"),
+    )
+
+
 def state_as_of(records: DataFrame, table: CapturedTable, as_of: datetime) -> DataFrame:
     """The table as it stood after the last commit at or before `as_of`."""
     committed = read_changes(records, table).where(F.col("ts_ms") <= F.unix_millis(F.lit(as_of)))
@@ -61,7 +82,7 @@ def row_history(records: DataFrame, table: CapturedTable) -> DataFrame:
     """Every version of every row, with the stretch of the log in which it was valid."""
     is_version = F.col("op") != "d"
     versions = _log_of(table).scan(
-        _once_each(read_changes(records, table), table, "after"),
+        checkpointed(_once_each(read_changes(records, table), table, "after")),
         version_no=running_sum(is_version.cast("int")),
         following=next_row("lsn", "op"),
     )
@@ -78,7 +99,6 @@ def row_history(records: DataFrame, table: CapturedTable) -> DataFrame:
 def chain_breaks(records: DataFrame, table: CapturedTable) -> DataFrame:
     """Changes that don't fit the previous change of their row, a sign that one was lost."""
     changes = _once_each(read_changes(records, table, whole_before=True), table, "before", "after")
-    chained = _log_of(table).scan(changes, previous=previous_row("lsn", "op", "after"))
     row_exists = (F.col("previous.op") != "d").eqNullSafe(True)
     problem = (
         F.when(F.col("op") == "c", F.when(row_exists, "double_create"))
@@ -86,8 +106,14 @@ def chain_breaks(records: DataFrame, table: CapturedTable) -> DataFrame:
         .when((F.col("op") == "u") & (F.col("before") != F.col("previous.after")), "stale_before")
     )
     key = [name for name in table.row.names if name in table.key]
-    found = chained.select(*key, "lsn", "op", F.col("previous.lsn").alias("previous_lsn"), problem.alias("problem"))
-    return found.where(F.col("problem").isNotNull())
+    breaks = _log_of(table).steps(changes, ("op", "after"), keep=problem.isNotNull())
+    return breaks.select(*key, "lsn", "op", F.col("previous.lsn").alias("previous_lsn"), problem.alias("problem"))
+
+
+def _headers(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """The records of all topics with their `source_table`, `op` and `source`."""
+    named = (records.withColumn("source_table", F.lit(name)) for name, records in topics.items())
+    return json.decode(reduce(DataFrame.unionByName, named), "msg_value", HEADER)
 
 
 def _once_each(changes: DataFrame, table: CapturedTable, *rows: str) -> DataFrame:

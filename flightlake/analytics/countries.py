@@ -18,7 +18,10 @@ def country_stats(states: DataFrame) -> DataFrame:
 
 
 def last_hour(states: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Reports and mean speed per country since an hour before `as_of`, by default now, ranked."""
+    """Reports and mean speed per country since an hour before `as_of`, by default now, ranked.
+
+    With a constant for `as_of`, the scan skips all older row groups.
+    """
     since = plus_seconds(F.current_timestamp() if as_of is None else as_of, -HOUR)
     recent = states.where(F.col("fetch_time") >= since).groupBy("origin_country")
     totals = recent.agg(F.count("*").alias("flight_count"), F.avg("velocity").alias("avg_velocity"))

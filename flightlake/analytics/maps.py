@@ -1,12 +1,14 @@
-"""Layers for a history map: a heat map, speed classes and an even sample of points."""
+"""Layers for a history map: a heat map, speed classes, altimeter offsets and an even sample of points."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import mean_of_totals, merged_totals, partial_totals
+from flightlake.functions.clock import HOUR, period_start
 from flightlake.functions.display import SPEED_COLORS, speed_color
 from flightlake.functions.geo import drawable, grid_cell, on_globe
 from flightlake.functions.numbers import clamp, finite
+from flightlake.records.states import is_airborne
 from flightlake.schema import STATE_KEY
 
 FINEST_CELL_MINUTES = 15
@@ -15,6 +17,10 @@ ZOOM_SHIFTS = [0, 2, 4]
 BAND_METRES = 1000
 TOP_BAND = 15
 
+# The weather explains a difference between the two altitudes only up to this many metres.
+MAX_ALTITUDE_OFFSET = 1500
+OFFSET_CELL_DEGREES = 4
+
 
 def density_grid(states: DataFrame) -> DataFrame:
     """Reports, aircraft and mean speed in cells of a quarter, one and four degrees.
@@ -52,6 +58,29 @@ def speed_classes(states: DataFrame) -> DataFrame:
     return states.groupBy(band.alias("band")).agg(*counts, F.count("*").alias("reports"))
 
 
+def altitude_offsets(states: DataFrame) -> DataFrame:
+    """How far geometric altitudes lay above barometric ones, per UTC hour and four-degree cell.
+
+    The offset follows air pressure and temperature. It turns one altitude into the other for reports
+    that carry only one.
+    """
+    offset = F.col("geo_altitude") - F.col("baro_altitude")
+    return (
+        states.where(is_airborne() & on_globe() & drawable() & (F.abs(offset) <= MAX_ALTITUDE_OFFSET))
+        .groupBy(
+            period_start("fetch_time", HOUR).alias("hour_start"),
+            grid_cell("latitude", 1 / OFFSET_CELL_DEGREES).alias("lat_cell"),
+            grid_cell("longitude", 1 / OFFSET_CELL_DEGREES).alias("lon_cell"),
+        )
+        .agg(
+            F.count("*").alias("reports"),
+            F.avg(offset).alias("avg_offset"),
+            F.min(offset).alias("min_offset"),
+            F.max(offset).alias("max_offset"),
+        )
+    )
+
+
 def sample_points(rows: DataFrame, per_cell: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of warehouse rows from every one-degree cell.
 

@@ -1,11 +1,13 @@
 """Checks on the data and on the pipeline that brought it."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from flightlake.functions.clock import MINUTE, utc_day
-from flightlake.functions.geo import extent, on_globe
 from flightlake.functions.numbers import finite
 from flightlake.operators.timeline import Timeline, running_sum
 from flightlake.records.snapshots import answered, parse_responses
@@ -17,24 +19,21 @@ COMPARED_READINGS = ("latitude", "longitude", "baro_altitude", "velocity")
 
 
 def column_profile(states: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values, range and length of each state field, in one scan.
+    """Nulls, exact distinct values, range and length of each state field.
 
-    Every row becomes 17 (field, value) pairs, which are counted per value and then per field.
+    The fields of one type are counted together, and each column is read only once.
     """
-    # A row that weighs nothing makes sure that all fields are listed even for an empty table.
-    weightless = states.sparkSession.range(1).select(F.lit(0).alias("weight"))
-    rows = states.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-    pairs = rows.select("weight", F.inline(F.array(*map(_profiled_value, range(len(STATE)), STATE))))
-    values = pairs.groupBy(*pairs.columns[1:]).agg(F.sum("weight").alias("rows"))
-
-    is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
-    number = F.coalesce(F.col("whole").cast("double"), finite("real"))
+    kinds = dict.fromkeys(field.dataType for field in STATE)
+    counts = (_value_counts(states, [field.name for field in STATE if field.dataType == kind], kind) for kind in kinds)
+    # Rows that count nothing make sure that all fields are listed even for an empty table.
+    listed = states.sparkSession.range(len(STATE), numPartitions=1).selectExpr("int(id) AS place", "0L AS rows")
+    values = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), counts, listed)
     profile = values.groupBy("place").agg(
         F.sum("rows").alias("total_rows"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_rows"),
-        F.count_if(~is_null).alias("distinct_values"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+        F.sum(F.when(F.col("is_null"), F.col("rows")).otherwise(0)).alias("null_rows"),
+        F.count_if(~F.col("is_null")).alias("distinct_values"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
         F.max("length").alias("max_length"),
     )
     return profile.select(F.get(F.lit(STATE.names), "place").alias("field_name"), *profile.columns[1:])
@@ -124,34 +123,17 @@ def ingest_delay(rows: DataFrame) -> DataFrame:
     )
 
 
-def receiver_coverage(states: DataFrame) -> DataFrame:
-    """What each receiver heard, over which area, and what no other receiver heard."""
-    heard = states.where(F.col("sensors").isNotNull()).withColumn("ids", F.array_distinct(F.array_compact("sensors")))
-    return (
-        heard.withColumn("alone", F.array_size("ids") == 1)
-        .withColumn("sensor_id", F.explode("ids"))
-        .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_distinct("icao24").alias("aircraft"),
-            F.count_if("alone").alias("sole_reports"),
-            *extent(F.when(on_globe(), F.col("latitude")), F.when(on_globe(), F.col("longitude"))),
-        )
-    )
-
-
-def _profiled_value(place: int, field: StructField) -> Column:
-    """A field's value in the one struct type that all fields share."""
-    slots = {"text": "string(NULL)", "whole": "bigint(NULL)", "real": "double(NULL)", "length": "int(NULL)"}
-    match field.dataType:
+def _value_counts(states: DataFrame, names: Sequence[str], kind: DataType) -> DataFrame:
+    """One row per distinct value of the named fields, with its field's `place` and what the profile needs."""
+    value = F.col("value")
+    pairs = (F.struct(F.lit(STATE.names.index(name)).alias("place"), F.col(name).alias("value")) for name in names)
+    counts = states.select(F.inline(F.array(*pairs))).groupBy("place", value).agg(F.count("*").alias("rows"))
+    traits = {"is_null": value.isNull()}
+    match kind:
+        case NumericType():
+            traits["number"] = finite(value.cast("double"))
         case StringType():
-            slots.update(text=field.name, length=f"length({field.name})")
+            traits["length"] = F.length(value)
         case ArrayType():
-            slots.update(text=f"string({field.name})", length=f"array_size({field.name})")
-        case BooleanType():
-            slots.update(text=f"string({field.name})")
-        case DoubleType():
-            slots.update(real=field.name)
-        case _:
-            slots.update(whole=f"bigint({field.name})")
-    return F.expr(f"struct({place} AS place, {', '.join(f'{sql} AS {slot}' for slot, sql in slots.items())})")
+            traits["length"] = F.array_size(value)
+    return counts.withColumns(traits).drop("value")

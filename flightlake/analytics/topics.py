@@ -1,21 +1,26 @@
 """Inspecting a topic: its partitions, its order and what its messages hold."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import json
-from flightlake.functions.clock import HOUR, LATENESS, WINDOW, millis_between, period_start, plus_seconds
+from flightlake.functions.clock import LATENESS, WINDOW, millis_between, period_start, plus_seconds
 from flightlake.functions.columns import any_of
 from flightlake.functions.display import received_line, send_line
 from flightlake.functions.text import utf8_text
 from flightlake.operators.timeline import OFFSET_BITS, Timeline, max_before
-from flightlake.records.states import SKIPPED, check_messages, has_key, message_fields
+from flightlake.records.shapes import shape_fields, with_shape
+from flightlake.records.states import has_key, message_fields
 from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
 
 MAX_LISTED_PARTITIONS = 128
 
+# Lateness allowances worth comparing, in seconds.
+ALLOWANCES = (0, 10, 30, 60, 120, 300, 600, 1800)
+
 
 def partition_summary(records: DataFrame) -> DataFrame:
     """Offsets, gaps, volume and share of the records for every partition."""
@@ -68,16 +73,31 @@ def as_text(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame, allowance: int = LATENESS) -> DataFrame:
     """Records more than `allowance` seconds behind their partition, and whether their window had closed."""
-    partitions = Timeline(["msg_partition"], "msg_offset", OFFSET_BITS)
-    clocked = partitions.scan(records.select(*RECORD_ID, "msg_time"), newest_before=max_before(F.col("msg_time")))
-    watermark = plus_seconds("newest_before", -allowance)
-    return clocked.where(F.col("msg_time") < watermark).select(
-        *RECORD_ID,
-        "msg_time",
-        "newest_before",
-        millis_between("msg_time", "newest_before").alias("lag_ms"),
-        (watermark >= plus_seconds(period_start("msg_time", WINDOW), WINDOW)).alias("window_closed"),
+    return (
+        _with_newest_before(records)
+        .where(_is_late(allowance))
+        .select(
+            *RECORD_ID,
+            "msg_time",
+            "newest_before",
+            millis_between("msg_time", "newest_before").alias("lag_ms"),
+            _window_closed(allowance).alias("window_closed"),
+        )
+    )
+
+
+def allowance_tradeoff(records: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """For each lateness allowance, how many records would be late, and how many would miss their window."""
+    outcomes = (
+        F.struct(
+            F.lit(allowance).alias("allowance_seconds"),
+            F.count("*").alias("records"),
+            F.count_if(_is_late(allowance)).alias("late_records"),
+            F.count_if(_window_closed(allowance)).alias("lost_records"),
+        )
+        for allowance in allowances
     )
+    return _with_newest_before(records).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def shape_census(records: DataFrame) -> DataFrame:
@@ -86,12 +106,12 @@ def shape_census(records: DataFrame) -> DataFrame:
     Messages come in few shapes, so those are counted first and only then taken apart into keys.
     """
     shapes = (
-        json.with_shape(records, "msg_value")
+        with_shape(records, "msg_value")
         .groupBy("keys", "types")
         .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
     )
     return (
-        shapes.select(json.shape_fields(), "messages", "first", "last")
+        shapes.select(shape_fields(), "messages", "first", "last")
         .groupBy("field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("declared", F.col("field_name").isin(*STATE_FIELDS))
@@ -128,36 +148,15 @@ def log_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def ingest_counters(records: DataFrame) -> DataFrame:
-    """Per UTC hour, what the consumer does with the messages: skip, quarantine, drop or save them.
+def _with_newest_before(records: DataFrame) -> DataFrame:
+    """Each record's place and time, with the greatest time at a smaller offset of its partition."""
+    partitions = Timeline(["msg_partition"], "msg_offset", OFFSET_BITS)
+    return partitions.scan(records.select(*RECORD_ID, "msg_time"), newest_before=max_before(F.col("msg_time")))
 
-    A key is saved in the first hour that has a valid message for it, so the window sees one row per
-    key and hour. Messages that aren't valid share a null key, with two rows an hour.
-    """
-    valid = F.col("reason").isNull()
-    tallies = (
-        check_messages(records)
-        .groupBy(
-            *(F.when(valid, F.col(name)).alias(name) for name in STATE_KEY),
-            period_start("msg_time", HOUR).alias("hour_start"),
-            (F.col("reason") == SKIPPED).alias("chatter"),
-        )
-        .count()
-    )
-    first_hour = F.min("hour_start").over(Window.partitionBy(*STATE_KEY))
-    saved = F.count_if(has_key() & (F.col("hour_start") == F.col("first_hour")))
 
-    def messages(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _is_late(allowance: int) -> Column:
+    return F.col("msg_time") < plus_seconds("newest_before", -allowance)
 
-    return (
-        tallies.withColumn("first_hour", first_hour)
-        .groupBy("hour_start")
-        .agg(
-            F.sum("count").alias("received"),
-            messages(F.col("chatter")).alias("skipped"),
-            messages(~F.col("chatter")).alias("quarantined"),
-            (messages(has_key()) - saved).alias("duplicates"),
-            saved.alias("saved"),
-        )
-    )
+
+def _window_closed(allowance: int) -> Column:
+    return plus_seconds("newest_before", -allowance) >= plus_seconds(period_start("msg_time", WINDOW), WINDOW)

@@ -1,4 +1,4 @@
-"""What each aircraft did over time: its flights, movements and path.
+"""Where each aircraft went: its fixes, the hops between them, and lighter forms of its track.
 
 Many aircraft send one factory-default address, so no step here puts an address's rows in one task.
 """
@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.clock import epoch_day, in_calendar
 from flightlake.functions.geo import great_circle_km, on_globe, wrap_degrees
-from flightlake.functions.numbers import finite
 from flightlake.operators.picks import first_per_key
-from flightlake.operators.sessions import session_spans, with_session
+from flightlake.operators.sessions import with_session
 from flightlake.operators.simplify import POINTS_PER_PIECE, simplify
-from flightlake.operators.timeline import Timeline, previous_row
-from flightlake.records.states import has_key, is_airborne
+from flightlake.operators.timeline import Timeline
+from flightlake.records.states import has_key
 from flightlake.schema import STATE_KEY
 
 # A longer silence, in seconds, ends a flight or a track; a greater speed, in m/s, is impossible.
 MAX_GAP = 900
 MAX_SPEED = 400
 
-# A step of a circle takes at most this many seconds and turns at least this many degrees.
-MAX_TURN_SECONDS = 120
-MIN_TURN_DEGREES = 10
-
 TRACK = Timeline(["icao24"], "time_position")
 POSITION = ("latitude", "longitude")
 
@@ -34,20 +29,22 @@ def fixes(states: DataFrame) -> DataFrame:
     return first_per_key(positioned, STATE_KEY, POSITION)
 
 
-def with_hop(paired: DataFrame) -> DataFrame:
-    """Add the `seconds`, `distance_km` and `implied_speed` of the hop from the `previous` fix."""
+def hop() -> dict[str, Column]:
+    """The `seconds`, `distance_km` and `implied_speed` of the hop from the `previous` fix."""
     time, previous_time = F.col("time_position"), F.col("previous.time_position")
-    hop = {
-        "seconds": F.coalesce(F.try_subtract(time, previous_time), time.cast("double") - previous_time),
-        "distance_km": great_circle_km("previous.latitude", "previous.longitude", *POSITION),
-    }
-    return paired.withColumns(hop).withColumn("implied_speed", F.col("distance_km") * 1000 / F.col("seconds"))
+    seconds = F.coalesce(F.try_subtract(time, previous_time), time.cast("double") - previous_time)
+    distance_km = great_circle_km("previous.latitude", "previous.longitude", *POSITION)
+    return {"seconds": seconds, "distance_km": distance_km, "implied_speed": distance_km * 1000 / seconds}
+
+
+def with_hop(paired: DataFrame) -> DataFrame:
+    return paired.withColumns(hop())
 
 
 def position_jumps(states: DataFrame) -> DataFrame:
     """The hops between consecutive fixes that no aircraft could have flown."""
-    hops = with_hop(TRACK.scan(fixes(states), previous=previous_row("time_position", *POSITION)))
-    return hops.where(F.col("implied_speed") > MAX_SPEED).select(
+    jumps = TRACK.steps(fixes(states), POSITION, keep=hop()["implied_speed"] > MAX_SPEED)
+    return with_hop(jumps).select(
         *STATE_KEY, F.col("previous.time_position").alias("previous_time"), "distance_km", "implied_speed"
     )
 
@@ -69,66 +66,6 @@ def daily_distance(states: DataFrame) -> DataFrame:
     )
 
 
-def flight_sessions(states: DataFrame) -> DataFrame:
-    """One row per flight: airborne contacts of an aircraft without a gap over MAX_GAP."""
-    contacts = states.where(F.col("last_contact").isNotNull() & is_airborne())
-    spans = session_spans(
-        contacts,
-        "icao24",
-        "last_contact",
-        MAX_GAP,
-        # A span has fewer than MAX_GAP different seconds, which bounds the set.
-        F.size(F.collect_set("last_contact")).alias("contacts"),
-        F.max(finite("baro_altitude")).alias("max_altitude"),
-        F.max(finite("velocity")).alias("max_velocity"),
-    )
-    return spans.groupBy("icao24", F.col("session_no").alias("flight_no")).agg(
-        F.min("span_start").alias("start_time"),
-        F.max("span_end").alias("end_time"),
-        F.sum("contacts").alias("contacts"),
-        F.max("max_altitude").alias("max_altitude"),
-        F.max("max_velocity").alias("max_velocity"),
-    )
-
-
-def takeoffs_and_landings(rows: DataFrame) -> DataFrame:
-    """Every change of the ground flag between two warehouse rows at most MAX_GAP apart."""
-    details = ("callsign", *POSITION)
-    paired = TRACK.with_previous(rows, ("on_ground", *details), within=MAX_GAP)
-    landed = F.col("on_ground")
-    return paired.where(landed != F.col("previous.on_ground")).select(
-        *STATE_KEY,
-        F.when(landed, "landing").otherwise("takeoff").alias("movement"),
-        (F.col("time_position") - F.col("previous.time_position")).alias("gap_seconds"),
-        *(F.when(landed, F.col(name)).otherwise(F.col("previous")[name]).alias(name) for name in details),
-    )
-
-
-def holding_patterns(rows: DataFrame) -> DataFrame:
-    """Runs of warehouse rows in which an aircraft kept turning one way for a full circle or more."""
-    headings = rows.where(~F.col("on_ground") & F.col("true_track").between(0, 360)).select(
-        *STATE_KEY, F.floor("true_track").alias("heading")
-    )
-    turn = F.pmod(F.col("heading") - F.col("previous.heading") + 179, F.lit(360)) - 179
-    steps = (
-        TRACK.with_previous(headings, ["heading"], within=MAX_TURN_SECONDS)
-        .withColumns({"turn": turn, "began": F.col("previous.time_position")})
-        .where(F.abs("turn") >= MIN_TURN_DEGREES)
-    )
-
-    def keeps_turning(before: Column, step: Column) -> Column:
-        return (step["began"] == before["time_position"]) & (step["turn"] * before["turn"] > 0)
-
-    runs = TRACK.runs(steps, ["began", "turn"], keeps_turning, amount=F.col("turn"))
-    return runs.where(F.abs("total") >= 360).select(
-        "icao24",
-        F.col("head.began").alias("start_time"),
-        F.col("tail.time_position").alias("end_time"),
-        F.when(F.col("total") > 0, "right").otherwise("left").alias("direction"),
-        F.abs("total").alias("degrees_turned"),
-    )
-
-
 def resample(states: DataFrame, step: int = 30, max_gap: int = 300) -> DataFrame:
     """Positions at multiples of `step` seconds, interpolated across gaps of up to `max_gap`."""
     paired = TRACK.with_previous(fixes(states), POSITION, within=max_gap)
@@ -152,7 +89,7 @@ def resample(states: DataFrame, step: int = 30, max_gap: int = 300) -> DataFrame
 def simplified(rows: DataFrame, tolerance: float = 0.01, points_per_piece: int = POINTS_PER_PIECE) -> DataFrame:
     """The warehouse positions needed to draw every track to within `tolerance` degrees."""
     positions = rows.where(on_globe()).select(*STATE_KEY, *POSITION)
-    points = with_session(positions, "icao24", "time_position", MAX_GAP).selectExpr(
+    points = with_session(positions, ["icao24"], "time_position", MAX_GAP).selectExpr(
         "icao24 AS owner",
         "session_start AS line_start",
         "session_rows AS line_points",

@@ -1,5 +1,7 @@
 """UTC days, hours and windows, worked out from epoch seconds."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,21 @@ def epoch_day(epoch_seconds: ColumnOrName) -> Column:
 
 
 def utc_day(timestamp: ColumnOrName) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
     return epoch_day(F.unix_seconds(timestamp))
 
 
+def midnight(day: date) -> datetime:
+    """The moment at which the UTC day begins."""
+    return datetime.combine(day, time(), UTC)
+
+
+def on_days(timestamp: ColumnOrName, first: date, last: date) -> Column:
+    """Whether the timestamp falls on those UTC days or between them, in a form that reaches the scan."""
+    moment = as_column(timestamp)
+    return (moment >= F.lit(midnight(first))) & (moment < F.lit(midnight(last + timedelta(days=1))))
+
+
 def period_start(timestamp: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned period of that length which holds the timestamp."""
     epoch = F.unix_seconds(timestamp)

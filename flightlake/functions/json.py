@@ -1,35 +1,41 @@
-"""JSON with exact types.
+"""Reading and writing JSON with exact types.
 
-`from_json` alone is too forgiving for a consumer that must say why it refused a message: it turns
-a number into text, takes a quoted "NaN" for a number and ignores what follows the first value. Two
-changes to the text make it strict:
+`from_json` alone is too forgiving for a consumer that must say why it refused a message. It ignores
+whatever follows the first value, reads the number 123 as the text "123", and takes a quoted "NaN"
+for a number. Two changes to the text make it strict:
 
-* The value is put in an envelope, whose end the parser reaches only if the value is whole.
-* Where types are in doubt, every string gets a space after its opening quote and all fields are
-  read as text. "1" then differs from 1. A value in this form is called *marked* below.
+* The text goes into an *envelope*, `{"value": [text], "end": true}`. The parser reaches the end,
+  with one element in the array, only if the text is exactly one whole value.
+* Where types are in doubt, every string gets a *mark*: a space after its opening quote. Read as
+  text, the string "1" then gives ` 1` and the number gives `1`, so the first character tells the type.
 
-The expressions are put together as SQL text: a schema yields hundreds of nodes, and each would
-otherwise be a call into the JVM.
+The expressions are put together as SQL text. A schema yields hundreds of nodes, and as `Column`
+objects each of them would be a call into the JVM.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
 
+# The values of the column `json_kind`.
 OBJECT = "object"
 NO_OBJECT = "no_object"
 MALFORMED = "malformed"
 
-# The declared type for an array whose elements are left marked, to be typed one by one later.
-MARKED_ARRAY = ArrayType(StringType())
+MARK = " "
 
-# The JSON type of a marked value by its first character. Anything else is a number.
-_TYPE_BY_INITIAL = {" ": "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# Declare an array of mixed types like this. Its elements stay marked until `by_position` types them.
+MIXED_ARRAY = ArrayType(StringType())
 
 _QUOTED_NUMBER = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
+_ESCAPED_LETTER_OR_DIGIT = r"\\u00[3-7]"
+
+# No message can know this key, so none can close the envelope early.
+_END = f"end_{uuid.uuid4().hex[:8]}"
+_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
 def encode(fields: Sequence[Column | str], keep_nulls: bool = True) -> Column:
@@ -41,144 +47,133 @@ def encode(fields: Sequence[Column | str], keep_nulls: bool = True) -> Column:
 def decode(rows: DataFrame, column: str, schema: StructType, quoted_numbers: bool = False) -> DataFrame:
     """Add `json_kind`, `well_typed` and the schema's fields, read from a column of JSON text or bytes.
 
-    `json_kind` is OBJECT, NO_OBJECT or MALFORMED. Absent and mistyped fields are null, and
-    `well_typed` is true for an object without mistyped ones. With `quoted_numbers`, "12.5" fits a
-    double. One parse with the declared types settles nearly all values; only the rest is marked.
+    Absent and mistyped fields are null, and `well_typed` is true for an object without a mistyped
+    top-level field. With `quoted_numbers`, "12.5" fits a double.
+
+    One parse with the declared types settles nearly all values. Only the rest is read field by field.
     """
-    text = f"CAST(`{column}` AS STRING)"
-    doubts = " OR ".join(dict.fromkeys(_doubts(text, "parsed.value", schema)))
-    fields = ", ".join(f"'{name}', parsed.value.`{name}`" for name in schema.names)
-    decoded = f"""
-        IF({_is_whole("parsed")} AND parsed.value IS NOT NULL AND ({doubts}) IS NOT TRUE,
-           named_struct('json_kind', '{OBJECT}', 'well_typed', true, {fields}),
-           {_decode_marked(_marked(text), schema, quoted_numbers)})"""
-    return (
-        rows.withColumn("parsed", F.expr(_parse(text, schema.simpleString())))
-        .withColumn("decoded", F.expr(decoded))
-        # Spark can't push a later filter below a generator, where it would parse each value again.
-        .select(*rows.columns, F.inline(F.array("decoded")))
-    )
-
-
-def typed_sql(marked: str, kind: DataType, quoted_numbers: bool = False) -> str:
+    text = _as_text(column)
+    # The doubts look for keys by name, so a key that is spelled with an escape could hide from them.
+    doubts = " OR ".join([f"{text} RLIKE r'{_ESCAPED_LETTER_OR_DIGIT}'", *_doubts(text, "parsed", schema)])
+    fields = {name: f"parsed.`{name}`" for name in schema.names}
+    decoded = f"""IF(parsed IS NOT NULL AND ({doubts}) IS NOT TRUE,
+                     {_struct({"json_kind": f"'{OBJECT}'", "well_typed": "true", **fields})},
+                     {_by_field(text, schema, quoted_numbers)})"""
+    parsed = rows.withColumn("parsed", F.expr(_parse(_if_utf8(text), schema.simpleString())))
+    return parsed.select(*rows.columns, _expand(decoded))
+
+
+def decode_by_field(rows: DataFrame, column: str, schema: StructType, quoted_numbers: bool = False) -> DataFrame:
+    """`decode` without its shortcut. Only this one takes a schema with a MIXED_ARRAY."""
+    return rows.select("*", _expand(_by_field(_as_text(column), schema, quoted_numbers)))
+
+
+def by_position(array: str, schema: StructType) -> list[Column]:
+    """The elements of a MIXED_ARRAY column as the schema's fields; null where absent or mistyped."""
+    return [
+        F.expr(f"{_typed(f'get(`{array}`, {place})', field.dataType)} AS `{field.name}`")
+        for place, field in enumerate(schema)
+    ]
+
+
+def marked_members(column: str) -> Column:
+    """An object's top-level keys and values as a map of marked texts; null for anything but an object."""
+    return F.expr(_parse(_marked(_if_utf8(_as_text(column))), "map<string,string>"))
+
+
+def _parse(text: str, value_type: str, if_null: str = "NULL") -> str:
+    """SQL for the text's value; null unless it is whole and of that type. JSON null gives `if_null`."""
+    envelope = f"""concat('{{"value":[', {text}, '],"{_END}":true}}')"""
+    parsed = f"from_json({envelope}, 'value array<{value_type}>, {_END} boolean, error string', {_STRICT})"
+    is_whole = f"envelope.{_END} AND envelope.error IS NULL AND size(envelope.value) = 1"
+    return _let("envelope", parsed, f"IF({is_whole}, coalesce(envelope.value[0], {if_null}), NULL)")
+
+
+def _doubts(text: str, parsed: str, schema: StructType) -> Iterator[str]:
+    """SQL conditions under which the declared types may have accepted a value of another JSON type."""
+    for field in schema:
+        value = f"{parsed}.`{field.name}`"
+        match field.dataType:
+            case StructType():
+                yield from _doubts(text, value, field.dataType)
+            case StringType():
+                yield rf"""{text} RLIKE r'"{field.name}"\s*+:\s*+[^"n]'"""
+            case DoubleType():
+                yield f"isnan({value} * 0)"
+
+
+def _by_field(text: str, schema: StructType, quoted_numbers: bool) -> str:
+    """SQL for the decoded struct. Fields are read as marked texts, so a mistyped one spares the others."""
+    marked = _marked(_if_utf8(text))
+    json_kind = f"""CASE WHEN texts IS NOT NULL THEN '{OBJECT}'
+                         WHEN {_parse(marked, "string", if_null="'null'")} IS NOT NULL THEN '{NO_OBJECT}'
+                         ELSE '{MALFORMED}' END"""
+    fields = _typed_fields("texts", schema, quoted_numbers)
+    fitting = (f"(texts.`{MARK}{name}` IS NULL OR {value} IS NOT NULL)" for name, value in fields.items())
+    decoded = _struct({"json_kind": json_kind, "well_typed": " AND ".join(["texts IS NOT NULL", *fitting]), **fields})
+    return _let("texts", _parse(marked, _texts_type(schema)), decoded)
+
+
+def _typed(marked: str, kind: DataType, quoted_numbers: bool = False) -> str:
     """SQL for a marked value as the declared type; null if its JSON type or its size doesn't fit."""
-    is_string = f"startswith({marked}, ' ')"
+    is_string = f"startswith({marked}, '{MARK}')"
     match kind:
         case StringType():
             return f"IF({is_string}, substring({marked}, 2), NULL)"
         case BooleanType():
             return f"CASE {marked} WHEN 'true' THEN true WHEN 'false' THEN false END"
-        case ArrayType():
-            return f"IF(startswith({marked}, '['), from_json({marked}, '{kind.simpleString()}'), NULL)"
         case DoubleType():
-            fits = f"{marked} RLIKE r'{_QUOTED_NUMBER}'" if quoted_numbers else "false"
+            fits = f"NOT {is_string} OR {marked} RLIKE r'{_QUOTED_NUMBER}'" if quoted_numbers else f"NOT {is_string}"
             # A bare NaN or infinity comes back in quotes, though without the mark.
-            return f"""IF(NOT {is_string} OR {fits}, TRY_CAST(replace({marked}, '"') AS double), NULL)"""
+            return f"""IF({fits}, TRY_CAST(replace({marked}, '"') AS double), NULL)"""
+        case StructType():
+            fields = _struct(_typed_fields("texts", kind, quoted_numbers))
+            texts = f"from_json({marked}, '{_texts_type(kind)}')"
+            return f"IF(startswith({marked}, '{{'), {_let('texts', texts, fields)}, NULL)"
+        case ArrayType():
+            elements = f"from_json({marked}, '{kind.simpleString()}')"
+            if isinstance(kind.elementType, ArrayType):
+                # An element that is no array becomes null, instead of spoiling the whole list.
+                one_by_one = f"transform({_typed(marked, MIXED_ARRAY)}, item -> {_typed('item', kind.elementType)})"
+                elements = f"coalesce({elements}, {one_by_one})"
+            return f"IF(startswith({marked}, '['), {elements}, NULL)"
         case _:
             return f"IF({is_string}, NULL, TRY_CAST({marked} AS {kind.simpleString()}))"
 
 
-def with_shape(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value is a JSON object, with its top-level `keys` and one letter each in `types`.
+def _typed_fields(texts: str, schema: StructType, quoted_numbers: bool) -> dict[str, str]:
+    return {field.name: _typed(f"{texts}.`{MARK}{field.name}`", field.dataType, quoted_numbers) for field in schema}
 
-    Objects with the same keys and types are equal in both, so they can be counted together.
-    """
-    initials = "array_join(transform(map_values(parsed.value), marked -> left(marked, 1)), '', 'n')"
-    shape = F.struct(
-        F.map_keys("parsed.value").alias("keys"),
-        F.translate(F.expr(initials), '123456789-"f', "00000000000t").alias("types"),
-    )
-    is_object = F.expr(_is_whole("parsed")) & F.col("parsed.value").isNotNull()
-    return (
-        rows.withColumn("parsed", F.expr(_parse(_marked(f"CAST(`{column}` AS STRING)"), "map<string,string>")))
-        .withColumn("shapes", F.when(is_object, F.array(shape)))
-        .select(*rows.columns, F.inline(F.coalesce("shapes", F.array())))
-    )
-
-
-def shape_fields() -> Column:
-    """The (field_name, json_type) rows of a shape. Of a key that is given twice, the last counts."""
-    cases = " ".join(f"WHEN '{initial}' THEN '{name}'" for initial, name in _TYPE_BY_INITIAL.items())
-    field = f"""named_struct('field_name', substring(key, 2),
-                             'json_type', CASE substring(types, i + 1, 1) {cases} ELSE 'number' END)"""
-    fields = f"transform(keys, (key, i) -> {field})"
-    last_ones = f"filter({fields}, (field, i) -> NOT array_contains(slice(keys, i + 2, size(keys)), keys[i]))"
-    return F.expr(f"inline(IF(size(array_distinct(keys)) = size(keys), {fields}, {last_ones}))")
-
-
-def _doubts(text: str, path: str, schema: StructType) -> Iterator[str]:
-    """SQL conditions under which the declared types may have accepted a value of another JSON type."""
-    # The value could forge the end of the envelope, or hide a key from these tests behind an escape.
-    yield f"""{text} RLIKE '"closed"'"""
-    yield rf"{text} RLIKE r'\\u00[3-7]'"
-    for value, field in _leaves(path, schema):
-        if field.dataType == StringType():
-            yield rf"""{text} RLIKE r'"{field.name}"\s*+:\s*+[^"n]'"""
-        elif field.dataType == DoubleType():
-            yield f"isnan({value} * 0)"
-        elif field.dataType == MARKED_ARRAY:
-            yield "true"
-
-
-def _decode_marked(marked: str, schema: StructType, quoted_numbers: bool) -> str:
-    """SQL for the struct that `decode` expands, with each field typed from its marked text."""
-
-    def typed(value: str, field: StructField) -> str:
-        return typed_sql(value, field.dataType, quoted_numbers)
-
-    kind_by_syntax = f"""CASE WHEN {_is_whole("syntax")} IS NOT TRUE THEN '{MALFORMED}'
-                              WHEN startswith(syntax.value, '{{') THEN '{OBJECT}' ELSE '{NO_OBJECT}' END"""
-    json_kind = f"""IF({_is_whole("texts")} AND texts.value IS NOT NULL, '{OBJECT}',
-                       {_let("syntax", _parse(marked, "string"), kind_by_syntax)})"""
-    fitting = (f"({value} IS NULL OR {typed(value, field)} IS NOT NULL)" for value, field in _leaves("members", schema))
-    result = f"""named_struct('json_kind', found, 'well_typed', found = '{OBJECT}' AND texts.error IS NULL
-                              AND {" AND ".join(fitting)}, {_rebuilt("members", schema, typed)})"""
-    members = f"IF(found = '{OBJECT}', CAST(texts.value AS {_as_texts(schema)}), NULL)"
-    texts = _parse(marked, _as_texts(schema, key_mark=" "))
-    return _let("texts", texts, _let("found", json_kind, _let("members", members, result)))
 
+def _texts_type(schema: StructType) -> str:
+    """The type that reads each field of a marked object as text. Keys are strings, so they are marked too."""
+    return f"struct<{','.join(f'`{MARK}{name}`:string' for name in schema.names)}>"
 
-def _marked(text: str) -> str:
-    """SQL that puts a space after every quote but the escaped ones. After a closing one it means nothing."""
-    return rf"""replace(replace({text}, '"', '" '), r'\" ', r'\"')"""
 
-
-def _parse(text: str, value_type: str) -> str:
-    envelope = f"""concat('{{"value":', try_validate_utf8({text}), ',"closed":true}}')"""
-    return f"from_json({envelope}, 'value {value_type}, closed boolean, error string', {_OPTIONS})"
+def _marked(text: str) -> str:
+    """SQL that puts a mark after every quote but the escaped ones. After a closing quote it means nothing."""
+    return rf"""replace(replace({text}, '"', '"{MARK}'), r'\"{MARK}', r'\"')"""
 
 
-def _is_whole(envelope: str) -> str:
-    return f"({envelope}.closed AND {envelope}.error IS NULL)"
+def _if_utf8(text: str) -> str:
+    """Only valid UTF-8 survives being formatted, a test that is ten times faster than `is_valid_utf8`."""
+    return f"IF(format_string('%s', {text}) = {text}, {text}, NULL)"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates `value` once and gives it a name inside `body`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _as_text(column: str) -> str:
+    return f"CAST(`{column}` AS STRING)"
 
 
-def _leaves(path: str, schema: StructType) -> Iterator[tuple[str, StructField]]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(f"{path}.`{field.name}`", field.dataType)
-        else:
-            yield f"{path}.`{field.name}`", field
+def _struct(fields: Mapping[str, str]) -> str:
+    arguments = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    return f"named_struct({arguments})"
 
 
-def _as_texts(kind: DataType, key_mark: str = "") -> str:
-    if not isinstance(kind, StructType):
-        return "string"
-    return f"struct<{','.join(f'`{key_mark}{field.name}`:{_as_texts(field.dataType, key_mark)}' for field in kind)}>"
+def _expand(struct: str) -> Column:
+    """The struct's fields as columns. Spark can't push a filter below a generator, where it would parse again."""
+    return F.expr(f"inline(array({struct}))")
 
 
-def _rebuilt(path: str, schema: StructType, convert: Callable[[str, StructField], str]) -> str:
-    """The arguments of a `named_struct` that rebuilds the struct at `path` leaf by leaf."""
-    arguments = []
-    for field in schema:
-        value = f"{path}.`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            rebuilt = f"IF({value} IS NULL, NULL, named_struct({_rebuilt(value, field.dataType, convert)}))"
-        else:
-            rebuilt = convert(value, field)
-        arguments.append(f"'{field.name}', {rebuilt}")
-    return ", ".join(arguments)
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once and gives it a name inside `body`."""
+    return f"transform(array({value}), {name} -> {body})[0]"

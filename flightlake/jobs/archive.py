@@ -1,19 +1,20 @@
 """Upkeep of the Parquet archive: summarizing it, compacting it and backfilling the warehouse from it."""
 
 import logging
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from flightlake.analytics.countries import country_stats
-from flightlake.functions.clock import utc_day
+from flightlake.functions.clock import on_days, utc_day
 from flightlake.records.states import broken_limit, clean
 from flightlake.schema import ARCHIVE_ROW, record
-from flightlake.sinks.tables import AppendTable, read_parquet, write_parquet
+from flightlake.sinks.parquet import write_parquet
+from flightlake.sinks.tables import AppendTable
 from flightlake.sinks.warehouse import Warehouse
-from flightlake.sources.tables import read_archive
+from flightlake.sources.tables import read_archive, read_parquet
 from flightlake.storage import checkpointed
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ def analyse(spark: SparkSession, pattern: str) -> DataFrame:
 
     The archive is scanned once; the count and the leaders come from the per-country result.
     """
-    stats = checkpointed(country_stats(read_archive(spark, pattern)))
+    stats = country_stats(read_archive(spark, pattern))
     line = F.format_string(
         "%2d. %s: %d reports, mean %.1f m/s, top %.1f m/s",
         *("country_rank", "origin_country", "total_flights", "avg_velocity", "max_velocity"),
@@ -44,11 +45,13 @@ def compact(states: DataFrame, target: str, day: date | None = None) -> DataFram
     """Rewrite all days, or just `day`, as folders without exact repeats; return a summary per day.
 
     Each file holds one range of addresses, in order, so a lookup by aircraft skips nearly all.
+    `target` may be the folder that `states` are read from.
     """
     if day is not None:
-        midnight = datetime.combine(day, time(), UTC)
-        states = states.where((F.col("fetch_time") >= midnight) & (F.col("fetch_time") < midnight + timedelta(days=1)))
+        states = states.where(on_days("fetch_time", day, day))
     dated = states.select(*ARCHIVE_ROW.names, utc_day("fetch_time").alias("fetch_day"))
+    before = checkpointed(dated.groupBy("fetch_day").agg(F.count("*").alias("rows_before")))
+
     layout = ("fetch_day", "icao24", "fetch_time")
     ordered = dated.distinct().repartitionByRange(*layout).sortWithinPartitions(*layout)
     write_parquet(ordered, target, ["fetch_day"], mode="overwrite")
@@ -62,7 +65,7 @@ def compact(states: DataFrame, target: str, day: date | None = None) -> DataFram
         F.min("fetch_time").alias("first_fetch"),
         F.max("fetch_time").alias("last_fetch"),
     )
-    return dated.groupBy("fetch_day").agg(F.count("*").alias("rows_before")).join(after, "fetch_day")
+    return before.join(after, "fetch_day")
 
 
 def backfill(states: DataFrame, warehouse: Warehouse, quarantine: str, batch: str) -> int:

@@ -3,7 +3,7 @@
 import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
@@ -11,60 +11,63 @@ from flightlake.functions.aggregates import velocity_stats
 from flightlake.functions.clock import utc_day
 from flightlake.records.states import check_lines
 from flightlake.schema import ARCHIVE_ROW, record
-from flightlake.sinks.tables import read_parquet, write_parquet
+from flightlake.sinks.parquet import stored, write_parquet
 from flightlake.sinks.warehouse import Warehouse
 from flightlake.sources.landed import read_lines
-from flightlake.sources.tables import no_rows
+from flightlake.sources.tables import no_rows, read_parquet
 from flightlake.storage import cached
 
 FLIGHTS_BATCH = record(ARCHIVE_ROW, ingestion_time=TimestampType(), day=DateType(), source=StringType())
-BAD_LINE = record(file_path=StringType(), reason=StringType(), line_text=StringType(), source=StringType())
+BAD_LINE = record(file_path=StringType(), reason=StringType(), line_text=StringType())
+
+TABLE_SOURCE = "table"
 
 
 class BatchProcessor:
     """Fills four folders under `output`: flights_batch, its copy `processed`, aggregates and bad_lines.
 
     Rows are filed by UTC day and source, and a load replaces just the partitions that it has rows
-    for. So repeating a load, or loading an overlapping range of days, doubles nothing. No step
-    shuffles the rows.
+    for. So repeating a load, or loading an overlapping range of days, doubles nothing. The source is
+    read once, and no step shuffles the rows.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark, self.output = spark, output
+        self.spark = spark
+        self.output = output
 
     def load_files(self, pattern: str) -> DataFrame:
         """Load the good lines of the JSON files that match; return the written totals per country."""
         source = f"files-{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
-        with cached(check_lines(read_lines(self.spark, pattern)).withColumn("source", F.lit(source))) as lines:
+        with cached(check_lines(read_lines(self.spark, pattern))) as lines:
             bad = lines.where(F.col("reason").isNotNull()).select(*BAD_LINE.names)
-            write_parquet(bad, f"{self.output}/bad_lines", ["source"], mode="overwrite")
+            write_parquet(bad, f"{self.output}/bad_lines/source={source}", mode="overwrite")
             good = lines.where(F.col("reason").isNull()).withColumn("day", utc_day("fetch_time"))
-            self._store(good)
+            self._store(good, source)
             return self._aggregate(good.groupBy("origin_country"), source)
 
     def load_table(self, warehouse: Warehouse, first: date, last: date) -> DataFrame:
         """Load the rows ingested from `first` to `last`; return the written totals per day and country."""
         warehouse.ping()
-        rows = warehouse.read_days(first, last)
-        with cached(rows.withColumns({"day": utc_day("ingestion_time"), "source": F.lit("table")})) as loaded:
-            self._store(loaded)
+        with cached(warehouse.read_days(first, last).withColumn("day", utc_day("ingestion_time"))) as loaded:
+            self._store(loaded, TABLE_SOURCE)
             groups = loaded.groupBy(F.col("day").alias("ingestion_day"), "origin_country")
-            return self._aggregate(groups, f"table-{first}-{last}")
+            return self._aggregate(groups, f"{TABLE_SOURCE}-{first}-{last}")
 
     def flights_batch(self) -> DataFrame:
+        """The analytic table. Rows from files have a fetch_time, those from the warehouse an ingestion_time."""
         return read_parquet(self.spark, f"{self.output}/flights_batch", FLIGHTS_BATCH)
 
     def bad_lines(self) -> DataFrame:
+        """The lines that were set aside, each with its file and the reason."""
         return read_parquet(self.spark, f"{self.output}/bad_lines", BAD_LINE)
 
-    def _store(self, rows: DataFrame) -> None:
+    def _store(self, rows: DataFrame, source: str) -> None:
         """The table is sorted for reports by country, the copy for reading one aircraft."""
-        rows = no_rows(self.spark, FLIGHTS_BATCH).unionByName(rows, allowMissingColumns=True)
+        sourced = rows.withColumn("source", F.lit(source))
+        complete = no_rows(self.spark, FLIGHTS_BATCH).unionByName(sourced, allowMissingColumns=True)
         for folder, order in (("flights_batch", "origin_country"), ("processed", "icao24")):
-            ordered = rows.select(*FLIGHTS_BATCH.names).sortWithinPartitions("day", "source", order)
+            ordered = complete.select(*FLIGHTS_BATCH.names).sortWithinPartitions("day", "source", order)
             write_parquet(ordered, f"{self.output}/{folder}", ["day", "source"], mode="overwrite")
 
-    def _aggregate(self, groups, load: str) -> DataFrame:
-        totals, path = groups.agg(*velocity_stats()), f"{self.output}/aggregates/load={load}"
-        write_parquet(totals, path, mode="overwrite")
-        return read_parquet(self.spark, path, totals.schema)
+    def _aggregate(self, groups: GroupedData, load: str) -> DataFrame:
+        return stored(groups.agg(*velocity_stats()), f"{self.output}/aggregates/load={load}", mode="overwrite")

@@ -1,12 +1,12 @@
 """A forecast of each country's active aircraft for the hours of one day."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.analytics.countries import hourly_aircraft
-from flightlake.functions.clock import DAY, HOUR, utc_day
+from flightlake.functions.clock import DAY, HOUR, midnight, utc_day
 from flightlake.storage import checkpointed
 
 
@@ -17,40 +17,43 @@ def hourly_forecast(states: DataFrame, day: date) -> DataFrame:
     rhythm of all traffic, scaled to the country, by the share of its departure from that rhythm
     which the day-to-day variance explains (James-Stein shrinkage).
     """
-    midnight = int(datetime.combine(day, time(), UTC).timestamp())
-    counts = checkpointed(hourly_aircraft(states.where(F.col("fetch_time") < F.timestamp_seconds(F.lit(midnight + DAY)))))
-    epoch, aircraft = F.unix_seconds("hour_start"), F.col("aircraft")
-    past = counts.where(epoch < midnight)
-    days = max(1, past.agg(F.count_distinct(utc_day("hour_start"))).first()[0])
-
-    second_of_day = F.pmod(epoch, F.lit(DAY)).alias("second")
-    all_hours = F.explode(F.sequence(F.lit(0), F.lit(DAY - HOUR), F.lit(HOUR))).alias("second")
-    trained = F.when(F.col("is_past"), aircraft).otherwise(0)
-    hours = (
-        counts.select("origin_country", second_of_day, aircraft, (epoch < midnight).alias("is_past"))
-        .unionByName(past.select("origin_country").distinct().select("*", all_hours), allowMissingColumns=True)
-        .groupBy("origin_country", "second")
-        .agg(
-            F.bool_or(aircraft.isNull()).alias("is_forecast"),
-            F.sum(F.when(~F.col("is_past"), aircraft).otherwise(0)).alias("aircraft"),
-            (F.sum(trained) / days).alias("mean"),
-            (F.sum(trained**2) / days).alias("mean_square"),
-        )
-        .where("is_forecast")
-    )
+    known = states.where(F.col("fetch_time") < midnight(day + timedelta(days=1)))
+    counts = checkpointed(hourly_aircraft(known)).withColumn("is_past", F.col("hour_start") < midnight(day))
+    days = max(1, counts.where("is_past").agg(F.count_distinct(utc_day("hour_start"))).first()[0])
 
-    country, mean = Window.partitionBy("origin_country"), F.col("mean")
+    country, mean, pooled = Window.partitionBy("origin_country"), F.col("mean"), F.col("pooled")
+    # A single day has no variance of its own, so it is given that of a Poisson count.
     variance_of_mean = (F.col("mean_square") - mean**2) / (days - 1) if days > 1 else mean
-    pooled = F.sum(mean).over(country) * F.col("rhythm") / F.sum("rhythm").over(country)
-    noise_share = F.try_divide(F.sum(variance_of_mean).over(country), F.sum((mean - F.col("pooled")) ** 2).over(country))
+    noise_share = F.try_divide(F.sum(variance_of_mean).over(country), F.sum((mean - pooled) ** 2).over(country))
     pull = F.least(F.abs(noise_share), F.lit(1.0))
     return (
-        hours.withColumn("rhythm", F.sum(mean).over(Window.partitionBy("second")))
-        .withColumn("pooled", pooled)
+        _hours_of_day(counts, days)
+        .withColumn("rhythm", F.sum(mean).over(Window.partitionBy("second")))
+        .withColumn("pooled", F.sum(mean).over(country) * F.col("rhythm") / F.sum("rhythm").over(country))
         .select(
             "origin_country",
-            F.timestamp_seconds(F.col("second") + midnight).alias("hour_start"),
+            F.timestamp_seconds(F.col("second") + int(midnight(day).timestamp())).alias("hour_start"),
             "aircraft",
-            ((1 - pull) * mean + pull * F.col("pooled")).alias("forecast"),
+            ((1 - pull) * mean + pull * pooled).alias("forecast"),
+        )
+    )
+
+
+def _hours_of_day(counts: DataFrame, days: int) -> DataFrame:
+    """For each country with a past, 24 rows: the hour's `mean` and `mean_square`, and the day's `aircraft`."""
+    is_past, aircraft = F.col("is_past"), F.col("aircraft")
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY - HOUR), F.lit(HOUR)))
+    blanks = counts.where(is_past).select("origin_country", is_past).distinct().withColumn("second", every_hour)
+    past = F.when(is_past, aircraft).otherwise(0)
+    return (
+        counts.withColumn("second", F.pmod(F.unix_seconds("hour_start"), F.lit(DAY)))
+        .unionByName(blanks.withColumn("aircraft", F.lit(0)), allowMissingColumns=True)
+        .groupBy("origin_country", "second")
+        .agg(
+            F.bool_or(is_past).alias("has_past"),
+            F.sum(aircraft - past).alias("aircraft"),
+            (F.sum(past) / days).alias("mean"),
+            (F.sum(past**2) / days).alias("mean_square"),
         )
+        .where("has_past")
     )

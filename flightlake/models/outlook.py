@@ -1,6 +1,7 @@
 """Models of what an aircraft is about to do: where it will be, and whether it will land."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ class LandingModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, examples: DataFrame, seed: int = SEED) -> "LandingModel":
+    def fit(cls, examples: DataFrame, seed: int = SEED) -> Self:
         altitude = F.coalesce(finite("baro_altitude"), finite("geo_altitude"))
         climb = F.coalesce(finite("vertical_rate"), F.lit(0.0))
         features = {
@@ -68,8 +69,9 @@ class LandingModel:
 def position_examples(rows: DataFrame) -> DataFrame:
     """The airborne fixes with speed and track, each with its `target`: the fix five minutes on, or null."""
     fix = F.struct("time_position", *POSITION)
-    later = TRACK.frame(POSITION_HORIZON - HORIZON_SLACK, POSITION_HORIZON + HORIZON_SLACK)
-    paired = TRACK.nearby(rows.where(on_globe()), ahead=POSITION_HORIZON + HORIZON_SLACK, target=F.first(fix).over(later))
+    earliest, latest = POSITION_HORIZON - HORIZON_SLACK, POSITION_HORIZON + HORIZON_SLACK
+    target = F.first(fix).over(TRACK.frame(earliest, latest))
+    paired = TRACK.nearby(rows.where(on_globe()), ahead=latest, target=target)
     return paired.where(~F.col("on_ground") & is_finite("velocity") & is_finite("true_track"))
 
 
@@ -84,7 +86,7 @@ class PositionModel:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "PositionModel":
+    def fit(cls, examples: DataFrame) -> Self:
         off_track = wrap_degrees(bearing_to("target.latitude", "target.longitude") - F.pmod("true_track", F.lit(360)))
         flown = great_circle_km(*POSITION, "target.latitude", "target.longitude") * F.cos(F.radians(off_track))
         # Stray positions, speed spikes and other aircraft with the same address teach nothing.

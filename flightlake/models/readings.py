@@ -1,6 +1,7 @@
 """Models that judge a single report: its ground flag, its speed and its regime of flight."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class GroundModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, rows: DataFrame, seed: int = SEED) -> "GroundModel":
+    def fit(cls, rows: DataFrame, seed: int = SEED) -> Self:
         return cls(fit_forest(rows, reading_features(*_GRIDS), F.col("on_ground").cast("int"), depth=4, seed=seed))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class SpeedModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, rows: DataFrame, seed: int = SEED) -> "SpeedModel":
+    def fit(cls, rows: DataFrame, seed: int = SEED) -> Self:
         features = reading_features("baro_altitude", "geo_altitude", "vertical_rate")
         features["grounded"] = gridded(F.col("on_ground").cast("double"), 1, 0, 1)
         # Spikes are cut down to a possible speed, or they would pull the means up.

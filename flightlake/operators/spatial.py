@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import clamp, is_finite
+from flightlake.operators.joins import MAX_BROADCAST_ROWS
 
 BOX_CELL_DEGREES = 2
-MAX_BROADCAST_CELLS = 500_000
 BOX_JOIN_SALTS = 32
 
 # A cell is this many reaches wide: wider cells copy fewer points but propose more far pairs.
 CELL_REACHES = 3
 
 
-def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BROADCAST_CELLS) -> DataFrame:
+def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per point and box that holds it: the point's columns and `box_id`.
 
     Each box is listed under the grid cells that it covers, so a point is tested only against the
@@ -51,17 +51,13 @@ def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BRO
 def neighbour_candidates(points: DataFrame, same: Sequence[str], axes: Sequence[Column]) -> DataFrame:
     """Pairs of rows, as structs `a` and `b`, that agree in `same` and may be near each other.
 
-    Every pair at most 1 apart on all `axes` appears exactly once in each order. A point is copied
-    into the cells that lie up to 1 above it, so two near points share the cell of their greater
-    coordinates, and only that cell reports them.
+    Every pair at most 1 apart on all `axes` appears once in each order. A point is lent to the cells
+    that lie up to 1 above it, so two near points share the cell of their greater coordinates, and
+    only that cell reports them. Both sides of the join are alike, so they share one shuffle.
     """
     cells = [f"cell_{number}" for number in range(len(axes))]
-    copies = points.select(
-        *same,
-        F.struct(*points.columns).alias("point"),
-        F.lit(0).alias("lent_axes"),
-        *(clamp(axis, -1e15, 1e15).alias(cell) for axis, cell in zip(axes, cells)),
-    )
+    places = {cell: clamp(axis, -1e15, 1e15) for cell, axis in zip(cells, axes, strict=True)}
+    copies = points.withColumns({**places, "lent_axes": F.lit(0)})
     for number, cell in enumerate(cells):
         home = F.floor(F.col(cell) / CELL_REACHES)
         reaches_next = F.floor((F.col(cell) + 1) / CELL_REACHES) > home
@@ -69,11 +65,13 @@ def neighbour_candidates(points: DataFrame, same: Sequence[str], axes: Sequence[
         copies = copies.withColumn("step", F.explode(steps)).withColumns(
             {cell: home + F.col("step"), "lent_axes": F.col("lent_axes") + F.shiftleft("step", number)}
         )
+    # One hashed number per cell is cheaper to shuffle and to sort. A collision only adds candidates.
+    copies = copies.select(*points.columns, "lent_axes", F.xxhash64(*same, *cells).alias("cell"))
     return (
         copies.alias("a")
-        .join(copies.alias("b").hint("merge"), [*same, *cells])
+        .join(copies.alias("b").hint("merge"), ["cell", *same])
         .where(F.col("a.lent_axes").bitwiseAND(F.col("b.lent_axes")) == 0)
-        .select(F.col("a.point").alias("a"), F.col("b.point").alias("b"))
+        .select(*(F.struct(*(f"{side}.{name}" for name in points.columns)).alias(side) for side in "ab"))
     )
 
 

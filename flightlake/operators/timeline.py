@@ -2,7 +2,8 @@
 
 A window partitioned by key alone sorts all rows of the key in one task. A `Timeline` cuts every
 key into slices of its ordering value and runs the window per slice. What a slice needs from the
-others comes as a few copied rows (`nearby`) or as one summary per slice (`scan`, `runs`).
+others comes as a few copied rows (`nearby`), as one summary per slice (`scan`), or from a second
+look at just the edges of the slices (`steps`, `runs`).
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,8 @@ MICROS_BITS = 34
 OFFSET_BITS = 16
 LOG_POSITION_BITS = 24
 
+Continues = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -133,7 +136,10 @@ class Timeline:
         return paired.withColumn("previous", F.when(close, F.col("previous")))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. Only one summary per slice meets in a key's task."""
+        """Add one column per measure. Only one summary per slice meets in a key's task.
+
+        `rows` are read twice, so store them first if they are costly to compute.
+        """
         sliced = self._sliced(rows)
         slice_key = [*self.keys, self._slice]
         slices = Window.partitionBy(*self.keys).orderBy(self._slice)
@@ -146,64 +152,90 @@ class Timeline:
             {name: measure.finish(F.col(name), self.window) for name, measure in measures.items()}
         )
 
+    def steps(self, rows: DataFrame, columns: Sequence[str], keep: Column) -> DataFrame:
+        """The rows that pass `keep`, which may refer to `previous`, however far back that row lies.
+
+        `previous` holds the preceding row's ordering value and `columns`, and is null for a key's first.
+        """
+        previous = F.col("previous")
+        row = F.struct(self.order, *columns)
+        at_edge = F.lag(self.order).over(self.window).isNull() | F.lead(self.order).over(self.window).isNull()
+        candidates = (
+            self._sliced(rows)
+            .withColumns({"previous": F.lag(row).over(self.window), "lane": self._lane(at_edge)})
+            .where(F.col("lane").isNull() | keep)
+        )
+        across_slices = F.lag(row).over(Window.partitionBy(*self.keys, "lane").orderBy(self.order))
+        completed = candidates.withColumn("previous", F.coalesce(previous, across_slices))
+        return completed.where(keep).select(*rows.columns, "previous")
+
     def runs(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        continues: Callable[[Column, Column], Column],
-        amount: Column | None = None,
+        self, rows: DataFrame, columns: Sequence[str], continues: Continues, amount: Column | None = None
     ) -> DataFrame:
         """One row per maximal run of rows in which each `continues(previous, current)`.
 
         The two arguments are structs of the ordering value and `columns`. A run has the keys, its
-        `head` and `tail` rows, the `total` of `amount` (by default its number of rows) and
-        `next_start`, the ordering value of the row after it.
+        `head` and `tail` rows, the `total` of the whole number `amount` (by default its number of
+        rows) and `next_start`, the ordering value of the row after it.
 
-        Runs are found per slice first. Only the first and last of each slice can go on in another,
-        so only those meet in the key's task.
+        Runs are found per slice first. Only the first and last of a slice can go on in another.
         """
         row = F.struct(self.order, *columns)
-        previous = F.lag(row).over(self.window)
-        singles = self._sliced(rows).select(
+        single_rows = self._sliced(rows).select(
             *self.keys,
             self._slice,
             self.order,
             row.alias("head"),
             row.alias("tail"),
             (F.lit(1) if amount is None else amount).alias("total"),
-            F.lead(self.order).over(self.window).alias("next_start"),
-            previous.isNull().alias("opens_slice"),
-            continues(previous, row).alias("goes_on"),
+            F.lit(None).cast("bigint").alias("next_start"),
         )
-        pieces = self._merge(singles, self._slice)
-
-        inside_slice = ~F.col("opens_slice") & F.col("next_start").isNotNull()
-        lanes = Window.partitionBy(*self.keys, "lane").orderBy(self.order)
-        pieces = pieces.withColumn("lane", F.when(inside_slice, F.col(self._slice))).withColumns(
-            {
-                "goes_on": F.col("opens_slice") & continues(F.lag("tail").over(lanes), F.col("head")),
-                "next_start": F.coalesce("next_start", F.lead(self.order).over(lanes)),
-            }
-        )
-        return self._merge(pieces, "lane").select(*self.keys, "head", "tail", "total", "next_start")
+        pieces = self._join_pieces(single_rows, self._slice, continues)
+        laned = pieces.withColumn("lane", self._lane(F.col("is_first") | F.col("next_start").isNull()))
+        return self._join_pieces(laned, "lane", continues).select(*self.keys, "head", "tail", "total", "next_start")
 
-    def _merge(self, pieces: DataFrame, part: str) -> DataFrame:
-        """Merge every piece that `goes_on` into the one before it, within one value of `part`."""
+    def _join_pieces(self, pieces: DataFrame, part: str, continues: Continues) -> DataFrame:
+        """Join up the pieces of each run within one value of `part`. A piece with a `next_start` has ended."""
         window = Window.partitionBy(*self.keys, part).orderBy(self.order)
-        run_no = F.count_if(~F.col("goes_on").eqNullSafe(True)).over(_so_far(window))
+        open_tail = F.when(F.col("next_start").isNull(), F.col("tail"))
+
+        def linked(earlier: Column, later: Column) -> Column:
+            return earlier.isNotNull() & later.isNotNull() & continues(earlier, later).eqNullSafe(True)
+
+        neighbours = {
+            "before": F.lag(open_tail).over(window),
+            "after": F.lead("head").over(window),
+            "reached": F.sum("total").over(_so_far(window)),
+        }
+        ends = {
+            "opens": ~linked(F.col("before"), F.col("head")),
+            "closes": ~linked(open_tail, F.col("after")),
+            "next_start": F.coalesce("next_start", F.col("after")[self.order]),
+        }
+        # Without the pieces in the middle of runs, a run's last piece directly follows its first.
+        piece = F.struct("tail", "reached", "next_start")
         return (
-            pieces.withColumn("run_no", run_no)
-            .groupBy(*self.keys, part, "run_no")
-            .agg(
-                F.min(self.order).alias(self.order),
-                F.min("head").alias("head"),
-                F.max("tail").alias("tail"),
-                F.sum("total").alias("total"),
-                F.max_by("next_start", self.order).alias("next_start"),
-                F.bool_or("opens_slice").alias("opens_slice"),
+            pieces.withColumns(neighbours)
+            .withColumns(ends)
+            .where(F.col("opens") | F.col("closes"))
+            .withColumn("last", F.when(F.col("closes"), piece).otherwise(F.lead(piece).over(window)))
+            .where("opens")
+            .select(
+                *self.keys,
+                part,
+                self.order,
+                "head",
+                "last.tail",
+                (F.col("last.reached") - F.col("reached") + F.col("total")).alias("total"),
+                "last.next_start",
+                F.col("before").isNull().alias("is_first"),
             )
         )
 
+    def _lane(self, at_edge: Column) -> Column:
+        """Rows at the edges of a key's slices share the null lane; all others stay with their slice."""
+        return F.when(~at_edge, F.col(self._slice))
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self._slice in rows.columns:
             return rows

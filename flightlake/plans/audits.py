@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 
-from flightlake.analytics import quality, topics
+from flightlake.analytics import quality, reception, topics
 from flightlake.plans import sql
 from flightlake.schema import STATE, STATE_FIELDS
-from flightlake.sources.tables import read_table
+from flightlake.sources.tables import read_for_decoding, read_table
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +47,35 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.late_records(read_table(spark, data_dir, "flight_messages"))
 
 
+_CLOCKED_RECORDS = """(
+    SELECT msg_partition, msg_offset, msg_time,
+           max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM flight_messages)"""
+
 LATE_RECORDS_SQL = f"""
 SELECT *, (epoch_us(newest_before) - epoch_us(msg_time)) // 1000 AS lag_ms,
        newest_before - INTERVAL 60 SECOND >= {sql.period("msg_time", 300)} + INTERVAL 5 MINUTE AS window_closed
-FROM (SELECT msg_partition, msg_offset, msg_time,
-             max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
-      FROM flight_messages)
-WHERE msg_time < newest_before - INTERVAL 60 SECOND"""
+FROM {_CLOCKED_RECORDS} WHERE msg_time < newest_before - INTERVAL 60 SECOND"""
+
+
+def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each of several lateness allowances would lose, for choosing one."""
+    return topics.allowance_tradeoff(read_table(spark, data_dir, "flight_messages"))
+
+
+ALLOWANCE_TRADEOFF_SQL = f"""
+SELECT allowance_seconds, (SELECT count(*) FROM flight_messages) AS records, count(msg_time) AS late_records,
+       count(*) FILTER (newest_before - to_seconds(allowance_seconds)
+                        >= {sql.period("msg_time", 300)} + INTERVAL 5 MINUTE) AS lost_records
+FROM (SELECT unnest([0, 10, 30, 60, 120, 300, 600, 1800]) AS allowance_seconds)
+LEFT JOIN {_CLOCKED_RECORDS} ON msg_time < newest_before - to_seconds(allowance_seconds)
+GROUP BY 1"""
 
 
 def message_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift on the raw topic: which keys occur, with which JSON types, and since when."""
-    return topics.shape_census(read_table(spark, data_dir, "flight_messages"))
+    return topics.shape_census(read_for_decoding(spark, data_dir, "flight_messages"))
 
 
 SHAPE_CENSUS_SQL = f"""
@@ -77,7 +93,7 @@ GROUP BY 1, 2"""
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that were sent more than once, and whether the copies differ."""
-    return topics.repeated_keys(read_table(spark, data_dir, "flight_messages"))
+    return topics.repeated_keys(read_for_decoding(spark, data_dir, "flight_messages"))
 
 
 REPEATED_KEYS_SQL = f"""
@@ -88,7 +104,7 @@ FROM {sql.messages()} WHERE {sql.KEYED} GROUP BY 1, 2 HAVING count(*) > 1"""
 
 def message_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's and the consumer's log line for each message, as a searchable trail."""
-    return topics.log_lines(read_table(spark, data_dir, "flight_messages"))
+    return topics.log_lines(read_for_decoding(spark, data_dir, "flight_messages"))
 
 
 LOG_LINES_SQL = f"""
@@ -155,7 +171,7 @@ GROUP BY 1"""
 
 def receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each receiver hears, where, and how much would be lost without it."""
-    return quality.receiver_coverage(read_table(spark, data_dir, "state_vectors"))
+    return reception.receiver_coverage(read_table(spark, data_dir, "state_vectors"))
 
 
 RECEIVER_COVERAGE_SQL = f"""
@@ -164,3 +180,31 @@ SELECT sensor_id, count(*) AS reports, count(DISTINCT icao24) AS aircraft,
        min(latitude) FILTER (placed) AS lamin, max(latitude) FILTER (placed) AS lamax,
        min(longitude) FILTER (placed) AS lomin, max(longitude) FILTER (placed) AS lomax
 FROM (SELECT *, unnest(list_distinct(sensors)) AS sensor_id, {sql.ON_GLOBE} AS placed FROM state_vectors) GROUP BY 1"""
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where airborne aircraft drop out and come back, which is where another receiver would help."""
+    return reception.coverage_gaps(read_table(spark, data_dir, "state_vectors"))
+
+
+COVERAGE_GAPS_SQL = f"""
+SELECT CAST(floor(previous_lat) AS INT) AS lat_cell, CAST(floor(previous_lon) AS INT) AS lon_cell, count(*) AS hops,
+       count(*) FILTER (seconds > 150) AS dropouts, CAST(sum(seconds) AS BIGINT) AS flown_seconds,
+       CAST(sum(seconds) FILTER (seconds > 150) AS BIGINT) AS silent_seconds
+FROM {sql.hops(sql.fixes("(FROM state_vectors WHERE on_ground IS NOT TRUE)"))}
+WHERE seconds <= 900 AND km * 1000 / seconds <= 400 GROUP BY 1, 2 HAVING dropouts > 0"""
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that several aircraft send at once, whose tracks can't be trusted."""
+    return reception.shared_addresses(read_table(spark, data_dir, "state_vectors"))
+
+
+SHARED_ADDRESSES_SQL = f"""
+SELECT icao24, count(*) AS polls, count(*) FILTER (km > 50) AS conflicting_polls,
+       min(fetch_time) FILTER (km > 50) AS first_conflict, max(fetch_time) FILTER (km > 50) AS last_conflict,
+       max(km) AS widest_km
+FROM (SELECT icao24, fetch_time,
+             {sql.distance_km("min(latitude)", "min(longitude)", "max(latitude)", "max(longitude)")} AS km
+      FROM state_vectors WHERE {sql.ON_MAP} GROUP BY 1, 2)
+GROUP BY 1 HAVING conflicting_polls > 0"""

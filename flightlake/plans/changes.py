@@ -9,15 +9,23 @@ from flightlake.jobs.scheduled import END_OF_TIME, ScheduledSync
 from flightlake.plans import sql
 from flightlake.records.changes import FLIGHT_STATISTICS, PROCESSED_FLIGHTS
 from flightlake.schema import STATE_FIELDS, STATE_KEY, state_subset
-from flightlake.sinks.tables import stored
+from flightlake.sinks.parquet import stored
 from flightlake.sources.replay import Replay
-from flightlake.sources.tables import read_table
+from flightlake.sources.tables import read_for_decoding, read_table
 from flightlake.storage import new_workspace
-from flightlake.streaming.replication import CountryTotals, ProcessingDelay, ReplicaSync
+from flightlake.streaming.delay import ProcessingDelay
+from flightlake.streaming.replication import CountryTotals, ReplicaSync
 
 _NEWEST_FIRST = "lsn DESC, msg_partition DESC, msg_offset DESC"
 
 
+def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "processed_flights": read_for_decoding(spark, data_dir, "flight_changes"),
+        "flight_statistics": read_for_decoding(spark, data_dir, "statistics_changes"),
+    }
+
+
 def cdc_sync_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flight changes into an empty replica, and return its rows."""
     sync = ReplicaSync(spark, new_workspace(spark, "flights-replica"), PROCESSED_FLIGHTS)
@@ -78,10 +86,12 @@ GROUP BY 1, 2, 3, 4, 5"""
 
 def cdc_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight changes as a typed audit log that shows which fields each update altered."""
-    return changes.flight_audit_log(read_table(spark, data_dir, "flight_changes"))
+    return changes.flight_audit_log(read_for_decoding(spark, data_dir, "flight_changes"))
 
 
-_ALTERED = ", ".join(f"if(before.{name} IS DISTINCT FROM after.{name}, '{name}', NULL)" for name in sorted(STATE_FIELDS))
+_ALTERED = ", ".join(
+    f"if(before.{name} IS DISTINCT FROM after.{name}, '{name}', NULL)" for name in sorted(STATE_FIELDS)
+)
 
 AUDIT_LOG_SQL = f"""
 SELECT msg_partition, msg_offset, op, icao24, time_position, lsn, ts_ms,
@@ -92,28 +102,41 @@ FROM {sql.FLIGHT_CHANGES}"""
 
 def cdc_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates, updates, deletes, tombstones and unreadable events per hour on both change topics."""
-    return changes.operation_counts(
-        {
-            "processed_flights": read_table(spark, data_dir, "flight_changes"),
-            "flight_statistics": read_table(spark, data_dir, "statistics_changes"),
-        }
-    )
+    return changes.operation_counts(_both_topics(spark, data_dir))
 
 
+_BOTH_TOPICS = f"""(
+    SELECT *, 'processed_flights' AS source_table FROM {sql.documents("flight_changes")}
+    UNION ALL SELECT *, 'flight_statistics' FROM {sql.documents("statistics_changes")})"""
+
 OPERATION_COUNTS_SQL = f"""
 SELECT source_table, {sql.period("msg_time", 3600)} AS hour_start,
        CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             ELSE CASE {sql.typed("$.op", "string")} WHEN 'c' THEN 'create' WHEN 'u' THEN 'update'
                       WHEN 'd' THEN 'delete' ELSE 'other' END END AS kind,
        count(*) AS records, count(DISTINCT {sql.typed("$.source.lsn", "bigint")}) AS distinct_changes
-FROM (SELECT *, 'processed_flights' AS source_table FROM {sql.documents("flight_changes")}
-      UNION ALL SELECT *, 'flight_statistics' FROM {sql.documents("statistics_changes")})
-GROUP BY 1, 2, 3"""
+FROM {_BOTH_TOPICS} GROUP BY 1, 2, 3"""
+
+
+def cdc_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each change topic runs behind its database, per hour, and how much it redelivers."""
+    return changes.delivery_lag(_both_topics(spark, data_dir))
+
+
+DELIVERY_LAG_SQL = f"""
+SELECT source_table, {sql.period("sent", 3600)} AS hour_start, count(*) AS changes,
+       CAST(sum(deliveries - 1) AS BIGINT) AS redeliveries, count(*) FILTER (lag_ms > 60000) AS over_one_minute,
+       avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms
+FROM (SELECT source_table, count(*) AS deliveries, min(msg_time) AS sent, epoch_us(sent) // 1000 - min(ts_ms) AS lag_ms
+      FROM (SELECT *, {sql.typed("$.source.lsn", "bigint")} AS lsn, {sql.typed("$.source.ts_ms", "bigint")} AS ts_ms
+            FROM {_BOTH_TOPICS})
+      WHERE lsn IS NOT NULL AND ts_ms >= 0 GROUP BY source_table, lsn)
+GROUP BY 1, 2"""
 
 
 def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each statistics row, with the stretch of the log in which it was valid."""
-    history = changes.row_history(read_table(spark, data_dir, "statistics_changes"), FLIGHT_STATISTICS)
+    history = changes.row_history(read_for_decoding(spark, data_dir, "statistics_changes"), FLIGHT_STATISTICS)
     return stored(history, new_workspace(spark, "statistics-history"))
 
 
@@ -131,7 +154,7 @@ def cdc_state_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 2, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Restore the processed flights table as it stood at a chosen moment."""
-    return changes.state_as_of(read_table(spark, data_dir, "flight_changes"), PROCESSED_FLIGHTS, as_of)
+    return changes.state_as_of(read_for_decoding(spark, data_dir, "flight_changes"), PROCESSED_FLIGHTS, as_of)
 
 
 FLIGHTS_AS_OF_SQL = f"""
@@ -143,7 +166,7 @@ WHERE op <> 'd'"""
 
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost events: flight changes that don't fit the previous change of their row."""
-    return changes.chain_breaks(read_table(spark, data_dir, "flight_changes"), PROCESSED_FLIGHTS)
+    return changes.chain_breaks(read_for_decoding(spark, data_dir, "flight_changes"), PROCESSED_FLIGHTS)
 
 
 CHAIN_BREAKS_SQL = f"""

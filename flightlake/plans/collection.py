@@ -9,7 +9,7 @@ from flightlake.records.snapshots import parse_responses, snapshot_states
 from flightlake.records.states import message_fields
 from flightlake.schema import STATE, STATE_FIELDS
 from flightlake.sinks.csv import read_snapshots
-from flightlake.sources.tables import read_table
+from flightlake.sources.tables import read_for_decoding
 from flightlake.sources.topics import FolderTopic
 from flightlake.storage import new_workspace
 
@@ -30,7 +30,7 @@ _STATES = f"""(
 def collect_snapshots_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every state inside the wide box as a JSON message, and decode what was published."""
     topic = FolderTopic(spark, f"{new_workspace(spark, 'collect')}/raw_flights")
-    collect(read_table(spark, data_dir, "api_snapshots"), topic, batch="landed")
+    collect(read_for_decoding(spark, data_dir, "api_snapshots"), topic, batch="landed")
     published = message_fields(topic.read(), *STATE_FIELDS, quoted_numbers=True)
     traced = published.withColumnsRenamed({field: origin for origin, field in MESSAGE_ADDRESS.items()})
     return traced.select("snapshot_id", "state_index", *STATE_FIELDS)
@@ -44,7 +44,7 @@ WHERE latitude BETWEEN 35 AND 70 AND longitude BETWEEN -10 AND 40"""
 def export_snapshots_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each snapshot's states inside the narrow box as CSV, and read the files back."""
     folder = new_workspace(spark, "export")
-    export_csv(read_table(spark, data_dir, "api_snapshots"), folder)
+    export_csv(read_for_decoding(spark, data_dir, "api_snapshots"), folder)
     return read_snapshots(spark, folder)
 
 
@@ -55,7 +55,7 @@ WHERE is_last AND time BETWEEN 0 AND 253402300799 AND latitude BETWEEN 35 AND 60
 
 def first_states_per_snapshot(spark: SparkSession, data_dir: str, first: int = 101) -> DataFrame:
     """The collector's throttled feed: the states among the first entries of each snapshot."""
-    states = snapshot_states(parse_responses(read_table(spark, data_dir, "api_snapshots")), first)
+    states = snapshot_states(parse_responses(read_for_decoding(spark, data_dir, "api_snapshots")), first)
     return states.select("snapshot_id", "state_index", *STATE_FIELDS)
 
 
@@ -64,7 +64,7 @@ FIRST_STATES_SQL = f"SELECT snapshot_id, state_index, {sql.FIELDS} FROM {_STATES
 
 def snapshot_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's API polls went, and how many states they brought."""
-    return quality.poll_health(read_table(spark, data_dir, "api_snapshots"))
+    return quality.poll_health(read_for_decoding(spark, data_dir, "api_snapshots"))
 
 
 POLL_HEALTH_SQL = f"""

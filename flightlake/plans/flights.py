@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.analytics import airspace, callsigns, network, tracks
+from flightlake.analytics import airspace, callsigns, movements, network, tracks
 from flightlake.plans import sql
 from flightlake.sources.tables import read_table
 
@@ -33,7 +33,7 @@ GROUP BY 1, 2"""
 
 def flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's reports cut into flights, so that flights can be counted rather than reports."""
-    return tracks.flight_sessions(read_table(spark, data_dir, "state_vectors"))
+    return movements.flight_sessions(read_table(spark, data_dir, "state_vectors"))
 
 
 FLIGHT_SESSIONS_SQL = f"""
@@ -48,9 +48,28 @@ FROM (SELECT *, count(*) FILTER (gap > 900) OVER (PARTITION BY icao24 ORDER BY l
 GROUP BY 1, 2"""
 
 
+def flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored track cut into stretches on the ground, of climb, of level flight and of descent."""
+    return movements.flight_phases(read_table(spark, data_dir, "flights_raw"))
+
+
+FLIGHT_PHASES_SQL = """
+WITH phased AS (SELECT *, CASE WHEN on_ground THEN 'ground' WHEN vertical_rate > 1.5 THEN 'climb'
+                               WHEN vertical_rate < -1.5 THEN 'descent' ELSE 'level' END AS phase
+                FROM flights_raw WHERE on_ground OR isfinite(vertical_rate)),
+     marked AS (SELECT *, phase <> lag(phase) OVER track
+                          OR CAST(time_position AS HUGEINT) - lag(time_position) OVER track > 900 AS opens
+                FROM phased WINDOW track AS (PARTITION BY icao24 ORDER BY time_position))
+SELECT icao24, min(time_position) AS start_time, max(time_position) AS end_time, phase, count(*) AS reports,
+       first(baro_altitude ORDER BY time_position) AS start_altitude,
+       last(baro_altitude ORDER BY time_position) AS end_altitude
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY icao24 ORDER BY time_position) AS stretch FROM marked)
+GROUP BY icao24, stretch, phase"""
+
+
 def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takeoffs and landings, from changes of the ground flag."""
-    return tracks.takeoffs_and_landings(read_table(spark, data_dir, "flights_raw"))
+    return movements.takeoffs_and_landings(read_table(spark, data_dir, "flights_raw"))
 
 
 MOVEMENTS_SQL = """
@@ -63,9 +82,23 @@ FROM (SELECT *, CAST(time_position AS HUGEINT) - lag(time_position) OVER track A
 WHERE on_ground <> was_on_ground AND gap <= 900"""
 
 
+def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stayed on the ground between a landing and the next takeoff, and where."""
+    return movements.turnarounds(read_table(spark, data_dir, "flights_raw"))
+
+
+TURNAROUNDS_SQL = f"""
+SELECT icao24, landed, took_off, took_off - landed AS ground_seconds, callsign AS arrival_callsign,
+       departure_callsign, latitude, longitude
+FROM (SELECT *, time_position AS landed, lead(time_position) OVER track AS took_off,
+             lead(movement) OVER track AS next_movement, lead(callsign) OVER track AS departure_callsign
+      FROM ({MOVEMENTS_SQL}) WINDOW track AS (PARTITION BY icao24 ORDER BY time_position))
+WHERE movement = 'landing' AND next_movement = 'takeoff' AND CAST(took_off AS HUGEINT) - landed <= 86400"""
+
+
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft that flew full circles, a sign of waiting to land."""
-    return tracks.holding_patterns(read_table(spark, data_dir, "flights_raw"))
+    return movements.holding_patterns(read_table(spark, data_dir, "flights_raw"))
 
 
 HOLDING_PATTERNS_SQL = """
@@ -82,6 +115,22 @@ SELECT icao24, min(began) AS start_time, max(time_position) AS end_time, if(way
 FROM runs WHERE way <> 0 GROUP BY icao24, way, run HAVING degrees_turned >= 360"""
 
 
+def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every emergency in the archive from start to end, as the batch counterpart of the live alerts."""
+    return movements.emergency_episodes(read_table(spark, data_dir, "state_vectors"))
+
+
+EMERGENCY_EPISODES_SQL = f"""
+SELECT icao24, squawk, min(fetch_time) AS first_seen, max(fetch_time) AS last_seen, count(*) AS reports,
+       min({sql.finite("baro_altitude")}) AS min_altitude, max({sql.finite("baro_altitude")}) AS max_altitude,
+       bool_or(on_ground IS TRUE) AS seen_on_ground
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY icao24, squawk ORDER BY fetch_time) AS episode
+      FROM (SELECT *, lag(fetch_time) OVER (PARTITION BY icao24, squawk ORDER BY fetch_time)
+                      < fetch_time - INTERVAL 600 SECOND AS opens
+            FROM state_vectors WHERE squawk IN ('7500', '7600', '7700')))
+GROUP BY icao24, squawk, episode"""
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a common 30-second clock."""
     return tracks.resample(read_table(spark, data_dir, "state_vectors"))
@@ -154,7 +203,8 @@ FROM (SELECT *, lag(fetch_time) OVER polls AS previous_fetch, coalesce(lag(seen)
 
 def watch_box_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and peak traffic in every watched box."""
-    return airspace.box_traffic(read_table(spark, data_dir, "state_vectors"), read_table(spark, data_dir, "watch_boxes"))
+    boxes = read_table(spark, data_dir, "watch_boxes")
+    return airspace.box_traffic(read_table(spark, data_dir, "state_vectors"), boxes)
 
 
 BOX_TRAFFIC_SQL = f"""
@@ -169,7 +219,8 @@ FROM watch_boxes LEFT JOIN totals USING (box_id) LEFT JOIN peaks USING (box_id)"
 
 def watch_box_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of an aircraft in a watched box, from entry to exit."""
-    return airspace.box_visits(read_table(spark, data_dir, "state_vectors"), read_table(spark, data_dir, "watch_boxes"))
+    boxes = read_table(spark, data_dir, "watch_boxes")
+    return airspace.box_visits(read_table(spark, data_dir, "state_vectors"), boxes)
 
 
 BOX_VISITS_SQL = f"""

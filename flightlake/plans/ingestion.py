@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.analytics import topics
+from flightlake.analytics import intake
+from flightlake.jobs.redrive import redrive
 from flightlake.plans import sql
 from flightlake.records.markers import MAP_RECORD, describe_map_messages
 from flightlake.records.states import QUARANTINED_MESSAGE, check_messages, message_fields, refused
@@ -10,31 +11,36 @@ from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
 from flightlake.sinks.tables import AppendTable
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.replay import Replay
-from flightlake.sources.tables import read_table, stream_table
+from flightlake.sources.tables import read_for_decoding, read_table, stream_table
 from flightlake.sources.topics import FolderTopic
 from flightlake.storage import new_workspace
 from flightlake.streaming.ingest import Consumer, RawLanding, StreamingProcessor
 from flightlake.streaming.publish import LiveMap, MapPublisher, ProcessedPublisher
 
 
-def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_to_table(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Consume the raw topic into a new warehouse table, the first valid message of a key winning."""
     folder = new_workspace(spark, "consume")
     consumer = Consumer(spark, folder, ParquetWarehouse(spark, f"{folder}/flights_raw"))
-    return consumer.play(Replay(read_table(spark, data_dir, "flight_messages"))).read()
+    return consumer.play(Replay(read_table(spark, data_dir, "flight_messages"), batch_size=batch_size)).read()
 
 
-# Both consumer statements leave out ingestion_time, which is the time of writing.
+# The statements for warehouse rows leave out ingestion_time, which is the time of writing.
 FIRST_MESSAGES_SQL = f"SELECT {sql.FIELDS} FROM {sql.VALID_MESSAGES} WHERE copy_no = 1"
 
 
 def ingest_resume_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the raw topic into a copy of the warehouse table, and return the rows that were added."""
+    """Consume the raw topic into a copy of the warehouse table, and return the rows that were added.
+
+    One consumer stops after its first batch, and a second takes over from the saved position.
+    """
     folder = new_workspace(spark, "resume")
     stored = read_table(spark, data_dir, "flights_raw")
     warehouse = ParquetWarehouse(spark, f"{folder}/flights_raw")
     warehouse.append(stored)
-    Consumer(spark, folder, warehouse).play(Replay(read_table(spark, data_dir, "flight_messages")))
+    replay = Replay(read_table(spark, data_dir, "flight_messages"))
+    Consumer(spark, folder, warehouse).play(replay, stop_after=1)
+    Consumer(spark, folder, warehouse).play(replay)
     return warehouse.read().join(stored, list(STATE_KEY), "left_anti").select(*stored.columns)
 
 
@@ -44,7 +50,7 @@ UNSEEN_MESSAGES_SQL = f"SELECT * FROM ({FIRST_MESSAGES_SQL}) ANTI JOIN flights_r
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every message that the warehouse table would refuse, with its bytes and the reason."""
     quarantine = AppendTable(spark, new_workspace(spark, "quarantine"), QUARANTINED_MESSAGE)
-    quarantine.append(refused(check_messages(read_table(spark, data_dir, "flight_messages"))), batch="stored")
+    quarantine.append(refused(check_messages(read_for_decoding(spark, data_dir, "flight_messages"))), batch="stored")
     return quarantine.read()
 
 
@@ -52,9 +58,46 @@ REFUSED_MESSAGES_SQL = f"""
 SELECT msg_partition, msg_offset, msg_time, reason, msg_value FROM {sql.CHECKED_MESSAGES} WHERE reason <> 'skipped'"""
 
 
+def refusals_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields get messages refused, why and since when, to tell the sender what to fix."""
+    return intake.refusals_by_field(read_for_decoding(spark, data_dir, "flight_messages"))
+
+
+REFUSALS_BY_FIELD_SQL = f"""
+SELECT reason, field_name, count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM (SELECT reason, msg_time, unnest(CASE reason
+          WHEN 'malformed' THEN [NULL]
+          WHEN 'bad_type' THEN mistyped
+          WHEN 'missing_key' THEN [if(icao24 IS NULL, 'icao24', NULL),
+                                   if(time_position IS NULL, 'time_position', NULL)]
+          WHEN 'too_long' THEN [if(length(icao24) > 10, 'icao24', NULL), if(length(squawk) > 10, 'squawk', NULL),
+                                if(length(callsign) > 20, 'callsign', NULL),
+                                if(length(origin_country) > 100, 'origin_country', NULL)]
+          WHEN 'out_of_range' THEN ['position_source'] END) AS field_name
+      FROM {sql.CHECKED_MESSAGES})
+WHERE field_name IS NOT NULL OR reason = 'malformed' GROUP BY 1, 2"""
+
+
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined messages that have a sound key, and store them in a new keyed table."""
+    warehouse = ParquetWarehouse(spark, new_workspace(spark, "redrive"))
+    redrive(ingest_quarantine(spark, data_dir), warehouse)
+    return warehouse.read()
+
+
+REPAIRED_MESSAGES_SQL = f"""
+SELECT {sql.FIELDS}
+FROM (SELECT * REPLACE (if(length(callsign) > 20, NULL, callsign) AS callsign,
+                        if(length(origin_country) > 100, NULL, origin_country) AS origin_country,
+                        if(length(squawk) > 10, NULL, squawk) AS squawk,
+                        if(position_source BETWEEN -32768 AND 32767, position_source, NULL) AS position_source)
+      FROM {sql.CHECKED_MESSAGES} WHERE reason IS NOT NULL AND {sql.KEYED} AND length(icao24) <= 10)
+QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY {sql.ARRIVAL}) = 1"""
+
+
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each hour's messages: received, skipped, quarantined, duplicate or saved."""
-    return topics.ingest_counters(read_table(spark, data_dir, "flight_messages"))
+    return intake.ingest_counters(read_for_decoding(spark, data_dir, "flight_messages"))
 
 
 INGEST_COUNTERS_SQL = f"""

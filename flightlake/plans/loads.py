@@ -10,30 +10,12 @@ from flightlake.jobs import archive
 from flightlake.jobs.batch import BatchProcessor
 from flightlake.jobs.scheduled import END_OF_TIME, DailyStatistics
 from flightlake.plans import sql
-from flightlake.schema import ARCHIVE_ROW, STATE, STATE_FIELDS, WAREHOUSE_ROW, record
+from flightlake.schema import STATE_FIELDS, WAREHOUSE_ROW, record
 from flightlake.sinks.warehouse import ParquetWarehouse
-from flightlake.sources.landed import restore_files
 from flightlake.sources.tables import read_table, table_path
 from flightlake.storage import new_workspace
 
 
-def batch_job_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch processor over the landed JSON files, and return the analytic table."""
-    folder = new_workspace(spark, "batch-files")
-    processor = BatchProcessor(spark, folder)
-    processor.load_files(restore_files(read_table(spark, data_dir, "landed_lines"), f"{folder}/raw"))
-    return processor.flights_batch().select(*ARCHIVE_ROW.names, F.col("day").alias("fetch_day"))
-
-
-GOOD_LINES_SQL = rf"""
-SELECT {sql.FIELDS}, fetch_time, {sql.day("fetch_time")} AS fetch_day
-FROM (SELECT * REPLACE ({sql.CLEANED}), TRY_CAST(stamp AS TIMESTAMPTZ) AS fetch_time
-      FROM (SELECT doc, {sql.fields(STATE, quoted=True)}, {sql.typed("$.fetch_time", "string")} AS stamp
-            FROM {sql.documents("landed_lines", "line_text")})
-      WHERE ({sql.MISTYPED}) IS NOT TRUE AND regexp_matches(stamp, 'T.*(Z|[+-]\d\d:?\d\d)$'))
-WHERE icao24 IS NOT NULL AND fetch_time IS NOT NULL"""
-
-
 def batch_job_from_table(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 1, 31)
 ) -> DataFrame:

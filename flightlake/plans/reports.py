@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightlake.analytics import countries, estimates, lookups, maps
 from flightlake.jobs import archive
 from flightlake.plans import sql
-from flightlake.sinks.tables import stored
+from flightlake.sinks.parquet import stored
 from flightlake.sources.tables import read_table, table_path
 from flightlake.storage import new_workspace
 
@@ -26,7 +26,8 @@ FROM state_vectors GROUP BY 1"""
 def last_hour_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and mean speed per country in the hour up to the archive's newest poll."""
     states = read_table(spark, data_dir, "state_vectors")
-    return countries.last_hour(states, as_of=states.select(F.max("fetch_time")).scalar())
+    (newest_micros,) = states.agg(F.unix_micros(F.max("fetch_time"))).first()
+    return countries.last_hour(states, as_of=F.timestamp_micros(F.lit(newest_micros or 0)))
 
 
 LAST_HOUR_SQL = """
@@ -186,6 +187,19 @@ SELECT cell_minutes, CAST(floor(latitude / (cell_minutes / 60)) AS INT) AS lat_c
 FROM (SELECT *, unnest([240, 60, 15]) AS cell_minutes FROM state_vectors WHERE {sql.ON_MAP}) GROUP BY 1, 2, 3"""
 
 
+def altitude_offset_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometric minus barometric altitude per hour and region, for turning one into the other."""
+    return maps.altitude_offsets(read_table(spark, data_dir, "state_vectors"))
+
+
+ALTITUDE_OFFSETS_SQL = f"""
+SELECT {sql.period("fetch_time", 3600)} AS hour_start, CAST(floor(latitude / 4) AS INT) AS lat_cell,
+       CAST(floor(longitude / 4) AS INT) AS lon_cell, count(*) AS reports, avg(metres) AS avg_offset,
+       min(metres) AS min_offset, max(metres) AS max_offset
+FROM (SELECT *, geo_altitude - baro_altitude AS metres FROM state_vectors)
+WHERE on_ground IS NOT TRUE AND {sql.ON_MAP} AND metres BETWEEN -1500 AND 1500 GROUP BY 1, 2, 3"""
+
+
 def sample_map_points(spark: SparkSession, data_dir: str, per_cell: int = 20, seed: int = 0) -> DataFrame:
     """An even sample of stored positions, so that a history map stays light and shows quiet regions."""
     return maps.sample_points(read_table(spark, data_dir, "flights_raw"), per_cell, seed)

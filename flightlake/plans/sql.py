@@ -61,6 +61,11 @@ def fields(schema: StructType, prefix: str = "$", quoted: bool = False) -> str:
     )
 
 
+def name_if_mistyped(name: str) -> str:
+    """The field's name if `doc` has a value for it, although none that fits."""
+    return f"if({name} IS NULL AND json_type(doc, '$.{name}') <> 'NULL', '{name}', NULL)"
+
+
 def documents(table: str, text: str = "try(decode(msg_value))") -> str:
     """The table's rows with `doc`, their value as JSON, which is null if that is malformed."""
     return f"(SELECT *, TRY_CAST({text} AS JSON) AS doc FROM {table})"
@@ -87,9 +92,27 @@ def changes(table: str, row: StructType, key: tuple[str, ...]) -> str:
         WHERE op IN ('c', 'u', 'd') AND lsn IS NOT NULL AND {" AND ".join(f"{name} IS NOT NULL" for name in key)})"""
 
 
+def fixes(states: str) -> str:
+    """One position per aircraft and second."""
+    return f"""(
+        SELECT icao24, time_position, latitude, longitude FROM {states}
+        WHERE time_position IS NOT NULL AND {ON_GLOBE}
+        QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY latitude, longitude) = 1)"""
+
+
+def hops(positions: str) -> str:
+    """Each fix with the one before it, and the `seconds` and `km` between them."""
+    return f"""(
+        SELECT *, CAST(time_position AS HUGEINT) - previous_time AS seconds,
+               {distance_km("previous_lat", "previous_lon", "latitude", "longitude")} AS km
+        FROM (SELECT *, lag(time_position) OVER track AS previous_time, lag(latitude) OVER track AS previous_lat,
+                     lag(longitude) OVER track AS previous_lon
+              FROM {positions} WINDOW track AS (PARTITION BY icao24 ORDER BY time_position)))"""
+
+
 CLEANED = f"{strip("nullif(callsign, '')")} AS callsign, coalesce(on_ground, false) AS on_ground"
 
-MISTYPED = " OR ".join(f"({name} IS NULL AND json_type(doc, '$.{name}') <> 'NULL')" for name in STATE_FIELDS)
+MISTYPED_FIELDS = f"list_distinct([{', '.join(map(name_if_mistyped, STATE_FIELDS))}])"
 
 BROKEN_LIMIT = f"""CASE
     WHEN NOT ({KEYED}) THEN 'missing_key'
@@ -99,8 +122,8 @@ BROKEN_LIMIT = f"""CASE
 
 CHECKED_MESSAGES = f"""(
     SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN json_type(doc) <> 'OBJECT' THEN 'skipped'
-                   WHEN mistyped THEN 'bad_type' ELSE {BROKEN_LIMIT} END AS reason
-    FROM (SELECT * REPLACE ({CLEANED}) FROM (SELECT *, {MISTYPED} AS mistyped FROM {messages(quoted=True)})))"""
+                   WHEN len(mistyped) > 0 THEN 'bad_type' ELSE {BROKEN_LIMIT} END AS reason
+    FROM (SELECT * REPLACE ({CLEANED}) FROM (SELECT *, {MISTYPED_FIELDS} AS mistyped FROM {messages(quoted=True)})))"""
 
 VALID_MESSAGES = f"""(
     SELECT *, row_number() OVER (PARTITION BY icao24, time_position ORDER BY {ARRIVAL}) AS copy_no
@@ -109,14 +132,5 @@ VALID_MESSAGES = f"""(
 FLIGHT_CHANGES = changes("flight_changes", STATE, ("icao24", "time_position"))
 STATISTICS_CHANGES = changes("statistics_changes", STATISTICS_ROW, ("stat_id",))
 
-FIXES = f"""(
-    SELECT icao24, time_position, latitude, longitude FROM state_vectors
-    WHERE time_position IS NOT NULL AND {ON_GLOBE}
-    QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY latitude, longitude) = 1)"""
-
-HOPS = f"""(
-    SELECT *, CAST(time_position AS HUGEINT) - previous_time AS seconds,
-           {distance_km("previous_lat", "previous_lon", "latitude", "longitude")} AS km
-    FROM (SELECT *, lag(time_position) OVER track AS previous_time, lag(latitude) OVER track AS previous_lat,
-                 lag(longitude) OVER track AS previous_lon
-          FROM {FIXES} WINDOW track AS (PARTITION BY icao24 ORDER BY time_position)))"""
+FIXES = fixes("state_vectors")
+HOPS = hops(FIXES)

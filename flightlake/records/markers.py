@@ -8,7 +8,7 @@ from flightlake.functions import json
 from flightlake.functions.clock import period_start
 from flightlake.functions.display import NO_CALLSIGN, popup, speed_color
 from flightlake.functions.geo import drawable
-from flightlake.functions.numbers import finite
+from flightlake.functions.numbers import finite, is_finite
 from flightlake.functions.text import nonblank
 from flightlake.records.states import as_messages, message_fields
 from flightlake.schema import ARRIVAL_ORDER, RECORD_ID, record
@@ -35,9 +35,13 @@ def describe_map_messages(records: DataFrame) -> DataFrame:
     return _decoded(records).select(*RECORD_ID, *MAP_RECORD.names, keys.alias("json_keys"))
 
 
-def markers(records: DataFrame) -> DataFrame:
-    """A coloured marker with its popup for every map message that can be drawn."""
-    points = _decoded(records).where(drawable("lat", "lon"))
+def markers(records: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """A coloured marker with its popup for every map message that can be drawn.
+
+    A zero coordinate counts as missing unless `keep_zero` is set.
+    """
+    has_position = is_finite("lat") & is_finite("lon") if keep_zero else drawable("lat", "lon")
+    points = _decoded(records).where(has_position)
     filled = points.select(
         *RECORD_ID,
         period_start("msg_time", REFRESH_SECONDS).alias("refresh_start"),
@@ -50,9 +54,9 @@ def markers(records: DataFrame) -> DataFrame:
     return filled.withColumns({"color": speed_color("speed"), "popup": popup("callsign", "speed", "alt")})
 
 
-def as_geojson(markers: DataFrame) -> DataFrame:
+def as_geojson(points: DataFrame) -> DataFrame:
     """Markers as GeoJSON features, which map libraries draw as they are."""
-    return markers.select(
+    return points.select(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
         F.struct("callsign", "speed", "alt", "color", "popup").alias("properties"),

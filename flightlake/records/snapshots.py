@@ -2,25 +2,27 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from flightlake.functions import json
 from flightlake.schema import STATE, record
 
-_BODY = record(time=LongType(), states=json.MARKED_ARRAY)
+SNAPSHOT = record(time=LongType(), states=ArrayType(json.MIXED_ARRAY))
 
 
 def answered() -> Column:
+    """Whether the API call succeeded."""
     return F.col("http_status") == 200
 
 
 def is_usable() -> Column:
+    """Whether a parsed response is a snapshot: a successful call with a time and a list of states."""
     return answered() & F.col("time").isNotNull() & F.col("states").isNotNull()
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its `time` and `states`; they are null where it has no such values."""
-    return json.decode(responses, "body", _BODY).drop("body", "json_kind", "well_typed")
+    return json.decode_by_field(responses, "body", SNAPSHOT).drop("body", "json_kind", "well_typed")
 
 
 def snapshot_states(snapshots: DataFrame, first: int | None = None) -> DataFrame:
@@ -30,15 +32,9 @@ def snapshot_states(snapshots: DataFrame, first: int | None = None) -> DataFrame
     """
     entries = F.col("states") if first is None else F.slice("states", 1, first)
     kept = [name for name in snapshots.columns if name != "states"]
-    fields = (
-        f"{json.typed_sql(f'get(state, {place})', field.dataType)} AS {field.name}"
-        for place, field in enumerate(STATE)
-    )
-    values = F.from_json("entry", json.MARKED_ARRAY)
     return (
         snapshots.where(is_usable())
-        .select(*kept, F.posexplode(entries).alias("state_index", "entry"))
-        .where(F.col("entry").startswith("[") & (F.col("entry") != "[]"))
-        .select(*kept, "state_index", F.explode(F.array(values)).alias("state"))
-        .selectExpr(*kept, "state_index", *fields)
+        .select(*kept, F.posexplode(entries).alias("state_index", "state"))
+        .where(F.array_size("state") > 0)
+        .select(*kept, "state_index", *json.by_position("state", STATE))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flightlake.functions import json
+from flightlake.functions.clock import MINUTE
 from flightlake.functions.columns import any_of
 from flightlake.functions.text import iso_instant, strip
 from flightlake.schema import (
@@ -20,6 +21,11 @@ from flightlake.schema import (
 # The reason for JSON that is no object. It is chatter, such as keep-alives, and no fault.
 SKIPPED = "skipped"
 
+# Transponder codes for hijacking, radio failure and general emergency. After a longer pause than
+# EMERGENCY_PAUSE, in seconds, the same code is a new emergency.
+EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
+EMERGENCY_PAUSE = 10 * MINUTE
+
 QUARANTINED_MESSAGE = "msg_partition int, msg_offset bigint, msg_time timestamp, reason string, msg_value binary"
 
 
@@ -34,6 +40,7 @@ def clean(states: DataFrame) -> DataFrame:
 
 
 def has_key() -> Column:
+    """Whether both parts of the primary key are present."""
     return F.col("icao24").isNotNull() & F.col("time_position").isNotNull()
 
 
@@ -42,13 +49,23 @@ def is_airborne() -> Column:
     return ~F.col("on_ground").eqNullSafe(True)
 
 
+def is_emergency() -> Column:
+    return F.col("squawk").isin(*EMERGENCY_SQUAWKS)
+
+
+def limit_breaches() -> dict[str, Column]:
+    """For each field that the warehouse table limits, whether a cleaned row's value is beyond the limit."""
+    too_long = {name: F.length(name) > limit for name, limit in TEXT_LIMITS.items()}
+    return {**too_long, "position_source": ~F.col("position_source").between(*SMALLINT_RANGE)}
+
+
 def broken_limit() -> Column:
     """The first reason for which the warehouse table would refuse a cleaned row, or null."""
-    too_long = any_of([F.length(name) > limit for name, limit in TEXT_LIMITS.items()])
+    breaches = limit_breaches()
     return (
         F.when(~has_key(), "missing_key")
-        .when(too_long, "too_long")
-        .when(~F.col("position_source").between(*SMALLINT_RANGE), "out_of_range")
+        .when(any_of([breaches[name] for name in TEXT_LIMITS]), "too_long")
+        .when(breaches["position_source"], "out_of_range")
     )
 
 
@@ -74,10 +91,12 @@ def check_messages(records: DataFrame) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked records that have no fault."""
     return checked.where(F.col("reason").isNull()).drop("reason", "msg_value")
 
 
 def refused(checked: DataFrame) -> DataFrame:
+    """The checked records that belong in quarantine."""
     return checked.where(F.col("reason") != SKIPPED)
 
 

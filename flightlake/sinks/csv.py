@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schema import ARCHIVE_ROW
+from flightlake.session import session_settings
 from flightlake.sources.tables import no_rows
 from flightlake.storage import Folder
 
@@ -29,10 +30,13 @@ def write_snapshots(states: DataFrame, folder: str) -> None:
         {"sensors": F.to_json("sensors"), "snapshot_time": F.unix_seconds("fetch_time")}
     )
     writer = flat.write.mode("overwrite").partitionBy("snapshot_time")
-    writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(folder)
+    # The time goes into creating files, so tasks with few bytes but many snapshots mustn't be merged.
+    with session_settings(states.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(folder)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The state vectors of all exported snapshots."""
     if not Folder(spark, folder).exists():
         return no_rows(spark, ARCHIVE_ROW)
     columns = ", ".join(
@@ -41,5 +45,8 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Spark also reads every text that equals nullValue as null, so it must be one that can't occur.
     reader = spark.read.schema(columns).options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
-    rows = reader.option("recursiveFileLookup", True).csv(folder)
+    # By default Spark would start a task for every folder, just to list it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        rows = reader.option("recursiveFileLookup", True).csv(folder)
     return rows.withColumn("sensors", F.from_json("sensors", ARCHIVE_ROW["sensors"].dataType))

@@ -15,40 +15,21 @@ from pyspark.sql.types import StructType
 
 from flightlake.functions.aggregates import PARTIAL_TOTALS, merged_totals
 from flightlake.operators.picks import last_per_key
-from flightlake.sources.tables import no_rows
+from flightlake.sinks.parquet import write_parquet
+from flightlake.sources.tables import no_rows, read_parquet
 from flightlake.storage import Folder
 
 # Every 16th write of an UpsertTable takes in the 15 before it, every 256th the 255, and so on.
-FOLD_SPANS = (4096, 256, 16)
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
-    """Write Parquet. In mode "overwrite", partitions that `rows` has nothing for stay as they are."""
-    writer = rows.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at `path`, which is empty as long as nothing has been written there."""
-    if not Folder(spark, path).exists():
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return it as read from its files."""
-    write_parquet(rows, path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+FOLD_EVERY = 16
 
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path = spark, path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark = spark
+        self.path = path
+        self.schema = _as_struct(schema)
 
     def has(self, batch: str) -> bool:
         return Folder(self.spark, self.path).exists(f"batch={batch}/_SUCCESS")
@@ -64,7 +45,7 @@ class AppendTable:
         return read_parquet(self.spark, self.path, self.schema)
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
     """A folder of an UpsertTable, which stands for the writes numbered `first` to `last`."""
 
     last: int
@@ -76,6 +57,35 @@ class _Version(NamedTuple):
         return f"v{self.last:010d}-{self.first:010d}-{self.batch}"
 
 
+class Versions:
+    """The folders of an UpsertTable at the moment at which they were listed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        names = (name[1:].split("-", 2) for name in reversed(self._folder.children()) if name.startswith("v"))
+        self._newest_first = [Version(int(last), int(first), batch) for last, first, batch in names]
+
+    def has(self, batch: str) -> bool:
+        return any(version.batch == batch and self._is_written(version) for version in self._newest_first)
+
+    def current(self) -> list[Version]:
+        """The written versions that together make up the table, newest first."""
+        current = []
+        for version in self._newest_first:
+            if (not current or version.last < current[-1].first) and self._is_written(version):
+                current.append(version)
+        return current
+
+    def superseded(self) -> list[Version]:
+        """The versions that no new reader needs. One that is still being written isn't among them."""
+        current = self.current()
+        newest = current[0].last if current else -1
+        return [version for version in self._newest_first if version.last <= newest and version not in current]
+
+    def _is_written(self, version: Version) -> bool:
+        return self._folder.exists(f"{version.folder}/_SUCCESS")
+
+
 class UpsertTable:
     """A keyed table whose rows change, in the absence of MERGE on plain Parquet.
 
@@ -93,63 +103,50 @@ class UpsertTable:
         key: Sequence[str],
         order_by: Sequence[str] = (),
     ):
-        self.spark, self.path, self.key, self.order_by = spark, path, key, order_by
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folder = Folder(spark, path)
+        self.spark = spark
+        self.path = path
+        self.schema = _as_struct(schema)
+        self.key = key
+        self.order_by = order_by
 
     def has(self, batch: str) -> bool:
-        return any(version.batch == batch and self._is_written(version) for version in self._listed())
+        return self._versions().has(batch)
 
     def last_batch(self) -> str | None:
-        current = self._current()
+        current = self._versions().current()
         return current[0].batch if current else None
 
     def read(self) -> DataFrame:
-        return self._merged([self._rows(version) for version in self._current()])
+        return self._merged([self._rows(version) for version in self._versions().current()])
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge in `rows`, which hold each key at most once."""
-        if self.has(batch):
+        versions = self._versions()
+        if versions.has(batch):
             return
-        current = self._current()
-        number = current[0].last + 1 if current else 0
-        first = number + 1 - next((span for span in FOLD_SPANS if (number + 1) % span == 0), 1)
-        folded = [self._rows(version) for version in current if version.last >= first]
-        first = min([first, *(version.first for version in current if version.last >= first)])
-        self._write(self._merged([rows.select(*self.schema.names), *folded]), _Version(number, first, batch))
+        current = versions.current()
+        number = _next_number(current)
+        folded = [version for version in current if version.last > number - _fold_span(number)]
+        merged = self._merged([rows.select(*self.schema.names), *map(self._rows, folded)])
+        self._write(merged, Version(number, folded[-1].first if folded else number, batch))
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole table."""
-        if not self.has(batch):
-            current = self._current()
-            self._write(rows, _Version(current[0].last + 1 if current else 0, 0, batch))
+        versions = self._versions()
+        if not versions.has(batch):
+            self._write(rows, Version(_next_number(versions.current()), 0, batch))
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire."""
-        current = self._current()
-        newest = current[0].last if current else -1
-        stale = (version for version in self._listed() if version not in current and version.last <= newest)
-        return [f"{self.path}/{version.folder}" for version in stale]
+        return [f"{self.path}/{version.folder}" for version in self._versions().superseded()]
 
-    def _listed(self) -> list[_Version]:
-        names = (name[1:].split("-", 2) for name in self._folder.children() if name.startswith("v"))
-        return [_Version(int(last), int(first), batch) for last, first, batch in names]
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
-    def _current(self) -> list[_Version]:
-        """The written versions that together make up the table, newest first."""
-        current = []
-        for version in reversed(self._listed()):
-            if (not current or version.last < current[-1].first) and self._is_written(version):
-                current.append(version)
-        return current
-
-    def _is_written(self, version: _Version) -> bool:
-        return self._folder.exists(f"{version.folder}/_SUCCESS")
-
-    def _rows(self, version: _Version) -> DataFrame:
+    def _rows(self, version: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
 
-    def _write(self, rows: DataFrame, version: _Version) -> None:
+    def _write(self, rows: DataFrame, version: Version) -> None:
         in_key_order = rows.select(*self.schema.names).sortWithinPartitions(*self.key)
         write_parquet(in_key_order, f"{self.path}/{version.folder}", mode="overwrite")
 
@@ -171,3 +168,19 @@ class TotalsTable(UpsertTable):
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*merged_totals())
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _next_number(current: list[Version]) -> int:
+    return current[0].last + 1 if current else 0
+
+
+def _fold_span(number: int) -> int:
+    """How many writes, itself included, the write with this number folds together."""
+    span = 1
+    while (number + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return span

@@ -5,32 +5,29 @@ does it with an anti-join. That also makes it safe to repeat: whatever part of a
 before a crash counts as seen.
 """
 
-import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
-from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, time, timedelta
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from flightlake.functions.clock import DAY, epoch_day, in_calendar
+from flightlake.functions.clock import DAY, epoch_day, in_calendar, midnight, on_days
 from flightlake.operators.picks import first_per_key
 from flightlake.operators.pruning import TimeCover, time_cover
-from flightlake.schema import STATE, STATE_KEY, TEXT_LIMITS, WAREHOUSE_ROW
-from flightlake.sinks.tables import read_parquet, write_parquet
-from flightlake.sources.tables import no_rows
-from flightlake.storage import Folder, checkpointed
+from flightlake.schema import STATE_KEY, WAREHOUSE_ROW
+from flightlake.sinks.parquet import write_parquet
+from flightlake.sources.tables import no_rows, read_parquet
+from flightlake.storage import Folder
 
 # A key has at most 10 characters and a bigint, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
 
 class Warehouse(ABC):
+    """What the jobs need from the table, wherever it lives. It has one writer at a time."""
+
     @abstractmethod
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -53,7 +50,7 @@ class Warehouse(ABC):
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows ingested on the UTC days from `first` to `last`, both included."""
-        return self.read().where(_ingested_between(*_day_bounds(first, last)))
+        return self.read().where(on_days("ingestion_time", first, last))
 
     def append_unseen(self, rows: DataFrame, order: Sequence[str]) -> int:
         """Store the first row by `order` of each key that the table lacks; return how many.
@@ -75,7 +72,9 @@ class ParquetWarehouse(Warehouse):
     """The table as Parquet, in one folder per UTC day of time_position, sorted by it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = WAREHOUSE_ROW):
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark = spark
+        self.path = path
+        self.schema = schema
         self._folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -111,133 +110,5 @@ class ParquetWarehouse(Warehouse):
             day = date.fromisoformat(folder.removeprefix("position_day="))
         except ValueError:
             return True
-        midnight = (day - date(1970, 1, 1)).days * DAY
-        return cover.overlaps(midnight, midnight + DAY - 1)
-
-
-@dataclass(frozen=True)
-class Connection:
-    """How to reach a database, and how many connections Spark may open to it at once."""
-
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 16
-
-    @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Connection":
-        """PostgreSQL, from POSTGRES_HOST, _PORT (by default 5432), _DB, _USER and _PASSWORD."""
-        names = ("POSTGRES_HOST", "POSTGRES_DB", "POSTGRES_USER", "POSTGRES_PASSWORD")
-        if missing := [name for name in names if not environment.get(name)]:
-            raise ValueError(f"the environment lacks {', '.join(missing)}")
-        host, database, user, password = (environment[name] for name in names)
-        port = environment.get("POSTGRES_PORT") or "5432"
-        login = {"user": user, "password": password, "driver": "org.postgresql.Driver"}
-        return cls(f"jdbc:postgresql://{host}:{port}/{database}", login)
-
-    @property
-    def is_postgres(self) -> bool:
-        return self.url.startswith("jdbc:postgresql:")
-
-
-class JdbcWarehouse(Warehouse):
-    """The table in PostgreSQL. Another database gets standard SQL types, with `sensors` as JSON text."""
-
-    _SQL_TYPES = {
-        "bigint": "BIGINT",
-        "int": "SMALLINT",
-        "double": "DOUBLE PRECISION",
-        "boolean": "BOOLEAN",
-        "timestamp": "TIMESTAMP",
-    }
-    _CONSTRAINTS = {
-        "icao24": " NOT NULL",
-        "time_position": " NOT NULL",
-        "on_ground": " DEFAULT FALSE NOT NULL",
-        "ingestion_time": " DEFAULT CURRENT_TIMESTAMP",
-    }
-    # For recent rows, for lookups by callsign and for finding seen keys. The key serves addresses.
-    _INDEXED = ("ingestion_time", "callsign", "time_position")
-
-    def __init__(self, spark: SparkSession, connection: Connection, table: str = "flights_raw"):
-        self.spark, self.connection, self.table = spark, connection, table
-
-    def create(self) -> None:
-        with suppress(ConnectionError):
-            return self.ping()
-        for statement in self.definition():
-            # Spark sends free-form SQL only as the prelude to a read.
-            self._reader(query="SELECT one FROM (VALUES (1)) AS t (one)", sessionInitStatement=statement).load().first()
-
-    def definition(self) -> list[str]:
-        """The statements that create the table and its indexes."""
-        types = {column.name: self._sql_type(column) for column in WAREHOUSE_ROW}
-        columns = ", ".join(f'"{name}" {kind}{self._CONSTRAINTS.get(name, "")}' for name, kind in types.items())
-        indexed = (name for name in self._INDEXED if types[name] != "CLOB")
-        return [
-            f'CREATE TABLE {self.table} ({columns}, PRIMARY KEY ("icao24", "time_position"))',
-            *(f'CREATE INDEX {self.table.replace(".", "_")}_{name} ON {self.table} ("{name}")' for name in indexed),
-        ]
-
-    def ping(self) -> None:
-        try:
-            self._reader(query=f"SELECT 1 AS answer FROM {self.table} WHERE 1 = 0").load().isEmpty()
-        except (Py4JJavaError, PySparkException) as error:
-            raise ConnectionError(f"{self.table} at {self.connection.url} doesn't answer") from error
-
-    def read(self) -> DataFrame:
-        bounds = f'SELECT MIN("time_position") AS low, MAX("time_position") AS high FROM {self.table}'
-        low, high = self._reader(query=bounds).load().first()
-        return self._scan("time_position", low or 0, high or 0)
-
-    def read_days(self, first: date, last: date) -> DataFrame:
-        start, end = _day_bounds(first, last)
-        return self._scan("ingestion_time", start, end).where(_ingested_between(start, end))
-
-    def append(self, rows: DataFrame) -> int:
-        rows = rows.select(*WAREHOUSE_ROW.names)
-        if not self.connection.is_postgres:
-            rows = rows.withColumn("sensors", F.to_json("sensors"))
-        # The rows may stem from a read of this very table, which must be over before it changes.
-        rows = checkpointed(rows)
-        rows.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
-        return rows.count()
-
-    def _rows_within(self, cover: TimeCover) -> DataFrame:
-        return self._scan("time_position", cover.ranges[0][0], cover.ranges[-1][1])
-
-    def _scan(self, column: str, low: object, high: object) -> DataFrame:
-        """The whole table, read in parallel stripes of `column` that are spread over low..high."""
-        stripes = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
-        rows = self._reader(dbtable=self.table, **stripes).load()
-        if not self.connection.is_postgres:
-            rows = rows.withColumn("sensors", F.from_json("sensors", STATE["sensors"].dataType))
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in WAREHOUSE_ROW))
-
-    def _options(self) -> dict[str, object]:
-        connection = self.connection
-        return {"url": connection.url, "numPartitions": connection.max_connections, **connection.properties}
-
-    def _reader(self, **options: object) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options(), **options)
-
-    def _sql_type(self, column: StructField) -> str:
-        if plain := self._SQL_TYPES.get(column.dataType.simpleString()):
-            return plain
-        if not self.connection.is_postgres and column.name not in STATE_KEY:
-            return "CLOB"
-        return f"VARCHAR({TEXT_LIMITS[column.name]})" if column.name in TEXT_LIMITS else "INTEGER[]"
-
-
-def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
-    """The table `postgres:NAME`, reached as the environment says, or else the Parquet at that path."""
-    if address.startswith("postgres:"):
-        return JdbcWarehouse(spark, Connection.from_environment(), address.removeprefix("postgres:"))
-    return ParquetWarehouse(spark, address)
-
-
-def _day_bounds(first: date, last: date) -> tuple[datetime, datetime]:
-    return datetime.combine(first, time(), UTC), datetime.combine(last + timedelta(days=1), time(), UTC)
-
-
-def _ingested_between(start: datetime, end: datetime) -> Column:
-    return (F.col("ingestion_time") >= F.lit(start)) & (F.col("ingestion_time") < F.lit(end))
+        start = int(midnight(day).timestamp())
+        return cover.overlaps(start, start + DAY - 1)

@@ -8,12 +8,3 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the matching files as `line_text`, with its `file_path`."""
     lines = spark.read.text(pattern, lineSep="\n")
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
-
-
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Write a table of landed lines back into files, and return the pattern that matches them.
-
-    A line feed inside a line becomes a carriage return, which JSON treats in the same way.
-    """
-    lines.select(F.replace("line_text", F.lit("\n"), F.lit("\r"))).write.text(folder, lineSep="\n")
-    return f"{folder}/part-*"

@@ -1,59 +1,92 @@
 """Play a stored table back as a stream, in time order, to backfill or rehearse a streaming job."""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.sinks.tables import write_parquet
 from flightlake.storage import Folder, new_workspace
 
 MIN_BATCHES = 3
 ROWS_PER_BATCH = 1_000_000_000
 
+# Fewer rows than this aren't worth a task, a file or a state store of their own.
+MIN_ROWS_PER_TASK = 5_000
+
 
 class Replay:
     """One or more tables, cut into the same stretches of time and delivered stretch by stretch.
 
     Spark's file source has no order among files that are written together, so the stretches are
-    staged in one pass without a shuffle and moved into the streamed folder one at a time. Rows of
-    equal time stay together. There are enough stretches for about `batch_size` rows in each.
+    staged in one pass without a shuffle and moved into the streamed folder one at a time. Each has
+    about `batch_size` rows at most, and rows of the same second stay together.
+
+    Given the `folder` of an interrupted replay, it goes on where that one stopped.
     """
 
-    def __init__(self, *tables: DataFrame, time: str = "msg_time", batch_size: int = ROWS_PER_BATCH):
+    def __init__(
+        self, *tables: DataFrame, time: str = "msg_time", batch_size: int | None = None, folder: str | None = None
+    ):
         spark = tables[0].sparkSession
-        folder = new_workspace(spark, "replay")
-        stretch = self._stretch_number(tables, time, batch_size)
-        self._folders = []
-        self.streams = []
-        for number, table in enumerate(tables):
-            path = f"{folder}/{number}"
-            write_parquet(table.withColumn("stretch", stretch), f"{path}/staged", ["stretch"])
-            Folder(spark, f"{path}/delivered").create()
-            reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(f"{path}/delivered"))
-            self._folders.append((Folder(spark, path), set(Folder(spark, f"{path}/staged").children())))
-        staged = {name for _, names in self._folders for name in names if name.startswith("stretch=")}
-        self._pending = sorted(staged, key=lambda name: int(name.removeprefix("stretch=")))
-
-    def deliver(self) -> bool:
-        """Release the next stretch to the streams; false if none was left."""
-        if not self._pending:
-            return False
-        name = self._pending.pop(0)
-        for folder, staged in self._folders:
-            if name in staged:
-                folder.move(f"staged/{name}", f"delivered/{name}")
-        return True
-
-    @staticmethod
-    def _stretch_number(tables: tuple[DataFrame, ...], time: str, batch_size: int):
-        second = F.unix_seconds(time)
-        times = tables[0].select(time)
-        for table in tables[1:]:
-            times = times.union(table.select(time))
-        rows, first, last = times.agg(F.count("*"), F.min(second), F.max(second)).first()
-        if not rows:
-            return F.lit(0)
-        stretches = max(MIN_BATCHES, math.ceil(rows / batch_size))
-        return F.floor((second - first) / ((last - first + 1) / stretches))
+        folder = folder or new_workspace(spark, "replay")
+        timed = [table.withColumn("second", F.unix_seconds(time).cast("double")) for table in tables]
+        seconds = reduce(DataFrame.union, (table.select("second") for table in timed))
+        rows = seconds.count()
+        stretches = max(MIN_BATCHES, math.ceil(rows / (batch_size or ROWS_PER_BATCH)))
+        numbering = _stretch_numbering(seconds, stretches)
+
+        self.useful_tasks = max(1, math.ceil(rows / stretches / MIN_ROWS_PER_TASK))
+        rows_per_file = max(MIN_ROWS_PER_TASK, math.ceil(rows / stretches / spark.sparkContext.defaultParallelism))
+        self._tables = [
+            _StagedTable(numbering.transform(table).drop("second"), f"{folder}/{number}", rows_per_file)
+            for number, table in enumerate(timed)
+        ]
+        self.streams = [table.stream for table in self._tables]
+
+        # A job may have died before it had processed the last delivered stretch, so that one is due again.
+        delivered = sorted({stretch for table in self._tables for stretch in table.stretches("delivered")})
+        staged = {stretch for table in self._tables for stretch in table.stretches("staged")}
+        self._pending = sorted(staged.union(delivered[-1:]))
+
+    def deliveries(self) -> Iterator[int]:
+        """Release the remaining stretches to the streams, one per step, giving the number of each."""
+        while self._pending:
+            stretch = self._pending.pop(0)
+            for table in self._tables:
+                table.deliver(stretch)
+            yield stretch
+
+
+class _StagedTable:
+    """A table in one folder per stretch, each either still under `staged` or under `delivered`."""
+
+    def __init__(self, rows: DataFrame, path: str, rows_per_file: int):
+        self._spark = rows.sparkSession
+        self._path = path
+        self._folder = Folder(self._spark, path)
+        if not self._folder.exists("staged/_SUCCESS"):
+            writer = rows.withColumn("stretch", F.col("stretch").cast("int")).write.partitionBy("stretch")
+            writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
+            writer.parquet(f"{path}/staged", mode="overwrite")
+        Folder(self._spark, f"{path}/delivered").create()
+        reader = self._spark.readStream.schema(rows.drop("stretch").schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(f"{path}/delivered")
+
+    def stretches(self, place: str) -> list[int]:
+        names = Folder(self._spark, f"{self._path}/{place}").children()
+        return [int(name.removeprefix("stretch=")) for name in names if name.startswith("stretch=")]
+
+    def deliver(self, stretch: int) -> None:
+        if self._folder.exists(f"staged/stretch={stretch}"):
+            self._folder.move(f"staged/stretch={stretch}", f"delivered/stretch={stretch}")
+
+
+def _stretch_numbering(seconds: DataFrame, stretches: int) -> Bucketizer:
+    """Cuts time at quantiles, so that neither a rush hour nor a wrong clock makes one stretch huge."""
+    shares = [number / stretches for number in range(1, stretches)]
+    (cuts,) = seconds.agg(F.percentile_approx("second", shares, accuracy=100 * stretches)).first()
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol="second", outputCol="stretch")

@@ -1,9 +1,13 @@
-"""The Parquet tables of a data folder, read with their declared schemas."""
+"""Parquet tables, read with their declared schemas.
+
+A *data folder* holds one table `<name>.parquet`, a file or a folder, for each name in `TABLES`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightlake import schema
+from flightlake.storage import Folder
 
 TABLES = {
     "api_snapshots": schema.API_RESPONSE,
@@ -17,8 +21,12 @@ TABLES = {
     "statistics_changes": schema.TOPIC_RECORD,
 }
 
+# The most that one batch of a stream takes from a backlog of files.
 BATCH_BYTES = 256 << 30
 
+# Less compressed JSON than this is decoded faster than a task is started.
+MIN_DECODING_BYTES = 192 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -28,16 +36,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts, dealt out over more tasks if its files would leave cores idle.
+
+    Decoding costs far more than reading. A table with a split for every core is never shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if splits >= cores:
+        return rows
+    tasks = min(cores, Folder(spark, table_path(data_dir, name)).size() // MIN_DECODING_BYTES)
+    return rows.repartition(tasks) if tasks > splits else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream in no particular order, for jobs that keep no state."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The table at `path`, which is empty as long as nothing has been written there."""
+    if not Folder(spark, path).exists():
+        return no_rows(spark, columns)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
 def stream_parquet(spark: SparkSession, path: str, columns: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of a Parquet file or folder as a stream, which also picks up files added later."""
     reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # Spelled as a pattern, the path may also be a single file.
-    parent, slash, leaf = path.rpartition("/")
+    parent, slash, leaf = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
 

@@ -24,6 +24,8 @@ BYTES_PER_RECORD = 50
 
 
 class Topic(ABC):
+    """A log of records that can be read at once, followed as a stream and published to."""
+
     spark: SparkSession
     name: str
 
@@ -47,7 +49,8 @@ class Topic(ABC):
 
     def send(self, values: Sequence[str]) -> None:
         """Publish a few texts as keyless messages, for trying a pipeline out by hand."""
-        messages = self.spark.range(1).select(F.posexplode(F.lit(list(values)))).select(
+        numbered = self.spark.range(1).select(F.posexplode(F.lit(list(values))))
+        messages = numbered.select(
             F.lit(0).alias("msg_partition"),
             (F.unix_micros(F.current_timestamp()) + F.col("pos")).alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -61,7 +64,9 @@ class KafkaTopic(Topic):
     """A Kafka topic. It needs Spark's Kafka connector, and publishes at least once."""
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
-        self.spark, self.servers, self.name = spark, servers, name
+        self.spark = spark
+        self.servers = servers
+        self.name = name
 
     def source_options(self, start: Start = "earliest", batch_size: int | None = None) -> dict[str, str]:
         options = {
@@ -99,7 +104,8 @@ class FolderTopic(Topic):
     """Topic records in a Parquet file or folder. A batch that is published again is ignored."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2].removesuffix(".parquet")
         self._table = AppendTable(spark, self.path, TOPIC_RECORD)
 

@@ -16,6 +16,11 @@ class Folder:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the path lies on the local disk or a mounted share."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._as_path(self._path, child))
 
@@ -28,6 +33,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def move(self, child: str, new_child: str) -> None:
         source, target = self._as_path(self._path, child), self._as_path(self._path, new_child)
         if not self._files.rename(source, target):

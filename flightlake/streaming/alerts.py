@@ -1,19 +1,19 @@
 """Jobs that pass on only the first of a burst of records: emergency alerts and resend suppression."""
 
 from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightlake.functions.clock import MINUTE, plus_seconds
-from flightlake.records.states import has_key, message_fields
+from flightlake.functions.clock import LATENESS, MINUTE, plus_seconds
+from flightlake.records.states import EMERGENCY_PAUSE, has_key, is_emergency, message_fields
 from flightlake.schema import ARRIVAL_ORDER, STATE_KEY
 from flightlake.sinks.tables import AppendTable
 from flightlake.streaming.job import StreamJob, each_update
 
-# Transponder codes for hijacking, radio failure and general emergency.
-EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
+RESEND_MEMORY = MINUTE
 
 
 def burst_starts(records: DataFrame, key: Sequence[str], quiet: int) -> DataFrame:
@@ -27,7 +27,8 @@ def burst_starts(records: DataFrame, key: Sequence[str], quiet: int) -> DataFram
     others = [name for name in records.columns if name not in (*key, *ARRIVAL_ORDER)]
     # In a stream this is the time of the batch, which stays the same if the batch is redone.
     this_batch = F.current_timestamp()
-    pairs = records.select("*", this_batch.alias("batch"), F.window("msg_time", f"{2 * quiet} seconds", f"{quiet} seconds"))
+    two_periods = F.window("msg_time", f"{2 * quiet} seconds", f"{quiet} seconds")
+    pairs = records.select("*", this_batch.alias("batch"), two_periods)
     in_second_half = F.col("msg_time") >= plus_seconds("window.start", quiet)
     periods = pairs.groupBy("window", *key).agg(
         F.max(F.when(~in_second_half, F.col("msg_time"))).alias("last_before"),
@@ -38,11 +39,13 @@ def burst_starts(records: DataFrame, key: Sequence[str], quiet: int) -> DataFram
 
 
 class _BurstJob(StreamJob):
-    columns: str
+    """Appends the first record of each burst to a table."""
 
-    @property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/table", self.columns)
+    columns: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
+        super().__init__(spark, folder, lateness)
+        self.table = AppendTable(spark, f"{folder}/table", self.columns)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +61,7 @@ class ResendFilter(_BurstJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         keyed = message_fields(self.watermarked(records), *STATE_KEY).where(has_key())
-        return self._append_starts(keyed.select(*ARRIVAL_ORDER, *STATE_KEY), STATE_KEY, MINUTE)
+        return self._append_starts(keyed.select(*ARRIVAL_ORDER, *STATE_KEY), STATE_KEY, RESEND_MEMORY)
 
 
 class EmergencyAlerts(_BurstJob):
@@ -68,10 +71,9 @@ class EmergencyAlerts(_BurstJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         fields = ("icao24", "squawk", "latitude", "longitude")
-        emergencies = message_fields(self.watermarked(records), *fields).where(
-            F.col("icao24").isNotNull() & F.col("squawk").isin(*EMERGENCY_SQUAWKS)
-        )
-        return self._append_starts(emergencies.select(*ARRIVAL_ORDER, *fields), ("icao24", "squawk"), 10 * MINUTE)
+        messages = message_fields(self.watermarked(records), *fields).select(*ARRIVAL_ORDER, *fields)
+        emergencies = messages.where(F.col("icao24").isNotNull() & is_emergency())
+        return self._append_starts(emergencies, ("icao24", "squawk"), EMERGENCY_PAUSE)
 
     def read(self) -> DataFrame:
         return super().read().withColumnRenamed("msg_time", "alert_time")

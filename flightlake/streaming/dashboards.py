@@ -30,7 +30,9 @@ _WINDOW_STATS = (
 class CountryView(UpsertJob):
     """Statistics per country over all state vectors ever appended, without rereading any."""
 
-    columns = "origin_country string, total_flights bigint, velocity_count bigint, avg_velocity double, max_velocity double"
+    columns = (
+        "origin_country string, total_flights bigint, velocity_count bigint, avg_velocity double, max_velocity double"
+    )
     key = ("origin_country",)
 
     def groups(self, states: DataFrame) -> DataFrame:
@@ -117,6 +119,7 @@ class LatestState(UpsertJob):
     def groups(self, records: DataFrame) -> DataFrame:
         fields = ("time_position", "callsign", "latitude", "longitude", "baro_altitude", "velocity")
         positions = message_fields(records, "icao24", *fields).where(has_key() & on_globe())
+        # Unlike negation, this reverses the order of all bigints without overflow.
         age = F.bitwise_not("time_position").alias("age")
         newest = F.min(F.struct(age, *ARRIVAL_ORDER, *fields)).alias("newest")
         return positions.groupBy("icao24").agg(newest).select("icao24", "newest.*")

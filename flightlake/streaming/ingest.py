@@ -1,15 +1,16 @@
 """From the raw flights topic into storage."""
 
 import logging
+from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.functions.aggregates import mean_of_totals, partial_totals
 from flightlake.functions.clock import WINDOW, period_start, utc_day
 from flightlake.records.states import QUARANTINED_MESSAGE, accepted, check_messages, refused
-from flightlake.schema import ARCHIVE_ROW, ARRIVAL_ORDER, TOPIC_RECORD
+from flightlake.schema import ARCHIVE_ROW, ARRIVAL_ORDER
 from flightlake.sinks.tables import AppendTable, TotalsTable
 from flightlake.sinks.warehouse import ParquetWarehouse, Warehouse
 from flightlake.storage import cached
@@ -18,10 +19,17 @@ from flightlake.streaming.job import AppendJob, StreamJob, each_batch
 log = logging.getLogger(__name__)
 
 
+class RefusedMessageError(ValueError):
+    """A strict job met a message that the warehouse table would refuse."""
+
+
 class RawLanding(AppendJob):
     """Keeps every record byte for byte, by the UTC day on which it was sent, for later replays."""
 
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in TOPIC_RECORD) + ", landing_day date"
+    columns = (
+        "topic string, msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, msg_time timestamp, "
+        "landing_day date"
+    )
     partition_by = ("landing_day",)
 
     def rows(self, records: DataFrame) -> DataFrame:
@@ -29,20 +37,27 @@ class RawLanding(AppendJob):
 
 
 class ValidatingJob(StreamJob):
-    """Decodes each message once, quarantines the refused ones and hands on the valid, cleaned."""
+    """Decodes each message once, quarantines the refused ones and hands on the valid, cleaned.
+
+    A `strict` job fails at a refused message instead, before it writes anything of that batch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         super().__init__(spark, folder)
+        self.strict = strict
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
 
+    @abstractmethod
     def store(self, flights: DataFrame, batch: str) -> None:
-        raise NotImplementedError
+        """Write the valid messages of a batch, in a way that is safe to repeat."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return each_batch(check_messages(records), self._process)
 
     def _process(self, checked: DataFrame, batch: str) -> None:
         with cached(checked):
+            if self.strict and (bad := refused(checked).select("msg_partition", "msg_offset", "reason").first()):
+                raise RefusedMessageError(f"{bad.reason} at partition {bad.msg_partition}, offset {bad.msg_offset}")
             self.quarantine.append(refused(checked), batch)
             self.store(accepted(checked), batch)
 
@@ -50,8 +65,8 @@ class ValidatingJob(StreamJob):
 class Consumer(ValidatingJob):
     """Stores the first valid message of every key in the warehouse table."""
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, strict: bool = False):
+        super().__init__(spark, folder, strict)
         self.warehouse = warehouse
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -88,19 +103,24 @@ class StreamingProcessor(Consumer):
     def read(self) -> DataFrame:
         return self.flights.read()
 
+    def window_stats(self) -> DataFrame:
+        """Messages and mean speed per five-minute window and country, from the stored totals."""
+        flight_count = F.col("total_flights").alias("flight_count")
+        return self.totals.read().select(*self.totals.key, flight_count, mean_of_totals())
+
     def compare_outputs(self) -> DataFrame:
         """The three outputs side by side, per window and country. The copy must keep fetch_time."""
         streamed = _by_window(self.flights.read()).agg(F.count("*").alias("streamed_rows"))
         keyed = _by_window(self.warehouse.read()).agg(F.count("*").alias("keyed_rows"))
-        totals = self.totals.read().select(*self.totals.key, F.col("total_flights").alias("flight_count"), mean_of_totals())
-        counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("streamed_rows", "keyed_rows", "flight_count"))
+        counts = ("streamed_rows", "keyed_rows", "flight_count")
         return (
             streamed.unionByName(keyed, allowMissingColumns=True)
-            .unionByName(totals, allowMissingColumns=True)
+            .unionByName(self.window_stats(), allowMissingColumns=True)
             .groupBy(*self.totals.key)
-            .agg(*counts, F.max("avg_velocity").alias("avg_velocity"))
+            .agg(*(F.sum(name).alias(name) for name in counts), F.max("avg_velocity").alias("avg_velocity"))
+            .fillna(0, list(counts))
         )
 
 
-def _by_window(flights: DataFrame):
+def _by_window(flights: DataFrame) -> GroupedData:
     return flights.groupBy(period_start("fetch_time", WINDOW).alias("window_start"), "origin_country")

@@ -1,11 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint, ways to run, and two kinds of output."""
 
+import itertools
 import logging
 import threading
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Mapping
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,9 +14,11 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from flightlake.functions.clock import LATENESS
-from flightlake.session import PRUNABLE_TIMESTAMPS, session_settings
-from flightlake.sinks.tables import UpsertTable, read_parquet
+from flightlake.session import PRUNABLE_TIMESTAMPS, SHUFFLE_PARTITIONS, session_settings
+from flightlake.sinks.tables import UpsertTable
 from flightlake.sources.replay import Replay
+from flightlake.sources.tables import read_parquet
+from flightlake.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +28,15 @@ TRIGGER_SECONDS = 10
 # with their next batch.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# On a local disk, Spark's default way of renaming checkpoint files starts several processes per file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in `folder`.
@@ -33,10 +45,12 @@ class StreamJob(ABC):
     keep state by time. `counts` adds up what this object's runs have reported.
     """
 
-    settings: Mapping[str, str] = {}
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
-        self.spark, self.folder, self.lateness = spark, folder, lateness
+        self.spark = spark
+        self.folder = folder
+        self.lateness = lateness
         self.checkpoint = f"{folder}/checkpoint"
         self.counts: Counter[str] = Counter()
         self._stopping = threading.Event()
@@ -51,35 +65,44 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> Self:
         """Process all that has arrived, then stop."""
-        self._follow(self._start(self.writer(*streams), availableNow=True))
+        self._follow(self._start(self.writer(*streams).trigger(availableNow=True)))
         return self
 
     def run(self, *streams: DataFrame, every: int = TRIGGER_SECONDS) -> Self:
         """Process a batch every so many seconds until `stop` is called, then finish what has arrived."""
         writer = self.writer(*streams)
-        self._follow(self._start(writer, processingTime=f"{every} seconds"), until=self._stopping.is_set)
+        self._follow(self._start(writer.trigger(processingTime=f"{every} seconds")), until=self._stopping.is_set)
         self._stopping.clear()
-        self._follow(self._start(writer, availableNow=True))
+        self._follow(self._start(writer.trigger(availableNow=True)))
         return self
 
     def stop(self) -> None:
         """Ask `run` to end. This is safe to call from a signal handler or another thread."""
         self._stopping.set()
 
-    def play(self, replay: Replay) -> Self:
-        """Process the rest of a replay, stopping and resuming from the checkpoint for each stretch."""
-        writer = self.writer(*replay.streams)
-        while replay.deliver():
-            self._follow(self._start(writer, availableNow=True))
+    def play(self, replay: Replay, stop_after: int | None = None) -> Self:
+        """Process the rest of a replay, or only so many of its stretches.
+
+        The job stops after each stretch and resumes from its checkpoint for the next. So it never
+        sees half a stretch, even on a store that moves folders file by file.
+        """
+        writer = self.writer(*replay.streams).trigger(availableNow=True)
+        # Streams don't merge small partitions by themselves, and each partition has its own state store.
+        partitions = min(replay.useful_tasks, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+        for _ in itertools.islice(replay.deliveries(), stop_after):
+            self._follow(self._start(writer, {SHUFFLE_PARTITIONS: str(partitions)}))
         return self
 
     def watermarked(self, stream: DataFrame, time: str = "msg_time") -> DataFrame:
         return stream.withWatermark(time, f"{self.lateness} seconds")
 
-    def _start(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, extra_settings: Mapping[str, str] | None = None) -> StreamingQuery:
+        settings = {**PRUNABLE_TIMESTAMPS, IDLE_BATCHES: "false", **self.settings, **(extra_settings or {})}
+        if Folder(self.spark, self.checkpoint).is_local:
+            settings |= _LOCAL_CHECKPOINTS
         # A query takes a copy of the session's settings as it starts.
-        with session_settings(self.spark, {**PRUNABLE_TIMESTAMPS, IDLE_BATCHES: "false", **self.settings}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with session_settings(self.spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _follow(self, query: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
         """Report each batch until the query ends or is to end. It never outlives this call."""
@@ -107,8 +130,8 @@ class StreamJob(ABC):
 class AppendJob(StreamJob):
     """A job whose rows are final once written. Spark's file sink stores each exactly once."""
 
-    columns: str
-    partition_by: tuple[str, ...] = ()
+    columns: ClassVar[str]
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def rows(self, stream: DataFrame) -> DataFrame:
@@ -125,17 +148,17 @@ class AppendJob(StreamJob):
 class UpsertJob(StreamJob):
     """A streaming aggregate, of which each batch upserts the groups that it changed."""
 
-    columns: str
-    key: tuple[str, ...]
+    columns: ClassVar[str]
+    key: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
+        super().__init__(spark, folder, lateness)
+        self.table = UpsertTable(spark, f"{folder}/table", self.columns, self.key)
 
     @abstractmethod
     def groups(self, stream: DataFrame) -> DataFrame:
         """The aggregate over the stream."""
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/table", self.columns, self.key)
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return each_update(self.groups(stream), self.store, self.table.has)
 
@@ -146,7 +169,7 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
-def each_batch(stream: DataFrame, process: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, process: BatchHandler) -> DataStreamWriter:
     """Call `process` with the rows and the name of every batch.
 
     A batch keeps its name when it is redone. The name includes the id of the checkpoint, because
@@ -160,9 +183,7 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, str], object]) -
     return stream.writeStream.foreachBatch(named)
 
 
-def each_update(
-    groups: DataFrame, store: Callable[[DataFrame, str], object], is_stored: Callable[[str], bool]
-) -> DataStreamWriter:
+def each_update(groups: DataFrame, store: BatchHandler, is_stored: Callable[[str], bool]) -> DataStreamWriter:
     """Call `store` with the groups of a streaming aggregate that each batch changed."""
 
     def process(changed: DataFrame, batch: str) -> None:

@@ -51,8 +51,12 @@ class LiveMap(AppendJob):
     )
     partition_by = ("refresh_hour",)
 
+    def __init__(self, spark: SparkSession, folder: str, keep_zero: bool = False):
+        super().__init__(spark, folder)
+        self.keep_zero = keep_zero
+
     def rows(self, records: DataFrame) -> DataFrame:
-        found = markers(records).observe("markers", F.count("*").alias("flights_found"))
+        found = markers(records, self.keep_zero).observe("markers", F.count("*").alias("flights_found"))
         return found.withColumn("refresh_hour", F.unix_seconds(period_start("refresh_start", HOUR)))
 
     def read(self) -> DataFrame:

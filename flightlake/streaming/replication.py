@@ -1,18 +1,15 @@
-"""Following a change topic: a live replica, totals over it, and the delay until a message gets there."""
+"""Following a change topic: a live replica, and totals over it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.functions.aggregates import PARTIAL_TOTALS, mean_of_totals, merged_totals, partial_totals
-from flightlake.functions.clock import LATENESS, MINUTE, millis_between, plus_seconds
 from flightlake.functions.numbers import finite
 from flightlake.operators.picks import last_per_key
-from flightlake.operators.pruning import PERIOD_BITS, period, time_cover
-from flightlake.operators.timeline import Timeline, running_min
+from flightlake.operators.pruning import PERIOD_BITS, TimeCover, period, time_cover
 from flightlake.records.changes import PROCESSED_FLIGHTS, CapturedTable, check_events
-from flightlake.records.states import accepted, has_key, message_fields
-from flightlake.schema import ARRIVAL_ORDER, RECORD_ID, STATE_KEY
+from flightlake.records.states import accepted
 from flightlake.sinks.replica import Replica
 from flightlake.sinks.tables import UpsertTable
 from flightlake.storage import cached
@@ -57,71 +54,20 @@ class CountryTotals(ReplicaSync):
 
     def store(self, events: DataFrame, batch: str) -> None:
         super().store(events, batch)
-        touched = time_cover(accepted(events), "time_position")
-        recounted = (
-            self.replica.read(touched.holds("time_position"))
-            .groupBy(F.shiftleft(period("time_position"), PERIOD_BITS).alias("period_start"), "origin_country")
-            .agg(*partial_totals(finite("velocity")))
-        )
-        key = self.partials.key
-        emptied = self.partials.read().where(touched.holds("period_start")).select(*key, F.lit(0).alias("total_flights"))
-        both = recounted.unionByName(emptied, allowMissingColumns=True)
-        self.partials.upsert(last_per_key(both, key, ["total_flights"]), batch)
-
+        self.partials.upsert(self._recounted(time_cover(accepted(events), "time_position")), batch)
         totals = self.partials.read().groupBy("origin_country").agg(*merged_totals())
         self.totals.replace(totals.where(F.col("total_flights") > 0).select("*", mean_of_totals()), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
-
-class ProcessingDelay(StreamJob):
-    """For every keyed raw message, when its row was first created in the processed table.
-
-    A stream-stream join would pair each resend of a key with each of its creates, and would hold
-    back messages without a match. Instead each batch is put in time order together with the records
-    that may still match, and every message takes the next create after it.
-    """
-
-    longest_delay = 10 * MINUTE
-
-    # Newest first, in slices of about a second, which spreads out a key that floods the topic.
-    _BACKWARDS = Timeline(STATE_KEY, "age", slice_bits=20)
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
-        super().__init__(spark, folder, lateness)
-        columns = (
-            "msg_partition int, msg_offset bigint, msg_time timestamp, icao24 string, time_position bigint, "
-            "processed_time timestamp"
+    def _recounted(self, touched: TimeCover) -> DataFrame:
+        """The partial totals of the touched periods, with zero for groups that have lost their last row."""
+        key = self.partials.key
+        live = (
+            self.replica.read(touched.holds("time_position"))
+            .groupBy(F.shiftleft(period("time_position"), PERIOD_BITS).alias("period_start"), "origin_country")
+            .agg(*partial_totals(finite("velocity")))
         )
-        self.messages = UpsertTable(spark, f"{folder}/table", columns, RECORD_ID)
-        self.waiting = UpsertTable(spark, f"{folder}/waiting", f"{columns}, is_create boolean", ("is_create", *RECORD_ID))
-
-    def writer(self, raw: DataFrame, changes: DataFrame) -> DataStreamWriter:
-        columns = (*ARRIVAL_ORDER, *STATE_KEY)
-        messages = message_fields(raw, *STATE_KEY).select(*columns, F.lit(False).alias("is_create"))
-        creates = check_events(changes, PROCESSED_FLIGHTS.only()).where(F.col("op") == "c").select(*columns, F.lit(True))
-        return each_batch(messages.union(creates).where(has_key()), self.store)
-
-    def store(self, arrived: DataFrame, batch: str) -> None:
-        if self.waiting.has(batch):
-            return
-        is_create, sent = F.col("is_create"), F.col("msg_time")
-        deadline = plus_seconds(sent, self.longest_delay)
-        known = arrived.withColumn("is_new", F.lit(True)).unionByName(self.waiting.read(), allowMissingColumns=True)
-        with cached(known.withColumn("age", -F.unix_micros(sent))) as known:
-            scanned = self._BACKWARDS.scan(known, next_create=running_min(F.when(is_create, sent)))
-            earliest = F.least("processed_time", F.when(F.col("next_create") <= deadline, F.col("next_create")))
-            matched = scanned.withColumns(
-                {"changed": F.col("is_new") | ~earliest.eqNullSafe(F.col("processed_time")), "processed_time": earliest}
-            )
-            with cached(matched):
-                self.messages.upsert(matched.where(~is_create & F.col("changed")), batch)
-
-                newest = dict(known.groupBy(is_create).agg(F.unix_micros(F.max(sent))).collect())
-                other_topic = F.timestamp_micros(F.when(is_create, newest.get(False, 0)).otherwise(newest.get(True, 0)))
-                last_chance = F.when(is_create, sent).otherwise(F.coalesce("processed_time", deadline))
-                self.waiting.replace(matched.where(last_chance >= plus_seconds(other_topic, -self.lateness)), batch)
-
-    def read(self) -> DataFrame:
-        return self.messages.read().withColumn("delay_ms", millis_between("msg_time", "processed_time"))
+        zeroed = self.partials.read().where(touched.holds("period_start")).select(*key, F.lit(0).alias("total_flights"))
+        return last_per_key(live.unionByName(zeroed, allowMissingColumns=True), key, ["total_flights"])

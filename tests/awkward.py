@@ -26,9 +26,11 @@ ADDRESSES = ["000000", "000000", "000000", "3779b1", "3779B1", "a1", "", "é", "
 CALLSIGNS = [None, "", "   ", "QXV101  ", "\tQXV101 ", "QXV1010", "qxv101", "A😀", 'a"b,\\c', "x\r\ny\n", "\\N"]
 CALLSIGNS += ["L" * 20 + "  ", "L" * 21, "<i>", "%s"]
 COUNTRIES = [None, "", "Norland", "Norland ", "norland", "霧嶺国", "😀" * 100, "￿", "C" * 101]
-PLACES = [(48.0, 8.0), (48.03, 8.05), (35.0, -10.0), (60.0, 30.0), (70.0, 40.0), (50.0, 0.0), (0.0, 9.0), (-0.01, -0.01)]
-PLACES += [(10.0, 179.99), (10.01, -179.98), (10.0, 180.0), (89.99, 0.5), (89.98, 170.0), (90.0, -20.0), (-90.0, 5.0)]
+PLACES = [(48.0, 8.0), (48.03, 8.05), (35.0, -10.0), (60.0, 30.0), (70.0, 40.0), (50.0, 0.0), (0.0, 9.0)]
+PLACES += [(-0.01, -0.01), (10.0, 179.99), (10.01, -179.98), (10.0, 180.0)]
+PLACES += [(89.99, 0.5), (89.98, 170.0), (90.0, -20.0), (-90.0, 5.0)]
 BAD_PLACES = [(None, 8.0), (48.0, None), (NAN, 8.0), (48.0, INF), (127.0, -255.5), (1e308, -1e308)]
+ODD_HEADINGS = [None, NAN, 360.0, -1.0, 1e300]
 SPEEDS = [None, 0.0, 0.5, 2.5, -0.3, 150.0, 150.01, 250.0, 250.5, 1800.0]
 ALTITUDES = [None, NAN, INF, -INF, -20.5, 0.0, -0.0, 999.99, 1000.0, 1299.0, 1300.0, 1100.0, 16500.0, 1e15]
 WRONG_VALUES = ["n/a", "", "12.5", "-1e2", "NaN", 7, 1.5, True, [1, "x"], [1.5], [2**40], {"a": 1}, 2**40, 10**21]
@@ -58,7 +60,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "flights_raw": [_stored(chance, state) for state in keyed.values() if chance.random() < 0.8],
         "api_snapshots": [_response(chance, number, states) for number in range(40)],
         "landed_lines": _lines(chance, states),
-        "flight_messages": _topic(chance, [_mangled(chance, chance.choice(chance.choice([states, busy]))) for _ in range(700)]),
+        "flight_messages": _topic(
+            chance, [_mangled(chance, chance.choice(chance.choice([states, busy]))) for _ in range(700)]
+        ),
         "map_messages": _topic(chance, [_mangled(chance, _map_record(state)) for state in chance.sample(states, 200)]),
         "flight_changes": _topic(chance, [_change(chance, busy, "velocity") for _ in range(700)]),
         "statistics_changes": _topic(chance, [_change(chance, _statistics(), "avg_velocity") for _ in range(500)]),
@@ -90,7 +94,7 @@ def _archive(chance: random.Random) -> list[dict]:
                         "baro_altitude": chance.choice(ALTITUDES),
                         "on_ground": False if circling else chance.choice([None, False, False, True, True]),
                         "velocity": chance.choice([NAN, INF, -INF] if chance.random() < 0.01 else SPEEDS),
-                        "true_track": chance.choice([None, NAN, 360.0, -1.0, 1e300]) if chance.random() < 0.05 else heading,
+                        "true_track": chance.choice(ODD_HEADINGS) if chance.random() < 0.05 else heading,
                         "vertical_rate": chance.choice([None, NAN, 0.0, -0.0, -8.0, 12.5]),
                         "sensors": chance.choice([None, None, [], [None], [1], [1, 1, None], [2, 1], [1, 2], [-5]]),
                         "geo_altitude": chance.choice(ALTITUDES),

@@ -1,6 +1,8 @@
 """Comparing results, from Spark or from DuckDB, as unordered lists of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with timestamps that know their zone."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()

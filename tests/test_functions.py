@@ -13,7 +13,8 @@ def evaluate(spark, *columns):
 
 
 def test_popup_takes_halves_to_even(spark):
-    popups = (display.popup(F.lit("<A> "), F.lit(speed), F.lit(altitude)) for speed, altitude in [(2.5, -0.3), (3.5, 12345.6)])
+    readings = [(2.5, -0.3), (3.5, 12345.6)]
+    popups = (display.popup(F.lit("<A> "), F.lit(speed), F.lit(altitude)) for speed, altitude in readings)
     assert evaluate(spark, *popups) == [
         "<b><A> </b><br>Скорость: 2 м/с<br>Высота: -0 м",
         "<b><A> </b><br>Скорость: 4 м/с<br>Высота: 12346 м",
@@ -54,5 +55,6 @@ def test_days_and_periods_are_utc_also_before_1970(spark):
 def test_distance_and_bearing_lead_back_to_a_destination(spark, latitude, longitude, course):
     start = spark.range(1).select(F.lit(latitude).alias("latitude"), F.lit(longitude).alias("longitude"))
     there = geo.destination(F.lit(course), F.lit(75.0))
-    distance, bearing, end = start.select(geo.great_circle_km(*start.columns, *there), geo.bearing_to(*there), there[1]).first()
+    measured = start.select(geo.great_circle_km(*start.columns, *there), geo.bearing_to(*there), there[1])
+    distance, bearing, end = measured.first()
     assert (distance, bearing) == pytest.approx((75.0, course)) and -180 <= end <= 180

@@ -113,5 +113,6 @@ def test_airfields(spark, data_dir):
     wanted = []
     for patch in plain_components(cells, [pair for pair in around if pair[1] in cells]):
         lats, lons, addresses = zip(*(report for cell in patch for report in cells[cell]))
-        wanted.append((*min(patch), len(patch), len(lats), len(set(addresses)), min(lats), max(lats), min(lons), max(lons)))
+        extent = (min(lats), max(lats), min(lons), max(lons))
+        wanted.append((*min(patch), len(patch), len(lats), len(set(addresses)), *extent))
     assert_same_rows(flights.discover_airfields(spark, data_dir), wanted)

@@ -1,4 +1,7 @@
-"""What the batch jobs leave behind, and that running them again does no harm."""
+"""What the batch jobs leave behind, and that running them again does no harm.
+
+All responses, lines and messages here are made up, the corrupted ones on purpose.
+"""
 
 import csv
 import json
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlake.jobs import archive, snapshots
 from flightlake.jobs.batch import BatchProcessor
+from flightlake.jobs.redrive import redrive
 from flightlake.jobs.scheduled import DailyStatistics, ScheduledSync
 from flightlake.records.changes import FLIGHT_STATISTICS
 from flightlake.schema import API_RESPONSE, ARCHIVE_ROW, STATE_FIELDS, WAREHOUSE_ROW
@@ -50,7 +54,8 @@ def test_export_writes_plain_csv_and_a_rerun_replaces_only_its_snapshot(spark, f
     with file.open(newline="") as lines:
         (line,) = csv.DictReader(lines)
     assert list(line) == ARCHIVE_ROW.names
-    assert (line["callsign"], line["sensors"], line["fetch_time"]) == (' a,"b"\n', "[1,null]", "1970-01-01 00:01:40+00:00")
+    assert (line["callsign"], line["sensors"]) == (' a,"b"\n', "[1,null]")
+    assert line["fetch_time"] == "1970-01-01 00:01:40+00:00"
 
 
 def test_export_of_nothing_but_failures_still_reports_them(spark, folder):
@@ -69,11 +74,20 @@ def test_file_loads_neither_double_nor_erase_each_other(spark, tmp_path, folder)
     assert_same_rows(processor.bad_lines().select("reason", "line_text"), [("malformed", "{made-up junk")])
 
 
+def test_a_mended_file_no_longer_has_bad_lines(spark, tmp_path, folder):
+    processor, file = BatchProcessor(spark, folder), tmp_path / "landed.json"
+    for fetch_time, bad_lines in [("yesterday", 1), ("2024-02-01T00:00:00Z", 0)]:
+        file.write_text(json.dumps(state(fetch_time=fetch_time)))
+        processor.load_files(str(file))
+        assert (processor.bad_lines().count(), processor.flights_batch().count()) == (bad_lines, 1 - bad_lines)
+
+
 def test_overlapping_table_loads_double_nothing(spark, tmp_path, folder):
     warehouse, processor = ParquetWarehouse(spark, str(tmp_path / "table")), BatchProcessor(spark, folder)
     with pytest.raises(ConnectionError):
         processor.load_table(warehouse, date(2024, 2, 1), date(2024, 2, 2))
-    warehouse.append(spark.createDataFrame([state(str(n), ingestion_time=at(n * 86400)) for n in range(4)], WAREHOUSE_ROW))
+    one_a_day = [state(str(n), ingestion_time=at(n * 86400)) for n in range(4)]
+    warehouse.append(spark.createDataFrame(one_a_day, WAREHOUSE_ROW))
     for first in (1, 2, 2):
         processor.load_table(warehouse, date(2024, 2, first), date(2024, 2, first + 1))
     assert_same_rows(processor.flights_batch().select("icao24"), [("0",), ("1",), ("2",)])
@@ -97,6 +111,23 @@ def test_compacting_again_removes_nothing_and_one_day_spares_the_others(spark, t
     assert {file.parent.name for file in files ^ set(Path(folder).glob("*/*.parquet"))} == {"fetch_day=2024-01-31"}
 
 
+def test_an_archive_can_be_compacted_in_place(spark, folder):
+    repeated = spark.createDataFrame([state(fetch_time=at(0))] * 3, ARCHIVE_ROW)
+    repeated.write.parquet(f"{folder}/fetch_day=2024-02-01")
+    summary = archive.compact(read_archive(spark, folder), folder)
+    assert_same_rows(summary.select("rows_before", "rows_after"), [(3, 1)])
+
+
+def test_redrive_keeps_the_sound_fields_and_yields_to_stored_rows(spark, feed, folder):
+    warehouse = ParquetWarehouse(spark, folder)
+    warehouse.append(spark.createDataFrame([state("stored", velocity=1.0)], WAREHOUSE_ROW))
+    faulty = [state("stored", velocity="n/a"), state("new", velocity=2, squawk="7" * 11), state("x" * 11), b"{cut off"]
+    quarantined = feed.add(*((0, value) for value in faulty)).read()
+    assert [redrive(quarantined, warehouse) for _ in range(2)] == [1, 0]
+    wanted = [("stored", 1.0, None), ("new", 2.0, None)]
+    assert_same_rows(warehouse.read().select("icao24", "velocity", "squawk"), wanted)
+
+
 def test_a_second_backfill_adds_nothing(spark, folder):
     made_up = [state(fetch_time=at(0)), state(fetch_time=at(60)), state("x" * 11, fetch_time=at(0))]
     states, warehouse = spark.createDataFrame(made_up, ARCHIVE_ROW), ParquetWarehouse(spark, f"{folder}/table")

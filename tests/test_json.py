@@ -1,9 +1,13 @@
 """Decoding and checking messages. All values here are made up, the corrupted ones on purpose."""
 
 import math
-from json import dumps
+import random
+from json import dumps, loads
+
+import pytest
 
 from flightlake.functions import json
+from flightlake.records.shapes import shape_fields, with_shape
 from flightlake.records.states import check_messages
 from flightlake.schema import state_subset
 from tests.compare import assert_same_rows, records
@@ -20,8 +24,9 @@ def test_kind_of_value(spark):
         json.NO_OBJECT: [b"null", b"5", b"NaN", b'""', b'"{}"', b"true", b"[]", b"[{}]"],
         json.MALFORMED: [None, b"", b" ", b"{", b"{} x", b"{}{}", b"{}}", b'{"a": 1,}', b"{'a': 1}", b'{"a": 01}'],
     }
-    kinds[json.MALFORMED] += [b'{"a": "\xff"}', b'{"a": "\n"}', b"\xef\xbb\xbf{}", b'{"velocity": "x", "a": tru}', b"[1"]
-    kinds[json.MALFORMED] += [b'{}, "closed": true} x']
+    kinds[json.MALFORMED] += [b'{"a": "\xff"}', b'{"a": "\n"}', b"\xef\xbb\xbf{}", b"[1"]
+    kinds[json.MALFORMED] += [b'{"velocity": "x", "a": tru}', b'{"a": "\xed\xa0\x80"}', b'{"a": "\xc0\xaf"}']
+    kinds[json.MALFORMED] += [b'{}, "closed": true} x', b'{}, "a": 1', b"{},{}", b"{}]", b'{}],"end":true}']
     wanted = [(text, kind) for kind, texts in kinds.items() for text in texts]
     decoded = json.decode(values(spark, [text for text, _ in wanted]), "value", state_subset("icao24", "velocity"))
     assert_same_rows(decoded.select("value", "json_kind"), wanted)
@@ -57,12 +62,47 @@ def test_quoted_numbers_fit_a_double_on_request(spark):
 
 
 def test_key_types_tell_quoted_from_bare_values_and_keep_the_last_of_a_key(spark):
-    text = rb'{"a": 1, "b": "1", "c": NaN, "d": "NaN", "e": {"x": 1, "x": 2}, "$\"": "\\", "a": [], "f": null, "": false}'
-    found = json.with_shape(values(spark, [text, b"[1]", b'{"a": "', None]), "value").select(json.shape_fields())
+    text = rb'{"a": 1, "b": "1", "c": NaN, "d": "NaN", "e": {"x": 1, "x": 2}, '
+    text += rb'"$\"": "\\", "a": [], "f": null, "": false}'
+    found = with_shape(values(spark, [text, b"[1]", b'{"a": "', None]), "value").select(shape_fields())
     wanted = {"a": "array", "b": "string", "c": "number", "d": "string", "e": "object", '$"': "string", "f": "null"}
     assert_same_rows(found, [*wanted.items(), ("", "boolean")])
 
 
+def corrupted_texts(count):
+    """A sound message, each time with a few bytes cut out or swapped for pieces of JSON."""
+    chance = random.Random(11)
+    sound = b'{"icao24": "a\\"1", "x": {"icao24": 5, "y": [1, "2"]}, "velocity": -1.5e2, "time_position": 70}'
+    pieces = [b"", b"", b" ", b"\\", b"\xff", b"NaN", b'"NaN"', b"null", b"true", b"7", b'": "']
+    pieces += b'" , : { } [ ]'.split()
+    for _ in range(count):
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(text) + 1)
+            text = text[:start] + chance.choice(pieces) + text[start + chance.choice([0, 1, 1, 2, 6]) :]
+        yield text
+
+
+def plain_decode(text):
+    try:
+        value = loads(text.decode())
+    except ValueError:
+        return json.MALFORMED, False, None, None, None
+    if not isinstance(value, dict):
+        return json.NO_OBJECT, False, None, None, None
+    allowed = {"icao24": [str], "velocity": [int, float], "time_position": [int]}
+    fields = {name: value[name] for name, kinds in allowed.items() if type(value.get(name)) in kinds}
+    well_typed = all(name in fields or value.get(name) is None for name in allowed)
+    return json.OBJECT, well_typed, *map(fields.get, allowed)
+
+
+@pytest.mark.parametrize("decode", [json.decode, json.decode_by_field])
+def test_corrupted_messages_are_read_as_python_reads_them(spark, decode):
+    texts = list(corrupted_texts(20_000))
+    decoded = decode(values(spark, texts), "value", state_subset("icao24", "velocity", "time_position"))
+    assert_same_rows(decoded, [(text, *plain_decode(text)) for text in texts])
+
+
 def test_the_first_reason_that_applies_is_given(feed):
     wanted = [
         (b'{"icao24": ', "malformed"),

@@ -37,7 +37,9 @@ def test_velocity_beats_the_median(spark, sample_dir):
     assert (result.predicted_velocity - result.velocity).abs().mean() <= 0.65 * (result.velocity - median).abs().mean()
 
 
-@pytest.mark.parametrize("plan, label", [(learning.learn_on_ground, "on_ground"), (learning.learn_velocity, "velocity")])
+@pytest.mark.parametrize(
+    "plan, label", [(learning.learn_on_ground, "on_ground"), (learning.learn_velocity, "velocity")]
+)
 def test_every_held_out_report_gets_an_answer(spark, awkward_dir, plan, label):
     result = plan(spark, awkward_dir).toArrow()
     wanted = f"SELECT icao24, time_position, {label} FROM flights_raw WHERE isfinite(velocity) AND {HELD_OUT}"
@@ -78,7 +80,8 @@ def test_next_position_targets(spark, data_dir):
         WHERE NOT a.on_ground AND isfinite(a.velocity) AND isfinite(a.true_track) AND a.{HELD_OUT} GROUP BY 1, 2"""
     assert_same_rows(result.select(range(4)), run_sql(wanted, data_dir))
     predicted = result.to_pandas()
-    assert predicted.predicted_latitude.between(-90, 90).all() and predicted.predicted_longitude.between(-180, 180).all()
+    assert predicted.predicted_latitude.between(-90, 90).all()
+    assert predicted.predicted_longitude.between(-180, 180).all()
 
 
 def test_next_position_is_far_nearer_than_standing_still(spark, sample_dir):

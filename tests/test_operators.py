@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from flightlake.analytics.topics import time_range
 from flightlake.operators import timeline
+from flightlake.operators.joins import broadcast_if_small, with_group_totals
 from flightlake.operators.pruning import MAX_PERIODS, time_cover
 from flightlake.operators.ranking import with_rank
 from flightlake.operators.spatial import join_boxes, neighbour_candidates
 from flightlake.sources.tables import read_table
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, physical_plan, rows
 from tests.messages import at
 
 # Slices of eight, so that nearly every row is near the edge of one.
@@ -73,6 +74,34 @@ def test_runs(series):
     assert_same_rows(found.selectExpr("key", "head.time AS first", "tail.time AS last", "total", "next_start"), wanted)
 
 
+def test_runs_add_up_an_amount_and_end_at_a_gap(series):
+    found = NARROW.runs(series, [], lambda before, row: row["time"] - before["time"] <= 2, amount=F.col("time"))
+    whole = Window.partitionBy("key").orderBy("time")
+    gaps = series.withColumn("opens", F.col("time") - F.lag("time").over(whole) > 2)
+    plain = gaps.withColumn("run", F.count_if("opens").over(whole)).groupBy("key", "run").sum("time")
+    assert_same_rows(found.select("key", "total"), plain.drop("run"))
+
+
+@pytest.mark.parametrize("condition", ["true", "previous IS NULL", "value > previous.value"])
+def test_steps(series, condition):
+    whole = Window.partitionBy("key").orderBy("time")
+    plain = series.withColumn("previous", F.lag(F.struct("time", "value")).over(whole))
+    assert_same_rows(NARROW.steps(series, ["value"], F.expr(condition)), plain.where(condition))
+
+
+def test_group_totals(series):
+    found = with_group_totals(series, ["key"], spread_by="time", low=(F.min, "value"), size=(F.sum, F.lit(1)))
+    group = Window.partitionBy("key")
+    assert_same_rows(found, series.withColumns({"low": F.min("value").over(group), "size": F.count("*").over(group)}))
+
+
+@pytest.mark.parametrize("max_rows, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_only_a_small_side_is_broadcast(series, max_rows, join):
+    joined = series.join(broadcast_if_small(series.select("key").distinct(), max_rows), "key")
+    assert join in physical_plan(joined)
+    assert_same_rows(joined, series)
+
+
 def test_rank(series):
     level = F.abs("time") % 7
     plain = F.row_number().over(Window.orderBy(level.desc(), "key", "time"))
@@ -95,7 +124,8 @@ def test_every_near_pair_is_a_candidate_exactly_once(spark):
     points = [(n, n % 2, chance.randint(-40, 40) / 4, chance.randint(-40, 40) / 4) for n in range(400)]
     frame = spark.createDataFrame(points, "n long, poll long, x double, y double")
     found = rows(neighbour_candidates(frame, ["poll"], [F.col("x"), F.col("y")]).selectExpr("a.n AS a", "b.n AS b"))
-    near = {(a[0], b[0]) for a in points for b in points if a[1] == b[1] and max(abs(a[2] - b[2]), abs(a[3] - b[3])) <= 1}
+    same_poll = ((a, b) for a in points for b in points if a[1] == b[1])
+    near = {(a[0], b[0]) for a, b in same_poll if max(abs(a[2] - b[2]), abs(a[3] - b[3])) <= 1}
     assert len(found) == len(set(found)) < 5 * len(near) and near <= set(found)
 
 

@@ -1,4 +1,7 @@
-"""What streaming jobs do across batches, stops and crashes. Each `drain` is a stop and a resume."""
+"""What streaming jobs do across batches, stops and crashes. Each `drain` is a stop and a resume.
+
+All messages here are made up, the corrupted ones on purpose.
+"""
 
 import json
 
@@ -7,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from flightlake.records.markers import as_geojson
 from flightlake.schema import WATCH_BOX
+from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.topics import FolderTopic
 from flightlake.streaming.alerts import EmergencyAlerts, ResendFilter
 from flightlake.streaming.contact import ContactSessions, SignalLoss
 from flightlake.streaming.dashboards import BoxOccupancy, EventTimeWindows, LatestState, WindowStats
-from flightlake.streaming.ingest import StreamingProcessor
+from flightlake.streaming.delay import ProcessingDelay
+from flightlake.streaming.ingest import Consumer, StreamingProcessor
 from flightlake.streaming.publish import LiveMap, ProcessedPublisher
-from flightlake.streaming.replication import CountryTotals, ProcessingDelay, ReplicaSync
+from flightlake.streaming.replication import CountryTotals, ReplicaSync
 from tests.compare import assert_same_rows, rows
 from tests.messages import Feed, at, change, state
 
@@ -180,9 +185,24 @@ def test_delay_matches_across_batches_and_forgets_what_can_no_longer_match(spark
 
 
 def test_one_refresh_of_the_map_can_be_fetched(spark, feed, folder):
-    feed.add(*((second, {"lat": 50, "lon": lon, "speed": 251}) for second, lon in [(9.999, 1), (10, 2), (11, 0), (3610, 4)]))
+    longitudes = {9.999: 1, 10: 2, 11: 0, 3610: 4}
+    feed.add(*((second, {"lat": 50, "lon": lon, "speed": 251}) for second, lon in longitudes.items()))
     job = LiveMap(spark, folder).drain(feed.stream())
     assert job.counts["flights_found"] == 3
     (feature,) = as_geojson(job.refresh(at(15))).toJSON().collect()
     assert json.loads(feature)["geometry"] == {"type": "Point", "coordinates": [2.0, 50.0]}
     assert json.loads(feature)["properties"]["color"] == "red"
+
+
+def test_the_map_draws_zero_coordinates_on_request(spark, feed, folder):
+    feed.add((0, {"lat": 51.5, "lon": 0}), (1, {"lat": 51.5}))
+    assert_same_rows(LiveMap(spark, folder, keep_zero=True).drain(feed.stream()).read().select("lon"), [(0.0,)])
+
+
+def test_a_strict_consumer_stops_at_a_refused_message_and_loses_nothing(spark, feed, folder):
+    warehouse = ParquetWarehouse(spark, f"{folder}/flights_raw")
+    feed.add((0, state()), (1, b'"keep-alive"'), (2, state(velocity="n/a")))
+    with pytest.raises(StreamingQueryException, match="bad_type at partition 0, offset 2"):
+        Consumer(spark, folder, warehouse, strict=True).drain(feed.stream())
+    assert warehouse.read().isEmpty()
+    assert Consumer(spark, folder, warehouse).drain(feed.stream()).counts["saved"] == 1

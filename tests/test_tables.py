@@ -45,7 +45,7 @@ def test_upsert_hides_a_half_written_batch_and_ignores_a_repeated_one(spark, fol
 
 
 def test_folding_keeps_the_content_and_few_folders_to_read(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_SPANS", (4, 2))
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     table, wanted, chance = UpsertTable(spark, folder, COLUMNS, ["key"]), {}, random.Random(8)
     for number in range(11):
         batch = dict.fromkeys(chance.sample("abcdef", 2), -number)
@@ -62,10 +62,11 @@ def test_folding_keeps_the_content_and_few_folders_to_read(spark, folder, monkey
 
 
 def test_totals_add_up_across_folds(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_SPANS", (2,))
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     table = TotalsTable(spark, folder, "key string")
     for number in (1, 2, 2, 3):
-        table.upsert(spark.createDataFrame([("a", 2, 1, 10.0 * number, 10.0 * number)], table.schema), f"batch-{number}")
+        totals = spark.createDataFrame([("a", 2, 1, 10.0 * number, 10.0 * number)], table.schema)
+        table.upsert(totals, f"batch-{number}")
     assert_same_rows(table.read(), [("a", 6, 3, 60.0, 30.0)])
 
 

@@ -32,7 +32,9 @@ def test_kafka_address_and_options(spark):
 
 
 def test_kafka_columns_become_topic_records(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
     records = KafkaTopic.as_records(spark.createDataFrame([(b"k", b"v", "raw", 3, 9, at(1), 0)], columns))
     assert records.schema == TOPIC_RECORD
     assert_same_rows(records, [("raw", 3, 9, b"k", b"v", at(1))])
@@ -68,3 +70,19 @@ def test_a_replay_delivers_every_record_once_and_in_time_order(spark, awkward_di
     assert len(batches) == 7
     assert [time for batch in batches for time in batch] == sorted(rows(records.select("msg_time")))
     assert all(earlier[-1] < later[0] for earlier, later in zip(batches, batches[1:]))
+
+
+def test_a_wrong_clock_does_not_crowd_a_replay_into_one_batch(spark, feed, folder):
+    feed.add((-(10**9), b"from long ago"), *((second, b"") for second in range(59)))
+    assert max(map(len, BatchTimes(spark, folder).play(Replay(feed.read(), batch_size=20)).read())) <= 22
+
+
+def test_an_interrupted_replay_goes_on_with_nothing_lost_or_doubled(spark, feed, folder):
+    records = feed.add(*((second, state()) for second in range(9))).read()
+    interrupted = Replay(records, folder=f"{folder}/replay")
+    assert RawLanding(spark, folder).play(interrupted, stop_after=2).read().count() < 9
+    # The job dies with the last stretch delivered but not yet read.
+    assert len(list(interrupted.deliveries())) == 1
+    for _ in range(2):
+        landing = RawLanding(spark, folder).play(Replay(records, folder=f"{folder}/replay"))
+        assert_same_rows(landing.read().drop("landing_day"), records)

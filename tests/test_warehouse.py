@@ -11,13 +11,19 @@ import pytest
 from flightlake.records.states import clean
 from flightlake.schema import WAREHOUSE_ROW
 from flightlake.sinks import warehouse as module
-from flightlake.sinks.warehouse import Connection, JdbcWarehouse, ParquetWarehouse, open_warehouse
+from flightlake.sinks.jdbc import Connection, JdbcWarehouse, open_warehouse
+from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.streaming.ingest import Consumer
 from tests.compare import assert_same_rows
 from tests.messages import at, state
 
 # Made up for the test.
-ENVIRONMENT = {"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "air", "POSTGRES_USER": "u", "POSTGRES_PASSWORD": "made-up"}
+ENVIRONMENT = {
+    "POSTGRES_HOST": "db.invalid",
+    "POSTGRES_DB": "air",
+    "POSTGRES_USER": "u",
+    "POSTGRES_PASSWORD": "made-up",
+}
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
@@ -77,6 +83,13 @@ def test_a_batch_leaves_the_other_days_of_the_table_unread(spark, tmp_path):
     assert warehouse.append_unseen(stored_rows(spark, state()), []) == 1
 
 
+def test_files_that_a_killed_write_left_behind_never_join_the_table(spark, tmp_path):
+    warehouse, rows = ParquetWarehouse(spark, str(tmp_path)), stored_rows(spark, state())
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_202402010000_0001_m_000000/position_day=2024-02-01")
+    assert warehouse.append_unseen(rows, []) == 1
+    assert_same_rows(warehouse.read(), rows)
+
+
 def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     with pytest.raises(ValueError, match="POSTGRES_USER, POSTGRES_PASSWORD"):
         Connection.from_environment({"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "air"})
