@@ -12,7 +12,7 @@ ORANGE_ABOVE = 150
 SPEED_COLORS = ("red", "orange", "blue")
 
 # The popup (callsign, speed, altitude) and the two log lines (callsign, address).
-POPUP_FORMAT = "<b>%s</b><br>Скорость: %.0f м/с<br>Высота: %.0f м"
+POPUP_FORMAT = "<b>%s</b><br>Скорость: %s м/с<br>Высота: %s м"
 SEND_FORMAT = "SEND: %s (%s)"
 RECEIVED_FORMAT = "RECEIVED: %s (%s)"
 NO_CALLSIGN = "N/A"
@@ -25,19 +25,26 @@ def speed_color(speed: ColumnOrName) -> Column:
     return F.when(known > RED_ABOVE, "red").when(known > ORANGE_ABOVE, "orange").otherwise("blue")
 
 
-def popup(callsign: ColumnOrName, speed: ColumnOrName, altitude: ColumnOrName) -> Column:
-    """The marker's HTML, with numbers exact to 17 digits.
+def whole_number(value: ColumnOrName) -> Column:
+    """A finite double as a whole number, exact to 17 digits. Halves go to even, and -0.3 gives "-0"."""
+    rounded = F.rint(value)
+    # The formatter is slow, so it gets only what a bigint can't hold: huge numbers and the sign of zero.
+    as_bigint = F.nullif(rounded.try_cast("bigint"), F.lit(0))
+    return F.coalesce(as_bigint.cast("string"), F.format_string("%.0f", rounded))
+
 
-    `rint` takes halves to even; the formatter alone would take them up.
-    """
-    return F.format_string(POPUP_FORMAT, callsign, F.rint(speed), F.rint(altitude))
+def popup(callsign: ColumnOrName, speed: ColumnOrName, altitude: ColumnOrName) -> Column:
+    """The marker's HTML. The callsign isn't escaped, so a page must not trust it."""
+    return F.format_string(POPUP_FORMAT, callsign, whole_number(speed), whole_number(altitude))
 
 
 def send_line(callsign: ColumnOrName, address: ColumnOrName) -> Column:
+    """The collector's log line, with the callsign as it was sent."""
     absent = F.lit("None")
     return F.format_string(SEND_FORMAT, F.coalesce(callsign, absent), F.coalesce(address, absent))
 
 
 def received_line(callsign: ColumnOrName, address: ColumnOrName) -> Column:
+    """The consumer's log line, with the callsign stripped and padded so that the addresses line up."""
     name = pad_right(F.coalesce(nonblank(callsign), F.lit(NO_CALLSIGN)), CALLSIGN_WIDTH)
     return F.format_string(RECEIVED_FORMAT, name, F.coalesce(address, F.lit("unknown")))

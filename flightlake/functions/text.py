@@ -12,8 +12,8 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove outer Unicode white space. Spark's `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space. `trim` knows only plain spaces, but takes the usual padding faster."""
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
 def nonblank(text: ColumnOrName) -> Column:

@@ -4,14 +4,14 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.analytics.tracks import MAX_SPEED, POSITION, TRACK
 from flightlake.functions.clock import MINUTE
 from flightlake.functions.geo import bearing_to, destination, great_circle_km, on_globe, wrap_degrees
 from flightlake.functions.numbers import clamp, finite, is_finite
-from flightlake.models.fitting import SEED, Forest, fit_forest, gridded, vector
+from flightlake.models.fitting import ForestModel, Model, gridded, load_numbers, save_numbers, vector
 from flightlake.models.readings import reading_features
 from flightlake.storage import checkpointed
 
@@ -21,62 +21,59 @@ LANDING_HORIZON = 10 * MINUTE
 POSITION_HORIZON = 5 * MINUTE
 HORIZON_SLACK = 15
 
+# Training takes no aircraft that ended up more degrees off its track, and no faster climb in m/s.
+MAX_OFF_TRACK = 30
+MAX_CLIMB = 30
 
-def landing_examples(rows: DataFrame) -> DataFrame:
-    """The airborne warehouse rows with the label `lands_soon` and a summary of their recent past."""
-    past = TRACK.frame(-LANDING_HORIZON, -1)
-    examples = TRACK.nearby(
-        rows,
-        behind=LANDING_HORIZON,
-        ahead=LANDING_HORIZON,
-        lands_soon=F.count_if("on_ground").over(TRACK.frame(1, LANDING_HORIZON)) > 0,
-        recent_reports=F.count("*").over(past),
-        recent_ground_reports=F.count_if("on_ground").over(past),
-        recent_top=F.max(finite("baro_altitude")).over(past),
-    )
-    return examples.where(~F.col("on_ground"))
 
-
-@dataclass(frozen=True)
-class LandingModel:
+class LandingModel(ForestModel):
     """Scores how likely an address is to report from the ground within ten minutes.
 
     The counts of recent reports give away an address that many aircraft share, of which one is
     nearly always about to be on the ground.
     """
 
-    forest: Forest
+    depth = 6
+    tree_count = 12
+
+    @staticmethod
+    def examples(rows: DataFrame) -> DataFrame:
+        """The airborne rows with the label `lands_soon` and a summary of their recent past."""
+        past = TRACK.frame(-LANDING_HORIZON, -1)
+        examples = TRACK.nearby(
+            rows,
+            behind=LANDING_HORIZON,
+            ahead=LANDING_HORIZON,
+            lands_soon=F.count_if("on_ground").over(TRACK.frame(1, LANDING_HORIZON)) > 0,
+            recent_reports=F.count("*").over(past),
+            recent_ground_reports=F.count_if("on_ground").over(past),
+            recent_top=F.max(finite("baro_altitude")).over(past),
+        )
+        return examples.where(~F.col("on_ground"))
 
-    @classmethod
-    def fit(cls, examples: DataFrame, seed: int = SEED) -> Self:
+    @staticmethod
+    def features() -> dict[str, Column]:
         altitude = F.coalesce(finite("baro_altitude"), finite("geo_altitude"))
-        climb = F.coalesce(finite("vertical_rate"), F.lit(0.0))
-        features = {
+        return {
             **reading_features("vertical_rate"),
             "altitude": gridded(altitude, 250, 0, 16_000),
-            "altitude_at_horizon": gridded(altitude + climb * LANDING_HORIZON, 250, -8_000, 16_000),
+            "altitude_at_horizon": gridded(altitude + _climb() * LANDING_HORIZON, 250, -8_000, 16_000),
             "descended": gridded(F.col("recent_top") - altitude, 1000, -1000, 8_000),
             "reports": gridded(F.log2(F.col("recent_reports") + 1), 1, 3, 10),
             "ground_reports": gridded(F.log2(F.col("recent_ground_reports") + 1), 1, 0, 10),
         }
-        return cls(fit_forest(examples, features, F.col("lands_soon").cast("int"), depth=6, trees=12, seed=seed))
+
+    @staticmethod
+    def label() -> Column:
+        return F.col("lands_soon").cast("int")
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `score`."""
-        return self.forest.estimate(examples).withColumn("score", clamp("estimate", 0.0, 1.0)).drop("estimate")
-
-
-def position_examples(rows: DataFrame) -> DataFrame:
-    """The airborne fixes with speed and track, each with its `target`: the fix five minutes on, or null."""
-    fix = F.struct("time_position", *POSITION)
-    earliest, latest = POSITION_HORIZON - HORIZON_SLACK, POSITION_HORIZON + HORIZON_SLACK
-    target = F.first(fix).over(TRACK.frame(earliest, latest))
-    paired = TRACK.nearby(rows.where(on_globe()), ahead=latest, target=target)
-    return paired.where(~F.col("on_ground") & is_finite("velocity") & is_finite("true_track"))
+        return self.estimate(examples).withColumn("score", clamp("estimate", 0.0, 1.0)).drop("estimate")
 
 
 @dataclass(frozen=True)
-class PositionModel:
+class PositionModel(Model):
     """Flies on along the present track, for a distance that is learned.
 
     Climbing aircraft gain speed and descending ones lose it. So the kilometres flown beyond those at
@@ -85,35 +82,58 @@ class PositionModel:
 
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
+    @staticmethod
+    def examples(rows: DataFrame) -> DataFrame:
+        """The airborne fixes with speed and track, each with its `target`: the fix five minutes on, or null."""
+        earliest, latest = POSITION_HORIZON - HORIZON_SLACK, POSITION_HORIZON + HORIZON_SLACK
+        target = F.first(F.struct("time_position", *POSITION)).over(TRACK.frame(earliest, latest))
+        paired = TRACK.nearby(rows.where(on_globe()), ahead=latest, target=target)
+        return paired.where(~F.col("on_ground") & is_finite("velocity") & is_finite("true_track"))
+
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         off_track = wrap_degrees(bearing_to("target.latitude", "target.longitude") - F.pmod("true_track", F.lit(360)))
         flown = great_circle_km(*POSITION, "target.latitude", "target.longitude") * F.cos(F.radians(off_track))
         # Stray positions, speed spikes and other aircraft with the same address teach nothing.
-        plausible = (F.abs(off_track) < 30) & (F.abs(flown - _steady_km()) < _steady_km() / 2)
-        names = ["speed", "climb", "descent"]
+        plausible = (F.abs(off_track) < MAX_OFF_TRACK) & (F.abs(flown - _steady_km()) < _steady_km() / 2)
+        motion = _motion()
         cells = checkpointed(
             examples.where(plausible)
-            .groupBy(*(F.rint(value).alias(name) for name, value in zip(names, _motion())))
+            .groupBy(*(F.rint(value).alias(name) for name, value in motion.items()))
             .agg(F.count("*").alias("weight"), F.avg(flown - _steady_km()).alias("label"))
         )
         if cells.where(F.col("label") != 0).isEmpty():
             return cls()
         regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-        return cls(tuple(map(float, regression.fit(cells.withColumn("features", vector(names))).coefficients)))
+        fitted = regression.fit(cells.withColumn("features", vector(list(motion))))
+        return cls(tuple(map(float, fitted.coefficients)))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_latitude` and `predicted_longitude`."""
-        ahead = sum((value * weight for value, weight in zip(_motion(), self.weights)), _steady_km())
+        extra_km = (value * weight for value, weight in zip(_motion().values(), self.weights, strict=True))
         latitude, longitude = destination("true_track", "ahead_km")
         predicted = {"predicted_latitude": latitude, "predicted_longitude": longitude}
-        return examples.withColumn("ahead_km", ahead).withColumns(predicted).drop("ahead_km")
+        return examples.withColumn("ahead_km", sum(extra_km, _steady_km())).withColumns(predicted).drop("ahead_km")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_numbers(spark, folder, self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(tuple(load_numbers(spark, folder)))
+
+
+def _climb() -> Column:
+    return F.coalesce(finite("vertical_rate"), F.lit(0.0))
 
 
 def _steady_km() -> Column:
     return clamp("velocity", 0, MAX_SPEED) * (POSITION_HORIZON / 1000)
 
 
-def _motion() -> list[Column]:
-    climb = F.coalesce(finite("vertical_rate"), F.lit(0.0))
-    return [clamp("velocity", 0, MAX_SPEED), clamp(climb, 0, 30), clamp(-climb, 0, 30)]
+def _motion() -> dict[str, Column]:
+    return {
+        "speed": clamp("velocity", 0, MAX_SPEED),
+        "climb": clamp(_climb(), 0, MAX_CLIMB),
+        "descent": clamp(-_climb(), 0, MAX_CLIMB),
+    }

@@ -1,16 +1,11 @@
-"""Models that judge a single report: its ground flag, its speed and its regime of flight."""
-
-from dataclasses import dataclass
-from typing import Self
+"""Models that fill in a single report's ground flag or speed from its other readings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.analytics.tracks import MAX_SPEED
-from flightlake.functions.numbers import clamp, is_finite
-from flightlake.models.fitting import SEED, Forest, fit_clusters, fit_forest, gridded, vector
-from flightlake.schema import STATE_KEY
-from flightlake.storage import checkpointed
+from flightlake.functions.numbers import clamp, finite
+from flightlake.models.fitting import ForestModel, gridded
 
 # The step, least and greatest value of the grid for each reading.
 _GRIDS = {
@@ -20,72 +15,57 @@ _GRIDS = {
     "vertical_rate": (1, -30.5, 30.5),
 }
 
-REGIME_READINGS = ("velocity", "baro_altitude", "vertical_rate")
-REGIME_STEPS_PER_DEVIATION = 32
-
 
 def reading_features(*names: str) -> dict[str, Column]:
     return {f"{name}_step": gridded(name, *_GRIDS[name]) for name in names}
 
 
-@dataclass(frozen=True)
-class GroundModel:
+class GroundModel(ForestModel):
     """Tells ground from airborne reports by speed, altitudes and vertical rate."""
 
-    forest: Forest
+    depth = 4
 
-    @classmethod
-    def fit(cls, rows: DataFrame, seed: int = SEED) -> Self:
-        return cls(fit_forest(rows, reading_features(*_GRIDS), F.col("on_ground").cast("int"), depth=4, seed=seed))
+    @staticmethod
+    def features() -> dict[str, Column]:
+        return reading_features(*_GRIDS)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def label() -> Column:
+        return F.col("on_ground").cast("int")
+
+    def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted`. Cutting at the share of ground reports weighs both labels alike."""
-        likely = F.col("estimate") > min(self.forest.overall_mean, 0.5)
-        return self.forest.estimate(rows).withColumn("predicted", likely).drop("estimate")
+        likely = F.col("estimate") > min(self.overall_mean, 0.5)
+        return self.estimate(examples).withColumn("predicted", likely).drop("estimate")
 
 
-@dataclass(frozen=True)
-class SpeedModel:
+class SpeedModel(ForestModel):
     """Estimates speed from altitudes, vertical rate and the ground flag."""
 
-    forest: Forest
+    depth = 5
+
+    @staticmethod
+    def features() -> dict[str, Column]:
+        grounded = gridded(F.col("on_ground").cast("double"), 1, 0, 1)
+        return {**reading_features("baro_altitude", "geo_altitude", "vertical_rate"), "grounded": grounded}
 
-    @classmethod
-    def fit(cls, rows: DataFrame, seed: int = SEED) -> Self:
-        features = reading_features("baro_altitude", "geo_altitude", "vertical_rate")
-        features["grounded"] = gridded(F.col("on_ground").cast("double"), 1, 0, 1)
-        # Spikes are cut down to a possible speed, or they would pull the means up.
-        speed = F.rint(clamp("velocity", 0, MAX_SPEED)).cast("int")
-        return cls(fit_forest(rows.where(is_finite("velocity")), features, speed, depth=5, seed=seed))
+    @staticmethod
+    def label() -> Column:
+        """Spikes are cut down to a possible speed, or they would pull the means up."""
+        return F.rint(clamp(finite("velocity"), 0, MAX_SPEED)).cast("int")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_velocity`."""
-        return self.forest.estimate(rows).withColumnRenamed("estimate", "predicted_velocity")
+        return self.estimate(examples).withColumnRenamed("estimate", "predicted_velocity")
 
 
-def flight_regimes(rows: DataFrame, regimes: int = 5, seed: int = SEED) -> DataFrame:
-    """Cluster airborne reports by standardized speed, altitude and vertical rate.
+def fill_missing(states: DataFrame, ground: GroundModel, speed: SpeedModel) -> DataFrame:
+    """The reports that lack the ground flag or a finite speed, with the gaps filled in and marked.
 
-    Regimes are numbered from the lowest to the highest.
+    The flag is filled first, because the speed is estimated from it.
     """
-    usable = ~F.col("on_ground")
-    for name in REGIME_READINGS:
-        usable &= is_finite(name)
-    airborne = rows.where(usable).select(*STATE_KEY, *REGIME_READINGS)
-
-    # The bound only keeps the squares of absurd values from overflowing.
-    readings = [clamp(name, -1e100, 1e100) for name in REGIME_READINGS]
-    means, deviations = airborne.agg(F.array(*map(F.avg, readings)), F.array(*map(F.stddev_pop, readings))).first()
-    if means[0] is None:
-        return airborne.withColumn("regime", F.lit(0))
-    scores = [(value - mean) / (deviation or 1.0) for value, mean, deviation in zip(readings, means, deviations)]
-
-    steps = REGIME_STEPS_PER_DEVIATION
-    snapped = ((F.rint(score * steps) / steps).alias(name) for name, score in zip(REGIME_READINGS, scores))
-    cells = checkpointed(airborne.groupBy(*snapped).agg(F.count("*").alias("weight")))
-    model = fit_clusters(cells, REGIME_READINGS, cells.count(), regimes, seed)
-
-    altitudes = [centre[REGIME_READINGS.index("baro_altitude")] for centre in model.clusterCenters()]
-    upwards = sorted(range(len(altitudes)), key=altitudes.__getitem__)
-    regime = (F.array_position(F.lit(upwards), F.col("cluster")) - 1).cast("int").alias("regime")
-    return model.transform(airborne.withColumn("features", vector(scores))).select(*airborne.columns, regime)
+    gaps = {"on_ground_filled": F.col("on_ground").isNull(), "velocity_filled": finite("velocity").isNull()}
+    incomplete = states.withColumns(gaps).where(F.col("on_ground_filled") | F.col("velocity_filled"))
+    flagged = ground.predict(incomplete).withColumn("on_ground", F.coalesce("on_ground", "predicted"))
+    filled = speed.predict(flagged).withColumn("velocity", F.coalesce(finite("velocity"), "predicted_velocity"))
+    return filled.select(*incomplete.columns)

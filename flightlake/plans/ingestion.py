@@ -11,7 +11,7 @@ from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
 from flightlake.sinks.tables import AppendTable
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.replay import Replay
-from flightlake.sources.tables import read_for_decoding, read_table, stream_table
+from flightlake.sources.tables import read_for_decoding, read_table, stream_for_decoding, stream_table
 from flightlake.sources.topics import FolderTopic
 from flightlake.storage import new_workspace
 from flightlake.streaming.ingest import Consumer, RawLanding, StreamingProcessor
@@ -135,7 +135,7 @@ def publish_processed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the valid raw messages, cleaned, and decode what was published."""
     folder = new_workspace(spark, "processed")
     publisher = ProcessedPublisher(spark, folder, FolderTopic(spark, f"{folder}/processed_flights"))
-    published = publisher.drain(stream_table(spark, data_dir, "flight_messages")).read()
+    published = publisher.drain(stream_for_decoding(spark, data_dir, "flight_messages")).read()
     return message_fields(published, *STATE_FIELDS, quoted_numbers=True).select(*RECORD_ID, *STATE_FIELDS)
 
 
@@ -146,7 +146,7 @@ def publish_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the map's topic from the raw topic, and decode what was published."""
     folder = new_workspace(spark, "map-feed")
     publisher = MapPublisher(spark, folder, FolderTopic(spark, f"{folder}/map"))
-    return describe_map_messages(publisher.drain(stream_table(spark, data_dir, "flight_messages")).read())
+    return describe_map_messages(publisher.drain(stream_for_decoding(spark, data_dir, "flight_messages")).read())
 
 
 MAP_RECORDS_SQL = f"""
@@ -162,7 +162,7 @@ WHERE lat <> 0 AND lon <> 0"""
 def live_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A coloured marker with its popup for every positioned map message, by ten-second refresh."""
     live_map = LiveMap(spark, new_workspace(spark, "live-map"))
-    return live_map.drain(stream_table(spark, data_dir, "map_messages")).read()
+    return live_map.drain(stream_for_decoding(spark, data_dir, "map_messages")).read()
 
 
 MAP_MARKERS_SQL = f"""

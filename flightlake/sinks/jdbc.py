@@ -1,7 +1,8 @@
 """The warehouse table in a database, reached over JDBC."""
 
+import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Self
@@ -18,6 +19,8 @@ from flightlake.schema import STATE, STATE_KEY, TEXT_LIMITS, WAREHOUSE_ROW
 from flightlake.sinks.warehouse import ParquetWarehouse, Warehouse
 from flightlake.storage import checkpointed
 
+log = logging.getLogger(__name__)
+
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "SMALLINT",
@@ -111,6 +114,17 @@ class JdbcWarehouse(Warehouse):
         rows.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
         return rows.count()
 
+    def append_unseen(self, rows: DataFrame, order: Sequence[str]) -> int:
+        """A task that is lost just after its commit runs again and hits the primary key.
+
+        So a failed write is tried once more, now with those rows counting as seen.
+        """
+        try:
+            return super().append_unseen(rows, order)
+        except (Py4JJavaError, PySparkException):
+            log.warning("writing to %s failed; looking again at what it lacks", self.table, exc_info=True)
+            return super().append_unseen(rows, order)
+
     def _rows_within(self, cover: TimeCover) -> DataFrame:
         return self._scan("time_position", cover.ranges[0][0], cover.ranges[-1][1])
 

@@ -41,12 +41,7 @@ def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
     Decoding costs far more than reading. A table with a split for every core is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if splits >= cores:
-        return rows
-    tasks = min(cores, Folder(spark, table_path(data_dir, name)).size() // MIN_DECODING_BYTES)
-    return rows.repartition(tasks) if tasks > splits else rows
+    return _spread(read_table(spark, data_dir, name), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +49,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def stream_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What `read_for_decoding` gives, as a stream."""
+    return _spread(stream_table(spark, data_dir, name), data_dir, name)
+
+
 def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """The table at `path`, which is empty as long as nothing has been written there."""
     if not Folder(spark, path).exists():
@@ -64,9 +64,11 @@ def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFra
 def stream_parquet(spark: SparkSession, path: str, columns: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of a Parquet file or folder as a stream, which also picks up files added later."""
     reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    # Spelled as a pattern, the path may also be a single file.
-    parent, slash, leaf = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{leaf}}}")
+    if Folder(spark, path).is_file():
+        # A stream takes a single file only if its name is spelled as a pattern.
+        parent, slash, leaf = path.rpartition("/")
+        path = f"{parent}{slash}{{{leaf}}}"
+    return reader.parquet(path).select(*columns.names)
 
 
 def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
@@ -78,3 +80,12 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    splits, cores = read_table(spark, data_dir, name).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if splits >= cores:
+        return rows
+    tasks = min(cores, Folder(spark, table_path(data_dir, name)).size() // MIN_DECODING_BYTES)
+    return rows.repartition(tasks) if tasks > splits else rows

@@ -21,6 +21,9 @@ class Folder:
         """Whether the path lies on the local disk or a mounted share."""
         return self._files.getUri().getScheme() == "file"
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._as_path(self._path, child))
 

@@ -21,6 +21,12 @@ def test_popup_takes_halves_to_even(spark):
     ]
 
 
+def test_whole_numbers_are_written_as_python_writes_them(spark):
+    numbers = [0.0, -0.0, 0.5, -0.5, 1.5, -1.5, 2.5000001, 1e15 + 0.5, 2.0**62, -1e20]
+    written = evaluate(spark, *(display.whole_number(F.lit(str(number)).cast("double")) for number in numbers))
+    assert written == [f"{number:.0f}" for number in numbers]
+
+
 def test_speed_colors_at_their_limits(spark):
     speeds = [None, math.nan, 150.0, 150.1, 250.0, 250.1, math.inf]
     colors = evaluate(spark, *(display.speed_color(F.lit(speed).cast("double")) for speed in speeds))

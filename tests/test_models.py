@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.models.readings import GroundModel, SpeedModel
+from flightlake.models.outlook import LandingModel, PositionModel
+from flightlake.models.readings import GroundModel, SpeedModel, fill_missing
 from flightlake.plans import learning, sql
+from flightlake.schema import ARCHIVE_ROW
 from flightlake.sources.tables import read_table
 from tests.awkward import MIDNIGHT, moment, write_tables
 from tests.compare import assert_same_rows, run_sql
@@ -53,6 +55,34 @@ def test_a_model_ignores_how_its_training_rows_are_partitioned(spark, sample_dir
     assert_same_rows(kind.fit(stored).predict(stored), kind.fit(stored.repartition(5)).predict(stored))
 
 
+@pytest.mark.parametrize("kind", [GroundModel, LandingModel, PositionModel])
+def test_a_saved_model_answers_as_the_fitted_one_does(spark, tiny_dir, folder, kind):
+    examples = kind.examples(read_table(spark, tiny_dir, "flights_raw"))
+    fitted = kind.fit(examples)
+    fitted.save(spark, folder)
+    assert_same_rows(kind.load(spark, folder).predict(examples), fitted.predict(examples))
+
+
+def test_filling_changes_nothing_but_the_gaps(spark, awkward_dir):
+    filled = learning.fill_missing_readings(spark, awkward_dir)
+    assert filled.where("on_ground IS NULL OR velocity IS NULL OR isnan(velocity)").isEmpty()
+    unfilled = {name: F.when(~F.col(f"{name}_filled"), F.col(name)) for name in ("on_ground", "velocity")}
+    wanted = f"""SELECT * FROM (SELECT * REPLACE ({sql.finite("velocity")} AS velocity) FROM state_vectors)
+                 WHERE on_ground IS NULL OR velocity IS NULL"""
+    assert_same_rows(filled.withColumns(unfilled).select(*ARCHIVE_ROW.names), run_sql(wanted, awkward_dir))
+
+
+def test_filling_recovers_readings_that_were_blanked_out(spark, sample_dir):
+    stored = read_table(spark, sample_dir, "flights_raw")
+    past, held_out = stored.where(f"NOT {HELD_OUT}"), stored.where(f"{HELD_OUT} AND velocity IS NOT NULL")
+    blanks = {"on_ground": F.lit(None).cast("boolean"), "velocity": F.lit(None).cast("double")}
+    blanked = held_out.withColumns({"true_flag": F.col("on_ground"), "true_speed": F.col("velocity"), **blanks})
+    result = frame(fill_missing(blanked, GroundModel.fit(past), SpeedModel.fit(past)))
+    assert (result.on_ground == result.true_flag).mean() >= 0.9
+    spread = (result.true_speed - result.true_speed.median()).abs().mean()
+    assert (result.velocity - result.true_speed).abs().mean() <= 0.65 * spread
+
+
 def test_landing_labels(spark, data_dir):
     result = learning.learn_landing_soon(spark, data_dir).toArrow()
     wanted = f"""

@@ -13,6 +13,7 @@ from flightlake.schema import WAREHOUSE_ROW
 from flightlake.sinks import warehouse as module
 from flightlake.sinks.jdbc import Connection, JdbcWarehouse, open_warehouse
 from flightlake.sinks.warehouse import ParquetWarehouse
+from flightlake.storage import checkpointed
 from flightlake.streaming.ingest import Consumer
 from tests.compare import assert_same_rows
 from tests.messages import at, state
@@ -90,6 +91,22 @@ def test_files_that_a_killed_write_left_behind_never_join_the_table(spark, tmp_p
     assert_same_rows(warehouse.read(), rows)
 
 
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_a_write_survives_a_task_that_commits_twice(spark, warehouse, monkeypatch):
+    rows, append = stored_rows(spark, state("first"), state("second")), warehouse.append
+
+    def commit_one_row_ahead(new_rows):
+        monkeypatch.undo()
+        planned = checkpointed(new_rows)
+        append(rows.where("icao24 = 'first'"))
+        return append(planned)
+
+    warehouse.create()
+    monkeypatch.setattr(warehouse, "append", commit_one_row_ahead)
+    warehouse.append_unseen(rows, [])
+    assert_same_rows(warehouse.read(), rows)
+
+
 def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     with pytest.raises(ValueError, match="POSTGRES_USER, POSTGRES_PASSWORD"):
         Connection.from_environment({"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "air"})
