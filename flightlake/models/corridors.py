@@ -10,8 +10,9 @@ from flightlake.models.fitting import SEED, fit_clusters, squared_differences, s
 from flightlake.models.flights import FLIGHT, SHAPE_AXES, WAYPOINTS, flight_shapes
 from flightlake.storage import checkpointed
 
-# About as many lines as a map can show.
+# About as many lines as a map can show, and as finely as it draws their waypoints.
 MAX_CORRIDORS = 250
+PRECISION_KM = 10
 
 
 def route_corridors(states: DataFrame, corridors: int | None = None, seed: int = SEED) -> DataFrame:
@@ -22,7 +23,8 @@ def route_corridors(states: DataFrame, corridors: int | None = None, seed: int =
     """
     shapes = checkpointed(flight_shapes(states))
     if count := shapes.count():
-        model = fit_clusters(shapes, SHAPE_AXES, count, corridors or min(MAX_CORRIDORS, math.isqrt(count)), seed)
+        clusters = corridors or min(MAX_CORRIDORS, math.isqrt(count))
+        model = fit_clusters(shapes, SHAPE_AXES, count, clusters, PRECISION_KM * math.sqrt(WAYPOINTS), seed)
         centres, assigned = model.clusterCenters(), model.transform(shapes.withColumn("features", vector(SHAPE_AXES)))
     else:
         centres, assigned = [], shapes.withColumn("cluster", F.lit(0))

@@ -32,7 +32,7 @@ def flight_regimes(rows: DataFrame, regimes: int = 5, seed: int = SEED) -> DataF
     steps = REGIME_STEPS_PER_DEVIATION
     snapped = ((F.rint(score * steps) / steps).alias(name) for name, score in zip(REGIME_READINGS, scores))
     cells = checkpointed(airborne.groupBy(*snapped).agg(F.count("*").alias("weight")))
-    model = fit_clusters(cells, REGIME_READINGS, cells.count(), regimes, seed)
+    model = fit_clusters(cells, REGIME_READINGS, cells.count(), regimes, precision=0.25 / steps, seed=seed)
 
     altitudes = [centre[REGIME_READINGS.index("baro_altitude")] for centre in model.clusterCenters()]
     upwards = sorted(range(len(altitudes)), key=altitudes.__getitem__)

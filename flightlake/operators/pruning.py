@@ -1,19 +1,26 @@
-"""Narrow the read of a large table to the hours that a batch touches."""
+"""Narrow the read of a large table to the stretches of time that a batch touches."""
 
+import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import any_of
 
-# A period is 4096 seconds, a little over an hour.
-PERIOD_BITS = 12
-MAX_PERIODS = 256
+# A period is 2**8 seconds, a little over four minutes.
+PERIOD_BITS = 8
 
+# How many periods are listed one by one, and how many ranges a filter may have.
+MAX_PERIODS = 4096
+MAX_RANGES = 32
 
-def period(seconds: str) -> Column:
-    return F.shiftright(seconds, PERIOD_BITS)
+
+def period_start_second(seconds: str) -> Column:
+    """The first second of the period that holds a time given in epoch seconds."""
+    return F.shiftleft(F.shiftright(seconds, PERIOD_BITS), PERIOD_BITS)
 
 
 @dataclass(frozen=True)
@@ -31,19 +38,23 @@ class TimeCover:
         return any(low <= last and first <= high for low, high in self.ranges)
 
 
-def time_cover(rows: DataFrame, seconds: str) -> TimeCover:
+def time_cover(rows: DataFrame, seconds: str, period_bits: int = PERIOD_BITS) -> TimeCover:
     """Cover the non-null column `seconds`; by a single range if it has too many periods to list."""
-    counts = rows.groupBy(period(seconds).alias("period")).count()
+    counts = rows.groupBy(F.shiftright(seconds, period_bits).alias("period")).count()
     listed = counts.orderBy("period").take(MAX_PERIODS + 1)
     if len(listed) > MAX_PERIODS:
         first, last, total = counts.agg(F.min("period"), F.max("period"), F.sum("count")).first()
-        stretches = [[first, last]]
+        stretches = [(first, last)]
     else:
-        total, stretches = sum(count for _, count in listed), []
-        for number, _ in listed:
-            if stretches and stretches[-1][1] == number - 1:
-                stretches[-1][1] = number
-            else:
-                stretches.append([number, number])
-    ranges = [(first << PERIOD_BITS, ((last + 1) << PERIOD_BITS) - 1) for first, last in stretches]
-    return TimeCover(ranges, total)
+        total = sum(count for _, count in listed)
+        stretches = _stretches([period for period, _ in listed])
+    return TimeCover([(first << period_bits, ((last + 1) << period_bits) - 1) for first, last in stretches], total)
+
+
+def _stretches(periods: Sequence[int]) -> list[tuple[int, int]]:
+    """The first and last period of each stretch that is left when the widest gaps are cut out."""
+    if not periods:
+        return []
+    gaps = ((after - before, place) for place, (before, after) in enumerate(pairwise(periods), 1) if after > before + 1)
+    cuts = sorted(place for _, place in heapq.nlargest(MAX_RANGES - 1, gaps))
+    return [(periods[start], periods[end - 1]) for start, end in pairwise([0, *cuts, len(periods)])]

@@ -17,7 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the call site of every column expression would make plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These let the batches of a stream, and its restarts, reuse the code that Spark has generated.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     **PRUNABLE_TIMESTAMPS,
 }
 

@@ -21,6 +21,8 @@ from flightlake.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
+_ADDRESS_PREFIX = "postgres:"
+
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "SMALLINT",
@@ -160,8 +162,12 @@ class JdbcWarehouse(Warehouse):
         return f"VARCHAR({TEXT_LIMITS[column.name]})" if column.name in TEXT_LIMITS else "INTEGER[]"
 
 
+def is_database(address: str) -> bool:
+    return address.startswith(_ADDRESS_PREFIX)
+
+
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
     """The table `postgres:NAME`, reached as the environment says, or else the Parquet at that path."""
-    if address.startswith("postgres:"):
-        return JdbcWarehouse(spark, Connection.from_environment(), address.removeprefix("postgres:"))
+    if is_database(address):
+        return JdbcWarehouse(spark, Connection.from_environment(), address.removeprefix(_ADDRESS_PREFIX))
     return ParquetWarehouse(spark, address)

@@ -55,7 +55,7 @@ class Warehouse(ABC):
     def append_unseen(self, rows: DataFrame, order: Sequence[str]) -> int:
         """Store the first row by `order` of each key that the table lacks; return how many.
 
-        Only stored rows from the hours of `rows` are looked at. Against a small batch they are
+        Only stored rows from the times of `rows` are looked at. Against a small batch they are
         merely streamed past its keys, so the table is never shuffled for a micro-batch.
         """
         cover = time_cover(rows, "time_position")

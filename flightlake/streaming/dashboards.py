@@ -78,7 +78,12 @@ class EventTimeWindows(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
         super().__init__(spark, folder, lateness)
-        self._counted_before = self._counted()
+        self._counted_before: int | None = None
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        if self._counted_before is None:
+            self._counted_before = self._counted()
+        return super().writer(records)
 
     def groups(self, records: DataFrame) -> DataFrame:
         credible = F.col("last_contact").between(0, F.unix_seconds("msg_time") + MINUTE)
@@ -97,7 +102,8 @@ class EventTimeWindows(UpsertJob):
 
     def report_dropped(self) -> int:
         """Log how many records of this object's runs came too late. Spark itself counts only their groups."""
-        dropped = self.counts["offered"] - (self._counted() - self._counted_before)
+        counted = 0 if self._counted_before is None else self._counted() - self._counted_before
+        dropped = self.counts["offered"] - counted
         log.info("dropped %d of %d records as late", dropped, self.counts["offered"])
         return dropped
 

@@ -1,4 +1,4 @@
-"""From the raw flights topic to other topics, and from the map's topic to its markers."""
+"""Jobs that feed a topic, and jobs that show one: on the map or on the console."""
 
 from datetime import datetime
 
@@ -6,14 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightlake.analytics.topics import as_text
 from flightlake.functions.clock import HOUR, period_start
+from flightlake.functions.geo import WIDE_BOX, Box
+from flightlake.jobs.snapshots import collect
 from flightlake.records.markers import REFRESH_SECONDS, map_messages, markers
 from flightlake.records.states import as_messages
+from flightlake.schema import TOPIC_RECORD
+from flightlake.sources.tables import no_rows
 from flightlake.sources.topics import Topic
 from flightlake.streaming.ingest import ValidatingJob
 from flightlake.streaming.job import AppendJob, StreamJob, each_batch
 
 
+class Collector(StreamJob):
+    """Publishes the states inside `box` as the API's responses land; at most the `first` of each."""
+
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, box: Box = WIDE_BOX, first: int | None = None):
+        super().__init__(spark, folder)
+        self.topic = topic
+        self.box = box
+        self.first = first
+
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
+        return each_batch(responses, self._publish)
+
+    def read(self) -> DataFrame:
+        return self.topic.read()
+
+    def _publish(self, responses: DataFrame, batch: str) -> None:
+        self.counts.update(collect(responses, self.topic, batch, self.box, self.first))
+
+
 class ProcessedPublisher(ValidatingJob):
     """Forwards every valid message, cleaned and with all 17 keys, to the processed topic."""
 
@@ -67,3 +91,13 @@ class LiveMap(AppendJob):
         in_hour = F.col("refresh_hour") == F.unix_seconds(period_start(F.lit(moment), HOUR))
         in_refresh = F.col("refresh_start") == period_start(F.lit(moment), REFRESH_SECONDS)
         return super().read().where(in_hour & in_refresh).drop("refresh_hour")
+
+
+class TopicConsole(StreamJob):
+    """Prints each batch's records as text, with their metadata. It stores nothing but its position."""
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return as_text(records).writeStream.format("console").option("truncate", False)
+
+    def read(self) -> DataFrame:
+        return no_rows(self.spark, TOPIC_RECORD)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightlake.functions.aggregates import PARTIAL_TOTALS, mean_of_totals, merged_totals, partial_totals
 from flightlake.functions.numbers import finite
 from flightlake.operators.picks import last_per_key
-from flightlake.operators.pruning import PERIOD_BITS, TimeCover, period, time_cover
+from flightlake.operators.pruning import TimeCover, period_start_second, time_cover
 from flightlake.records.changes import PROCESSED_FLIGHTS, CapturedTable, check_events
 from flightlake.records.states import accepted
 from flightlake.sinks.replica import Replica
@@ -66,7 +66,7 @@ class CountryTotals(ReplicaSync):
         key = self.partials.key
         live = (
             self.replica.read(touched.holds("time_position"))
-            .groupBy(F.shiftleft(period("time_position"), PERIOD_BITS).alias("period_start"), "origin_country")
+            .groupBy(period_start_second("time_position").alias("period_start"), "origin_country")
             .agg(*partial_totals(finite("velocity")))
         )
         zeroed = self.partials.read().where(touched.holds("period_start")).select(*key, F.lit(0).alias("total_flights"))

@@ -6,13 +6,16 @@ from flightlake.session import build_session
 from tests.awkward import awkward_tables, write_tables
 from tests.messages import Feed
 
+# The tables are too small for the JVM's optimizing compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.stream.error.file={scratch}/derby.log",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlake.analytics.topics import time_range
 from flightlake.operators import timeline
 from flightlake.operators.joins import broadcast_if_small, with_group_totals
-from flightlake.operators.pruning import MAX_PERIODS, time_cover
+from flightlake.operators.pruning import MAX_PERIODS, MAX_RANGES, time_cover
 from flightlake.operators.ranking import with_rank
 from flightlake.operators.spatial import join_boxes, neighbour_candidates
 from flightlake.sources.tables import read_table
@@ -109,10 +109,18 @@ def test_rank(series):
 
 
 def test_time_cover_merges_neighbouring_periods(spark):
-    cover = time_cover(spark.createDataFrame([(-1,), (0,), (5000,), (50_000,)], "second long"), "second")
+    seconds = spark.createDataFrame([(-1,), (0,), (5000,), (50_000,)], "second long")
+    cover = time_cover(seconds, "second", period_bits=12)
     assert (cover.ranges, cover.rows) == ([(-4096, 8191), (49_152, 53_247)], 4)
 
 
+def test_time_cover_of_many_stretches_leaves_out_the_widest_gaps(spark):
+    scattered = spark.range(200).select((F.col("id") ** 2 * 1000).cast("bigint").alias("second"))
+    cover = time_cover(scattered, "second")
+    assert len(cover.ranges) == MAX_RANGES and scattered.where(cover.holds("second")).count() == 200
+    assert cover.overlaps(2000, 3000) and not cover.overlaps(198**2 * 1000 + 500, 199**2 * 1000 - 500)
+
+
 def test_time_cover_of_very_many_periods_still_covers_all(spark):
     scattered = spark.range(MAX_PERIODS + 10).select((F.col("id") * 100_000).alias("second"))
     cover = time_cover(scattered, "second")
