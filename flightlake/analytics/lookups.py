@@ -10,6 +10,7 @@ from flightlake.records.states import has_key
 
 
 def by_address(states: DataFrame, address: str) -> DataFrame:
+    """The rows of one transponder address, compared exactly."""
     return states.where(F.col("icao24") == address)
 
 

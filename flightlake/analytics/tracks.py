@@ -38,6 +38,7 @@ def hop() -> dict[str, Column]:
 
 
 def with_hop(paired: DataFrame) -> DataFrame:
+    """Add the columns of `hop` to fixes that have a `previous`."""
     return paired.withColumns(hop())
 
 

@@ -9,6 +9,7 @@ PARTIAL_TOTALS = "total_flights bigint, velocity_count bigint, velocity_sum doub
 
 
 def velocity_stats(velocity: ColumnOrName = "velocity") -> list[Column]:
+    """All rows count; the mean and the greatest skip null velocities, and are NaN if one is."""
     return [
         F.count("*").alias("total_flights"),
         F.avg(velocity).alias("avg_velocity"),
@@ -27,9 +28,11 @@ def partial_totals(velocity: ColumnOrName = "velocity") -> list[Column]:
 
 
 def merged_totals() -> list[Column]:
+    """Aggregates that merge rows of `partial_totals` into one with the same columns."""
     sums = [F.sum(name).alias(name) for name in ("total_flights", "velocity_count", "velocity_sum")]
     return [*sums, F.max("max_velocity").alias("max_velocity")]
 
 
 def mean_of_totals() -> Column:
+    """The `avg_velocity` of a row of totals; null if it has no velocities."""
     return F.try_divide("velocity_sum", "velocity_count").alias("avg_velocity")

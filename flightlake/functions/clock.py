@@ -52,6 +52,7 @@ def period_start(timestamp: ColumnOrName, seconds: int) -> Column:
 
 
 def plus_seconds(timestamp: ColumnOrName, seconds: int) -> Column:
+    """The timestamp so many seconds later, or earlier if they are negative."""
     return F.timestamp_micros(F.unix_micros(timestamp) + seconds * MICROS)
 
 

@@ -9,6 +9,7 @@ from flightlake.functions.columns import ColumnOrName, as_column
 
 
 def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
 
 

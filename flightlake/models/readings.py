@@ -17,6 +17,7 @@ _GRIDS = {
 
 
 def reading_features(*names: str) -> dict[str, Column]:
+    """The named readings, each on its grid."""
     return {f"{name}_step": gridded(name, *_GRIDS[name]) for name in names}
 
 

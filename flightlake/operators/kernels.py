@@ -32,10 +32,12 @@ def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def rank_step(damping: float, offered: np.ndarray, share: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Each node's unscaled rank, from the ranks `offered` along its inbound edges."""
     return 1 + damping * np.bincount(target, offered * share)
 
 
 def distance_step(offered: np.ndarray, length: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Each node's least distance, from the distances `offered` along its inbound edges."""
     distance = np.full(target.max() + 1, np.inf)
     np.minimum.at(distance, target, offered + length)
     return distance

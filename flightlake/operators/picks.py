@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's least row."""
     return _pick(rows, key, order, F.min)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row."""
     return _pick(rows, key, order, F.max)
 
 

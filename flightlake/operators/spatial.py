@@ -48,12 +48,16 @@ def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BRO
     ).select(*points.columns, "box_id")
 
 
-def neighbour_candidates(points: DataFrame, same: Sequence[str], axes: Sequence[Column]) -> DataFrame:
+def neighbour_candidates(
+    points: DataFrame, same: Sequence[str], axes: Sequence[Column], may_be_a: Column | None = None
+) -> DataFrame:
     """Pairs of rows, as structs `a` and `b`, that agree in `same` and may be near each other.
 
     Every pair at most 1 apart on all `axes` appears once in each order. A point is lent to the cells
     that lie up to 1 above it, so two near points share the cell of their greater coordinates, and
     only that cell reports them. Both sides of the join are alike, so they share one shuffle.
+
+    Rows that fail `may_be_a` appear only as `b`, and so are never compared with each other.
     """
     cells = [f"cell_{number}" for number in range(len(axes))]
     places = {cell: clamp(axis, -1e15, 1e15) for cell, axis in zip(cells, axes, strict=True)}
@@ -67,8 +71,9 @@ def neighbour_candidates(points: DataFrame, same: Sequence[str], axes: Sequence[
         )
     # One hashed number per cell is cheaper to shuffle and to sort. A collision only adds candidates.
     copies = copies.select(*points.columns, "lent_axes", F.xxhash64(*same, *cells).alias("cell"))
+    first_side = copies if may_be_a is None else copies.where(may_be_a)
     return (
-        copies.alias("a")
+        first_side.alias("a")
         .join(copies.alias("b").hint("merge"), ["cell", *same])
         .where(F.col("a.lent_axes").bitwiseAND(F.col("b.lent_axes")) == 0)
         .select(*(F.struct(*(f"{side}.{name}" for name in points.columns)).alias(side) for side in "ab"))

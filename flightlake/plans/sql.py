@@ -56,6 +56,7 @@ def typed(path: str, kind: str, quoted: bool = False) -> str:
 
 
 def fields(schema: StructType, prefix: str = "$", quoted: bool = False) -> str:
+    """A select list with every field of the schema, `typed` from `doc`."""
     return ",\n".join(
         f"{typed(f'{prefix}.{field.name}', field.dataType.simpleString(), quoted)} AS {field.name}" for field in schema
     )
@@ -72,6 +73,7 @@ def documents(table: str, text: str = "try(decode(msg_value))") -> str:
 
 
 def messages(quoted: bool = False) -> str:
+    """The raw topic's records with their 17 state fields, neither cleaned nor checked."""
     return f"(SELECT *, {fields(STATE, quoted=quoted)} FROM {documents('flight_messages')})"
 
 

@@ -50,6 +50,7 @@ def is_airborne() -> Column:
 
 
 def is_emergency() -> Column:
+    """Whether the squawk is exactly one of the emergency codes."""
     return F.col("squawk").isin(*EMERGENCY_SQUAWKS)
 
 

@@ -39,8 +39,8 @@ _CONSTRAINTS = {
 # For recent rows, for lookups by callsign and for finding seen keys. The key serves addresses.
 _INDEXED = ("ingestion_time", "callsign", "time_position")
 
-# Rows per round trip. Without a fetch size, PostgreSQL sends a task its whole stripe at once.
-_ROWS_PER_TRIP = 10_000
+# Rows per request. Without a fetch size, PostgreSQL sends a task its whole stripe at once.
+_ROWS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
@@ -146,8 +146,8 @@ class JdbcWarehouse(Warehouse):
         return {
             "url": self.connection.url,
             "numPartitions": self.connection.max_connections,
-            "fetchsize": _ROWS_PER_TRIP,
-            "batchsize": _ROWS_PER_TRIP,
+            "fetchsize": _ROWS_PER_REQUEST,
+            "batchsize": _ROWS_PER_REQUEST,
             **self.connection.properties,
         }
 
@@ -163,6 +163,7 @@ class JdbcWarehouse(Warehouse):
 
 
 def is_database(address: str) -> bool:
+    """Whether the address names a PostgreSQL table and not a path."""
     return address.startswith(_ADDRESS_PREFIX)
 
 

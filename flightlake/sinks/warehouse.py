@@ -64,6 +64,7 @@ class Warehouse(ABC):
         key = list(STATE_KEY)
         seen = self._rows_within(cover).where(cover.holds("time_position")).select(key)
         if cover.rows <= MAX_BROADCAST_KEYS:
+            # The table has each key once, so no more keys are seen than the batch has rows.
             seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
         return self.append(first_per_key(rows, key, order).join(seen, key, "left_anti"))
 

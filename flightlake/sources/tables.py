@@ -33,6 +33,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table of a data folder."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

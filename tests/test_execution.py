@@ -60,6 +60,19 @@ def test_both_sides_of_the_proximity_join_share_a_shuffle(spark, tiny_dir):
         assert operators(airspace.close_approaches(read_table(spark, tiny_dir, "state_vectors")), "Generate") == 4
 
 
+def test_an_address_that_crowds_one_spot_is_not_compared_with_itself(spark):
+    made_up = spark.range(200_000).selectExpr(
+        "CASE id WHEN 0 THEN 'a' WHEN 1 THEN 'z' ELSE 'many' END AS icao24",
+        "timestamp_seconds(0) AS fetch_time",
+        "false AS on_ground",
+        "50 + id / 1e8 AS latitude",
+        "8D AS longitude",
+        "9000D AS baro_altitude",
+    )
+    pairs = airspace.close_approaches(made_up).select("icao24_a", "icao24_b")
+    assert_same_rows(pairs, [("a", "many"), ("a", "z"), ("many", "z")])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     made_up = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "id AS time")
     with session_settings(spark, UNMERGED_PARTITIONS):

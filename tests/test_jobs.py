@@ -9,6 +9,7 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,20 @@ def test_scheduled_sync_reads_each_event_once_even_if_its_clock_lagged(spark, fe
         sync.run(feed.read(), at(120))
     assert_same_rows(sync.read().select("stat_id"), [(2,)])
     assert sync.replica.quarantine.read().count() == 1
+
+
+def test_files_are_sorted_so_that_readers_can_skip_most_of_them(spark, tiny_dir, folder):
+    warehouse = ParquetWarehouse(spark, f"{folder}/flights_raw")
+    warehouse.append(read_table(spark, tiny_dir, "flights_raw").repartition(2))
+    BatchProcessor(spark, folder).load_table(warehouse, date(2024, 1, 1), date(2024, 1, 31))
+    archive.compact(read_table(spark, tiny_dir, "state_vectors"), f"{folder}/archive")
+    orders = {
+        "flights_raw": "time_position",
+        "flights_batch": "origin_country",
+        "processed": "icao24",
+        "archive": "icao24",
+    }
+    for table, column in orders.items():
+        files = list(Path(folder, table).rglob("*.parquet"))
+        columns = [pq.ParquetFile(file).read([column])[0].drop_null().to_pylist() for file in files]
+        assert files and all(values == sorted(values) for values in columns), table

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they weren't trained on."""
+"""Models are measured on rows that they weren't trained on."""
 
 import math
 
