@@ -21,9 +21,9 @@ class Box:
     lomax: float
 
     def holds_position(self) -> Column:
-        return F.col("latitude").between(self.lamin, self.lamax) & F.col("longitude").between(
-            self.lomin, self.lomax
-        )
+        """Whether the row's latitude and longitude lie in the box."""
+        latitude, longitude = F.col("latitude"), F.col("longitude")
+        return latitude.between(self.lamin, self.lamax) & longitude.between(self.lomin, self.lomax)
 
 
 # The two collection areas over Europe: the collector's and the CSV export's.
@@ -69,9 +69,7 @@ def merged_extent() -> list[Column]:
     ]
 
 
-def great_circle_km(
-    lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName
-) -> Column:
+def great_circle_km(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName) -> Column:
     """The haversine distance between two positions in degrees."""
     north = F.sin(F.radians(as_column(lat_b) - as_column(lat_a)) / 2)
     east = F.sin(F.radians(as_column(lon_b) - as_column(lon_a)) / 2)

@@ -80,11 +80,9 @@ class ScheduledSync:
         since = _last_run(self._ends)
         if since is not None and until <= since:
             return
-        unread = records.where(F.col("msg_time") < until)
-        if since is not None:
-            was_read = (F.col("msg_time") < since) & (F.col("msg_offset") <= F.col("end_offset"))
-            unread = unread.join(self._ends.read(), "msg_partition", "left").where(~was_read.eqNullSafe(True))
         ends = checkpointed(records.groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset")))
+        due = records.where(F.col("msg_time") < until)
+        unread = due if since is None else self._unread(due, since)
         with cached(check_events(unread, self.replica.table)) as events:
             self.replica.apply(events, _run_name(until))
         self._ends.replace(ends, _run_name(until))
@@ -92,6 +90,13 @@ class ScheduledSync:
     def read(self) -> DataFrame:
         return self.replica.read()
 
+    def _unread(self, records: DataFrame, since: datetime) -> DataFrame:
+        """A first look at just the times and offsets lets the scan skip the values of all older files."""
+        was_read = (F.col("msg_time") < since) & (F.col("msg_offset") <= F.col("end_offset"))
+        unread = records.join(self._ends.read(), "msg_partition", "left").where(~was_read.eqNullSafe(True))
+        (oldest_micros,) = unread.agg(F.unix_micros(F.min("msg_time"))).first()
+        return unread.where(F.col("msg_time") >= F.timestamp_micros(F.lit(oldest_micros)))
+
 
 def _run_name(until: datetime) -> str:
     return until.astimezone(UTC).strftime(_RUN_NAME)

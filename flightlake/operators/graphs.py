@@ -36,9 +36,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             "a.id AS a", "b.id AS b", "a.rank AS a_rank", "b.rank AS b_rank"
         )
         dealt = ranked.repartitionByRange(tasks, "a", "b") if tasks > 1 else ranked.coalesce(1)
-        labels = checkpointed(
-            dealt.mapInPandas(kernels.label_components, f"node {node_type}, component {node_type}")
-        )
+        labels = checkpointed(dealt.mapInPandas(kernels.label_components, f"node {node_type}, component {node_type}"))
         if tasks <= 1:
             break
         parents = checkpointed(labels.groupBy("node").agg(F.min("component").alias("parent")))

@@ -8,8 +8,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.columns import any_of
-
 # A period is 2**8 seconds, a little over four minutes.
 PERIOD_BITS = 8
 
@@ -32,7 +30,8 @@ class TimeCover:
 
     def holds(self, seconds: str) -> Column:
         """A filter made of constants, which Spark pushes down into Parquet and JDBC scans."""
-        return any_of([F.col(seconds).between(low, high) for low, high in self.ranges])
+        in_ranges = (f"({seconds} >= {low}L AND {seconds} <= {high}L)" for low, high in self.ranges)
+        return F.expr(" OR ".join(in_ranges) or "false")
 
     def overlaps(self, first: int, last: int) -> bool:
         return any(low <= last and first <= high for low, high in self.ranges)

@@ -121,6 +121,8 @@ class JdbcWarehouse(Warehouse):
 
         So a failed write is tried once more, now with those rows counting as seen.
         """
+        # PostgreSQL can't store U+0000 in text, and one such message would stop the consumer for good.
+        rows = rows.withColumns({name: F.translate(name, "\0", "\N{REPLACEMENT CHARACTER}") for name in TEXT_LIMITS})
         try:
             return super().append_unseen(rows, order)
         except (Py4JJavaError, PySparkException):

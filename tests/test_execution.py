@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.analytics import airspace
 from flightlake.operators.picks import first_per_key
+from flightlake.operators.pruning import TimeCover
 from flightlake.operators.timeline import Timeline
 from flightlake.plans import changes, flights, ingestion, reports
 from flightlake.session import session_settings
@@ -38,6 +39,12 @@ def test_a_range_of_days_reaches_the_scan(spark, tiny_dir):
     assert "GreaterThanOrEqual(ingestion_time" in filters and "LessThan(ingestion_time" in filters
 
 
+def test_the_times_of_a_batch_reach_the_scan(spark, tiny_dir):
+    cover = TimeCover([(-(2**63), 255), (512, 2**63 - 1)], rows=2)
+    filters = pushed_filters(read_table(spark, tiny_dir, "flights_raw").where(cover.holds("time_position")))
+    assert "LessThanOrEqual(time_position,255)" in filters and "GreaterThanOrEqual(time_position,512)" in filters
+
+
 def test_only_the_needed_columns_are_read(spark, tiny_dir):
     plan = physical_plan(reports.speed_class_by_altitude(spark, tiny_dir))
     assert "ReadSchema: struct<baro_altitude:double,velocity:double>" in plan

@@ -161,8 +161,8 @@ def test_scheduled_sync_reads_each_event_once_even_if_its_clock_lagged(spark, fe
     sync.run(feed.read(), at(60))
     assert_same_rows(sync.read().select("stat_id"), [(1,)])
     feed.add((30, change("d", 3, {"stat_id": 1})))
-    for _ in range(2):
-        sync.run(feed.read(), at(120))
+    for until in (120, 120, 180):
+        sync.run(feed.read(), at(until))
     assert_same_rows(sync.read().select("stat_id"), [(2,)])
     assert sync.replica.quarantine.read().count() == 1
 

@@ -107,6 +107,13 @@ def test_a_write_survives_a_task_that_commits_twice(spark, warehouse, monkeypatc
     assert_same_rows(warehouse.read(), rows)
 
 
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_a_database_never_gets_a_null_character(spark, warehouse):
+    warehouse.create()
+    assert [warehouse.append_unseen(stored_rows(spark, state("a\0b")), []) for _ in range(2)] == [1, 0]
+    assert_same_rows(warehouse.read().select("icao24"), [("a\N{REPLACEMENT CHARACTER}b",)])
+
+
 def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     with pytest.raises(ValueError, match="POSTGRES_USER, POSTGRES_PASSWORD"):
         Connection.from_environment({"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "air"})
