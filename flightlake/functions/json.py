@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
 
+from flightlake.functions.columns import any_of
+
 # The values of the column `json_kind`.
 OBJECT = "object"
 NO_OBJECT = "no_object"
@@ -76,6 +78,12 @@ def by_position(array: str, schema: StructType) -> list[Column]:
     ]
 
 
+def may_hold_string(column: str, words: Sequence[str]) -> Column:
+    """A cheap test before decoding: false only if none of the alphanumeric words is a string in the JSON."""
+    text = F.col(column).cast("string")
+    return any_of([text.contains(f'"{word}"') for word in words]) | text.rlike(_ESCAPED_LETTER_OR_DIGIT)
+
+
 def marked_members(column: str) -> Column:
     """An object's top-level keys and values as a map of marked texts; null for anything but an object."""
     return F.expr(_parse(_marked(_if_utf8(_as_text(column))), "map<string,string>"))

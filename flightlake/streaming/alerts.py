@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightlake.functions import json
 from flightlake.functions.clock import LATENESS, MINUTE, plus_seconds
-from flightlake.records.states import EMERGENCY_PAUSE, has_key, is_emergency, message_fields
+from flightlake.records.states import EMERGENCY_PAUSE, EMERGENCY_SQUAWKS, has_key, is_emergency, message_fields
 from flightlake.schema import ARRIVAL_ORDER, STATE_KEY
 from flightlake.sinks.tables import AppendTable
 from flightlake.streaming.job import StreamJob, each_update
@@ -71,7 +72,8 @@ class EmergencyAlerts(_BurstJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         fields = ("icao24", "squawk", "latitude", "longitude")
-        messages = message_fields(self.watermarked(records), *fields).select(*ARRIVAL_ORDER, *fields)
+        suspects = records.where(json.may_hold_string("msg_value", EMERGENCY_SQUAWKS))
+        messages = message_fields(self.watermarked(suspects), *fields).select(*ARRIVAL_ORDER, *fields)
         emergencies = messages.where(F.col("icao24").isNotNull() & is_emergency())
         return self._append_starts(emergencies, ("icao24", "squawk"), EMERGENCY_PAUSE)
 

@@ -6,19 +6,23 @@ a window once the watermark has passed it. Each batch upserts only the groups th
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightlake.functions.aggregates import velocity_stats
+from flightlake.functions.aggregates import (
+    PARTIAL_TOTALS,
+    mean_of_totals,
+    merged_totals,
+    partial_totals,
+    velocity_stats,
+)
 from flightlake.functions.clock import HOUR, LATENESS, MINUTE, WINDOW
 from flightlake.functions.geo import on_globe
 from flightlake.operators.spatial import join_boxes
 from flightlake.records.states import has_key, message_fields
 from flightlake.schema import ARRIVAL_ORDER
-from flightlake.sinks.tables import UpsertTable
-from flightlake.storage import cached
-from flightlake.streaming.job import UpsertJob
+from flightlake.streaming.job import RollupJob, UpsertJob
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +51,8 @@ class WindowStats(UpsertJob):
 
     def groups(self, records: DataFrame) -> DataFrame:
         messages = message_fields(records, "icao24", "origin_country", "velocity")
-        return _per_window(self.watermarked(messages), "msg_time", WINDOW)
+        stats = (F.count("*").alias("flight_count"), F.avg("velocity").alias("avg_velocity"))
+        return _per_window(self.watermarked(messages), "msg_time", WINDOW, *stats)
 
 
 class WindowStatsConsole(WindowStats):
@@ -57,14 +62,24 @@ class WindowStatsConsole(WindowStats):
         return self.groups(records).writeStream.format("console").outputMode("update")
 
 
-class SlidingHour(UpsertJob):
-    """State vectors and mean speed per country over the last hour, stepping every five minutes."""
+class SlidingHour(RollupJob):
+    """State vectors and mean speed per country over the last hour, stepping every five minutes.
+
+    A row is in twelve windows, but is counted only once: into its five minutes, from which hours are added up.
+    """
 
     columns = _WINDOW_STATS
     key = ("window_start", "origin_country")
+    part_columns = f"window_start timestamp, origin_country string, {PARTIAL_TOTALS}"
+    part_key = key
+    reach = HOUR - WINDOW
 
     def groups(self, states: DataFrame) -> DataFrame:
-        return _per_window(self.watermarked(states, "fetch_time"), "fetch_time", HOUR)
+        return _per_window(self.watermarked(states, "fetch_time"), "fetch_time", WINDOW, *partial_totals())
+
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        hours = _per_window(parts, "window_start", HOUR, *merged_totals())
+        return hours.select("*", F.col("total_flights").alias("flight_count"), mean_of_totals())
 
 
 class EventTimeWindows(UpsertJob):
@@ -93,12 +108,8 @@ class EventTimeWindows(UpsertJob):
             .select("origin_country", F.timestamp_seconds("last_contact").alias("contact_time"))
             .observe("contacts", F.count("*").alias("offered"))
         )
-        return (
-            self.watermarked(contacts, "contact_time")
-            .groupBy(F.window("contact_time", f"{WINDOW} seconds"), "origin_country")
-            .agg(F.count("*").alias("flight_count"))
-            .withColumn("window_start", F.col("window.start"))
-        )
+        flight_count = F.count("*").alias("flight_count")
+        return _per_window(self.watermarked(contacts, "contact_time"), "contact_time", WINDOW, flight_count)
 
     def report_dropped(self) -> int:
         """Log how many records of this object's runs came too late. Spark itself counts only their groups."""
@@ -131,21 +142,21 @@ class LatestState(UpsertJob):
         return positions.groupBy("icao24").agg(newest).select("icao24", "newest.*")
 
 
-class BoxOccupancy(UpsertJob):
+class BoxOccupancy(RollupJob):
     """Messages and exactly counted aircraft per watched box and five-minute window.
 
     Streams have no distinct count, and a set of all aircraft per box would be unbounded. So the
-    state has one row per aircraft, and each batch recounts the windows that it touched from those.
+    state has one row per aircraft, box and window.
     """
 
     columns = "box_id bigint, window_start timestamp, messages bigint, aircraft bigint"
     key = ("window_start", "box_id")
+    part_columns = "window_start timestamp, box_id bigint, icao24 string, messages bigint"
+    part_key = (*key, "icao24")
 
     def __init__(self, spark: SparkSession, folder: str, boxes: DataFrame, lateness: int = LATENESS):
         super().__init__(spark, folder, lateness)
         self.boxes = boxes
-        present = "window_start timestamp, box_id bigint, icao24 string, messages bigint"
-        self.presence = UpsertTable(spark, f"{folder}/presence", present, (*self.key, "icao24"))
 
     def groups(self, records: DataFrame) -> DataFrame:
         fields = ("icao24", "latitude", "longitude")
@@ -157,18 +168,14 @@ class BoxOccupancy(UpsertJob):
             .withColumn("window_start", F.col("window.start"))
         )
 
-    def store(self, changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            self.presence.upsert(changed, batch)
-            (oldest,) = changed.agg(F.unix_seconds(F.min("window_start"))).first()
-        touched = self.presence.read().where(F.col("window_start") >= F.timestamp_seconds(F.lit(oldest)))
-        totals = touched.groupBy(*self.key).agg(F.sum("messages").alias("messages"), F.count("*").alias("aircraft"))
-        self.table.upsert(totals, batch)
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.key).agg(F.sum("messages").alias("messages"), F.count("*").alias("aircraft"))
 
 
-def _per_window(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+def _per_window(rows: DataFrame, time: str, seconds: int, *aggregates: Column) -> DataFrame:
+    """The aggregates per country and window. Windows last so many seconds, and one starts every five minutes."""
     return (
         rows.groupBy(F.window(time, f"{seconds} seconds", f"{WINDOW} seconds"), "origin_country")
-        .agg(F.count("*").alias("flight_count"), F.avg("velocity").alias("avg_velocity"))
+        .agg(*aggregates)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )

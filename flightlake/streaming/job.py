@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder, a checkpoint, ways to run, and two kinds of output."""
+"""What all streaming jobs share: a folder, a checkpoint, ways to run, and kinds of output."""
 
 import itertools
 import logging
@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
@@ -18,7 +19,7 @@ from flightlake.session import PRUNABLE_TIMESTAMPS, SHUFFLE_PARTITIONS, session_
 from flightlake.sinks.tables import UpsertTable
 from flightlake.sources.replay import Replay
 from flightlake.sources.tables import read_parquet
-from flightlake.storage import Folder
+from flightlake.storage import Folder, cached
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,33 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
+class RollupJob(UpsertJob):
+    """A windowed aggregate whose `groups` are only the parts from which its result is added up.
+
+    Each batch stores the parts that it changed, and then works out again the windows that they touch.
+    Parts and windows both have a `window_start`; a window's is at most `reach` seconds before its parts'.
+    """
+
+    part_columns: ClassVar[str]
+    part_key: ClassVar[tuple[str, ...]]
+    reach: ClassVar[int] = 0
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: int = LATENESS):
+        super().__init__(spark, folder, lateness)
+        self.parts = UpsertTable(spark, f"{folder}/parts", self.part_columns, self.part_key)
+
+    @abstractmethod
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        """The windows that the parts make up."""
+
+    def store(self, changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            self.parts.upsert(changed, batch)
+            (oldest,) = changed.agg(F.unix_seconds(F.min("window_start")) - self.reach).first()
+        touched = F.col("window_start") >= F.timestamp_seconds(F.lit(oldest))
+        self.table.upsert(self.roll_up(self.parts.read().where(touched)).where(touched), batch)
+
+
 def each_batch(stream: DataFrame, process: BatchHandler) -> DataStreamWriter:
     """Call `process` with the rows and the name of every batch.
 

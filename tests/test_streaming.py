@@ -14,7 +14,7 @@ from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.topics import FolderTopic
 from flightlake.streaming.alerts import EmergencyAlerts, ResendFilter
 from flightlake.streaming.contact import ContactSessions, SignalLoss
-from flightlake.streaming.dashboards import BoxOccupancy, EventTimeWindows, LatestState, WindowStats
+from flightlake.streaming.dashboards import BoxOccupancy, EventTimeWindows, LatestState, SlidingHour, WindowStats
 from flightlake.streaming.delay import ProcessingDelay
 from flightlake.streaming.ingest import Consumer, StreamingProcessor
 from flightlake.streaming.publish import LiveMap, ProcessedPublisher
@@ -83,6 +83,19 @@ def test_windows_are_updated_and_then_forgotten(spark, feed, folder):
     assert_same_rows(state_keys(job).select("window.start"), [(at(900),)])
 
 
+def test_a_sliding_hour_adds_up_rows_from_several_batches_and_a_crash(spark, feed, folder):
+    columns = ("msg_time AS fetch_time", "topic AS origin_country", "double(msg_offset) AS velocity")
+    speeds = feed.stream().selectExpr(*columns)
+    job = SlidingHour(spark, folder)
+    feed.add((0, None))
+    job.drain(speeds)
+    feed.add((3599, None), (3600, None))
+    crash_once_after(job, job.parts, "upsert", speeds)
+    hours = {start: (count, mean) for start, _, _, count, mean in rows(job.drain(speeds).read())}
+    assert len(hours) == 24
+    assert [hours[at(second)] for second in (-300, 0, 300, 3600)] == [(1, 0.0), (2, 0.5), (2, 1.5), (1, 2.0)]
+
+
 def test_late_records_are_counted_when_dropped(spark, feed, folder):
     def contact(second):
         return 2000, {"last_contact": int(at(second).timestamp())}
@@ -104,7 +117,7 @@ def test_an_older_position_or_a_resend_never_replaces_the_latest(spark, feed, fo
 def test_an_aircraft_counts_once_in_a_box_across_batches_and_a_crash(spark, feed, folder):
     job = BoxOccupancy(spark, folder, spark.createDataFrame([(7, "home", 49.0, 50.0, 8.0, 9.0)], WATCH_BOX))
     job.drain(feed.add((0, state("a")), (1, state("outside", latitude=50.1))).stream())
-    crash_once_after(job, job.presence, "upsert", feed.add((2, state("a")), (3, state("b"))).stream())
+    crash_once_after(job, job.parts, "upsert", feed.add((2, state("a")), (3, state("b"))).stream())
     assert_same_rows(job.drain(feed.add((4, state("a"))).stream()).read(), [(7, at(0), 4, 2)])
 
 
@@ -133,6 +146,12 @@ def test_one_alert_per_emergency_and_code(spark, feed, folder):
     assert_same_rows(job.read().select("squawk", "alert_time"), wanted)
 
 
+def test_an_emergency_code_counts_however_it_is_spelled_and_only_as_the_squawk(spark, feed, folder):
+    escaped = rb'{"icao24": "escaped", "squawk": "\u0037700"}'
+    feed.add((0, escaped), (1, state(callsign="7700")), (2, state(squawk=7700)))
+    assert_same_rows(EmergencyAlerts(spark, folder).drain(feed.stream()).read().select("icao24"), [("escaped",)])
+
+
 def test_a_stop_never_splits_a_session(spark, feed, folder):
     job = ContactSessions(spark, folder)
     for second in (0, 900, 1800.001, 5000, 5001):
