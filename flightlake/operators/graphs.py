@@ -7,6 +7,7 @@ one hop at a time. Every pass ends in a checkpoint, so a lost executor costs at
 
 import itertools
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +66,8 @@ def page_rank(
     """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
     solver = kernels.block_solver(partial(kernels.rank_step, damping), tolerance)
-    ranks = _settle(edges.withColumn("weight", share), F.lit(1.0), solver, edges_per_task)
+    rescale = partial(_rescaled_ranks, edges, damping)
+    ranks = _settle(edges.withColumn("weight", share), F.lit(1.0), solver, edges_per_task, between_passes=rescale)
     return ranks.select("node", (F.col("value") / ranks.select(F.sum("value")).scalar()).alias("score"))
 
 
@@ -76,7 +78,21 @@ def shortest_paths(edges: DataFrame, start: object, edges_per_task: int = EDGES_
     return distances.select("node", F.nullif("value", F.lit(math.inf)).alias("distance"))
 
 
-def _settle(edges: DataFrame, initial: Column, solver, edges_per_task: int) -> DataFrame:
+def _rescaled_ranks(edges: DataFrame, damping: float, ranks: DataFrame) -> DataFrame:
+    """Scale the ranks so that as much leaves by jumps as arrives by them. Left alone, the total settles last."""
+    senders = edges.selectExpr("source AS node").distinct().withColumn("passed_on", F.lit(damping))
+    jumping = F.col("value") * (1 - F.coalesce("passed_on", F.lit(0.0)))
+    (scale,) = ranks.join(senders, "node", "left").agg(F.count("*") / F.sum(jumping)).first()
+    return ranks.withColumn("value", F.col("value") * scale)
+
+
+def _settle(
+    edges: DataFrame,
+    initial: Column,
+    solver: kernels.Solver,
+    edges_per_task: int,
+    between_passes: Callable[[DataFrame], DataFrame] = lambda values: values,
+) -> DataFrame:
     """Solve block by block until no node's value moves. A block holds all edges into its nodes."""
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A loop without weight on every node brings the node's own value to its block.
@@ -94,3 +110,4 @@ def _settle(edges: DataFrame, initial: Column, solver, edges_per_task: int) -> D
         )
         if blocks == 1 or values.where("moved").isEmpty():
             return values.drop("moved")
+        values = between_passes(values)

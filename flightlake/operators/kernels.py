@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Step = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Solver = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,7 +44,7 @@ def distance_step(offered: np.ndarray, length: np.ndarray, target: np.ndarray) -
     return distance
 
 
-def block_solver(step: Step, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def block_solver(step: Step, tolerance: float) -> Solver:
     """Repeat `step` over a block's inbound edges until it settles, holding outside sources fixed."""
 
     def solve(edges: pd.DataFrame) -> pd.DataFrame:
