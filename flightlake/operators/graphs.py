@@ -1,53 +1,53 @@
 """Connected components, PageRank and shortest paths.
 
-All three count the edges, deal them out to as many tasks as that takes, let each task get as far as
-it can on its own share, and exchange only the results. That needs far fewer Spark jobs than moving
-one hop at a time. Every pass ends in a checkpoint, so a lost executor costs at most one pass.
+Each takes the same distributed steps for a graph of any size; only the number of tasks follows the number
+of edges. Every pass ends in a checkpoint, so a lost executor costs at most one pass.
 """
 
 import itertools
 import math
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.operators import kernels
+from flightlake.session import SHUFFLE_PARTITIONS, session_settings
 from flightlake.storage import checkpointed
 
 EDGES_PER_TASK = 500_000
 
+# A task with fewer edges than this would spend its time on starting.
+_WORTH_A_TASK = 2_000
+
+_HOPS_PER_PASS = 8
+
+# Adaptive execution would forget how a checkpoint is partitioned, and shuffle the edges again for every hop.
+_KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For the undirected edges (a, b), each `node` with a `component` that is one of its members.
 
     Each task contracts its edges into a few representatives. A node seen by several tasks links
-    their representatives, which gives a smaller graph for the next pass. Representatives are chosen
-    by a fresh hash, so even a long chain shrinks by a constant factor per pass. Dealing the edges
-    out by range splits the edges of a hub over several tasks.
+    their representatives, which gives a smaller graph for the next pass, until no edge is left.
+    Representatives are chosen by a fresh hash, so even a long chain shrinks by a constant factor per
+    pass. Dealing the edges out by range splits the edges of a hub over several tasks.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    levels = []
-    for attempt in itertools.count():
-        edges = checkpointed(edges)
-        tasks = math.ceil(edges.count() / edges_per_task)
-        ends = [F.struct(F.xxhash64(end, F.lit(attempt)).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    edges, levels = checkpointed(edges.select("a", "b")), []
+    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
+    while count := edges.count():
+        ends = [F.struct(F.xxhash64(end, F.lit(len(levels))).alias("rank"), F.col(end).alias("id")) for end in "ab"]
         ranked = edges.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).selectExpr(
             "a.id AS a", "b.id AS b", "a.rank AS a_rank", "b.rank AS b_rank"
         )
-        dealt = ranked.repartitionByRange(tasks, "a", "b") if tasks > 1 else ranked.coalesce(1)
-        labels = checkpointed(dealt.mapInPandas(kernels.label_components, f"node {node_type}, component {node_type}"))
-        if tasks <= 1:
-            break
-        parents = checkpointed(labels.groupBy("node").agg(F.min("component").alias("parent")))
-        levels.append(parents)
-        edges = (
-            labels.join(parents, "node")
-            .where(F.col("component") != F.col("parent"))
-            .selectExpr("component AS a", "parent AS b")
-            .distinct()
-        )
+        dealt = ranked.repartitionByRange(_tasks(edges.sparkSession, count, edges_per_task), "a", "b")
+        contracted = dealt.mapInPandas(kernels.label_components, f"node {node_type}, component {node_type}")
+        # A node has at most one representative from each task.
+        heads = checkpointed(contracted.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("heads")))
+        levels.append(heads.selectExpr("node", "heads[0] AS parent"))
+        edges = heads.selectExpr("explode(slice(heads, 2, size(heads))) AS a", "heads[0] AS b").distinct()
 
     for parents in reversed(levels):
         labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
@@ -57,57 +57,81 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """The converged `score` of each `node` of the distinct edges (source, target, weight).
 
     A walk that is stuck jumps like any other, evenly, which only scales the solution. So stuck walks
-    are left out while solving, and the scores are scaled to sum to 1 at the end.
+    are left out while solving, and the scores are scaled to sum to 1 at the end. Between passes they are
+    scaled so that as much leaves by jumps as arrives by them; left alone, that total would settle last.
     """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    solver = kernels.block_solver(partial(kernels.rank_step, damping), tolerance)
-    rescale = partial(_rescaled_ranks, edges, damping)
-    ranks = _settle(edges.withColumn("weight", share), F.lit(1.0), solver, edges_per_task, between_passes=rescale)
+    jumping = F.col("value") * F.when(F.col("sends"), 1 - damping).otherwise(1)
+    ranks = _settle(
+        edges.withColumn("weight", share),
+        initial=F.lit(1.0),
+        gather=lambda value, weight: 1 + damping * F.sum(value * weight),
+        moved=F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value"),
+        scale=F.count("*") / F.sum(jumping),
+        edges_per_task=edges_per_task,
+    )
     return ranks.select("node", (F.col("value") / ranks.select(F.sum("value")).scalar()).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, start: object, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The least sum of weights from `start` to each `node`, as `distance`; null if out of reach."""
-    initial = F.when(F.col("node") == F.lit(start), 0.0).otherwise(math.inf)
-    distances = _settle(edges, initial, kernels.block_solver(kernels.distance_step, 0), edges_per_task)
+    distances = _settle(
+        edges,
+        initial=F.when(F.col("node") == F.lit(start), 0.0).otherwise(math.inf),
+        gather=lambda value, weight: F.min(value + weight),
+        moved=F.col("value") < F.col("before"),
+        scale=F.lit(1.0),
+        edges_per_task=edges_per_task,
+    )
     return distances.select("node", F.nullif("value", F.lit(math.inf)).alias("distance"))
 
 
-def _rescaled_ranks(edges: DataFrame, damping: float, ranks: DataFrame) -> DataFrame:
-    """Scale the ranks so that as much leaves by jumps as arrives by them. Left alone, the total settles last."""
-    senders = edges.selectExpr("source AS node").distinct().withColumn("passed_on", F.lit(damping))
-    jumping = F.col("value") * (1 - F.coalesce("passed_on", F.lit(0.0)))
-    (scale,) = ranks.join(senders, "node", "left").agg(F.count("*") / F.sum(jumping)).first()
-    return ranks.withColumn("value", F.col("value") * scale)
-
-
 def _settle(
     edges: DataFrame,
     initial: Column,
-    solver: kernels.Solver,
+    gather: Callable[[Column, Column], Column],
+    moved: Column,
+    scale: Column,
     edges_per_task: int,
-    between_passes: Callable[[DataFrame], DataFrame] = lambda values: values,
 ) -> DataFrame:
-    """Solve block by block until no node's value moves. A block holds all edges into its nodes."""
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    # A loop without weight on every node brings the node's own value to its block.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "true AS own")
-    edges = checkpointed(edges.selectExpr("source", "target", "double(weight)", "false AS own").union(loops))
-    blocks = max(1, math.ceil(edges.count() / edges_per_task))
-    values = edges.where("own").selectExpr("source AS node").withColumn("value", initial)
-    result = f"node {values.schema['node'].dataType.simpleString()}, value double, moved boolean"
-    while True:
-        values = checkpointed(
-            edges.join(values.selectExpr("node AS source", "value"), "source")
-            .withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
-            .groupBy("block")
-            .applyInPandas(solver, result)
-        )
-        if blocks == 1 or values.where("moved").isEmpty():
-            return values.drop("moved")
-        values = between_passes(values)
+    """Let each `node` gather its `value` from its inbound edges, until the last hop has `moved` none.
+
+    The edges are partitioned and sorted by source once. A hop shuffles only the values that they offer,
+    combined per task and target, and leaves the results where the next hop's edges lie.
+    """
+    spark = edges.sparkSession
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (source, sends)")
+    nodes = ends.groupBy("source").agg(F.max("sends").alias("loop_sends"))
+    # A loop without weight on every node keeps it, its previous value and whether it sends, from hop to hop.
+    loops = nodes.selectExpr("source", "source AS target", "0D AS weight", "loop_sends")
+    looped = loops.union(edges.selectExpr("source", "target", "double(weight)", "NULL"))
+    own = F.col("loop_sends").isNotNull()
+
+    tasks = _tasks(spark, edges.count(), edges_per_task)
+    with session_settings(spark, {**_KEEP_PARTITIONING, SHUFFLE_PARTITIONS: str(tasks)}):
+        placed = checkpointed(looped.repartition("source").sortWithinPartitions("source"))
+        values = placed.where(own).selectExpr("source AS node").withColumn("value", initial)
+        for hop in itertools.count(1):
+            offers = placed.join(values.selectExpr("node AS source", "value"), "source")
+            values = offers.groupBy(F.col("target").alias("node")).agg(
+                gather(F.col("value"), F.col("weight")).alias("value"),
+                F.max(F.when(own, F.col("value"))).alias("before"),
+                F.max("loop_sends").alias("sends"),
+            )
+            if hop % _HOPS_PER_PASS == 0:
+                values = checkpointed(values)
+                any_moved, factor = values.agg(F.max(moved), scale).first()
+                if not any_moved:
+                    return values
+                values = values.withColumn("value", F.col("value") * factor)
+
+
+def _tasks(spark: SparkSession, edges: int, edges_per_task: int) -> int:
+    """Never one task, every core if there is work for it, and more tasks than cores where memory demands it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, edges // _WORTH_A_TASK)
+    return max(2, busy_cores, math.ceil(edges / edges_per_task))
