@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -35,6 +36,17 @@ def from_rows(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(schema)))
 
 
+def in_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int = 4096) -> Batches:
+    return (from_rows(chunk, schema) for chunk in itertools.batched(rows, batch_rows))
+
+
+def each_row(batches: Batches, at_once: int = 256) -> Iterator[tuple]:
+    """The rows as tuples, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
+
+
 def sliced(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches into runs of whole rows with about `max_bytes` of `text`, which bounds a task's memory."""
     for batch in batches:

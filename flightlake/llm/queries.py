@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import pii
 from flightlake.llm.exact_dedup import exact_copies
+from flightlake.llm.jaccard import JaccardJoin
+from flightlake.llm.katz import KatzModel
 from flightlake.llm.language import train_language_classifier
 from flightlake.llm.licenses import scan_licenses
 from flightlake.llm.mixing import cyclic_weights, plan_mix
 from flightlake.llm.packing import pack_documents
-from flightlake.llm.tables import read_documents
+from flightlake.llm.parity import Similarity
+from flightlake.llm.tables import read_documents, read_pages, stored
+from flightlake.llm.warc import WarcArchive
+from flightlake.storage import new_workspace
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -51,6 +56,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a backoff model on nine tenths of the documents, and score all, beside a plain unigram model."""
+    documents, held_out = read_documents(spark, data_dir), _fold(10) == 0
+    model = KatzModel.fit(documents.where(~held_out))
+    unigram_scores = stored(model.score_unigrams(documents), "unigram-scores")
+    return unigram_scores.join(model.score(documents), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of a 90% overlap in three-word shingles connect."""
+    return JaccardJoin(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=90)).components()
+
+
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, and where."""
     places = F.transform("findings", lambda found: F.concat_ws(":", found.license, found.start, found.end))
@@ -63,6 +89,14 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, look every URL up in the capture index, and describe the records read back."""
+    pages, archive = read_pages(spark, data_dir), WarcArchive(spark, new_workspace(spark, "web-archive"))
+    archive.write(pages)
+    records = archive.read(archive.index.captures_of(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix of the corpus's own size takes from each document."""
     documents = read_documents(spark, data_dir)
