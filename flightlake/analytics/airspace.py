@@ -16,9 +16,6 @@ from flightlake.storage import checkpointed
 SEPARATION_KM = 9.26
 SEPARATION_METRES = 300.0
 
-# From this share of the reports on, it pays to keep an address from being compared with itself.
-FLOODING_SHARE = 0.2
-
 
 def box_traffic(states: DataFrame, boxes: DataFrame) -> DataFrame:
     """Reports and aircraft in every box, and the first poll at which it was fullest."""
@@ -64,18 +61,12 @@ def close_approaches(
     # A little slack keeps rounding from hiding a pair that is just within the limits.
     slack = 1.001
     axes = [*(axis / (distance_km * slack) for axis in earth_xyz()), F.col("baro_altitude") / (height * slack)]
-    flooding = _flooding_address(states)
-    a, b = F.col("a.icao24"), F.col("b.icao24")
-    if flooding is None:
-        pairs = neighbour_candidates(points, ["fetch_time"], axes).where(a < b)
-    else:
-        candidates = neighbour_candidates(points, ["fetch_time"], axes, may_be_a=F.col("icao24") != flooding)
-        pairs = candidates.where((a < b) | (b == flooding))
     return (
-        pairs.where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < height)
+        neighbour_candidates(points, "icao24", ["fetch_time"], axes)
+        .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < height)
         .withColumn("apart", great_circle_km("a.latitude", "a.longitude", "b.latitude", "b.longitude"))
         .where(F.col("apart") < distance_km)
-        .groupBy("a.fetch_time", F.least(a, b).alias("icao24_a"), F.greatest(a, b).alias("icao24_b"))
+        .groupBy("a.fetch_time", F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"))
         .agg(F.min("apart").alias("distance_km"))
     )
 
@@ -110,10 +101,3 @@ def poll_turnover(states: DataFrame) -> DataFrame:
         "appeared",
         "vanished",
     )
-
-
-def _flooding_address(states: DataFrame) -> str | None:
-    """The address with the most reports, if it has FLOODING_SHARE of them."""
-    counts = states.groupBy("icao24").count()
-    floods = F.max("count") >= FLOODING_SHARE * F.sum("count")
-    return counts.agg(F.when(floods, F.max_by("icao24", "count"))).first()[0]

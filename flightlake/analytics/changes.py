@@ -1,5 +1,6 @@
 """Audits and time travel over a log of change events."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
@@ -19,10 +20,13 @@ from flightlake.records.changes import (
     CapturedTable,
     live_rows,
     read_changes,
+    snapshot_position,
 )
 from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
 from flightlake.storage import checkpointed
 
+log = logging.getLogger(__name__)
+
 
 def flight_audit_log(records: DataFrame) -> DataFrame:
     """One typed row per delivered flight change, with the fields that an update altered."""
@@ -123,3 +127,31 @@ def _once_each(changes: DataFrame, table: CapturedTable, *rows: str) -> DataFram
 
 def _log_of(table: CapturedTable) -> Timeline:
     return Timeline(table.key, "lsn", LOG_POSITION_BITS)
+
+
+def reconcile_with_snapshot(records: DataFrame, snapshot: DataFrame, table: CapturedTable) -> DataFrame:
+    """The keys on which a snapshot and the changes up to its log position disagree. All findings are logged.
+
+    A key's `finding` is 'snapshot_only', 'replica_only' or 'different', the last with its `differing_fields`.
+    """
+    changes = read_changes(records, table).where(F.col("lsn") <= snapshot_position(snapshot))
+    winners = last_per_key(changes.select(*table.key, *CHANGE_ORDER, "op", "after"), table.key, CHANGE_ORDER)
+    copied = snapshot.select(*table.key, F.struct(*table.row.names).alias("copy"))
+
+    differing = (F.expr(f"IF(after.{name} <=> copy.{name}, NULL, '{name}')") for name in sorted(table.row.names))
+    is_live, is_copied = ~F.col("op").eqNullSafe("d") & F.col("op").isNotNull(), F.col("copy").isNotNull()
+    fields = F.when(is_live & is_copied, F.nullif(F.concat_ws(",", *differing), F.lit("")))
+    finding = (
+        F.when(is_copied & ~is_live, "snapshot_only")
+        .when(is_live & ~is_copied, "replica_only")
+        .when(F.col("differing_fields").isNotNull(), "different")
+        .otherwise("agreeing")
+    )
+    compared = checkpointed(
+        winners.join(copied, list(table.key), "full")
+        .where(is_live | is_copied)
+        .withColumn("differing_fields", fields)
+        .select(*sorted(table.key), finding.alias("finding"), "differing_fields", F.col("lsn").alias("replica_lsn"))
+    )
+    log.info("keys by finding: %s", dict(sorted(compared.groupBy("finding").count().collect())))
+    return compared.where(F.col("finding") != "agreeing")

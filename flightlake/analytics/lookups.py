@@ -20,6 +20,11 @@ def by_callsign(states: DataFrame, callsign: str) -> DataFrame:
     return candidates.withColumn("callsign", strip("callsign")).where(F.col("callsign") == callsign)
 
 
+def by_stored_callsign(rows: DataFrame, callsign: str) -> DataFrame:
+    """The warehouse rows of a callsign. They are stripped already, so Bloom filters and indexes can serve this."""
+    return rows.where(F.col("callsign") == callsign)
+
+
 def most_recent(rows: DataFrame, count: int = 100) -> DataFrame:
     """The rows last written to the warehouse. Only the `count` survivors are numbered."""
     newest_first = [F.desc("ingestion_time"), F.asc("icao24"), F.desc("time_position")]

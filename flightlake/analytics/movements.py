@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlake.analytics.tracks import MAX_GAP, POSITION, TRACK
 from flightlake.functions.clock import DAY, MICROS
+from flightlake.functions.geo import great_circle_km, on_globe
 from flightlake.functions.numbers import finite
 from flightlake.operators.sessions import session_spans
 from flightlake.records.states import EMERGENCY_PAUSE, is_airborne, is_emergency
@@ -20,6 +21,9 @@ MIN_TURN_DEGREES = 10
 # Up to this vertical rate in m/s, about 300 feet a minute, an aircraft is in level flight.
 LEVEL_RATE = 1.5
 
+# The largest airfields measure about this many kilometres across.
+AIRFIELD_KM = 15
+
 
 def flight_sessions(states: DataFrame) -> DataFrame:
     """One row per flight: airborne contacts of an aircraft without a gap over MAX_GAP."""
@@ -86,11 +90,13 @@ def takeoffs_and_landings(rows: DataFrame) -> DataFrame:
 
 
 def turnarounds(rows: DataFrame, longest: int = DAY) -> DataFrame:
-    """Every landing whose aircraft's next movement is a takeoff, at most `longest` seconds later."""
+    """Every landing whose aircraft next takes off from the same airfield, at most `longest` seconds later."""
     ground_seconds = F.try_subtract("time_position", "previous.time_position")
     turned_around = (F.col("previous.movement") == "landing") & (F.col("movement") == "takeoff")
+    same_place = great_circle_km("previous.latitude", "previous.longitude", *POSITION) <= AIRFIELD_KM
+    placed = takeoffs_and_landings(rows).withColumns({name: F.when(on_globe(), F.col(name)) for name in POSITION})
     stays = TRACK.steps(
-        takeoffs_and_landings(rows), ("movement", "callsign", *POSITION), turned_around & (ground_seconds <= longest)
+        placed, ("movement", "callsign", *POSITION), turned_around & same_place & (ground_seconds <= longest)
     )
     return stays.select(
         "icao24",

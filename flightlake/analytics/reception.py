@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.analytics.tracks import MAX_GAP, MAX_SPEED, POSITION, TRACK, fixes, with_hop
+from flightlake.analytics.tracks import MAX_GAP, MAX_SPEED, POSITION, TRACK, with_hop
 from flightlake.functions.clock import MINUTE
-from flightlake.functions.geo import drawable, extent, great_circle_km, grid_cell, on_globe
+from flightlake.functions.geo import drawable, earth_xyz, extent, grid_cell, on_globe
+from flightlake.operators.picks import first_per_key
 from flightlake.records.states import is_airborne
+from flightlake.schema import STATE_KEY
 
 # With a poll every minute, a longer hop means that at least two polls missed the aircraft.
 DROPOUT_SECONDS = 5 * MINUTE // 2
@@ -34,9 +36,19 @@ def receiver_coverage(states: DataFrame) -> DataFrame:
 def coverage_gaps(states: DataFrame) -> DataFrame:
     """The one-degree cells in which airborne aircraft dropped out and came back within MAX_GAP.
 
-    A hop belongs to the cell in which it starts; impossible ones don't count.
+    A hop leads from one contact to the next, whether or not they have a position, so an aircraft that was
+    heard on the ground in between didn't drop out. It counts if it is possible and both ends are airborne
+    positions, and belongs to the cell in which it starts.
     """
-    hops = with_hop(TRACK.with_previous(fixes(states.where(is_airborne())), POSITION, within=MAX_GAP))
+    in_flight = (is_airborne() & on_globe()).eqNullSafe(True)
+    heard = states.where(F.col("last_contact").isNotNull()).select(
+        "icao24",
+        F.col("last_contact").alias("time_position"),
+        (~in_flight).alias("unplaced"),
+        *(F.when(in_flight, F.col(name)).alias(name) for name in POSITION),
+    )
+    contacts = first_per_key(heard, STATE_KEY, ["unplaced", *POSITION])
+    hops = with_hop(TRACK.with_previous(contacts, POSITION, within=MAX_GAP))
     is_dropout = F.col("seconds") > DROPOUT_SECONDS
     return (
         hops.where(F.col("implied_speed") <= MAX_SPEED)
@@ -54,14 +66,11 @@ def coverage_gaps(states: DataFrame) -> DataFrame:
 def shared_addresses(states: DataFrame) -> DataFrame:
     """The addresses that were in two places in one poll, which makes their tracks meaningless.
 
-    A poll's spread is the diagonal of the box around the address's positions, so no pairs are formed.
+    A poll's spread is the diagonal of the box in space around the address's positions. So no pairs are formed,
+    and neither the poles nor longitude 180 are special.
     """
-    spreads = (
-        states.where(on_globe() & drawable())
-        .groupBy("icao24", "fetch_time")
-        .agg(*extent())
-        .withColumn("spread_km", great_circle_km("lamin", "lomin", "lamax", "lomax"))
-    )
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in earth_xyz()))
+    spreads = states.where(on_globe() & drawable()).groupBy("icao24", "fetch_time").agg(diagonal.alias("spread_km"))
     conflict_time = F.when(F.col("spread_km") > SAME_AIRCRAFT_KM, F.col("fetch_time"))
     return (
         spreads.groupBy("icao24")

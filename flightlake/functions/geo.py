@@ -20,9 +20,9 @@ class Box:
     lomin: float
     lomax: float
 
-    def holds_position(self) -> Column:
+    def holds_position(self, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
         """Whether the row's latitude and longitude lie in the box."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
+        latitude, longitude = as_column(latitude), as_column(longitude)
         return latitude.between(self.lamin, self.lamax) & longitude.between(self.lomin, self.lomax)
 
 

@@ -72,10 +72,12 @@ def decode_by_field(rows: DataFrame, column: str, schema: StructType, quoted_num
 
 def by_position(array: str, schema: StructType) -> list[Column]:
     """The elements of a MIXED_ARRAY column as the schema's fields; null where absent or mistyped."""
-    return [
-        F.expr(f"{_typed(f'get(`{array}`, {place})', field.dataType)} AS `{field.name}`")
-        for place, field in enumerate(schema)
-    ]
+    return [F.expr(f"{at_position(array, schema, name)} AS `{name}`") for name in schema.names]
+
+
+def at_position(array: str, schema: StructType, name: str) -> str:
+    """SQL for the one field of that name among those of `by_position`."""
+    return _typed(f"get(`{array}`, {schema.names.index(name)})", schema[name].dataType)
 
 
 def may_hold_string(column: str, words: Sequence[str]) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from flightlake.analytics.countries import country_stats
-from flightlake.functions.clock import on_days, utc_day
+from flightlake.functions.clock import in_calendar, on_days, utc_day
+from flightlake.jobs.scheduled import DailyStatistics
+from flightlake.operators.pruning import time_cover
 from flightlake.records.states import broken_limit, clean
 from flightlake.schema import ARCHIVE_ROW, record
 from flightlake.sinks.parquet import write_parquet
@@ -68,16 +70,21 @@ def compact(states: DataFrame, target: str, day: date | None = None) -> DataFram
     return before.join(after, "fetch_day")
 
 
-def backfill(states: DataFrame, warehouse: Warehouse, quarantine: str, batch: str) -> int:
+def backfill(
+    states: DataFrame, warehouse: Warehouse, quarantine: str, batch: str, statistics: DailyStatistics | None = None
+) -> int:
     """Add the earliest valid archived row of every key that the warehouse lacks; return how many.
 
     Rows that the table would refuse go to the `quarantine` folder with the reason. An added row has
     its fetch_time as ingestion_time, and 'archive' as `row_source` if the table has that column.
+    The runs of the daily `statistics` never look that far back, so their days are recounted here.
     """
     checked = clean(states.select(*ARCHIVE_ROW.names)).withColumn("reason", broken_limit())
     AppendTable(states.sparkSession, quarantine, REFUSED_ROW).append(checked.where(F.col("reason").isNotNull()), batch)
     valid = checked.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("fetch_time", "ingestion_time")
     warehouse.create()
     added = warehouse.append_unseen(valid.withColumn("row_source", F.lit("archive")), ["ingestion_time"])
+    if statistics is not None:
+        statistics.recount(warehouse, time_cover(valid.where(in_calendar("time_position")), "time_position"))
     log.info("backfilled %d rows", added)
     return added

@@ -1,9 +1,10 @@
 """The batch processor: load landed files or warehouse days into the analytic store."""
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
@@ -11,47 +12,76 @@ from flightlake.functions.aggregates import velocity_stats
 from flightlake.functions.clock import utc_day
 from flightlake.records.states import check_lines
 from flightlake.schema import ARCHIVE_ROW, record
+from flightlake.session import side_by_side
 from flightlake.sinks.parquet import stored, write_parquet
+from flightlake.sinks.tables import AppendTable
 from flightlake.sinks.warehouse import Warehouse
-from flightlake.sources.landed import read_lines
+from flightlake.sources.landed import matched_files, read_lines
 from flightlake.sources.tables import no_rows, read_parquet
 from flightlake.storage import cached
 
-FLIGHTS_BATCH = record(ARCHIVE_ROW, ingestion_time=TimestampType(), day=DateType(), source=StringType())
+FLIGHTS_BATCH = record(
+    ARCHIVE_ROW, ingestion_time=TimestampType(), file_path=StringType(), day=DateType(), source=StringType()
+)
 BAD_LINE = record(file_path=StringType(), reason=StringType(), line_text=StringType())
 
 TABLE_SOURCE = "table"
 
+# The table is sorted for reports by country, its copy for reading one aircraft.
+_ORDERS = {"flights_batch": "origin_country", "processed": "icao24", "bad_lines": "file_path"}
+
 
 class BatchProcessor:
     """Fills four folders under `output`: flights_batch, its copy `processed`, aggregates and bad_lines.
 
-    Rows are filed by UTC day and source, and a load replaces just the partitions that it has rows
-    for. So repeating a load, or loading an overlapping range of days, doubles nothing. The source is
-    read once, and no step shuffles the rows.
+    Rows are filed by UTC day and by the `source` that a load names. A load replaces all that earlier ones took
+    from the same files or the same warehouse days, so nothing is doubled however loads repeat or overlap.
+    No step shuffles the new rows.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self._loaded_files = AppendTable(spark, f"{output}/loaded_files", "file_path string, source string")
 
     def load_files(self, pattern: str) -> DataFrame:
         """Load the good lines of the JSON files that match; return the written totals per country."""
-        source = f"files-{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
-        with cached(check_lines(read_lines(self.spark, pattern))) as lines:
-            bad = lines.where(F.col("reason").isNotNull()).select(*BAD_LINE.names)
-            write_parquet(bad, f"{self.output}/bad_lines/source={source}", mode="overwrite")
-            good = lines.where(F.col("reason").isNull()).withColumn("day", utc_day("fetch_time"))
-            self._store(good, source)
-            return self._aggregate(good.groupBy("origin_country"), source)
+        unchecked = read_lines(self.spark, pattern)
+        files, names = matched_files(unchecked), "\n".join(sorted(unchecked.inputFiles()))
+        source = f"files-{hashlib.sha256(names.encode()).hexdigest()[:16]}"
+        overlapping = self._loaded_files.read().join(files, "file_path").select("source").distinct()
+        earlier = [row.source for row in overlapping.collect()]
+        # Noted first, so that the rows of a load that dies halfway are found, too.
+        self._loaded_files.append(files.withColumn("source", F.lit(source)), source)
+
+        with cached(check_lines(unchecked).withColumn("source", F.lit(source))) as lines:
+            bad = lines.where(F.col("reason").isNotNull()).select(*BAD_LINE.names, "source")
+            good = self._completed(lines.where(F.col("reason").isNull()), utc_day("fetch_time"), source)
+            *_, totals = side_by_side(
+                self.spark,
+                lambda: self._replace_files("bad_lines", bad, files, earlier),
+                lambda: self._replace_files("flights_batch", good, files, earlier),
+                lambda: self._replace_files("processed", good, files, earlier),
+                lambda: self._aggregate(good, ["origin_country"], source),
+            )
+        return totals
 
     def load_table(self, warehouse: Warehouse, first: date, last: date) -> DataFrame:
-        """Load the rows ingested from `first` to `last`; return the written totals per day and country."""
+        """Load the rows ingested from `first` to `last`; return the written totals per day and country.
+
+        The warehouse is read once. The copy and the totals are made from the files of flights_batch.
+        """
         warehouse.ping()
-        with cached(warehouse.read_days(first, last).withColumn("day", utc_day("ingestion_time"))) as loaded:
-            self._store(loaded, TABLE_SOURCE)
-            groups = loaded.groupBy(F.col("day").alias("ingestion_day"), "origin_country")
-            return self._aggregate(groups, f"{TABLE_SOURCE}-{first}-{last}")
+        days = warehouse.read_days(first, last)
+        self._write("flights_batch", self._completed(days, utc_day("ingestion_time"), TABLE_SOURCE))
+        loaded = self.flights_batch().where((F.col("source") == TABLE_SOURCE) & F.col("day").between(first, last))
+        groups = [F.col("day").alias("ingestion_day"), "origin_country"]
+        _, totals = side_by_side(
+            self.spark,
+            lambda: self._write("processed", loaded),
+            lambda: self._aggregate(loaded, groups, f"{TABLE_SOURCE}-{first}-{last}"),
+        )
+        return totals
 
     def flights_batch(self) -> DataFrame:
         """The analytic table. Rows from files have a fetch_time, those from the warehouse an ingestion_time."""
@@ -61,13 +91,34 @@ class BatchProcessor:
         """The lines that were set aside, each with its file and the reason."""
         return read_parquet(self.spark, f"{self.output}/bad_lines", BAD_LINE)
 
-    def _store(self, rows: DataFrame, source: str) -> None:
-        """The table is sorted for reports by country, the copy for reading one aircraft."""
-        sourced = rows.withColumn("source", F.lit(source))
-        complete = no_rows(self.spark, FLIGHTS_BATCH).unionByName(sourced, allowMissingColumns=True)
-        for folder, order in (("flights_batch", "origin_country"), ("processed", "icao24")):
-            ordered = complete.select(*FLIGHTS_BATCH.names).sortWithinPartitions("day", "source", order)
-            write_parquet(ordered, f"{self.output}/{folder}", ["day", "source"], mode="overwrite")
+    def _completed(self, rows: DataFrame, day: Column, source: str) -> DataFrame:
+        filed = rows.withColumns({"day": day, "source": F.lit(source)})
+        complete = no_rows(self.spark, FLIGHTS_BATCH).unionByName(filed, allowMissingColumns=True)
+        return complete.select(*FLIGHTS_BATCH.names)
+
+    def _replace_files(self, table: str, rows: DataFrame, files: DataFrame, earlier: Sequence[str]) -> None:
+        """Store `rows`, and rewrite the partitions of the `earlier` sources without their rows from `files`."""
+        if not earlier:
+            self._write(table, rows)
+            return
+        stale = read_parquet(self.spark, f"{self.output}/{table}", rows.schema).where(F.col("source").isin(*earlier))
+        rows = rows.unionByName(stale.join(files, "file_path", "left_anti"))
+        partitions = _partition_columns(rows)
+        emptied = stale.select(partitions).subtract(rows.select(partitions)).collect()
+        self._write(table, rows)
+        for values in emptied:
+            path = "/".join([self.output, table, *(f"{name}={value}" for name, value in zip(partitions, values))])
+            write_parquet(no_rows(self.spark, rows.drop(*partitions).schema), path, mode="overwrite")
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        partitions = _partition_columns(rows)
+        in_order = rows.sortWithinPartitions(*partitions, _ORDERS[table])
+        write_parquet(in_order, f"{self.output}/{table}", partitions, mode="overwrite")
+
+    def _aggregate(self, rows: DataFrame, groups: Sequence[Column | str], load: str) -> DataFrame:
+        totals = rows.groupBy(*groups).agg(*velocity_stats())
+        return stored(totals, f"{self.output}/aggregates/load={load}", mode="overwrite")
+
 
-    def _aggregate(self, groups: GroupedData, load: str) -> DataFrame:
-        return stored(groups.agg(*velocity_stats()), f"{self.output}/aggregates/load={load}", mode="overwrite")
+def _partition_columns(rows: DataFrame) -> list[str]:
+    return [name for name in ("day", "source") if name in rows.columns]

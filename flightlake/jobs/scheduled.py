@@ -4,17 +4,20 @@ A run is named by the moment up to which it reads, and is stored under that name
 running an earlier one, changes nothing.
 """
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.aggregates import PARTIAL_TOTALS, mean_of_totals, merged_totals, partial_totals
-from flightlake.functions.clock import epoch_day, in_calendar
+from flightlake.functions.clock import DAY, epoch_day, in_calendar
+from flightlake.operators.pruning import TimeCover
 from flightlake.records.changes import CapturedTable, check_events
 from flightlake.sinks.replica import Replica
 from flightlake.sinks.tables import UpsertTable
-from flightlake.storage import cached, checkpointed
+from flightlake.sinks.warehouse import Warehouse
+from flightlake.storage import cached
 
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
@@ -30,6 +33,11 @@ class DailyStatistics:
         columns = f"flight_day date, origin_country string, {PARTIAL_TOTALS}, action string, run string"
         self.table = UpsertTable(spark, f"{folder}/daily_statistics", columns, self._KEY)
 
+    def run_on(self, warehouse: Warehouse, until: datetime) -> None:
+        """A `run` that opens only the part of the warehouse table that was ingested since the last one."""
+        since = _last_run(self.table)
+        self.run(warehouse.read() if since is None else warehouse.read_since(since), until)
+
     def run(self, rows: DataFrame, until: datetime) -> None:
         """Merge the rows ingested since the last run and before `until`, correcting earlier days too.
 
@@ -39,14 +47,10 @@ class DailyStatistics:
         if since is not None and until <= since:
             return
         unread = (ingested < until) | ingested.isNull() if since is None else (ingested < until) & (ingested >= since)
-        fresh = (
-            rows.where(unread & in_calendar("time_position"))
-            .groupBy(epoch_day("time_position").alias("flight_day"), "origin_country")
-            .agg(*partial_totals())
-        )
         is_stored = F.col("run").isNotNull()
         merged = (
-            fresh.unionByName(self.table.read(), allowMissingColumns=True)
+            self._totals(rows.where(unread))
+            .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy(*self._KEY)
             .agg(
                 *merged_totals(),
@@ -56,6 +60,16 @@ class DailyStatistics:
         )
         self.table.upsert(merged.where("touched").withColumn("run", F.lit(_run_name(until))), _run_name(until))
 
+    def recount(self, warehouse: Warehouse, positions: TimeCover) -> None:
+        """Count the days of these position times anew, after rows were added with an ingestion_time in the past."""
+        until, ingested = _last_run(self.table), F.col("ingestion_time")
+        if until is None:
+            return
+        days = TimeCover([(low - low % DAY, high - high % DAY + DAY - 1) for low, high in positions.ranges], 0)
+        counted = warehouse.read().where(days.holds("time_position") & ((ingested < until) | ingested.isNull()))
+        name = f"{_run_name(until)}_{uuid.uuid4().hex}"
+        self.table.upsert(self._totals(counted).withColumns({"action": F.lit("updated"), "run": F.lit(name)}), name)
+
     def read(self) -> DataFrame:
         """The statistics, with what the last run did to each row: inserted, updated or kept."""
         action = F.when(F.col("run") == self.table.last_batch(), F.col("action")).otherwise("kept")
@@ -63,33 +77,48 @@ class DailyStatistics:
             *self._KEY, "total_flights", mean_of_totals(), "max_velocity", action.alias("last_action")
         )
 
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        dated = rows.where(in_calendar("time_position")).withColumn("flight_day", epoch_day("time_position"))
+        return dated.groupBy(*self._KEY).agg(*partial_totals())
+
 
 class ScheduledSync:
     """A replica that is brought up to date run by run."""
 
     def __init__(self, spark: SparkSession, folder: str, table: CapturedTable):
         self.replica = Replica(spark, folder, table)
-        self._ends = UpsertTable(spark, f"{folder}/ends", "msg_partition int, end_offset bigint", ["msg_partition"])
+        ends = "msg_partition int, end_offset bigint"
+        self._planned_ends = UpsertTable(spark, f"{folder}/planned_ends", ends, ["msg_partition"])
+        self._ends = UpsertTable(spark, f"{folder}/ends", ends, ["msg_partition"])
 
     def run(self, records: DataFrame, until: datetime) -> None:
         """Merge the events sent before `until` that no earlier run has read.
 
-        Senders' clocks lag, so a run also notes where each partition ended. The next one then picks
-        up events that reached the topic later although their time is older.
+        Senders' clocks lag, so a run first notes where each partition ends, and reads no further. The next
+        one then picks up events that reached the topic later although their time is older. A run that died
+        is finished first, with the ends that it noted.
         """
+        self._finish_planned_run(records)
         since = _last_run(self._ends)
-        if since is not None and until <= since:
-            return
-        ends = checkpointed(records.groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset")))
-        due = records.where(F.col("msg_time") < until)
-        unread = due if since is None else self._unread(due, since)
-        with cached(check_events(unread, self.replica.table)) as events:
-            self.replica.apply(events, _run_name(until))
-        self._ends.replace(ends, _run_name(until))
+        if since is None or until > since:
+            ends = records.groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset"))
+            self._planned_ends.replace(ends, _run_name(until))
+            self._finish_planned_run(records)
 
     def read(self) -> DataFrame:
         return self.replica.read()
 
+    def _finish_planned_run(self, records: DataFrame) -> None:
+        since, until = _last_run(self._ends), _last_run(self._planned_ends)
+        if until == since:
+            return
+        ends = self._planned_ends.read()
+        sent = records.where(F.col("msg_time") < until).join(ends, "msg_partition")
+        due = sent.where(F.col("msg_offset") <= F.col("end_offset")).drop("end_offset")
+        with cached(check_events(due if since is None else self._unread(due, since), self.replica.table)) as events:
+            self.replica.apply(events, _run_name(until))
+        self._ends.replace(ends, _run_name(until))
+
     def _unread(self, records: DataFrame, since: datetime) -> DataFrame:
         """A first look at just the times and offsets lets the scan skip the values of all older files."""
         was_read = (F.col("msg_time") < since) & (F.col("msg_offset") <= F.col("end_offset"))
@@ -104,4 +133,4 @@ def _run_name(until: datetime) -> str:
 
 def _last_run(table: UpsertTable) -> datetime | None:
     name = table.last_batch()
-    return None if name is None else datetime.strptime(name, _RUN_NAME).replace(tzinfo=UTC)
+    return None if name is None else datetime.strptime(name.partition("_")[0], _RUN_NAME).replace(tzinfo=UTC)

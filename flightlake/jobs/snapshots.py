@@ -2,20 +2,28 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from flightlake.functions.clock import in_calendar
 from flightlake.functions.geo import NARROW_BOX, WIDE_BOX, Box
-from flightlake.records.snapshots import answered, is_usable, parse_responses, snapshot_states
+from flightlake.operators.picks import last_per_key
+from flightlake.records.snapshots import answered, is_usable, parse_responses, snapshot_states, states_inside
 from flightlake.records.states import as_messages
-from flightlake.sinks.csv import write_snapshots
+from flightlake.sinks.csv import empty_snapshots, write_snapshots
 from flightlake.sources.topics import Topic
+from flightlake.storage import Folder, cached
 
 log = logging.getLogger(__name__)
 
-# Where a message folder files a state, so that it can be traced back and arrives in the API's order.
-MESSAGE_ADDRESS = {"received_at": "msg_time", "state_index": "msg_partition", "snapshot_id": "msg_offset"}
+TOPIC_PARTITIONS = 8
+
+# The headers by which a message can be traced back to its place in a response.
+TRACE = {"snapshot_id": LongType(), "state_index": IntegerType()}
+
+# An offset is the snapshot_id followed by this many bits of state_index, so that offsets keep the API's order.
+_STATE_INDEX_BITS = 20
 
 
 def collect(
@@ -30,7 +38,12 @@ def collect(
     states = snapshot_states(parse_responses(responses), first).observe(
         counts, F.count("*").alias("received"), F.count_if(box.holds_position()).alias("published")
     )
-    messages = as_messages(states.where(box.holds_position()).withColumnsRenamed(MESSAGE_ADDRESS))
+    address = {
+        "msg_time": F.col("received_at"),
+        "msg_partition": F.pmod("snapshot_id", F.lit(TOPIC_PARTITIONS)).cast("int"),
+        "msg_offset": F.shiftleft("snapshot_id", _STATE_INDEX_BITS).bitwiseOR(F.col("state_index")),
+    }
+    messages = as_messages(states.where(box.holds_position()).withColumns(address), headers=tuple(TRACE))
     report = counts.get if topic.publish(messages, batch) else {"received": 0, "published": 0}
     log.info("received %d states and published %d to %s", report["received"], report["published"], topic.name)
     return report
@@ -41,17 +54,18 @@ def export_csv(responses: DataFrame, folder: str, box: Box = NARROW_BOX) -> dict
 
     Returns how many responses there were, and how many of them failed or were unreadable.
     """
-    counts = Observation()
-    snapshots = parse_responses(responses).observe(
-        counts,
-        F.count("*").alias("responses"),
-        F.count_if(~answered()).alias("failed"),
-        F.count_if(answered() & F.col("time").isNull()).alias("unreadable"),
-    )
-    same_time = Window.partitionBy(F.when(is_usable(), F.col("time"))).orderBy(F.desc("snapshot_id"))
-    newest = snapshots.withColumn("landing", F.row_number().over(same_time)).where(F.col("landing") == 1)
-    states = snapshot_states(newest.where(in_calendar("time"))).where(box.holds_position())
-    write_snapshots(states.withColumn("fetch_time", F.timestamp_seconds("time")), folder)
-    report = counts.get
+    is_rerun = Folder(responses.sparkSession, folder).exists()
+    with cached(parse_responses(responses).withColumn("states", states_inside(box))) as snapshots:
+        newest = last_per_key(snapshots.where(is_usable() & in_calendar("time")), ["time"], ["snapshot_id"])
+        dated = newest.withColumn("fetch_time", F.timestamp_seconds("time"))
+        write_snapshots(snapshot_states(dated), folder)
+        if is_rerun:
+            empty_snapshots(dated.where(F.array_size("states") == 0), folder)
+        counts = snapshots.agg(
+            F.count("*").alias("responses"),
+            F.count_if(~answered()).alias("failed"),
+            F.count_if(answered() & F.col("time").isNull()).alias("unreadable"),
+        )
+        report = counts.first().asDict()
     log.info("of %(responses)d responses, %(failed)d failed and %(unreadable)d were unreadable", report)
     return report

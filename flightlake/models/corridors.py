@@ -1,56 +1,75 @@
 """Which flights follow the same path."""
 
-import math
-
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.models.fitting import SEED, fit_clusters, squared_differences, sum_of, vector
+from flightlake.models.fitting import squared_differences, sum_of
 from flightlake.models.flights import FLIGHT, SHAPE_AXES, WAYPOINTS, flight_shapes
+from flightlake.operators.joins import broadcast_if_small
+from flightlake.operators.spatial import neighbour_candidates
 from flightlake.storage import checkpointed
 
-# About as many lines as a map can show, and as finely as it draws their waypoints.
-MAX_CORRIDORS = 250
-PRECISION_KM = 10
+WIDTH_KM = 120
+
+# A corridor's row has a centre and a path, some 300 bytes.
+_MAX_BROADCAST_CELLS = 100_000
 
 
-def route_corridors(states: DataFrame, corridors: int | None = None, seed: int = SEED) -> DataFrame:
+def route_corridors(states: DataFrame, width_km: float = WIDTH_KM) -> DataFrame:
     """Every flight with its corridor, the corridor's typical path, and its mean distance from that.
 
-    Flights are compared at evenly spaced moments, so direction counts and speed doesn't. By default
-    the number of corridors is the square root of that of the flights.
+    Flights are compared at evenly spaced moments, so direction counts and speed doesn't. They are first
+    gathered into the cells of a grid, which makes a busy route no more work than a quiet one. Each cell then
+    joins the busiest path that stays within half of `width_km` of its own at every moment. So there are as many
+    corridors as the routes need, and a flight like no other has one of its own.
     """
-    shapes = checkpointed(flight_shapes(states))
-    if count := shapes.count():
-        clusters = corridors or min(MAX_CORRIDORS, math.isqrt(count))
-        model = fit_clusters(shapes, SHAPE_AXES, count, clusters, PRECISION_KM * math.sqrt(WAYPOINTS), seed)
-        centres, assigned = model.clusterCenters(), model.transform(shapes.withColumn("features", vector(SHAPE_AXES)))
-    else:
-        centres, assigned = [], shapes.withColumn("cluster", F.lit(0))
-
-    # As one JSON text, the centres reach the JVM in a single call.
-    centre = F.from_json(F.lit(str([axes.tolist() for axes in centres])), "array<array<double>>")
-    paths = F.lit([_line_string(axes) for axes in centres]).cast("array<string>")
-    described = assigned.groupBy("cluster").agg(
-        F.count("*").alias("corridor_flights"),
-        F.get(centre, "cluster").alias("centre"),
-        F.get(paths, "cluster").alias("typical_path"),
+    reach = width_km / 2
+    cell = F.xxhash64(*(F.floor(F.col(axis) / reach) for axis in SHAPE_AXES))
+    flights = checkpointed(flight_shapes(states).withColumn("path_cell", cell))
+    cells = checkpointed(
+        flights.groupBy("path_cell").agg(
+            F.count("*").alias("flights"), F.array(*(F.avg(axis) for axis in SHAPE_AXES)).alias("shape")
+        )
     )
+    members = checkpointed(cells.join(_busiest_neighbours(cells, reach), "path_cell"))
+
+    means = (F.sum(F.col("shape")[axis] * F.col("flights")) / F.sum("flights") for axis in range(len(SHAPE_AXES)))
+    corridors = members.groupBy("corridor_id").agg(
+        F.sum("flights").alias("corridor_flights"), F.array(*means).alias("centre")
+    )
+    described = members.select("path_cell", "corridor_id").join(corridors, "corridor_id")
     offset_km = F.sqrt(sum_of(squared_differences(SHAPE_AXES, F.col("centre"))) / WAYPOINTS)
-    # One row per centre, so no larger than the model.
-    return assigned.join(F.broadcast(described), "cluster").select(
+    return flights.join(broadcast_if_small(described, _MAX_BROADCAST_CELLS), "path_cell").select(
         *FLIGHT,
         "fixes",
-        F.col("cluster").alias("corridor_id"),
+        "corridor_id",
         "corridor_flights",
         offset_km.alias("offset_km"),
-        "typical_path",
+        _line_string(F.col("centre")).alias("typical_path"),
     )
 
 
-def _line_string(centre: np.ndarray) -> str:
-    """A cluster's centre as a WKT line of longitudes and latitudes."""
-    x, y, z = centre.reshape(WAYPOINTS, 3).T
-    corners = zip(np.degrees(np.arctan2(y, x)), np.degrees(np.arctan2(z, np.hypot(x, y))), strict=True)
-    return f"LINESTRING ({', '.join(f'{lon:.4f} {lat:.4f}' for lon, lat in corners)})"
+def _busiest_neighbours(cells: DataFrame, reach: float) -> DataFrame:
+    """For each `path_cell`, as `corridor_id`, the cell within reach that has the most flights within its own."""
+    waypoints = _waypoints(F.col("shape"))
+    ends = [axis / reach for axis in (*waypoints[0], *waypoints[-1])]
+    squares = _waypoints(F.zip_with("a.shape", "b.shape", lambda a, b: (a - b) ** 2))
+    near = neighbour_candidates(cells, "path_cell", [], ends).where(F.greatest(*map(sum, squares)) <= reach**2)
+    both_ways = near.selectExpr("stack(2, a.path_cell, b.path_cell, a.flights, b.path_cell, a.path_cell, b.flights)")
+    links = checkpointed(cells.selectExpr("path_cell", "path_cell AS corridor_id", "flights").union(both_ways))
+    traffic = links.groupBy("corridor_id").agg(F.sum("flights").alias("traffic"))
+    busiest = F.max(F.struct("traffic", "corridor_id"))["corridor_id"]
+    return links.join(traffic, "corridor_id").groupBy("path_cell").agg(busiest.alias("corridor_id"))
+
+
+def _waypoints(shape: Column) -> list[list[Column]]:
+    return [[shape[3 * waypoint + axis] for axis in range(3)] for waypoint in range(WAYPOINTS)]
+
+
+def _line_string(shape: Column) -> Column:
+    """A shape as a WKT line of longitudes and latitudes."""
+    corners = (
+        F.format_string("%.4f %.4f", F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))
+        for x, y, z in _waypoints(shape)
+    )
+    return F.format_string("LINESTRING (%s)", F.concat_ws(", ", *corners))

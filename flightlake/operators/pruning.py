@@ -8,8 +8,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A period is 2**8 seconds, a little over four minutes.
+# A period is 2**8 seconds, a little over four minutes. The next longer one is 18 hours.
 PERIOD_BITS = 8
+COARSER_BITS = 8
 
 # How many periods are listed one by one, and how many ranges a filter may have.
 MAX_PERIODS = 4096
@@ -38,15 +39,12 @@ class TimeCover:
 
 
 def time_cover(rows: DataFrame, seconds: str, period_bits: int = PERIOD_BITS) -> TimeCover:
-    """Cover the non-null column `seconds`; by a single range if it has too many periods to list."""
+    """Cover the non-null column `seconds`; in longer periods if it has too many to list."""
     counts = rows.groupBy(F.shiftright(seconds, period_bits).alias("period")).count()
     listed = counts.orderBy("period").take(MAX_PERIODS + 1)
     if len(listed) > MAX_PERIODS:
-        first, last, total = counts.agg(F.min("period"), F.max("period"), F.sum("count")).first()
-        stretches = [(first, last)]
-    else:
-        total = sum(count for _, count in listed)
-        stretches = _stretches([period for period, _ in listed])
+        return time_cover(rows, seconds, period_bits + COARSER_BITS)
+    stretches, total = _stretches([period for period, _ in listed]), sum(count for _, count in listed)
     return TimeCover([(first << period_bits, ((last + 1) << period_bits) - 1) for first, last in stretches], total)
 
 

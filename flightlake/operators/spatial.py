@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import clamp, is_finite
@@ -14,6 +14,9 @@ BOX_JOIN_SALTS = 32
 # A cell is this many reaches wide: wider cells copy fewer points but propose more far pairs.
 CELL_REACHES = 3
 
+# An owner's points in one cell are joined in bundles of up to this many.
+BUNDLE_POINTS = 1024
+
 
 def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per point and box that holds it: the point's columns and `box_id`.
@@ -48,16 +51,14 @@ def join_boxes(points: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BRO
     ).select(*points.columns, "box_id")
 
 
-def neighbour_candidates(
-    points: DataFrame, same: Sequence[str], axes: Sequence[Column], may_be_a: Column | None = None
-) -> DataFrame:
-    """Pairs of rows, as structs `a` and `b`, that agree in `same` and may be near each other.
-
-    Every pair at most 1 apart on all `axes` appears once in each order. A point is lent to the cells
-    that lie up to 1 above it, so two near points share the cell of their greater coordinates, and
-    only that cell reports them. Both sides of the join are alike, so they share one shuffle.
+def neighbour_candidates(points: DataFrame, owner: str, same: Sequence[str], axes: Sequence[Column]) -> DataFrame:
+    """Pairs of rows, as structs `a` and `b`, that differ in `owner`, agree in `same` and may be near each other.
 
-    Rows that fail `may_be_a` appear only as `b`, and so are never compared with each other.
+    Every such pair at most 1 apart on all `axes` appears once, the smaller owner as `a`. A point is lent to
+    the cells that lie up to 1 above it, so two near points share the cell of their greater coordinates, and
+    only that cell reports them. The join pairs bundles of points, and only those of different owners are
+    unpacked, so an owner that crowds a cell never has its points compared with each other. Both sides of
+    the join are alike, so they share one shuffle.
     """
     cells = [f"cell_{number}" for number in range(len(axes))]
     places = {cell: clamp(axis, -1e15, 1e15) for cell, axis in zip(cells, axes, strict=True)}
@@ -69,14 +70,25 @@ def neighbour_candidates(
         copies = copies.withColumn("step", F.explode(steps)).withColumns(
             {cell: home + F.col("step"), "lent_axes": F.col("lent_axes") + F.shiftleft("step", number)}
         )
+    place = ["cell", *same]
     # One hashed number per cell is cheaper to shuffle and to sort. A collision only adds candidates.
-    copies = copies.select(*points.columns, "lent_axes", F.xxhash64(*same, *cells).alias("cell"))
-    first_side = copies if may_be_a is None else copies.where(may_be_a)
+    copies = copies.select(
+        F.xxhash64(*same, *cells).alias("cell"), *same, owner, "lent_axes", F.struct(*points.columns).alias("point")
+    )
+    alike = [*place, owner, "lent_axes"]
+    number = F.row_number().over(Window.partitionBy(*alike).orderBy(owner))
+    bundles = (
+        copies.repartition(*place)
+        .withColumn("bundle", F.ceil(number / BUNDLE_POINTS))
+        .groupBy(*alike, "bundle")
+        .agg(F.collect_list("point").alias("points"))
+    )
     return (
-        first_side.alias("a")
-        .join(copies.alias("b").hint("merge"), ["cell", *same])
-        .where(F.col("a.lent_axes").bitwiseAND(F.col("b.lent_axes")) == 0)
-        .select(*(F.struct(*(f"{side}.{name}" for name in points.columns)).alias(side) for side in "ab"))
+        bundles.alias("left")
+        .join(bundles.alias("right").hint("merge"), place)
+        .where(f"left.{owner} < right.{owner} AND left.lent_axes & right.lent_axes = 0")
+        .select(F.explode("left.points").alias("a"), "right.points")
+        .select("a", F.explode("points").alias("b"))
     )
 
 

@@ -187,11 +187,18 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reception.coverage_gaps(read_table(spark, data_dir, "state_vectors"))
 
 
+_CONTACTS = f"""(
+    SELECT icao24, last_contact AS time_position, lat AS latitude, lon AS longitude
+    FROM (SELECT *, on_ground IS NOT TRUE AND {sql.ON_GLOBE} AS placed,
+                 if(placed, latitude, NULL) AS lat, if(placed, longitude, NULL) AS lon
+          FROM state_vectors WHERE last_contact IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY icao24, last_contact ORDER BY lat NULLS LAST, lon) = 1)"""
+
 COVERAGE_GAPS_SQL = f"""
 SELECT CAST(floor(previous_lat) AS INT) AS lat_cell, CAST(floor(previous_lon) AS INT) AS lon_cell, count(*) AS hops,
        count(*) FILTER (seconds > 150) AS dropouts, CAST(sum(seconds) AS BIGINT) AS flown_seconds,
        CAST(sum(seconds) FILTER (seconds > 150) AS BIGINT) AS silent_seconds
-FROM {sql.hops(sql.fixes("(FROM state_vectors WHERE on_ground IS NOT TRUE)"))}
+FROM {sql.hops(_CONTACTS)}
 WHERE seconds <= 900 AND km * 1000 / seconds <= 400 GROUP BY 1, 2 HAVING dropouts > 0"""
 
 
@@ -205,6 +212,9 @@ SELECT icao24, count(*) AS polls, count(*) FILTER (km > 50) AS conflicting_polls
        min(fetch_time) FILTER (km > 50) AS first_conflict, max(fetch_time) FILTER (km > 50) AS last_conflict,
        max(km) AS widest_km
 FROM (SELECT icao24, fetch_time,
-             {sql.distance_km("min(latitude)", "min(longitude)", "max(latitude)", "max(longitude)")} AS km
-      FROM state_vectors WHERE {sql.ON_MAP} GROUP BY 1, 2)
+             6371 * sqrt((max(x) - min(x)) ** 2 + (max(y) - min(y)) ** 2 + (max(z) - min(z)) ** 2) AS km
+      FROM (SELECT *, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+                   cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+            FROM state_vectors WHERE {sql.ON_MAP})
+      GROUP BY 1, 2)
 GROUP BY 1 HAVING conflicting_polls > 0"""

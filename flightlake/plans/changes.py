@@ -11,12 +11,13 @@ from flightlake.records.changes import FLIGHT_STATISTICS, PROCESSED_FLIGHTS
 from flightlake.schema import STATE_FIELDS, STATE_KEY, state_subset
 from flightlake.sinks.parquet import stored
 from flightlake.sources.replay import Replay
-from flightlake.sources.tables import read_for_decoding, read_table
+from flightlake.sources.tables import read_for_decoding, read_table, stream_for_decoding
 from flightlake.storage import new_workspace
 from flightlake.streaming.delay import ProcessingDelay
-from flightlake.streaming.replication import CountryTotals, ReplicaSync
+from flightlake.streaming.replication import CountryTotals, ReplicaSync, WarehouseSync
 
 _NEWEST_FIRST = "lsn DESC, msg_partition DESC, msg_offset DESC"
+_SNAPSHOT_POSITION = "(SELECT coalesce(max(snapshot_lsn), 0) FROM processed_snapshot)"
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -56,6 +57,60 @@ FROM (SELECT * FROM {sql.STATISTICS_CHANGES}
 WHERE op <> 'd'"""
 
 
+def cdc_sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both change topics in one job, and return the rows of both replicas."""
+    topics = {"flight_statistics": "statistics_changes", "processed_flights": "flight_changes"}
+    sync = WarehouseSync(spark, new_workspace(spark, "replicas"), list(topics))
+    rows = sync.drain(*(stream_for_decoding(spark, data_dir, topic) for topic in topics.values())).read()
+    return rows.select("source_table", "stat_id", *STATE_FIELDS, "total_flights", "avg_velocity", "max_velocity", "lsn")
+
+
+LIVE_ROWS_OF_BOTH_SQL = f"""
+SELECT source_table, stat_id, {sql.FIELDS}, total_flights, avg_velocity, max_velocity, lsn
+FROM (SELECT 'flight_statistics' AS source_table, * FROM ({LIVE_STATISTICS_SQL})
+      UNION ALL BY NAME SELECT 'processed_flights' AS source_table, * FROM ({LIVE_FLIGHTS_SQL}))"""
+
+
+def seed_replica_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a flights replica from a snapshot, follow the changes after its log position, and return its rows."""
+    sync = ReplicaSync(spark, new_workspace(spark, "seeded-replica"), PROCESSED_FLIGHTS)
+    sync.replica.seed(read_table(spark, data_dir, "processed_snapshot"))
+    return sync.drain(stream_for_decoding(spark, data_dir, "flight_changes")).read()
+
+
+def _last_changes(compared_with_snapshot: str) -> str:
+    return f"""(
+        SELECT * FROM {sql.FLIGHT_CHANGES} WHERE lsn {compared_with_snapshot} {_SNAPSHOT_POSITION}
+        QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY {_NEWEST_FIRST}) = 1)"""
+
+
+SEEDED_FLIGHTS_SQL = f"""
+WITH winners AS {_last_changes(">")}
+SELECT unnest(after), lsn FROM winners WHERE op <> 'd'
+UNION ALL
+SELECT {sql.FIELDS}, {_SNAPSHOT_POSITION} FROM processed_snapshot ANTI JOIN winners USING (icao24, time_position)"""
+
+
+def reconcile_replica_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys on which the flight changes and a snapshot of their table disagree at its log position."""
+    snapshot = read_table(spark, data_dir, "processed_snapshot")
+    records = read_for_decoding(spark, data_dir, "flight_changes")
+    return changes.reconcile_with_snapshot(records, snapshot, PROCESSED_FLIGHTS)
+
+
+_UNLIKE_COPY = ", ".join(
+    f"if(after.{name} IS DISTINCT FROM copied.{name}, '{name}', NULL)" for name in sorted(STATE_FIELDS)
+)
+
+SNAPSHOT_DISAGREEMENTS_SQL = f"""
+SELECT icao24, time_position, finding, if(finding = 'different', fields, NULL) AS differing_fields, lsn AS replica_lsn
+FROM (SELECT icao24, time_position, lsn, concat_ws(',', {_UNLIKE_COPY}) AS fields,
+             CASE WHEN snapshot_lsn IS NULL THEN if(op = 'd', NULL, 'replica_only')
+                  WHEN op IS NULL OR op = 'd' THEN 'snapshot_only' WHEN fields <> '' THEN 'different' END AS finding
+      FROM {_last_changes("<=")} FULL JOIN processed_snapshot copied USING (icao24, time_position))
+WHERE finding IS NOT NULL"""
+
+
 def stream_cdc_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the processed table's country statistics current through updates and deletes."""
     totals = CountryTotals(spark, new_workspace(spark, "country-totals"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.analytics import quality
-from flightlake.jobs.snapshots import MESSAGE_ADDRESS, collect, export_csv
+from flightlake.jobs.snapshots import TRACE, collect, export_csv
 from flightlake.plans import sql
 from flightlake.records.snapshots import parse_responses, snapshot_states
 from flightlake.records.states import message_fields
@@ -29,11 +29,10 @@ _STATES = f"""(
 
 def collect_snapshots_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every state inside the wide box as a JSON message, and decode what was published."""
-    topic = FolderTopic(spark, f"{new_workspace(spark, 'collect')}/raw_flights")
+    topic = FolderTopic(spark, f"{new_workspace(spark, 'collect')}/raw_flights", **TRACE)
     collect(read_for_decoding(spark, data_dir, "api_snapshots"), topic, batch="landed")
     published = message_fields(topic.read(), *STATE_FIELDS, quoted_numbers=True)
-    traced = published.withColumnsRenamed({field: origin for origin, field in MESSAGE_ADDRESS.items()})
-    return traced.select("snapshot_id", "state_index", *STATE_FIELDS)
+    return published.select(*TRACE, *STATE_FIELDS)
 
 
 COLLECTED_STATES_SQL = f"""

@@ -91,9 +91,12 @@ TURNAROUNDS_SQL = f"""
 SELECT icao24, landed, took_off, took_off - landed AS ground_seconds, callsign AS arrival_callsign,
        departure_callsign, latitude, longitude
 FROM (SELECT *, time_position AS landed, lead(time_position) OVER track AS took_off,
-             lead(movement) OVER track AS next_movement, lead(callsign) OVER track AS departure_callsign
-      FROM ({MOVEMENTS_SQL}) WINDOW track AS (PARTITION BY icao24 ORDER BY time_position))
-WHERE movement = 'landing' AND next_movement = 'takeoff' AND CAST(took_off AS HUGEINT) - landed <= 86400"""
+             lead(movement) OVER track AS next_movement, lead(callsign) OVER track AS departure_callsign,
+             {sql.distance_km("lat", "lon", "lead(lat) OVER track", "lead(lon) OVER track")} AS km
+      FROM (SELECT *, if({sql.ON_GLOBE}, latitude, NULL) AS lat, if({sql.ON_GLOBE}, longitude, NULL) AS lon
+            FROM ({MOVEMENTS_SQL}))
+      WINDOW track AS (PARTITION BY icao24 ORDER BY time_position))
+WHERE movement = 'landing' AND next_movement = 'takeoff' AND km <= 15 AND CAST(took_off AS HUGEINT) - landed <= 86400"""
 
 
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

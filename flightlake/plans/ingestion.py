@@ -1,8 +1,11 @@
 """Plans that consume the raw flights topic or the map's topic."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlake.analytics import intake
+from flightlake.analytics import countries, intake
 from flightlake.jobs.redrive import redrive
 from flightlake.plans import sql
 from flightlake.records.markers import MAP_RECORD, describe_map_messages
@@ -15,14 +18,14 @@ from flightlake.sources.tables import read_for_decoding, read_table, stream_for_
 from flightlake.sources.topics import FolderTopic
 from flightlake.storage import new_workspace
 from flightlake.streaming.ingest import Consumer, RawLanding, StreamingProcessor
-from flightlake.streaming.publish import LiveMap, MapPublisher, ProcessedPublisher
+from flightlake.streaming.publish import LiveMap, MapFiles, MapPublisher, ProcessedPublisher
 
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Consume the raw topic into a new warehouse table, the first valid message of a key winning."""
     folder = new_workspace(spark, "consume")
-    consumer = Consumer(spark, folder, ParquetWarehouse(spark, f"{folder}/flights_raw"))
-    return consumer.play(Replay(read_table(spark, data_dir, "flight_messages"), batch_size=batch_size)).read()
+    consumer = Consumer(spark, folder, ParquetWarehouse(spark, f"{folder}/flights_raw"), batch_size=batch_size)
+    return consumer.play(Replay(read_table(spark, data_dir, "flight_messages"))).read()
 
 
 # The statements for warehouse rows leave out ingestion_time, which is the time of writing.
@@ -122,6 +125,35 @@ SELECT {sql.period("msg_time", 300)} AS window_start, origin_country, count(*) A
 FROM {sql.VALID_MESSAGES} GROUP BY 1, 2"""
 
 
+def maintain_streamed_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 2, 1, 18, tzinfo=UTC)
+) -> DataFrame:
+    """Move the streamed table's closed days to the processed store, and serve the last hour from the rest."""
+    folder = new_workspace(spark, "ageing-table")
+    table = StreamingProcessor(spark, folder).drain(stream_for_decoding(spark, data_dir, "flight_messages")).flights
+    table.move_closed_days(f"{folder}/processed", as_of)
+
+    moved = table.read_moved(f"{folder}/processed").selectExpr("origin_country", "1L AS moved_rows")
+    kept = table.read().selectExpr("origin_country", "1L AS kept_rows")
+    last_hour = countries.last_hour(table.read_since(as_of - timedelta(hours=1)), F.lit(as_of))
+    counts = ["moved_rows", "kept_rows", "flight_count"]
+    return (
+        moved.unionByName(kept, allowMissingColumns=True)
+        .unionByName(last_hour, allowMissingColumns=True)
+        .groupBy("origin_country")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.max("avg_velocity").alias("avg_velocity"))
+        .fillna(0, counts)
+    )
+
+
+MOVED_AND_KEPT_ROWS_SQL = f"""
+SELECT origin_country, count(*) FILTER (closed) AS moved_rows, count(*) FILTER (NOT closed) AS kept_rows,
+       count(*) FILTER (recent) AS flight_count, avg(velocity) FILTER (recent) AS avg_velocity
+FROM (SELECT *, msg_time < TIMESTAMPTZ '2024-02-01 00:00:00+00' AS closed,
+             msg_time >= TIMESTAMPTZ '2024-02-01 17:00:00+00' AS recent FROM {sql.VALID_MESSAGES})
+GROUP BY 1"""
+
+
 def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw topic unparsed, by day, so that anything can be replayed later."""
     landing = RawLanding(spark, new_workspace(spark, "landing"))
@@ -173,3 +205,15 @@ FROM (SELECT msg_partition, msg_offset, {sql.period("msg_time", 10)} AS refresh_
              coalesce(callsign, 'N/A') AS callsign
       FROM (SELECT *, {sql.fields(MAP_RECORD)} FROM {sql.documents("map_messages")})
       WHERE isfinite(lat) AND isfinite(lon) AND lat <> 0 AND lon <> 0)"""
+
+
+def export_map_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each refresh of the live map as a GeoJSON file, and read their Features back."""
+    export = MapFiles(spark, new_workspace(spark, "map-files"))
+    return export.drain(stream_for_decoding(spark, data_dir, "map_messages")).read()
+
+
+# This leaves out feature_json, whose layout is free.
+MAP_FEATURES_SQL = f"""
+SELECT refresh_start, lon, lat, color, popup, count(*) OVER (PARTITION BY refresh_start) AS flights_found
+FROM ({MAP_MARKERS_SQL})"""

@@ -1,16 +1,18 @@
 """Plans for the batch jobs that load, rewrite or update tables."""
 
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from flightlake.analytics import lookups
 from flightlake.jobs import archive
 from flightlake.jobs.batch import BatchProcessor
 from flightlake.jobs.scheduled import END_OF_TIME, DailyStatistics
 from flightlake.plans import sql
-from flightlake.schema import STATE_FIELDS, WAREHOUSE_ROW, record
+from flightlake.schema import STATE_FIELDS, STATE_KEY, WAREHOUSE_ROW, record
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.tables import read_table, table_path
 from flightlake.storage import new_workspace
@@ -65,7 +67,7 @@ def daily_statistics_upsert(
     """Build the daily country statistics in two scheduled runs, and return the table after both."""
     statistics = DailyStatistics(spark, new_workspace(spark, "daily-statistics"))
     for until in (first_run_until, END_OF_TIME):
-        statistics.run(read_table(spark, data_dir, "flights_raw"), until)
+        statistics.run_on(ParquetWarehouse(spark, table_path(data_dir, "flights_raw")), until)
     return statistics.read()
 
 
@@ -76,3 +78,34 @@ SELECT DATE '1970-01-01' + CAST(time_position // 86400 AS INT) AS flight_day, or
 FROM (SELECT *, coalesce(ingestion_time >= TIMESTAMPTZ '2024-02-01 00:00:00+00', false) AS second_run
       FROM flights_raw WHERE time_position BETWEEN 0 AND 253402300799)
 GROUP BY 1, 2"""
+
+
+def maintain_warehouse_table(
+    spark: SparkSession,
+    data_dir: str,
+    address: str = "3779b1",
+    callsign: str = "QXV101",
+    since: datetime = datetime(2024, 2, 1, 17, tzinfo=UTC),
+    appends: int = 3,
+) -> DataFrame:
+    """Compact a copy of the warehouse table after several appends, and read it in full and by its three lookups."""
+    warehouse = ParquetWarehouse(spark, new_workspace(spark, "compacted-table"))
+    for part in range(appends):
+        warehouse.append(read_table(spark, data_dir, "flights_raw").where(F.pmod(F.hash(*STATE_KEY), appends) == part))
+    warehouse.compact()
+    rows = warehouse.read()
+    reads = {
+        "scan": rows,
+        "address": lookups.by_address(rows, address),
+        "callsign": lookups.by_stored_callsign(rows, callsign),
+        "recent": warehouse.read_since(since),
+    }
+    named = (found.select(F.lit(name).alias("access_path"), "*") for name, found in reads.items())
+    return reduce(DataFrame.union, named)
+
+
+ROWS_BY_ACCESS_PATH_SQL = """
+SELECT 'scan' AS access_path, * FROM flights_raw
+UNION ALL SELECT 'address', * FROM flights_raw WHERE icao24 = '3779b1'
+UNION ALL SELECT 'callsign', * FROM flights_raw WHERE callsign = 'QXV101'
+UNION ALL SELECT 'recent', * FROM flights_raw WHERE ingestion_time >= TIMESTAMPTZ '2024-02-01 17:00:00+00'"""

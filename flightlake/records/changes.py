@@ -35,12 +35,14 @@ class CapturedTable:
 PROCESSED_FLIGHTS = CapturedTable(STATE, ("time_position", "icao24"))
 FLIGHT_STATISTICS = CapturedTable(STATISTICS_ROW, ("stat_id",))
 
+CAPTURED_TABLES = {"flight_statistics": FLIGHT_STATISTICS, "processed_flights": PROCESSED_FLIGHTS}
+
 
 def check_events(records: DataFrame, table: CapturedTable, whole_before: bool = False) -> DataFrame:
     """Decode topic records into `op`, the key, `lsn`, `ts_ms`, `before` and `after`.
 
     `reason` is null for a change that can be applied, SKIPPED for a tombstone, and else says what is
-    wrong; `msg_value` is kept only then. `before` holds just the key unless `whole_before` is set.
+    wrong; `topic` and `msg_value` are kept only then. `before` holds just the key unless `whole_before` is set.
     """
     envelope = record(HEADER, before=(table if whole_before else table.only()).row, after=table.row)
     is_delete = F.col("op") == "d"
@@ -54,9 +56,9 @@ def check_events(records: DataFrame, table: CapturedTable, whole_before: bool =
         .when(F.col("source.lsn").isNull(), "missing_lsn")
         .when(any_of([F.col(name).isNull() for name in table.key]), "missing_key")
     )
-    original = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
+    original = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("topic", "msg_value"))
     return events.withColumn("reason", reason).select(
-        *ARRIVAL_ORDER, "reason", original, "op", *table.key, "source.lsn", "source.ts_ms", "before", "after"
+        *ARRIVAL_ORDER, "reason", *original, "op", *table.key, "source.lsn", "source.ts_ms", "before", "after"
     )
 
 
@@ -68,3 +70,8 @@ def read_changes(records: DataFrame, table: CapturedTable, whole_before: bool =
 def live_rows(winners: DataFrame) -> DataFrame:
     """The rows, each with its `lsn`, that the last change of every key leaves in the table."""
     return winners.where(F.col("op") != "d").select("after.*", "lsn")
+
+
+def snapshot_position(snapshot: DataFrame) -> int:
+    """The log position up to which a snapshot reflects the changes: its greatest `snapshot_lsn`, or else 0."""
+    return snapshot.agg(F.max("snapshot_lsn")).first()[0] or 0

@@ -1,6 +1,6 @@
 """The live map's records, `{"lat", "lon", "speed", "alt", "callsign"}`, and the markers for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -56,11 +56,17 @@ def markers(records: DataFrame, keep_zero: bool = False) -> DataFrame:
 
 def as_geojson(points: DataFrame) -> DataFrame:
     """Markers as GeoJSON features, which map libraries draw as they are."""
-    return points.select(
+    return points.select(*feature_fields())
+
+
+def feature_fields() -> list[Column]:
+    """The members of a marker's GeoJSON feature. Its id is that of the record."""
+    return [
         F.lit("Feature").alias("type"),
+        F.concat_ws(":", *RECORD_ID).alias("id"),
         F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
         F.struct("callsign", "speed", "alt", "color", "popup").alias("properties"),
-    )
+    ]
 
 
 def _decoded(records: DataFrame) -> DataFrame:

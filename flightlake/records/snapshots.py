@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from flightlake.functions import json
+from flightlake.functions.geo import Box
 from flightlake.schema import STATE, record
 
 SNAPSHOT = record(time=LongType(), states=ArrayType(json.MIXED_ARRAY))
@@ -25,6 +26,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return json.decode_by_field(responses, "body", SNAPSHOT).drop("body", "json_kind", "well_typed")
 
 
+def states_inside(box: Box) -> Column:
+    """A parsed response's `states` without those outside the box."""
+    latitude, longitude = (json.at_position("state", STATE, name) for name in ("latitude", "longitude"))
+    placed = F.expr(f"transform(states, state -> named_struct('state', state, 'lat', {latitude}, 'lon', {longitude}))")
+    return F.filter(placed, lambda entry: box.holds_position(entry.lat, entry.lon))["state"]
+
+
 def snapshot_states(snapshots: DataFrame, first: int | None = None) -> DataFrame:
     """One row per state of the usable snapshots, with its 0-based `state_index` and the 17 fields.
 

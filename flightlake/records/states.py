@@ -93,7 +93,7 @@ def check_messages(records: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked records that have no fault."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "msg_value")
+    return checked.where(F.col("reason").isNull()).drop("reason", "topic", "msg_value")
 
 
 def refused(checked: DataFrame) -> DataFrame:
@@ -122,7 +122,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_messages(rows: DataFrame, fields: tuple[str, ...] = STATE_FIELDS, keep_nulls: bool = True) -> DataFrame:
-    """Keyless JSON messages of the fields, each under its row's partition, offset and time."""
-    no_key = F.lit(None).cast("binary")
-    return rows.select(*ARRIVAL_ORDER, no_key.alias("msg_key"), json.encode(fields, keep_nulls).alias("msg_value"))
+def as_messages(
+    rows: DataFrame, fields: tuple[str, ...] = STATE_FIELDS, keep_nulls: bool = True, headers: tuple[str, ...] = ()
+) -> DataFrame:
+    """Keyless JSON messages of the fields, each under its row's partition, offset and time, beside its `headers`."""
+    no_key, value = F.lit(None).cast("binary"), json.encode(fields, keep_nulls)
+    return rows.select(*ARRIVAL_ORDER, no_key.alias("msg_key"), value.alias("msg_value"), *headers)

@@ -50,6 +50,7 @@ SMALLINT_RANGE = (-32768, 32767)
 
 ARCHIVE_ROW = record(STATE, fetch_time=TimestampType())
 WAREHOUSE_ROW = record(STATE, ingestion_time=TimestampType())
+SNAPSHOT_ROW = record(STATE, snapshot_lsn=LongType())
 
 STATISTICS_ROW = record(
     stat_id=LongType(),

@@ -1,9 +1,11 @@
 """Spark sessions and their settings."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Spark's default, INT96, has no Parquet statistics, so time filters couldn't skip row groups.
@@ -53,3 +55,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once, so that none waits while another plans or commits.
+
+    All of them have ended by the time their results are returned, or the first one's error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

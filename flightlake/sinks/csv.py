@@ -5,6 +5,7 @@ Null is an empty field and empty text is "", as in PostgreSQL. `sensors` is writ
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,24 @@ def write_snapshots(states: DataFrame, folder: str) -> None:
     flat = states.select(*ARCHIVE_ROW.names).withColumns(
         {"sensors": F.to_json("sensors"), "snapshot_time": F.unix_seconds("fetch_time")}
     )
-    writer = flat.write.mode("overwrite").partitionBy("snapshot_time")
+    # Replacing moves every folder a second time, which a first export can do without.
+    mode = "overwrite" if Folder(states.sparkSession, folder).exists() else "append"
+    writer = flat.write.mode(mode).partitionBy("snapshot_time")
     # The time goes into creating files, so tasks with few bytes but many snapshots mustn't be merged.
     with session_settings(states.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(folder)
 
 
+def empty_snapshots(snapshots: DataFrame, folder: str) -> None:
+    """Replace the output that any of these fetch_times has by a file with nothing but the header."""
+    spark = snapshots.sparkSession
+    exported = spark.createDataFrame(pa.table({"name": pa.array(Folder(spark, folder).children(), pa.string())}))
+    times = snapshots.select(F.unix_seconds("fetch_time").alias("snapshot_time"))
+    replaced = times.join(exported, F.col("name") == F.concat(F.lit("snapshot_time="), "snapshot_time"), "left_semi")
+    writer = replaced.select("snapshot_time", F.lit(",".join(ARCHIVE_ROW.names))).write.partitionBy("snapshot_time")
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", sep="\t").csv(folder)
+
+
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The state vectors of all exported snapshots."""
     if not Folder(spark, folder).exists():

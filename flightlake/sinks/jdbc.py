@@ -130,12 +130,19 @@ class JdbcWarehouse(Warehouse):
             return super().append_unseen(rows, order)
 
     def _rows_within(self, cover: TimeCover) -> DataFrame:
-        return self._scan("time_position", cover.ranges[0][0], cover.ranges[-1][1])
+        """Each connection reads its part of every range, so a stray time far from the others idles none of them."""
+        parts, predicates = self.connection.max_connections, []
+        for part in range(parts):
+            cuts = ([low + (high + 1 - low) * end // parts for end in (part, part + 1)] for low, high in cover.ranges)
+            predicates.append(" OR ".join(f'"time_position" BETWEEN {start} AND {end - 1}' for start, end in cuts))
+        return self._typed(self._reader().jdbc(self.connection.url, self.table, predicates=predicates))
 
     def _scan(self, column: str, low: object, high: object) -> DataFrame:
         """The whole table, read in parallel stripes of `column` that are spread over low..high."""
         stripes = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
-        rows = self._reader(dbtable=self.table, **stripes).load()
+        return self._typed(self._reader(dbtable=self.table, **stripes).load())
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         if not self.connection.is_postgres:
             rows = rows.withColumn("sensors", F.from_json("sensors", STATE["sensors"].dataType))
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in WAREHOUSE_ROW))

@@ -1,7 +1,7 @@
 """Writing Parquet."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +12,15 @@ from flightlake.sources.tables import read_parquet
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "error",
+    options: Mapping[str, object] | None = None,
+) -> None:
     """Write Parquet. In mode "overwrite", partitions that `rows` has nothing for stay as they are."""
-    writer = rows.write.mode(mode).option(_STAGING_NUMBER, 1 + secrets.randbits(30))
+    writer = rows.write.mode(mode).options(**(options or {})).option(_STAGING_NUMBER, 1 + secrets.randbits(30))
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

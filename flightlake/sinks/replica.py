@@ -1,13 +1,16 @@
 """A copy of a database table, kept in step by its change events."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from flightlake.operators.picks import last_per_key
-from flightlake.records.changes import CHANGE_ORDER, CapturedTable, live_rows
+from flightlake.records.changes import CHANGE_ORDER, CapturedTable, live_rows, snapshot_position
 from flightlake.records.states import QUARANTINED_MESSAGE, accepted, refused
 from flightlake.schema import record
+from flightlake.session import side_by_side
 from flightlake.sinks.tables import AppendTable, UpsertTable
+from flightlake.storage import Note
 
 
 class Replica:
@@ -27,13 +30,31 @@ class Replica:
             after=table.row,
         )
         self.changes = UpsertTable(spark, f"{folder}/replica", change, table.key, CHANGE_ORDER)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{QUARANTINED_MESSAGE}, topic string")
+        self._seed = Note(spark, folder, "seed")
+
+    def seed(self, snapshot: DataFrame) -> bool:
+        """Start from the rows of a snapshot, at its log position; false if the replica has started already."""
+        if self.changes.last_batch() is not None:
+            return False
+        position = snapshot_position(snapshot)
+        self._seed.write({"lsn": position})
+        creates = snapshot.select(*self.table.key, F.struct(*self.table.row.names).alias("after")).selectExpr(
+            "*", f"{position}L AS lsn", "int(NULL) AS msg_partition", "bigint(NULL) AS msg_offset", "'c' AS op"
+        )
+        self.changes.replace(creates, "seed")
+        return True
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        """Merge the changes among checked events and set the unreadable ones aside."""
-        self.quarantine.append(refused(events), batch)
+        """Merge the changes among checked events, unless the seed reflects them, and set unreadable ones aside."""
         changes = accepted(events).select(*self.changes.schema.names)
-        self.changes.upsert(last_per_key(changes, self.table.key, CHANGE_ORDER), batch)
+        if seed := self._seed.read():
+            changes = changes.where(F.col("lsn") > seed["lsn"])
+        side_by_side(
+            events.sparkSession,
+            lambda: self.quarantine.append_any(refused(events), batch),
+            lambda: self.changes.upsert(last_per_key(changes, self.table.key, CHANGE_ORDER), batch),
+        )
 
     def read(self, keys: Column | None = None) -> DataFrame:
         """The live rows with their `lsn`. A condition on the `keys` is applied at the scan."""

@@ -1,10 +1,11 @@
 """Parquet tables that are written batch by batch.
 
-Every batch has a name and a folder of its own, and counts as written once Spark has left its
-success marker there. A batch that is run again after a crash is thus skipped or redone, never
-doubled. Each table has one writer at a time.
+Every batch has a name and a folder of its own, and counts as written only once it is marked so. A batch
+that is run again after a crash is thus skipped or redone, never doubled. Each table has one writer at
+a time.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -17,11 +18,17 @@ from flightlake.functions.aggregates import PARTIAL_TOTALS, merged_totals
 from flightlake.operators.picks import last_per_key
 from flightlake.sinks.parquet import write_parquet
 from flightlake.sources.tables import no_rows, read_parquet
-from flightlake.storage import Folder
+from flightlake.storage import Folder, Note
 
 # Every 16th write of an UpsertTable takes in the 15 before it, every 256th the 255, and so on.
 FOLD_EVERY = 16
 
+# An UpsertTable recognizes this many of its latest batches. A stream only ever repeats its last one.
+KNOWN_BATCHES = 32
+
+# Running queries may still read a superseded version, so it stays for this many writes: an hour of a stream.
+GRACE_WRITES = 360
+
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder."""
@@ -41,6 +48,10 @@ class AppendTable:
         write_parquet(rows.select(*self.schema.names), f"{self.path}/batch={batch}", mode="overwrite")
         return True
 
+    def append_any(self, rows: DataFrame, batch: str) -> bool:
+        """`append` for cached rows that are mostly absent: an empty batch gets no folder."""
+        return not rows.isEmpty() and self.append(rows, batch)
+
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, self.schema)
 
@@ -58,32 +69,30 @@ class Version(NamedTuple):
 
 
 class Versions:
-    """The folders of an UpsertTable at the moment at which they were listed."""
+    """The state of an UpsertTable at one moment. It comes from one small note, however old the table is."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        names = (name[1:].split("-", 2) for name in reversed(self._folder.children()) if name.startswith("v"))
-        self._newest_first = [Version(int(last), int(first), batch) for last, first, batch in names]
+        self._folder, self._note = Folder(spark, path), Note(spark, path, "versions")
+        noted = self._note.read()
+        self.current = [Version(*version) for version in noted.get("current", [])]
+        """The versions that together make up the table, newest first."""
+        self.batches: list[str] = noted.get("batches", [])
 
-    def has(self, batch: str) -> bool:
-        return any(version.batch == batch and self._is_written(version) for version in self._newest_first)
+    @property
+    def next_number(self) -> int:
+        return self.current[0].last + 1 if self.current else 0
 
-    def current(self) -> list[Version]:
-        """The written versions that together make up the table, newest first."""
-        current = []
-        for version in self._newest_first:
-            if (not current or version.last < current[-1].first) and self._is_written(version):
-                current.append(version)
-        return current
+    def commit(self, version: Version) -> list[Version]:
+        """Make a written version part of the table, and return those that it supersedes."""
+        kept = [older for older in self.current if older.last < version.first]
+        self._note.write({"current": [version, *kept], "batches": [version.batch, *self.batches][:KNOWN_BATCHES]})
+        return [older for older in self.current if older not in kept]
 
     def superseded(self) -> list[Version]:
-        """The versions that no new reader needs. One that is still being written isn't among them."""
-        current = self.current()
-        newest = current[0].last if current else -1
-        return [version for version in self._newest_first if version.last <= newest and version not in current]
-
-    def _is_written(self, version: Version) -> bool:
-        return self._folder.exists(f"{version.folder}/_SUCCESS")
+        """The stored versions that no new reader needs. One that is still being written isn't among them."""
+        names = (name[1:].split("-", 2) for name in self._folder.children() if name.startswith("v"))
+        stored = (Version(int(last), int(first), batch) for last, first, batch in names)
+        return [version for version in stored if version.last < self.next_number and version not in self.current]
 
 
 class UpsertTable:
@@ -93,6 +102,8 @@ class UpsertTable:
     `order_by`, or else its newest. Recent batches are folded together at growing intervals, so both
     the work per batch and the number of folders to read stay small. Nothing is rewritten in place:
     readers see the table as it was after some whole batch.
+
+    A running job expires the superseded versions that it wrote itself. Those of earlier runs stay.
     """
 
     def __init__(
@@ -108,33 +119,33 @@ class UpsertTable:
         self.schema = _as_struct(schema)
         self.key = key
         self.order_by = order_by
+        self._own: set[Version] = set()
+        self._expiring: deque[list[Version]] = deque()
 
     def has(self, batch: str) -> bool:
-        return self._versions().has(batch)
+        return batch in self._versions().batches
 
     def last_batch(self) -> str | None:
-        current = self._versions().current()
-        return current[0].batch if current else None
+        return next(iter(self._versions().batches), None)
 
     def read(self) -> DataFrame:
-        return self._merged([self._rows(version) for version in self._versions().current()])
+        return self._merged([self._rows(version) for version in self._versions().current])
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge in `rows`, which hold each key at most once."""
         versions = self._versions()
-        if versions.has(batch):
+        if batch in versions.batches:
             return
-        current = versions.current()
-        number = _next_number(current)
-        folded = [version for version in current if version.last > number - _fold_span(number)]
+        number = versions.next_number
+        folded = [version for version in versions.current if version.last > number - _fold_span(number)]
         merged = self._merged([rows.select(*self.schema.names), *map(self._rows, folded)])
-        self._write(merged, Version(number, folded[-1].first if folded else number, batch))
+        self._write(merged, Version(number, folded[-1].first if folded else number, batch), versions)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole table."""
         versions = self._versions()
-        if not versions.has(batch):
-            self._write(rows, Version(_next_number(versions.current()), 0, batch))
+        if batch not in versions.batches:
+            self._write(rows, Version(versions.next_number, 0, batch), versions)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire."""
@@ -146,9 +157,15 @@ class UpsertTable:
     def _rows(self, version: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
+    def _write(self, rows: DataFrame, version: Version, versions: Versions) -> None:
         in_key_order = rows.select(*self.schema.names).sortWithinPartitions(*self.key)
         write_parquet(in_key_order, f"{self.path}/{version.folder}", mode="overwrite")
+        superseded = versions.commit(version)
+        self._expiring.append([own for own in self._own if own in superseded])
+        self._own = self._own.difference(superseded) | {version}
+        if len(self._expiring) > GRACE_WRITES:
+            for expired in self._expiring.popleft():
+                Folder(self.spark, self.path).remove(expired.folder)
 
     def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
         if len(newest_first) <= 1:
@@ -174,10 +191,6 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _next_number(current: list[Version]) -> int:
-    return current[0].last + 1 if current else 0
-
-
 def _fold_span(number: int) -> int:
     """How many writes, itself included, the write with this number folds together."""
     span = 1

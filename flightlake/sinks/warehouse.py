@@ -6,24 +6,33 @@ before a crash counts as seen.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from flightlake.functions.clock import DAY, epoch_day, in_calendar, midnight, on_days
+from flightlake.functions.clock import DAY, epoch_day, in_calendar, midnight, on_days, utc_day
 from flightlake.operators.picks import first_per_key
 from flightlake.operators.pruning import TimeCover, time_cover
-from flightlake.schema import STATE_KEY, WAREHOUSE_ROW
+from flightlake.schema import STATE_KEY, WAREHOUSE_ROW, record
+from flightlake.sinks.days import DayFolders
 from flightlake.sinks.parquet import write_parquet
-from flightlake.sources.tables import no_rows, read_parquet
-from flightlake.storage import Folder
+from flightlake.storage import Folder, Note
 
 # A key has at most 10 characters and a bigint, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
+# Small row groups, each with a Bloom filter, let a lookup skip nearly all of a compacted file.
+_LOOKUP_LAYOUT = {
+    "parquet.block.size": 16 << 20,
+    "parquet.bloom.filter.enabled#callsign": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+
+_FOLDERS = ("position_day", "generation", "ingestion_day")
+
 
 class Warehouse(ABC):
     """What the jobs need from the table, wherever it lives. It has one writer at a time."""
@@ -52,6 +61,10 @@ class Warehouse(ABC):
         """The rows ingested on the UTC days from `first` to `last`, both included."""
         return self.read().where(on_days("ingestion_time", first, last))
 
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows ingested from `moment` on."""
+        return self.read().where(F.col("ingestion_time") >= moment)
+
     def append_unseen(self, rows: DataFrame, order: Sequence[str]) -> int:
         """Store the first row by `order` of each key that the table lacks; return how many.
 
@@ -70,13 +83,19 @@ class Warehouse(ABC):
 
 
 class ParquetWarehouse(Warehouse):
-    """The table as Parquet, in one folder per UTC day of time_position, sorted by it."""
+    """The table as Parquet, in folders by the UTC day of time_position, and within those by that of ingestion.
+
+    The first serve the search for seen keys, the second the jobs that read what was ingested when. Plain
+    Parquet files at the top of `path` count as rows, too.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = WAREHOUSE_ROW):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.days = DayFolders(spark, path, "position_day")
         self._folder = Folder(spark, path)
+        self._compacted_sizes = Note(spark, path, "compacted-sizes")
 
     def create(self) -> None:
         self._folder.create()
@@ -86,30 +105,61 @@ class ParquetWarehouse(Warehouse):
             raise ConnectionError(f"there is no table at {self.path}")
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, self.schema)
+        return self._rows().select(*self.schema.names)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        return self._ingested_on(first, last).where(on_days("ingestion_time", first, last))
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        return self._ingested_on(moment.astimezone(UTC).date(), date.max).where(F.col("ingestion_time") >= moment)
 
     def append(self, rows: DataFrame) -> int:
-        day = F.when(in_calendar("time_position"), epoch_day("time_position"))
-        dated = rows.select(*self.schema.names, day.alias("position_day"))
         saved = Observation()
-        counted = dated.observe(saved, F.count("*").alias("rows"))
-        in_order = counted.sortWithinPartitions("position_day", "time_position")
-        write_parquet(in_order, self.path, ["position_day"], mode="append")
+        placed = self._with_days(rows).withColumn("generation", self.days.generation())
+        in_order = placed.observe(saved, F.count("*").alias("rows")).sortWithinPartitions(*_FOLDERS, "time_position")
+        write_parquet(in_order, self.path, _FOLDERS, mode="append")
         return saved.get["rows"]
 
+    def compact(self, before: date = date.max) -> list[str]:
+        """Rewrite the days `before` that one which got rows since they were last compacted; return those days.
+
+        The new files are large, hold one range of addresses each, and have Bloom filters for callsigns. They take
+        the place of the old ones at a stroke, which stay for running queries; `days.superseded` lists them.
+        """
+        sizes, live = self._compacted_sizes.read(), self.days.live(lambda day: day < before)
+        grown = {day: path for day, path in live.items() if Folder(self.spark, path).size() != sizes.get(day)}
+        if grown:
+            rows = self._with_days(self.days.read(grown.values(), self.schema))
+            placed, layout = rows.withColumn("generation", self.days.generation() + 1), (*_FOLDERS, *STATE_KEY)
+            in_order = placed.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            write_parquet(in_order, self.path, _FOLDERS, mode="overwrite", options=_LOOKUP_LAYOUT)
+            self.days.advance(grown)
+            compacted = {day: Folder(self.spark, path).size() for day, path in self.days.live().items() if day in grown}
+            self._compacted_sizes.write(sizes | compacted)
+        return list(grown)
+
     def _rows_within(self, cover: TimeCover) -> DataFrame:
+        def is_covered(day: date) -> bool:
+            start = int(midnight(day).timestamp())
+            return cover.overlaps(start, start + DAY - 1)
+
+        return self._rows(is_covered)
+
+    def _ingested_on(self, first: date, last: date) -> DataFrame:
+        day = F.col("ingestion_day")
+        return self._rows().where(day.between(first, last) | day.isNull()).select(*self.schema.names)
+
+    def _rows(self, wanted: Callable[[date], bool] = lambda _: True) -> DataFrame:
         """Names the day folders itself, because Spark would list the whole table before pruning."""
-        entries = (name for name in self._folder.children() if not name.startswith(("_", ".")))
-        paths = [f"{self.path}/{name}" for name in entries if self._may_hold(name, cover)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    @staticmethod
-    def _may_hold(folder: str, cover: TimeCover) -> bool:
-        try:
-            day = date.fromisoformat(folder.removeprefix("position_day="))
-        except ValueError:
-            return True
-        start = int(midnight(day).timestamp())
-        return cover.overlaps(start, start + DAY - 1)
+        rows = self.days.read(self.days.live(wanted).values(), record(self.schema, ingestion_day=DateType()))
+        names = (name for name in self._folder.children() if not name.startswith(("_", ".", "position_day=")))
+        if plain := [self.path] if self._folder.is_file() else [f"{self.path}/{name}" for name in names]:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*plain), allowMissingColumns=True)
+        return rows
+
+    def _with_days(self, rows: DataFrame) -> DataFrame:
+        ingested = F.col("ingestion_time") if "ingestion_time" in self.schema.names else F.lit(None).cast("timestamp")
+        position_day = F.when(in_calendar("time_position"), epoch_day("time_position"))
+        return rows.select(*self.schema.names).withColumns(
+            {"position_day": position_day, "ingestion_day": utc_day(ingested)}
+        )

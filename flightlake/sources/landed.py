@@ -1,10 +1,42 @@
-"""The JSON-lines files of the raw bucket."""
+"""The files of the raw bucket: JSON lines with one state each, and whole API responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.sources.tables import BATCH_BYTES
+
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the matching files as `line_text`, with its `file_path`."""
     lines = spark.read.text(pattern, lineSep="\n")
-    return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
+    return lines.select(_file_path("_metadata.file_path"), F.col("value").alias("line_text"))
+
+
+def matched_files(lines: DataFrame) -> DataFrame:
+    """The `file_path` of each file that Spark listed for `read_lines`, also of those without a line."""
+    names = pa.table({"name": pa.array(lines.inputFiles(), pa.string())})
+    return lines.sparkSession.createDataFrame(names).select(_file_path("name"))
+
+
+def stream_responses(spark: SparkSession, pattern: str) -> DataFrame:
+    """A stream of API responses, one per matching file, each with its `file_path`.
+
+    The number in a name like `17.json` is the snapshot_id. A file doesn't tell its status, so that counts as 200.
+    """
+    # By default Spark would pass over files that are a week older than the newest one.
+    reader = spark.readStream.options(maxFileAge="100000d", maxBytesPerTrigger=BATCH_BYTES)
+    return reader.load(pattern, "binaryFile", _WHOLE_FILE).select(
+        F.regexp_extract("path", r"(-?\d+)[^/\d]*$", 1).try_cast("bigint").alias("snapshot_id"),
+        F.col("modificationTime").alias("received_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+        _file_path("path"),
+    )
+
+
+def _file_path(uri: str) -> Column:
+    """Spark spells local files with one slash here and with three there."""
+    return F.regexp_replace(uri, "^([a-z]+):///", "$1:/").alias("file_path")

@@ -34,9 +34,11 @@ class Replay:
         folder = folder or new_workspace(spark, "replay")
         timed = [table.withColumn("second", F.unix_seconds(time).cast("double")) for table in tables]
         seconds = reduce(DataFrame.union, (table.select("second") for table in timed))
-        rows = seconds.count()
+        rows, cuts = _count_and_cuts(seconds, MIN_BATCHES)
         stretches = max(MIN_BATCHES, math.ceil(rows / (batch_size or ROWS_PER_BATCH)))
-        numbering = _stretch_numbering(seconds, stretches)
+        if stretches > MIN_BATCHES:
+            _, cuts = _count_and_cuts(seconds, stretches)
+        numbering = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="second", outputCol="stretch")
 
         self.useful_tasks = max(1, math.ceil(rows / stretches / MIN_ROWS_PER_TASK))
         rows_per_file = max(MIN_ROWS_PER_TASK, math.ceil(rows / stretches / spark.sparkContext.defaultParallelism))
@@ -84,9 +86,8 @@ class _StagedTable:
             self._folder.move(f"staged/stretch={stretch}", f"delivered/stretch={stretch}")
 
 
-def _stretch_numbering(seconds: DataFrame, stretches: int) -> Bucketizer:
+def _count_and_cuts(seconds: DataFrame, stretches: int) -> tuple[int, list[float]]:
     """Cuts time at quantiles, so that neither a rush hour nor a wrong clock makes one stretch huge."""
     shares = [number / stretches for number in range(1, stretches)]
-    (cuts,) = seconds.agg(F.percentile_approx("second", shares, accuracy=100 * stretches)).first()
-    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-    return Bucketizer(splits=splits, inputCol="second", outputCol="stretch")
+    rows, cuts = seconds.agg(F.count("*"), F.percentile_approx("second", shares, accuracy=100 * stretches)).first()
+    return rows, sorted(set(cuts or [0.0]))

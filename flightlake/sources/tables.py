@@ -13,6 +13,7 @@ TABLES = {
     "api_snapshots": schema.API_RESPONSE,
     "state_vectors": schema.ARCHIVE_ROW,
     "flights_raw": schema.WAREHOUSE_ROW,
+    "processed_snapshot": schema.SNAPSHOT_ROW,
     "landed_lines": schema.LANDED_LINE,
     "watch_boxes": schema.WATCH_BOX,
     "flight_messages": schema.TOPIC_RECORD,

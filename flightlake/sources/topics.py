@@ -11,8 +11,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from flightlake.schema import TOPIC_RECORD
+from flightlake.schema import TOPIC_RECORD, record
 from flightlake.sinks.tables import AppendTable
 from flightlake.sources.tables import BATCH_BYTES, stream_parquet
 from flightlake.storage import Folder
@@ -101,13 +102,16 @@ class KafkaTopic(Topic):
 
 
 class FolderTopic(Topic):
-    """Topic records in a Parquet file or folder. A batch that is published again is ignored."""
+    """Topic records in a Parquet file or folder. A batch that is published again is ignored.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `headers` are further columns that published messages have, and that are kept beside them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **headers: DataType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2].removesuffix(".parquet")
-        self._table = AppendTable(spark, self.path, TOPIC_RECORD)
+        self._table = AppendTable(spark, self.path, record(TOPIC_RECORD, **headers))
 
     def read(self) -> DataFrame:
         return self._table.read()

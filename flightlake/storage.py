@@ -1,21 +1,32 @@
 """Folders on the cluster's file system, and the shared scratch space inside it."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# What Hadoop throws at a file whose writer stopped halfway.
+_TORN_FILE = ("ChecksumException", "EOFException")
+
 
 class Folder:
     """A path on any file system that Spark can reach: HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def is_local(self) -> bool:
         """Whether the path lies on the local disk or a mounted share."""
@@ -45,6 +56,56 @@ class Folder:
         if not self._files.rename(source, target):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, child: str) -> None:
+        self._files.delete(self._as_path(self._path, child), True)
+
+    def read_bytes(self, child: str) -> bytes:
+        stream = self._files.open(self._as_path(self._path, child))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, child: str, content: bytes) -> None:
+        stream = self._files.create(self._as_path(self._path, child), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+class Note:
+    """A small JSON object that one writer keeps in a folder, hidden from Parquet readers.
+
+    Its editions go into two files in turn. If a write is cut short, the other file still has the edition before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._folder, self._name = Folder(spark, folder), name
+
+    def read(self) -> dict:
+        """The last content that was written whole; empty if there is none."""
+        return self._latest()["content"]
+
+    def write(self, content: dict) -> None:
+        number = self._latest()["edition"] + 1
+        self._folder.write_bytes(self._file(number), json.dumps({"edition": number, "content": content}).encode())
+
+    def _latest(self) -> dict:
+        editions = [{"edition": -1, "content": {}}]
+        for file in filter(self._folder.exists, map(self._file, range(2))):
+            try:
+                editions.append(json.loads(self._folder.read_bytes(file)))
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() not in _TORN_FILE:
+                    raise
+        return max(editions, key=lambda edition: edition["edition"])
+
+    def _file(self, edition: int) -> str:
+        return f"_{self._name}-{edition % 2}.json"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`.

@@ -21,22 +21,29 @@ def burst_starts(records: DataFrame, key: Sequence[str], quiet: int) -> DataFram
     """The records of a watermarked stream whose key was silent for more than `quiet` seconds.
 
     Time is cut into periods of that length. Only a period's first record can start a burst, and it
-    does unless the last one of the period before is too close. So the state per key and period is
-    two values, which tasks pre-aggregate and the watermark evicts. The result is for update mode,
-    and has each record only in the batch in which it arrived.
+    does unless the last one of the period before is too close, or its burst was reported already because
+    records of the period after overtook it. So the state per key and period is four values, which tasks
+    pre-aggregate and the watermark evicts. The result is for update mode, and has each record only in
+    the batch in which it arrived.
     """
     others = [name for name in records.columns if name not in (*key, *ARRIVAL_ORDER)]
     # In a stream this is the time of the batch, which stays the same if the batch is redone.
     this_batch = F.current_timestamp()
-    two_periods = F.window("msg_time", f"{2 * quiet} seconds", f"{quiet} seconds")
-    pairs = records.select("*", this_batch.alias("batch"), two_periods)
-    in_second_half = F.col("msg_time") >= plus_seconds("window.start", quiet)
-    periods = pairs.groupBy("window", *key).agg(
-        F.max(F.when(~in_second_half, F.col("msg_time"))).alias("last_before"),
-        F.min(F.when(in_second_half, F.struct("batch", *ARRIVAL_ORDER, *others))).alias("first"),
+    three_periods = F.window("msg_time", f"{3 * quiet} seconds", f"{quiet} seconds")
+    triples = records.select("*", this_batch.alias("batch"), three_periods)
+    sent = F.col("msg_time")
+    before, after = sent < plus_seconds("window.start", quiet), sent >= plus_seconds("window.start", 2 * quiet)
+    periods = triples.groupBy("window", *key).agg(
+        F.max(F.when(before, sent)).alias("last_before"),
+        F.min(F.when(~before & ~after, F.struct("batch", *ARRIVAL_ORDER, *others))).alias("first"),
+        F.min(F.when(after, sent)).alias("first_after"),
+        F.min(F.when(after, F.col("batch"))).alias("batch_after"),
     )
-    was_quiet = F.col("last_before").isNull() | (F.col("first.msg_time") > plus_seconds("last_before", quiet))
-    return periods.where((F.col("first.batch") == this_batch) & was_quiet).select(*key, "first.*").drop("batch")
+    first = F.col("first.msg_time")
+    continues = first <= plus_seconds("last_before", quiet)
+    overtaken = (F.col("batch_after") < this_batch) & (F.col("first_after") <= plus_seconds(first, quiet))
+    starts = periods.where((F.col("first.batch") == this_batch) & ~(continues | overtaken).eqNullSafe(True))
+    return starts.select(*key, "first.*").drop("batch")
 
 
 class _BurstJob(StreamJob):

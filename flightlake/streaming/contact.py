@@ -62,7 +62,7 @@ class SignalLoss(AppendJob):
     def rows(self, records: DataFrame) -> DataFrame:
         fields = ("on_ground", "latitude", "longitude")
         # Every record moves the clock. The extra millisecond lets a silence of exactly five minutes pass.
-        clocked = records.withWatermark("msg_time", f"{self.lateness * 1000 + 1} milliseconds")
+        clocked = self.watermarked(records, extra_millis=1)
         return (
             message_fields(clocked, "icao24", *fields)
             .where(F.col("icao24").isNotNull())

@@ -2,6 +2,7 @@
 
 import logging
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.functions.aggregates import mean_of_totals, partial_totals
 from flightlake.functions.clock import WINDOW, period_start, utc_day
+from flightlake.operators.ranking import with_rank
 from flightlake.records.states import QUARANTINED_MESSAGE, accepted, check_messages, refused
 from flightlake.schema import ARCHIVE_ROW, ARRIVAL_ORDER
+from flightlake.session import side_by_side
+from flightlake.sinks.days import StreamedTable
 from flightlake.sinks.tables import AppendTable, TotalsTable
 from flightlake.sinks.warehouse import ParquetWarehouse, Warehouse
 from flightlake.storage import cached
@@ -58,15 +62,29 @@ class ValidatingJob(StreamJob):
         with cached(checked):
             if self.strict and (bad := refused(checked).select("msg_partition", "msg_offset", "reason").first()):
                 raise RefusedMessageError(f"{bad.reason} at partition {bad.msg_partition}, offset {bad.msg_offset}")
-            self.quarantine.append(refused(checked), batch)
-            self.store(accepted(checked), batch)
+            side_by_side(
+                self.spark,
+                lambda: self.quarantine.append_any(refused(checked), batch),
+                lambda: self.store(accepted(checked), batch),
+            )
 
 
 class Consumer(ValidatingJob):
-    """Stores the first valid message of every key in the warehouse table."""
+    """Stores the first valid message of every key in the warehouse table.
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, strict: bool = False):
+    With a `batch_size`, no append takes more messages than that, however many the topic delivers at once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: Warehouse,
+        strict: bool = False,
+        batch_size: int | None = None,
+    ):
         super().__init__(spark, folder, strict)
+        self.batch_size = batch_size
         self.warehouse = warehouse
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -74,13 +92,21 @@ class Consumer(ValidatingJob):
         return super().writer(records)
 
     def store(self, flights: DataFrame, batch: str) -> None:
-        saved = self.warehouse.append_unseen(flights.withColumn("ingestion_time", F.current_timestamp()), ARRIVAL_ORDER)
-        self.counts["saved"] += saved
-        log.info("saved %d rows", saved)
+        if self.batch_size is None or (messages := flights.count()) <= self.batch_size:
+            self._save(flights)
+            return
+        with cached(with_rank(flights, "arrival", -F.unix_seconds("msg_time"), *ARRIVAL_ORDER)) as numbered:
+            for done in range(0, messages, self.batch_size):
+                self._save(numbered.where(F.col("arrival").between(done + 1, done + self.batch_size)))
 
     def read(self) -> DataFrame:
         return self.warehouse.read()
 
+    def _save(self, flights: DataFrame) -> None:
+        saved = self.warehouse.append_unseen(flights.withColumn("ingestion_time", F.current_timestamp()), ARRIVAL_ORDER)
+        self.counts["saved"] += saved
+        log.info("saved %d rows", saved)
+
 
 class StreamingProcessor(Consumer):
     """Feeds three outputs: the analytic table, five-minute totals per country and the keyed copy.
@@ -91,14 +117,17 @@ class StreamingProcessor(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
         super().__init__(spark, folder, warehouse or ParquetWarehouse(spark, f"{folder}/keyed", ARCHIVE_ROW))
-        self.flights = AppendTable(spark, f"{folder}/flights_streaming", ARCHIVE_ROW)
+        self.flights = StreamedTable(spark, f"{folder}/flights_streaming")
         self.totals = TotalsTable(spark, f"{folder}/aggregates", "window_start timestamp, origin_country string")
 
     def store(self, flights: DataFrame, batch: str) -> None:
         flights = flights.withColumn("fetch_time", F.col("msg_time"))
-        self.flights.append(flights, batch)
-        self.totals.upsert(_by_window(flights).agg(*partial_totals()), batch)
-        super().store(flights, batch)
+        side_by_side(
+            self.spark,
+            partial(super().store, flights, batch),
+            lambda: self.flights.append(flights, batch),
+            lambda: self.totals.upsert(_by_window(flights).agg(*partial_totals()), batch),
+        )
 
     def read(self) -> DataFrame:
         return self.flights.read()

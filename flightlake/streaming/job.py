@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from flightlake.functions.clock import LATENESS
+from flightlake.functions.clock import LATENESS, plus_seconds
 from flightlake.session import PRUNABLE_TIMESTAMPS, SHUFFLE_PARTITIONS, session_settings
 from flightlake.sinks.tables import UpsertTable
 from flightlake.sources.replay import Replay
@@ -55,6 +55,7 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
         self.counts: Counter[str] = Counter()
         self._stopping = threading.Event()
+        self._in_time_order = False
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -87,15 +88,26 @@ class StreamJob(ABC):
         The job stops after each stretch and resumes from its checkpoint for the next. So it never
         sees half a stretch, even on a store that moves folders file by file.
         """
+        self._in_time_order = True
         writer = self.writer(*replay.streams).trigger(availableNow=True)
+        self._in_time_order = False
         # Streams don't merge small partitions by themselves, and each partition has its own state store.
         partitions = min(replay.useful_tasks, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
         for _ in itertools.islice(replay.deliveries(), stop_after):
             self._follow(self._start(writer, {SHUFFLE_PARTITIONS: str(partitions)}))
         return self
 
-    def watermarked(self, stream: DataFrame, time: str = "msg_time") -> DataFrame:
-        return stream.withWatermark(time, f"{self.lateness} seconds")
+    def watermarked(self, stream: DataFrame, time: str = "msg_time", extra_millis: int = 0) -> DataFrame:
+        """Let the newest `time` of the stream be the job's clock.
+
+        One record from the future would make all others late. So those further ahead of the wall clock than the
+        lateness allowance are left out, and counted as `ahead`. A replay brings them last, when they do no harm.
+        """
+        if not self._in_time_order:
+            ahead = F.col(time) > plus_seconds(F.current_timestamp(), max(self.lateness, LATENESS))
+            marked = stream.withColumn("ahead", ahead).observe("clock", F.count_if("ahead").alias("ahead"))
+            stream = marked.where(~F.col("ahead")).drop("ahead")
+        return stream.withWatermark(time, f"{self.lateness * 1000 + extra_millis} milliseconds")
 
     def _start(self, writer: DataStreamWriter, extra_settings: Mapping[str, str] | None = None) -> StreamingQuery:
         settings = {**PRUNABLE_TIMESTAMPS, IDLE_BATCHES: "false", **self.settings, **(extra_settings or {})}
@@ -124,7 +136,7 @@ class StreamJob(ABC):
             counts["late_groups"] = dropped
         for metrics in progress.observedMetrics.values():
             counts.update(metrics.asDict())
-        log.info("%s batch %d: %s", type(self).__name__, progress.batchId, dict(counts))
+        log.info("%s batch %d: %s", type(self).__name__, progress.batchId, dict(+counts))
         self.counts.update(counts)
 
 

@@ -10,9 +10,10 @@ from flightlake.analytics.topics import as_text
 from flightlake.functions.clock import HOUR, period_start
 from flightlake.functions.geo import WIDE_BOX, Box
 from flightlake.jobs.snapshots import collect
-from flightlake.records.markers import REFRESH_SECONDS, map_messages, markers
+from flightlake.records.markers import REFRESH_SECONDS, feature_fields, map_messages, markers
 from flightlake.records.states import as_messages
 from flightlake.schema import TOPIC_RECORD
+from flightlake.sinks.geojson import RefreshFiles
 from flightlake.sources.tables import no_rows
 from flightlake.sources.topics import Topic
 from flightlake.streaming.ingest import ValidatingJob
@@ -93,6 +94,23 @@ class LiveMap(AppendJob):
         return super().read().where(in_hour & in_refresh).drop("refresh_hour")
 
 
+class MapFiles(StreamJob):
+    """Keeps one GeoJSON file per refresh of the live map, and reports the flights found in each batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, keep_zero: bool = False):
+        super().__init__(spark, folder)
+        self.keep_zero = keep_zero
+        self.files = RefreshFiles(spark, folder)
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        found = markers(records, self.keep_zero).observe("markers", F.count("*").alias("flights_found"))
+        features = found.select("refresh_start", F.to_json(F.struct(*feature_fields())).alias("feature"))
+        return each_batch(features, lambda rows, _: self.files.add(rows))
+
+    def read(self) -> DataFrame:
+        return self.files.read()
+
+
 class TopicConsole(StreamJob):
     """Prints each batch's records as text, with their metadata. It stores nothing but its position."""
 

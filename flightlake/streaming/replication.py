@@ -1,4 +1,7 @@
-"""Following a change topic: a live replica, and totals over it."""
+"""Following change topics: live replicas, and totals over one."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from flightlake.functions.aggregates import PARTIAL_TOTALS, mean_of_totals, merg
 from flightlake.functions.numbers import finite
 from flightlake.operators.picks import last_per_key
 from flightlake.operators.pruning import TimeCover, period_start_second, time_cover
-from flightlake.records.changes import PROCESSED_FLIGHTS, CapturedTable, check_events
+from flightlake.records.changes import CAPTURED_TABLES, PROCESSED_FLIGHTS, CapturedTable, check_events
 from flightlake.records.states import accepted
 from flightlake.sinks.replica import Replica
 from flightlake.sinks.tables import UpsertTable
@@ -37,6 +40,34 @@ class ReplicaSync(StreamJob):
             self.store(events, batch)
 
 
+class WarehouseSync(StreamJob):
+    """Keeps the replicas of several captured `tables` current, from one stream of changes for each.
+
+    Every replica recognizes a batch that it already has, so a stop between two of them does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str] = tuple(CAPTURED_TABLES)):
+        super().__init__(spark, folder)
+        self.replicas = {name: Replica(spark, f"{folder}/{name}", CAPTURED_TABLES[name]) for name in tables}
+
+    def writer(self, *topics: DataFrame) -> DataStreamWriter:
+        return each_batch(_by_table(dict(zip(self.replicas, topics, strict=True))), self.store)
+
+    def store(self, records: DataFrame, batch: str) -> None:
+        with cached(records):
+            for name, replica in self.replicas.items():
+                with cached(check_events(records.where(F.col("source_table") == name), replica.table)) as events:
+                    replica.apply(events, batch)
+
+    def read(self) -> DataFrame:
+        """The live rows of all replicas, each with its `source_table`."""
+        return _by_table({name: replica.read() for name, replica in self.replicas.items()})
+
+    def quarantined(self) -> DataFrame:
+        """The unreadable events of all topics."""
+        return _by_table({name: replica.quarantine.read() for name, replica in self.replicas.items()})
+
+
 class CountryTotals(ReplicaSync):
     """Statistics per country over the live rows of the processed flights table.
 
@@ -47,9 +78,9 @@ class CountryTotals(ReplicaSync):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, PROCESSED_FLIGHTS.only("origin_country", "velocity"))
-        partial = f"period_start bigint, origin_country string, {PARTIAL_TOTALS}"
+        parts = f"period_start bigint, origin_country string, {PARTIAL_TOTALS}"
         total = "origin_country string, total_flights bigint, avg_velocity double, max_velocity double"
-        self.partials = UpsertTable(spark, f"{folder}/partials", partial, ("period_start", "origin_country"))
+        self.partials = UpsertTable(spark, f"{folder}/partials", parts, ("period_start", "origin_country"))
         self.totals = UpsertTable(spark, f"{folder}/totals", total, ("origin_country",))
 
     def store(self, events: DataFrame, batch: str) -> None:
@@ -71,3 +102,8 @@ class CountryTotals(ReplicaSync):
         )
         zeroed = self.partials.read().where(touched.holds("period_start")).select(*key, F.lit(0).alias("total_flights"))
         return last_per_key(live.unionByName(zeroed, allowMissingColumns=True), key, ["total_flights"])
+
+
+def _by_table(parts: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -67,6 +67,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "flight_changes": _topic(chance, [_change(chance, busy, "velocity") for _ in range(700)]),
         "statistics_changes": _topic(chance, [_change(chance, _statistics(), "avg_velocity") for _ in range(500)]),
         "watch_boxes": _boxes(),
+        "processed_snapshot": _snapshot(chance, [state for state in keyed.values() if state not in busy[:3]]),
     }
 
 
@@ -185,6 +186,15 @@ def _map_record(state: dict) -> dict:
     return {name: state[field] for name, field in names.items()}
 
 
+def _snapshot(chance: random.Random, states: list[dict]) -> list[dict]:
+    """A copy from the middle of the change log."""
+    return [
+        {**state, "on_ground": bool(state["on_ground"]), "velocity": chance.choice([None, NAN, 100.0])}
+        | {"snapshot_lsn": 2**53 + 2**30 + chance.choice([0, 5])}
+        for state in states
+    ]
+
+
 def _statistics() -> list[dict]:
     return [
         {"stat_id": key, "origin_country": country, "total_flights": 3, "avg_velocity": 1.5, "max_velocity": NAN}

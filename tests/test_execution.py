@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.analytics import airspace
 from flightlake.operators.picks import first_per_key
 from flightlake.operators.pruning import TimeCover
+from flightlake.operators.spatial import neighbour_candidates
 from flightlake.operators.timeline import Timeline
 from flightlake.plans import changes, flights, ingestion, reports
 from flightlake.session import session_settings
@@ -64,7 +65,8 @@ def test_a_filter_on_decoded_fields_parses_nothing_again(spark, tiny_dir):
 
 def test_both_sides_of_the_proximity_join_share_a_shuffle(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert operators(airspace.close_approaches(read_table(spark, tiny_dir, "state_vectors")), "Generate") == 4
+        pairs = airspace.close_approaches(read_table(spark, tiny_dir, "state_vectors"))
+        assert (operators(pairs, "Scan parquet"), operators(pairs, "ReusedExchange")) == (1, 1)
 
 
 def test_an_address_that_crowds_one_spot_is_not_compared_with_itself(spark):
@@ -80,6 +82,15 @@ def test_an_address_that_crowds_one_spot_is_not_compared_with_itself(spark):
     assert_same_rows(pairs, [("a", "many"), ("a", "z"), ("many", "z")])
 
 
+def test_no_pairs_are_formed_within_two_addresses_that_have_a_tenth_of_the_rows_each(spark):
+    made_up = spark.range(300_000).selectExpr(
+        "IF(id % 10 < 2, id % 10, id) AS owner", "IF(id % 10 < 2, id % 10 * 10 + id / 1e9, id * 10) AS x"
+    )
+    with_visitor = made_up.union(spark.sql("SELECT -1L, 10.5D"))
+    pairs = neighbour_candidates(with_visitor, "owner", [], [F.col("x")]).selectExpr("a.owner AS a", "b.owner AS b")
+    assert_same_rows(pairs.groupBy("a", "b").count(), [(-1, 1, 30_000)])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     made_up = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "id AS time")
     with session_settings(spark, UNMERGED_PARTITIONS):

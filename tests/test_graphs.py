@@ -2,14 +2,17 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from flightlake.operators import graphs
 from flightlake.operators.graphs import connected_components, page_rank, shortest_paths
 from flightlake.plans import flights, sql
-from tests.compare import assert_same_rows, rows, run_sql
+from flightlake.storage import checkpointed
+from tests.compare import assert_same_rows, physical_plan, rows, run_sql
 
 
 def plain_components(nodes, edges):
@@ -64,14 +67,14 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_t
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_page_rank_over_several_blocks(spark):
+def test_page_rank_over_several_tasks(spark):
     edges = random_edges(20, 30)
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
     scores = dict(rows(page_rank(graph, damping=0.5, tolerance=1e-7, edges_per_task=20)))
     assert scores == pytest.approx(plain_page_rank(edges, damping=0.5), rel=1e-6)
 
 
-def test_shortest_paths_over_several_blocks(spark):
+def test_shortest_paths_over_several_tasks(spark):
     edges = random_edges(30, 60)
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
     wanted = plain_distances(edges, edges[0][0])
@@ -79,6 +82,19 @@ def test_shortest_paths_over_several_blocks(spark):
     assert dict(rows(shortest_paths(graph, edges[0][0], edges_per_task=25))) == wanted
 
 
+def test_even_a_tiny_graph_has_several_tasks_and_its_edges_are_partitioned_once(spark, monkeypatch):
+    shuffles = []
+
+    def noting_shuffles(result):
+        shuffles.append(re.findall(r"Arguments: hashpartitioning\((\w+)#\w+, (\d+)\)", physical_plan(result)))
+        return checkpointed(result)
+
+    monkeypatch.setattr(graphs, "checkpointed", noting_shuffles)
+    chain = spark.range(10).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    assert dict(rows(shortest_paths(chain, 0))) == {node: node for node in range(11)}
+    assert shuffles[1:] == [[("target", "2")] * 8] * 2
+
+
 def test_hub_ranks(spark, data_dir):
     legs = [(origin, destination, 1) for _, origin, destination, _ in rows(run_sql(flights.LEGS_SQL, data_dir))]
     departures, arrivals = Counter(leg[0] for leg in legs), Counter(leg[1] for leg in legs)

@@ -6,6 +6,7 @@ All responses, lines and messages here are made up, the corrupted ones on purpos
 import csv
 import json
 import logging
+import os
 from datetime import date
 from pathlib import Path
 
@@ -18,11 +19,12 @@ from flightlake.jobs.batch import BatchProcessor
 from flightlake.jobs.redrive import redrive
 from flightlake.jobs.scheduled import DailyStatistics, ScheduledSync
 from flightlake.records.changes import FLIGHT_STATISTICS
-from flightlake.schema import API_RESPONSE, ARCHIVE_ROW, STATE_FIELDS, WAREHOUSE_ROW
+from flightlake.schema import API_RESPONSE, ARCHIVE_ROW, RECORD_ID, STATE_FIELDS, WAREHOUSE_ROW
 from flightlake.sinks.csv import read_snapshots
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.tables import read_archive, read_table
 from flightlake.sources.topics import FolderTopic
+from flightlake.streaming.responses import ResponseArchiver
 from tests.compare import assert_same_rows, rows
 from tests.messages import at, change, state
 
@@ -44,6 +46,41 @@ def test_collector_publishes_keyless_messages_with_nulls_written_out(spark, fold
     assert key is None and json.loads(value) == dict.fromkeys(STATE_FIELDS) | state(callsign="AB1  ")
 
 
+def test_collector_uses_few_partitions_however_large_a_snapshot_is(spark, folder):
+    topic = FolderTopic(spark, folder, **snapshots.TRACE)
+    snapshots.collect(responses(spark, *[body(1, *[state()] * 40)] * 10), topic, "first")
+    published = topic.read().orderBy("msg_offset").select(*RECORD_ID, *snapshots.TRACE).collect()
+    assert len({row.msg_partition for row in published}) == snapshots.TOPIC_PARTITIONS
+    assert len({row.msg_offset for row in published}) == 400
+    assert [row[2:] for row in published] == [(snapshot, index) for snapshot in range(10) for index in range(40)]
+
+
+def test_response_files_are_loaded_once_each_and_feed_the_other_jobs(spark, tmp_path, folder):
+    pretty = json.dumps(json.loads(body(100, state("a"), state("a"))), indent=1)
+    (tmp_path / "17.json").write_text(pretty)
+    (tmp_path / "18.json").write_text('{"time": 1')
+    first = ResponseArchiver(spark, folder).load(f"{tmp_path}/*.json")
+    assert (first.counts["states"], first.counts["unusable"]) == (2, 1)
+
+    (tmp_path / "3.json").write_text(body(200))
+    os.utime(tmp_path / "3.json", (10**9, 10**9))
+    second = ResponseArchiver(spark, folder).load(f"{tmp_path}/*.json").load(f"{tmp_path}/*.json")
+    wanted = [(17, pretty, True, 100, 2), (18, '{"time": 1', False, None, 0), (3, body(200), True, 200, 0)]
+    assert_same_rows(second.read().withColumn("fetch_time", F.unix_seconds("fetch_time")), wanted)
+    assert_same_rows(read_archive(spark, second.archive.path).select("icao24"), [("a",), ("a",)])
+    landed = spark.read.schema(API_RESPONSE).parquet(second.responses.path)
+    assert snapshots.collect(landed, FolderTopic(spark, f"{folder}/raw"), "first")["published"] == 2
+
+
+def test_a_newer_snapshot_without_states_in_the_box_replaces_the_older_output(spark, folder):
+    snapshots.export_csv(responses(spark, body(100, state("old")), body(200, state("kept"))), folder)
+    snapshots.export_csv(responses(spark, body(100, state(latitude=0.0)), body(300)), folder)
+    assert_same_rows(read_snapshots(spark, folder).select("icao24"), [("kept",)])
+    (file,) = Path(folder, "snapshot_time=100").glob("*.csv")
+    assert file.read_text() == ",".join(ARCHIVE_ROW.names) + "\n"
+    assert not Path(folder, "snapshot_time=300").exists()
+
+
 def test_export_writes_plain_csv_and_a_rerun_replaces_only_its_snapshot(spark, folder):
     landed = responses(spark, body(100, state("old")), body(200, state("kept")), "[]")
     report = snapshots.export_csv(landed.union(responses(spark, None, status=503)), folder)
@@ -75,6 +112,25 @@ def test_file_loads_neither_double_nor_erase_each_other(spark, tmp_path, folder)
     assert_same_rows(processor.bad_lines().select("reason", "line_text"), [("malformed", "{made-up junk")])
 
 
+def test_overlapping_patterns_and_a_line_that_moves_to_another_day_double_nothing(spark, tmp_path, folder):
+    def land(name, day):
+        (tmp_path / f"{name} 1.json").write_text(json.dumps(state(name, fetch_time=f"2024-02-0{day}T00:00:00Z")))
+
+    def assert_stored(*wanted):
+        for table in (processor.flights_batch(), spark.read.parquet(f"{folder}/processed")):
+            assert_same_rows(table.select("icao24", F.day("day")), list(wanted))
+
+    processor = BatchProcessor(spark, folder)
+    land("a", 1)
+    land("b", 2)
+    for pattern in ("a*.json", "*.json"):
+        processor.load_files(f"{tmp_path}/{pattern}")
+    assert_stored(("a", 1), ("b", 2))
+    land("a", 3)
+    processor.load_files(f"{tmp_path}/a*.json")
+    assert_stored(("a", 3), ("b", 2))
+
+
 def test_a_mended_file_no_longer_has_bad_lines(spark, tmp_path, folder):
     processor, file = BatchProcessor(spark, folder), tmp_path / "landed.json"
     for fetch_time, bad_lines in [("yesterday", 1), ("2024-02-01T00:00:00Z", 0)]:
@@ -155,6 +211,34 @@ def test_daily_statistics_correct_earlier_days_and_ignore_repeated_runs(spark, f
     assert_same_rows(statistics.read(), wanted)
 
 
+def test_daily_statistics_count_a_backfill_between_two_runs(spark, folder):
+    warehouse, statistics = ParquetWarehouse(spark, f"{folder}/table"), DailyStatistics(spark, folder)
+    warehouse.append(spark.createDataFrame([state("stored", velocity=1.0, ingestion_time=at(0))], WAREHOUSE_ROW))
+    statistics.run_on(warehouse, at(60))
+    gaps = [state("past", 80_000, velocity=2.0, fetch_time=at(5)), state("ahead", velocity=6.0, fetch_time=at(90))]
+    archive.backfill(spark.createDataFrame(gaps, ARCHIVE_ROW), warehouse, f"{folder}/refused", "gaps", statistics)
+    statistics.run_on(warehouse, at(120))
+    assert_same_rows(statistics.read().select("total_flights", "avg_velocity"), [(3, 3.0)])
+
+
+@pytest.mark.parametrize("retries", [(60, 120), (120,)])
+def test_scheduled_sync_loses_nothing_that_arrives_between_a_crash_and_the_retry(spark, feed, folder, retries):
+    def apply_and_die(*arguments):
+        apply(*arguments)
+        raise OSError("made-up crash")
+
+    dying = ScheduledSync(spark, folder, FLIGHT_STATISTICS)
+    apply, dying.replica.apply = dying.replica.apply, apply_and_die
+    with pytest.raises(OSError, match="made-up crash"):
+        dying.run(feed.add((10, change("c", 1, {"stat_id": 1})), (11, b"{cut off")).read(), at(60))
+    feed.add((20, change("c", 2, {"stat_id": 2})))
+    sync = ScheduledSync(spark, folder, FLIGHT_STATISTICS)
+    for until in retries:
+        sync.run(feed.read(), at(until))
+    assert_same_rows(sync.read().select("stat_id"), [(1,), (2,)])
+    assert sync.replica.quarantine.read().count() == 1
+
+
 def test_scheduled_sync_reads_each_event_once_even_if_its_clock_lagged(spark, feed, folder):
     sync = ScheduledSync(spark, folder, FLIGHT_STATISTICS)
     feed.add((10, change("c", 1, {"stat_id": 1})), (70, change("c", 2, {"stat_id": 2})), (20, b"{cut off"))

@@ -186,7 +186,17 @@ def test_all_flights_are_ranked_by_score(spark, data_dir):
                     WHERE time_position IS NOT NULL AND on_ground IS NOT TRUE AND {sql.ON_GLOBE}"""
     assert result.fixes.sum() == run_sql(statement, data_dir)[0][0].as_py()
     assert list(result.unusual_rank) == list(range(1, len(result) + 1))
-    assert np.isfinite(result.score).all() and result.score.is_monotonic_decreasing
+    assert np.isfinite(result.score).all() and result.shared_address.is_monotonic_increasing
+    assert result.groupby("shared_address").score.is_monotonic_decreasing.all()
+
+
+def test_an_address_that_several_aircraft_share_does_not_lead_the_alerts(spark, tmp_path):
+    states = [row for n in range(40) for row in flight(f"n{n}", (48, 2), (50, 12), wobble=n / 600)]
+    states += flight("racing", (48, 2), (50, 12), speed=390)
+    states += flight("shared", (48, 2), (50, 12), speed=20)[::2] + flight("shared", (60, 9), (55, 0), turn=77)[1::2]
+    result = learning.learn_unusual_flights(spark, write_tables(tmp_path, {"state_vectors": states}))
+    ends = result.where("unusual_rank = 1 OR shared_address").select("icao24", "unusual_rank")
+    assert_same_rows(ends, [("racing", 1), ("shared", 42)])
 
 
 def test_corridors_keep_routes_and_directions_apart(spark, tmp_path):
@@ -201,6 +211,22 @@ def test_corridors_keep_routes_and_directions_apart(spark, tmp_path):
     assert all(abs(float(corner.split()[0])) > 175 for corner in path.split(", "))
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_every_route_gets_its_corridor_however_many_routes_and_flights_there_are(spark, tmp_path, copies):
+    routes = [((lat, lon), (lat + 1, lon + 5)) for lat in range(0, 40, 2) for lon in range(0, 45, 3)]
+    states = [row for ends in routes for n in range(copies) for row in flight(f"{ends}-{n}", *ends, wobble=n / 20)]
+    result = learning.learn_route_corridors(spark, write_tables(tmp_path, {"state_vectors": states}))
+    flights = frame(result.withColumn("route", F.substring_index("icao24", "-", 1)))
+    assert flights.corridor_id.nunique() == len(flights.groupby(["corridor_id", "route"])) == len(routes) == 300
+
+
+def test_corridors_of_the_sample_are_narrow_and_shared(spark, sample_dir):
+    flights = frame(learning.learn_route_corridors(spark, sample_dir))
+    accompanied = flights[flights.corridor_flights > 1]
+    assert len(accompanied) > len(flights) / 10
+    assert accompanied.offset_km.median() < 30 and accompanied.offset_km.max() < 90
+
+
 def test_every_flight_gets_a_corridor(spark, awkward_dir):
     result = frame(learning.learn_route_corridors(spark, awkward_dir))
     assert len(result) and not result.duplicated(["icao24", "start_time"]).any()

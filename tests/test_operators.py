@@ -121,18 +121,20 @@ def test_time_cover_of_many_stretches_leaves_out_the_widest_gaps(spark):
     assert cover.overlaps(2000, 3000) and not cover.overlaps(198**2 * 1000 + 500, 199**2 * 1000 - 500)
 
 
-def test_time_cover_of_very_many_periods_still_covers_all(spark):
-    scattered = spark.range(MAX_PERIODS + 10).select((F.col("id") * 100_000).alias("second"))
+def test_time_cover_of_very_many_periods_covers_all_and_still_has_its_gaps(spark):
+    scattered = spark.range(MAX_PERIODS + 10).selectExpr("IF(id = 0, 1000000000000, id * 1000) AS second")
     cover = time_cover(scattered, "second")
-    assert len(cover.ranges) == 1 and scattered.where(cover.holds("second")).count() == cover.rows == MAX_PERIODS + 10
+    assert scattered.where(cover.holds("second")).count() == cover.rows == MAX_PERIODS + 10
+    assert len(cover.ranges) == 2 and not cover.overlaps(10**7, 10**11)
 
 
 def test_every_near_pair_is_a_candidate_exactly_once(spark):
     chance = random.Random(6)
     points = [(n, n % 2, chance.randint(-40, 40) / 4, chance.randint(-40, 40) / 4) for n in range(400)]
     frame = spark.createDataFrame(points, "n long, poll long, x double, y double")
-    found = rows(neighbour_candidates(frame, ["poll"], [F.col("x"), F.col("y")]).selectExpr("a.n AS a", "b.n AS b"))
-    same_poll = ((a, b) for a in points for b in points if a[1] == b[1])
+    axes = [F.col("x"), F.col("y")]
+    found = rows(neighbour_candidates(frame, "n", ["poll"], axes).selectExpr("a.n AS a", "b.n AS b"))
+    same_poll = ((a, b) for a in points for b in points if a[1] == b[1] and a[0] < b[0])
     near = {(a[0], b[0]) for a, b in same_poll if max(abs(a[2] - b[2]), abs(a[3] - b[3])) <= 1}
     assert len(found) == len(set(found)) < 5 * len(near) and near <= set(found)
 

@@ -4,12 +4,14 @@ All messages here are made up, the corrupted ones on purpose.
 """
 
 import json
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightlake.records.markers import as_geojson
-from flightlake.schema import WATCH_BOX
+from flightlake.schema import SNAPSHOT_ROW, WATCH_BOX
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.topics import FolderTopic
 from flightlake.streaming.alerts import EmergencyAlerts, ResendFilter
@@ -17,8 +19,9 @@ from flightlake.streaming.contact import ContactSessions, SignalLoss
 from flightlake.streaming.dashboards import BoxOccupancy, EventTimeWindows, LatestState, SlidingHour, WindowStats
 from flightlake.streaming.delay import ProcessingDelay
 from flightlake.streaming.ingest import Consumer, StreamingProcessor
-from flightlake.streaming.publish import LiveMap, ProcessedPublisher
-from flightlake.streaming.replication import CountryTotals, ReplicaSync
+from flightlake.streaming.publish import LiveMap, MapFiles, ProcessedPublisher
+from flightlake.streaming.replication import CountryTotals, ReplicaSync, WarehouseSync
+from tests.awkward import MIDNIGHT
 from tests.compare import assert_same_rows, rows
 from tests.messages import Feed, at, change, state
 
@@ -225,3 +228,66 @@ def test_a_strict_consumer_stops_at_a_refused_message_and_loses_nothing(spark, f
         Consumer(spark, folder, warehouse, strict=True).drain(feed.stream())
     assert warehouse.read().isEmpty()
     assert Consumer(spark, folder, warehouse).drain(feed.stream()).counts["saved"] == 1
+
+
+def test_a_large_file_is_appended_a_hundred_messages_at_a_time(spark, feed, folder):
+    feed.add(*((249 - number, state(second=number % 240, velocity=number)) for number in range(250)))
+    job = Consumer(spark, folder, ParquetWarehouse(spark, f"{folder}/flights_raw"), batch_size=100)
+    appends = job.drain(feed.stream(batch_size=100)).read().groupBy("ingestion_time").agg({"velocity": "collect_list"})
+    saved = [sorted(speeds) for _, speeds in appends.orderBy("ingestion_time").collect()]
+    assert saved == [list(range(150, 250)), list(range(50, 150)), list(range(10, 50))]
+
+
+def test_an_emergency_whose_first_record_was_overtaken_alerts_once(spark, feed, folder):
+    job = EmergencyAlerts(spark, folder)
+    for second in (605, 595):
+        job.drain(feed.add((second, state(squawk="7700"))).stream())
+    assert_same_rows(job.read().select("alert_time"), [(at(605),)])
+
+
+def test_a_record_from_the_future_makes_no_other_late(spark, feed, folder):
+    job, next_month = WindowStats(spark, folder), time.time() + 30 * 86400 - MIDNIGHT
+    for seconds in ([0, next_month], [1, 2], [3, 4]):
+        job.drain(feed.add(*((second, state()) for second in seconds)).stream())
+    assert_same_rows(job.read().select("window_start", "flight_count"), [(at(0), 5)])
+    assert job.counts["ahead"] == 1
+
+
+def test_a_late_marker_joins_its_map_file_and_a_crash_doubles_none(spark, feed, folder):
+    def longitudes(name):
+        collection = json.loads(Path(folder, name).read_text(encoding="utf-8"), parse_constant=pytest.fail)
+        assert collection["type"] == "FeatureCollection"
+        return sorted(feature["geometry"]["coordinates"][0] for feature in collection["features"])
+
+    def send(longitude_by_second):
+        return feed.add(*((second, {"lat": 50, "lon": lon}) for second, lon in longitude_by_second.items())).stream()
+
+    job = MapFiles(spark, folder).drain(send({0: 1, 9: 1, 10: 2, 20: 0}))
+    assert job.counts["flights_found"] == 3
+    crash_once_after(job, job.files, "add", send({5: 3}))
+    job.drain(feed.stream())
+    files = {file.name: longitudes(file) for file in Path(folder, "refreshes").iterdir()}
+    assert files == {f"{MIDNIGHT}.geojson": [1, 1, 3], f"{MIDNIGHT + 10}.geojson": [2]}
+    assert longitudes("latest.geojson") == [2]
+
+
+def test_a_seed_hides_older_changes_and_a_restart_does_not_put_it_back(spark, feed, folder):
+    snapshot = spark.createDataFrame([state(name, snapshot_lsn=10) for name in ("kept", "gone")], SNAPSHOT_ROW)
+    job = ReplicaSync(spark, folder)
+    assert job.replica.seed(snapshot)
+    events = [("d", 10, "kept"), ("c", 9, "stale"), ("d", 11, "gone"), ("c", 12, "new")]
+    job.drain(feed.add(*((0, change(op, lsn, state(name))) for op, lsn, name in events)).stream())
+    restarted = ReplicaSync(spark, folder)
+    assert not restarted.replica.seed(snapshot)
+    assert_same_rows(restarted.read().select("icao24", "lsn"), [("kept", 10), ("new", 12)])
+
+
+def test_both_replicas_survive_a_stop_between_them(spark, feed, folder, tmp_path):
+    flights = Feed(spark, tmp_path / "flights").add((0, change("c", 1, state())), (0, b"{cut off"))
+    streams = feed.add((0, change("c", 1, {"stat_id": 7})), (0, None)).stream(), flights.stream()
+    job = WarehouseSync(spark, folder)
+    crash_once_after(job, job.replicas["flight_statistics"], "apply", *streams)
+    wanted = [("flight_statistics", 7, None), ("processed_flights", None, "abc123")]
+    assert_same_rows(job.read().select("source_table", "stat_id", "icao24"), wanted[:1])
+    assert_same_rows(job.drain(*streams).read().select("source_table", "stat_id", "icao24"), wanted)
+    assert_same_rows(job.quarantined().select("topic", "reason"), [("flights", "malformed")])

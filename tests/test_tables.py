@@ -9,7 +9,7 @@ import pytest
 from flightlake.session import session_settings
 from flightlake.sinks import tables
 from flightlake.sinks.tables import AppendTable, TotalsTable, UpsertTable
-from flightlake.storage import new_workspace, shared_folder
+from flightlake.storage import Folder, Note, new_workspace, shared_folder
 from tests.compare import assert_same_rows
 
 COLUMNS = "key string, value int"
@@ -61,6 +61,46 @@ def test_folding_keeps_the_content_and_few_folders_to_read(spark, folder, monkey
     assert len(in_use) == 3 and len(stale) == 8 and not in_use & stale
 
 
+def test_a_write_makes_as_many_file_system_calls_in_an_old_table_as_in_a_young_one(spark, folder, monkeypatch):
+    table, calls = UpsertTable(spark, folder, COLUMNS, ["key"]), []
+
+    def calls_of_write(batch):
+        calls.clear()
+        table.upsert(pairs(spark, ("a", 1)), batch)
+        return list(calls)
+
+    for name in ("exists", "children", "read_bytes", "write_bytes", "remove"):
+        method = getattr(Folder, name)
+        monkeypatch.setattr(Folder, name, lambda *values, method=method: calls.append(method) or method(*values))
+    *_, young = map(calls_of_write, "abc")
+    for number in range(10_000):
+        Path(folder, f"v0000000000-0000000000-stale{number}").mkdir()
+    assert calls_of_write("d") == young
+    assert "children" not in {method.__name__ for method in young}
+
+
+def test_a_job_expires_only_its_own_superseded_versions_and_only_after_a_while(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_WRITES", 1)
+    UpsertTable(spark, folder, COLUMNS, ["key"]).replace(pairs(spark, ("a", 0)), "earlier")
+    table = UpsertTable(spark, folder, COLUMNS, ["key"])
+    for number, batch in enumerate(["expired", "graced", "live"]):
+        table.replace(pairs(spark, ("a", number)), batch)
+    assert sorted(path.name.rpartition("-")[2] for path in Path(folder).glob("v*")) == ["earlier", "graced", "live"]
+    assert_same_rows(table.read(), [("a", 2)])
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 9])
+def test_a_note_survives_a_write_that_was_cut_short(spark, folder, kept_bytes):
+    note = Note(spark, folder, "note")
+    assert note.read() == {}
+    for number in range(3):
+        note.write({"number": number})
+    assert note.read() == {"number": 2}
+    file = Path(folder, "_note-0.json")
+    file.write_bytes(file.read_bytes()[:kept_bytes])
+    assert note.read() == {"number": 1}
+
+
 def test_totals_add_up_across_folds(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     table = TotalsTable(spark, folder, "key string")
