@@ -72,6 +72,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# This leaves out `score`, which needs the whole backoff model. DuckDB has to be given a function `crc32`.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') || ['']) AS token
+    FROM (SELECT *, crc32(CAST(doc_id AS VARCHAR)) % 10 = 0 AS held_out,
+                 translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+          FROM documents)),
+counts AS (SELECT token, count(*) AS times FROM tokens WHERE NOT held_out GROUP BY 1),
+totals AS (SELECT CAST(sum(times) AS BIGINT) AS train_tokens, count(*) AS vocabulary FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(times) AS n_known, train_tokens,
+       sum(log10((coalesce(times, 0) + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that chains of a 90% overlap in three-word shingles connect."""
     return JaccardJoin(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=90)).components()
