@@ -19,8 +19,7 @@ from flightlake.llm.batches import lower_case_words, offsets_of, run_starts, scr
 
 SKETCH = "size long, bits array<long>, bands array<struct<band: int, spare: int, keys: array<long>>>"
 
-_SKETCH_WORDS = 32
-_SKETCH_BITS = 64 * _SKETCH_WORDS
+_SKETCH_BITS = 2048
 
 # With this many more cells than needed, even small sets hardly ever have to offer an empty cell as a key.
 _EXTRA_CELLS = 8
@@ -48,7 +47,9 @@ class Similarity:
 
     def may_link(self, left: Column, right: Column) -> Column:
         """False if the `size` and `bits` of two sets prove that they aren't linked."""
-        hamming = sum(F.bit_count(left.bits[word].bitwiseXOR(right.bits[word])) for word in range(_SKETCH_WORDS))
+        # Spelled out word by word, this would make a join's generated code too long for the JVM to compile.
+        differing = F.zip_with(left.bits, right.bits, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        hamming = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
         sizes_fit = 100 * F.least(left["size"], right["size"]) >= self.percent * F.greatest(left["size"], right["size"])
         return sizes_fit & (hamming * (100 + self.percent) <= (left["size"] + right["size"]) * (100 - self.percent))
 
