@@ -24,6 +24,10 @@ TILE = 256
 # With fewer comparisons than this left per member of a bucket, they are cheaper than another pass with pivots.
 FEW_COMPARISONS = 256
 
+# A key is crowded if its share of a sample of the texts is so large that few keys can have one like it.
+TEXTS_PER_SAMPLED = 64
+MAX_CROWDED = 100_000
+
 _SKETCHED = f"doc_id long, digest binary, {SKETCH}"
 _OVERLAP = "a long, b long, shared long, combined long"
 
@@ -175,13 +179,23 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     Each node withholds its commonest keys, as many as it can spare. Those are the cells that hold nothing
     but boilerplate, or nothing at all, whose buckets would be large and useless.
     """
-    keys = nodes.select("node", F.inline("bands")).select("node", "band", "spare", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").count().where("count > 1"), "shared-keys")
+    sample = _keys(nodes.where(F.pmod(F.xxhash64("node"), F.lit(TEXTS_PER_SAMPLED)) == 0))
+    sampled = sample.groupBy("key").agg(F.count("*").alias("sampled"))
+    crowded = F.broadcast(sampled.where(F.col("sampled") > max(1, sample.count() / MAX_CROWDED)))
+
+    # A crowded key is known to be shared, so its rows needn't meet. Any count will do if all nodes see the same.
+    met = F.count("*").over(Window.partitionBy("key", F.when(F.col("sampled").isNotNull(), F.col("node"))))
+    count = F.coalesce(F.col("sampled") * TEXTS_PER_SAMPLED, met)
+    shared = _keys(nodes).join(crowded, "key", "left").withColumn("count", count).where("count > 1")
     commonness = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("count"), "key"))
-    ranked = keys.join(broadcast_if_small(shared), "key").withColumn("commonness", commonness)
+    ranked = shared.withColumn("commonness", commonness)
     return stored(ranked.where("commonness > spare").select("key", "node"), "members")
 
 
+def _keys(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.inline("bands")).select("node", "band", "spare", F.explode("keys").alias("key"))
+
+
 def _contested(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components.
 

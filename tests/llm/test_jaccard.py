@@ -74,6 +74,7 @@ def test_linked_sets_share_more_keys_than_they_can_spare(shingle_words, percent)
 def test_components(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE", 3)
     monkeypatch.setattr(jaccard, "FEW_COMPARISONS", 0)
+    monkeypatch.setattr(jaccard, "TEXTS_PER_SAMPLED", 3)
     similarity = Similarity(3, 90)
     assert_same_rows(JaccardJoin(table(spark, DOCUMENTS), similarity).components(), list(plain_components(similarity)))
 
