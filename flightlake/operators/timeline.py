@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Slice widths, as powers of two, for the usual ordering values: between four and five hours of
-# time, 16,384 offsets, and 256 MB of a database's log.
+# time, 16,384 offsets, and 16 MB of a database's log.
 SECONDS_BITS = 14
 MICROS_BITS = 34
 OFFSET_BITS = 14
-LOG_POSITION_BITS = 28
+LOG_POSITION_BITS = 24
 
 Continues = Callable[[Column, Column], Column]
 

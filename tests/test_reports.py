@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from flightlake.analytics import changes, maps, movements, reception
+from flightlake.analytics import changes, intake, maps, movements, reception, topics
 from flightlake.records.changes import PROCESSED_FLIGHTS
 from flightlake.schema import ARCHIVE_ROW, SNAPSHOT_ROW
 from tests.awkward import MIDNIGHT
@@ -30,7 +30,7 @@ def test_an_aircraft_that_was_heard_in_between_did_not_drop_out(spark):
 
 def test_a_conflict_across_longitude_180_is_seen_and_a_neighbour_there_is_none(spark):
     longitudes = {"shared": (-179.9, 8.0, 179.9), "crossing": (-179.99, 179.99)}
-    reports = [report(address, 0, longitude=longitude) for address, places in longitudes.items() for longitude in places]
+    reports = [report(address, 0, longitude=place) for address, places in longitudes.items() for place in places]
     ((address, polls, conflicts, _, _, km),) = rows(reception.shared_addresses(table(spark, reports)))
     assert (address, polls, conflicts) == ("shared", 1, 1)
     assert km == pytest.approx(2 * 6371 * math.cos(math.radians(50)), rel=0.01)
@@ -87,3 +87,27 @@ def test_a_replica_is_compared_with_a_snapshot_at_its_position(spark, feed):
     ]
     found = changes.reconcile_with_snapshot(records, snapshot, PROCESSED_FLIGHTS)
     assert_same_rows(found.drop("time_position"), wanted)
+
+
+def test_refusals_name_every_field_at_fault(spark, feed):
+    faulty = [state(velocity="n/a", spi=3), state(velocity=[]), state(None), state(squawk="7" * 11), b"{cut off"]
+    wanted = [
+        ("bad_type", "velocity", 2, at(0), at(1)),
+        ("bad_type", "spi", 1, at(0), at(0)),
+        ("missing_key", "icao24", 1, at(2), at(2)),
+        ("too_long", "squawk", 1, at(3), at(3)),
+        ("malformed", None, 1, at(4), at(4)),
+    ]
+    assert_same_rows(intake.refusals_by_field(feed.add(*enumerate([*faulty, state()])).read()), wanted)
+
+
+def test_a_wider_allowance_loses_fewer_records(spark, feed):
+    records = feed.add(*((second, None) for second in (500, 400, 290))).read()
+    wanted = [(60, 3, 2, 1), (120, 3, 1, 1), (300, 3, 0, 0)]
+    assert_same_rows(topics.allowance_tradeoff(records, (60, 120, 300)), wanted)
+
+
+def test_delivery_lag_counts_a_change_at_its_first_delivery(spark, feed):
+    first, second = ({"op": "c", "source": {"lsn": lsn, "ts_ms": MIDNIGHT * 1000}} for lsn in (1, 2))
+    records = feed.add((1, first), (4000, first), (61, second)).read()
+    assert_same_rows(changes.delivery_lag({"flights": records}), [("flights", at(0), 2, 1, 1, 31_000.0, 61_000)])
