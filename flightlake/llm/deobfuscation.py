@@ -14,7 +14,7 @@ _LOOKALIKES = (
 )
 
 # Soft hyphen, zero-width space, non-joiner and joiner, word joiner, and byte order mark.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
 
 # The digits from 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -102,7 +102,7 @@ def _homoglyphs() -> Transducer:
     plain |= {odd: usual for odds, usuals in _LOOKALIKES for odd, usual in zip(odds, usuals, strict=True)}
     plain |= dict.fromkeys(_INVISIBLE, "")
     # One range stands for all characters beyond U+FFFF, which the regex engine would try one by one.
-    candidates = "[" + "".join(odd for odd in plain if odd <= "￿") + "\U00010000-\U0010ffff]"
+    candidates = "[" + "".join(odd for odd in plain if odd <= "\uffff") + "\U00010000-\U0010ffff]"
     return Transducer(re.compile(candidates), lambda match: plain.get(match[0], match[0]), candidates)
 
 

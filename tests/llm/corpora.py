@@ -22,7 +22,7 @@ ODD_ROWS = [
     (9003, " \t\n\x0b\x0c\r"),
     (9004, "one"),
     (9005, "One"),
-    (9006, " two words  here\n"),
+    (9006, " two\xa0words  here\n"),
     (9007, "said twice"),
     (9007, "said twice"),
     (None, "no id at all"),

@@ -15,7 +15,7 @@ from flightlake.llm.packing import assemble_sequences, pack_documents
 from flightlake.llm.tokenizing import BatchTokenizer, default_tokenizer_path
 from tests.llm.corpora import ODD_ROWS, prose, table
 
-FRAGMENTS = [*"aZ1.'_ \n\t\r\x0b\x1c\x85  　é数🙂́", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1.'_ \n\t\r\x0b\x1c\x85\xa0\u2003\u3000é数🙂\u0301", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 DOCUMENTS = [*((number, prose(number, number)) for number in range(40)), (50, prose(1, 20_000)), *ODD_ROWS]
 

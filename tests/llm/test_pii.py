@@ -17,7 +17,7 @@ DISGUISES = [
     ("email", "ada(AT)mail{.}example.org", "ada@mail.example.org"),
     ("email", "ada dot b at example dot org", "ada.b@example.org"),
     ("email", "ada＠exаmple．org", "ada@example.org"),
-    ("email", "ada@exam​ple.org", "ada@example.org"),
+    ("email", "ada@exam\u200bple.org", "ada@example.org"),
     ("ip", "192[.]0[.]2[.]17", "192.0.2.17"),
     ("ip", "one nine two dot zero dot two dot seven", "192.0.2.7"),
     ("card", "４１１１ ١١١١ 𝟏𝟏𝟏𝟏 one one one one", "4111 1111 1111 1111"),
@@ -52,7 +52,7 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
 
 
 def test_disguises_are_found_at_their_source_characters(spark):
-    documents = [(number, f"🙂 one­ note: {text} ; end") for number, (_, text, _) in enumerate(DISGUISES)]
+    documents = [(number, f"🙂 one\xad note: {text} ; end") for number, (_, text, _) in enumerate(DISGUISES)]
     found = dict(find_personal_data(table(spark, documents)).collect())
     for (number, text), wanted in zip(documents, DISGUISES):
         assert [(span.kind, text[span.start : span.end], span.value) for span in found[number]] == [wanted]
