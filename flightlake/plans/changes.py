@@ -30,7 +30,7 @@ def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def cdc_sync_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flight changes into an empty replica, and return its rows."""
     sync = ReplicaSync(spark, new_workspace(spark, "flights-replica"), PROCESSED_FLIGHTS)
-    return sync.play(Replay(read_table(spark, data_dir, "flight_changes"))).read()
+    return sync.drain(stream_for_decoding(spark, data_dir, "flight_changes")).read()
 
 
 LIVE_FLIGHTS_SQL = f"""
@@ -114,7 +114,7 @@ WHERE finding IS NOT NULL"""
 def stream_cdc_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the processed table's country statistics current through updates and deletes."""
     totals = CountryTotals(spark, new_workspace(spark, "country-totals"))
-    return totals.play(Replay(read_table(spark, data_dir, "flight_changes"))).read()
+    return totals.drain(stream_for_decoding(spark, data_dir, "flight_changes")).read()
 
 
 LIVE_COUNTRY_TOTALS_SQL = f"""

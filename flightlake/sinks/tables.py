@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlake.functions.aggregates import PARTIAL_TOTALS, merged_totals
+from flightlake.operators.joins import broadcast_if_small
 from flightlake.operators.picks import last_per_key
 from flightlake.sinks.parquet import write_parquet
 from flightlake.sources.tables import no_rows, read_parquet
@@ -23,6 +24,9 @@ from flightlake.storage import Folder, Note
 # Every 16th write of an UpsertTable takes in the 15 before it, every 256th the 255, and so on.
 FOLD_EVERY = 16
 
+# A version with this many times the bytes of all newer ones is left out of their folding.
+BULK_FACTOR = 8
+
 # An UpsertTable recognizes this many of its latest batches. A stream only ever repeats its last one.
 KNOWN_BATCHES = 32
 
@@ -129,7 +133,15 @@ class UpsertTable:
         return next(iter(self._versions().batches), None)
 
     def read(self) -> DataFrame:
-        return self._merged([self._rows(version) for version in self._versions().current])
+        """Where the oldest version is the bulk of the table, only those of its rows that changed are merged."""
+        current = self._versions().current
+        if not self._oldest_is_bulk(current):
+            return self._merged([self._rows(version) for version in current])
+        *recent, bulk = map(self._rows, current)
+        key = F.struct(*self.key)
+        changed = broadcast_if_small(reduce(DataFrame.union, recent).select(key.alias("changed_key")))
+        touched, others = (bulk.join(changed, key == F.col("changed_key"), how) for how in ("left_semi", "left_anti"))
+        return others.union(self._merged([*recent, touched]))
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge in `rows`, which hold each key at most once."""
@@ -138,6 +150,8 @@ class UpsertTable:
             return
         number = versions.next_number
         folded = [version for version in versions.current if version.last > number - _fold_span(number)]
+        if self._oldest_is_bulk(folded):
+            folded.pop()
         merged = self._merged([rows.select(*self.schema.names), *map(self._rows, folded)])
         self._write(merged, Version(number, folded[-1].first if folded else number, batch), versions)
 
@@ -154,6 +168,13 @@ class UpsertTable:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
+    def _oldest_is_bulk(self, versions: list[Version]) -> bool:
+        """Whether it so dwarfs the others that sorting or rewriting it for their sake would be a waste."""
+        if len(versions) < 2:
+            return False
+        *recent, oldest = (Folder(self.spark, f"{self.path}/{version.folder}").size() for version in versions)
+        return oldest > BULK_FACTOR * sum(recent)
+
     def _rows(self, version: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
 

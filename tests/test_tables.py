@@ -10,7 +10,7 @@ from flightlake.session import session_settings
 from flightlake.sinks import tables
 from flightlake.sinks.tables import AppendTable, TotalsTable, UpsertTable
 from flightlake.storage import Folder, Note, new_workspace, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 COLUMNS = "key string, value int"
 
@@ -61,6 +61,18 @@ def test_folding_keeps_the_content_and_few_folders_to_read(spark, folder, monkey
     assert len(in_use) == 3 and len(stale) == 8 and not in_use & stale
 
 
+def test_a_few_changes_neither_shuffle_nor_rewrite_the_bulk_of_a_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    table = UpsertTable(spark, folder, COLUMNS, ["key"])
+    table.replace(spark.range(30_000).selectExpr("nullif(string(id), '0') AS key", "1 AS value"), "bulk")
+    table.upsert(pairs(spark, (None, 2), ("new", 2), ("7", 2)), "one")
+    table.upsert(pairs(spark, ("7", 3)), "two")
+    result = table.read()
+    assert_same_rows(result.groupBy("value").count(), [(1, 29_998), (2, 2), (3, 1)])
+    assert {Path(file).parent.name.rpartition("-")[2] for file in result.inputFiles()} == {"bulk", "two"}
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(result)
+
+
 def test_a_write_makes_as_many_file_system_calls_in_an_old_table_as_in_a_young_one(spark, folder, monkeypatch):
     table, calls = UpsertTable(spark, folder, COLUMNS, ["key"]), []
 
