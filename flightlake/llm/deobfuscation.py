@@ -124,12 +124,12 @@ def _spoken_dot() -> Transducer:
 
 
 def _spelled_digits() -> Transducer:
-    """The names of digits. Names in a row become one number."""
+    """Several names of digits in a row become one number. A name on its own is ordinary prose."""
     digits = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
     digits |= {spelling(name): digit for name, digit in digits.items() for spelling in (str.upper, str.title)}
     name = f"(?:{'|'.join(digits)})"
-    pattern = re.compile(rf"\b({name})\b(?:,? (?={name}\b))?")
-    return Transducer(pattern, lambda match: digits[match[1]], rf"\b{name}\b")
+    run, one_digit = rf"\b{name}(?:(?:,? |[.-]){name})+\b", re.compile(rf"({name})\b,? ?")
+    return Transducer(re.compile(run), lambda match: one_digit.sub(lambda word: digits[word[1]], match[0]), run)
 
 
 def _spoken_plus() -> Transducer:

@@ -66,6 +66,10 @@ def test_ordinary_prose_is_left_alone(text):
     assert spans_of(text, TRANSDUCERS) == []
 
 
+def test_an_article_beside_a_number_is_no_digit():
+    assert [span.disguised for span in spans_of("+1 (202) 555-0143 un jour", TRANSDUCERS)] == [False]
+
+
 def test_a_plain_span_stays_beside_the_longer_disguised_one():
     found = spans_of("jоhn@example.org", TRANSDUCERS)
     assert [(span.start, span.end, span.disguised) for span in found] == [(0, 16, True), (2, 16, False)]
