@@ -54,6 +54,8 @@ def sliced(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
         starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def lower_case_words(texts: pa.Array) -> Words:

@@ -53,8 +53,10 @@ LEAST_DISCOUNT = 0.01
 
 TEXT_BYTES_PER_SHARD = 12 << 20
 
-_TEXT_BYTES_PER_TABLE = 6 << 20
-_REQUESTS_PER_TABLE = 1 << 20
+# A task has about ten copies of a table at its busiest, so tables are kept to some megabytes.
+_TEXT_BYTES_PER_TABLE = 3 << 20
+_REQUESTS_PER_TABLE = 1 << 18
+
 _NULL_ID = -(1 << 63)
 
 
@@ -82,6 +84,11 @@ class _Order:
         table[-1] = self.spread_totals.get(context_keys(table[: self.n]), table[-1])
         return table[: self.n], table[self.n :]
 
+    def lookup(self, data: bytes) -> Lookup:
+        """A stored shard's counts and totals by n-gram. The copy lets go of the words."""
+        grams, figures = self.shard(data)
+        return Lookup(gram_keys(grams), figures.copy())
+
 
 Tables = Callable[[Batches], Iterator[np.ndarray]]
 Measure = Callable[[_Order, np.ndarray, np.ndarray], list[np.ndarray]]
@@ -185,11 +192,11 @@ class KatzModel:
 
     def _evaluate(self, source: DataFrame, requests: Tables, n: int, measure: Measure, names: list[str]) -> DataFrame:
         """Partial sums by `tag` of the `measure` of the requested n-grams, backing off from order `n`."""
-        orders = self._orders[:n]
+        orders, longest = self._orders[:n], self._orders[n - 1]
 
         def ask(batches: Batches) -> Batches:
             for table in requests(batches):
-                yield from _ask(orders[-1], measure, table)
+                yield from _ask(longest, measure, table)
 
         def finish(batches: Batches) -> Batches:
             for sums, _ in _answer(orders[0], measure, len(names), batches):
@@ -346,8 +353,7 @@ def _answer(order: _Order, measure: Measure, width: int, batches: Batches) -> It
         for kind, of_kind in itertools.groupby(of_shard, lambda packet: packet[1]):
             contents = (data for _, _, data in of_kind)
             if kind == Kind.COUNTS:
-                grams, figures = order.shard(next(contents))
-                seen = Lookup(gram_keys(grams), figures)
+                seen = order.lookup(next(contents))
             elif kind == Kind.BACKOFFS:
                 contexts, weights = unpacked(next(contents), 2)
                 backoffs = Lookup(contexts, weights.view(np.float64))
