@@ -33,6 +33,7 @@ from flightlake.llm.ngram_shards import (
     Kind,
     Lookup,
     Sharding,
+    SharedLookup,
     context_keys,
     counted,
     each_packet,
@@ -256,9 +257,9 @@ class KatzModel:
         ranked = picked.sort_by([("count", "descending"), ("key", "ascending")])
         keys, *figures = (column.to_numpy() for column in ranked.columns)
         if n == 1:
-            self._codes = Lookup(keys, np.arange(len(keys)))
+            self._codes = SharedLookup(self._spark.sparkContext, keys, np.arange(len(keys)))
             keys = self._codes.values
-        self._orders.append(replace(order, frequent=Lookup(keys, np.stack(figures))))
+        self._orders.append(replace(order, frequent=SharedLookup(self._spark.sparkContext, keys, np.stack(figures))))
 
     def _write_backoffs(self, n: int) -> None:
         """A context's weight is what its seen words leave over, divided by what they leave one order lower."""

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast, SparkContext
 
 from flightlake.llm.batches import Batches, lower_case_words, offsets_of, run_starts, scrambled
 
@@ -54,6 +55,21 @@ class Lookup:
         return result
 
 
+class SharedLookup(Lookup):
+    """A lookup that reaches each executor once, however many functions of tasks refer to it."""
+
+    def __init__(self, context: SparkContext, keys: np.ndarray, values: np.ndarray):
+        super().__init__(keys, values)
+        self._arrays = context.broadcast((keys, values))
+
+    def __reduce__(self) -> tuple:
+        return _received, (self._arrays,)
+
+
+def _received(arrays: Broadcast) -> Lookup:
+    return Lookup(*arrays.value)
+
+
 NOTHING = Lookup(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
