@@ -15,7 +15,7 @@ number of each order's most frequent n-grams are given to every task, which also
 import itertools
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 from typing import Self
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.batches import Batches, scrambled, sliced
+from flightlake.llm.katz_lookup import Measure, Order, answer, back_off, log_probability, probability, route
 from flightlake.llm.ngram_shards import (
     BOUNDARY,
     NOTHING,
@@ -56,43 +57,10 @@ TEXT_BYTES_PER_SHARD = 12 << 20
 
 # A task has about ten copies of a table at its busiest, so tables are kept to some megabytes.
 _TEXT_BYTES_PER_TABLE = 3 << 20
-_REQUESTS_PER_TABLE = 1 << 18
 
 _NULL_ID = -(1 << 63)
 
-
-@dataclass(frozen=True)
-class _Order:
-    """What every task knows about the n-grams of one length."""
-
-    n: int
-    sharding: Sharding
-    discounts: np.ndarray
-    unknown: float
-    """The probability of a word that was never seen; for unigrams only."""
-    frequent: Lookup
-    """The count and the context's total of the most frequent n-grams."""
-    spread_totals: Lookup
-    spread_backoffs: Lookup = NOTHING
-
-    def probabilities(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        discounted = counts - self.discounts.take(counts, mode="clip")
-        return np.where(counts > 0, discounted / np.maximum(totals, 1), self.unknown)
-
-    def shard(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """A stored shard's n-grams, and their counts and totals. A spread context has its total over all shards."""
-        table = unpacked(data, self.n + 2)
-        table[-1] = self.spread_totals.get(context_keys(table[: self.n]), table[-1])
-        return table[: self.n], table[self.n :]
-
-    def lookup(self, data: bytes) -> Lookup:
-        """A stored shard's counts and totals by n-gram. The copy lets go of the words."""
-        grams, figures = self.shard(data)
-        return Lookup(gram_keys(grams), figures.copy())
-
-
 Tables = Callable[[Batches], Iterator[np.ndarray]]
-Measure = Callable[[_Order, np.ndarray, np.ndarray], list[np.ndarray]]
 
 
 def good_turing_discounts(spectrum: dict[int, int]) -> np.ndarray:
@@ -120,7 +88,7 @@ class KatzModel:
     def __init__(self, spark: SparkSession, folder: str, shards: int, frequent: int):
         self.folder, self.train_tokens, self.vocabulary_size = folder, 0, 0
         self._spark, self._shards, self._frequent = spark, shards, frequent
-        self._orders: list[_Order] = []
+        self._orders: list[Order] = []
         self._codes = NOTHING
 
     @classmethod
@@ -164,7 +132,7 @@ class KatzModel:
         A null or empty text is one end token. Rows that share an id, null included, count as parts of one
         document, and their scores are added up. No rows give no rows.
         """
-        return self._per_document(documents, len(self._orders), _log_probability, ["score"])
+        return self._per_document(documents, len(self._orders), log_probability, ["score"])
 
     def score_unigrams(self, documents: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Per `doc_id`: `n_tokens`, the `n_known` of them, and the `base_score` of a plain unigram model.
@@ -173,7 +141,7 @@ class KatzModel:
         """
         total = self.train_tokens + smoothing * (self.vocabulary_size + 1)
 
-        def measure(_: _Order, counts: np.ndarray, __: np.ndarray) -> list[np.ndarray]:
+        def measure(_: Order, counts: np.ndarray, __: np.ndarray) -> list[np.ndarray]:
             return [np.ones(len(counts)), counts > 0, np.log10((counts + smoothing) / total)]
 
         sums = self._per_document(documents, 1, measure, ["n_tokens", "n_known", "base_score"])
@@ -197,16 +165,16 @@ class KatzModel:
 
         def ask(batches: Batches) -> Batches:
             for table in requests(batches):
-                yield from _ask(longest, measure, table)
+                yield from route(longest, measure, table)
 
         def finish(batches: Batches) -> Batches:
-            for sums, _ in _answer(orders[0], measure, len(names), batches):
+            for sums, _ in answer(orders[0], measure, len(names), batches):
                 yield pa.record_batch([sums[0], *sums[1:].view(np.float64)], ["tag", *names])
 
         flow = source.mapInArrow(ask, PACKET)
         for lower, order in reversed(list(itertools.pairwise(orders))):
             arrived = self._by_shard(flow.union(self._table("counts", order.n)).union(self._table("backoffs", order.n)))
-            flow = arrived.mapInArrow(partial(_back_off, order, lower, measure, len(names)), PACKET)
+            flow = arrived.mapInArrow(partial(back_off, order, lower, measure, len(names)), PACKET)
         columns = ", ".join(["tag long", *(f"{name} double" for name in names)])
         return self._by_shard(flow.union(self._table("counts", 1))).mapInArrow(finish, columns)
 
@@ -244,7 +212,7 @@ class KatzModel:
             self.train_tokens, self.vocabulary_size = int(counts @ grams), int(grams.sum())
         saved = discounts.take(counts, mode="clip") @ grams / self.train_tokens if spectrum else 1.0
         sharding, totals = self._spread_contexts(n)
-        order = _Order(n, sharding, discounts, saved / (self.vocabulary_size + 1), NOTHING, totals)
+        order = Order(n, sharding, discounts, saved / (self.vocabulary_size + 1), NOTHING, totals)
         too_rare = counts[np.cumsum(grams) > self._frequent].max(initial=0)
 
         def pick(batches: Batches) -> Batches:
@@ -273,14 +241,14 @@ class KatzModel:
         def own_shares(batches: Batches) -> Batches:
             for _, _, data in each_packet(batches):
                 grams, figures = order.shard(data)
-                contexts, shares = summed(context_keys(grams), _probability(order, *figures))
+                contexts, shares = summed(context_keys(grams), probability(order, *figures))
                 yield pa.record_batch([contexts, shares.view(np.float64)], ["tag", "own"])
 
         def pack(weights: pa.Table) -> pa.Table:
             contexts, values = weights["tag"].to_numpy(), weights["weight"].to_numpy()
             return pa.table(packets(Kind.BACKOFFS, np.stack([contexts, values.view(np.int64)]), contexts % shards))
 
-        lower = self._evaluate(table, shortened, n - 1, _probability, ["lower"])
+        lower = self._evaluate(table, shortened, n - 1, probability, ["lower"])
         shares = table.mapInArrow(own_shares, "tag long, own double").unionByName(lower, allowMissingColumns=True)
         weights = shares.groupBy("tag").agg(F.log10((1 - F.sum("own")) / (1 - F.sum("lower"))).alias("weight"))
         written(weights.groupBy(F.pmod("tag", shards)).applyInArrow(pack, PACKET), f"{self.folder}/backoffs-{n}")
@@ -323,74 +291,3 @@ class KatzModel:
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(shuffle_partitions(self._spark), "shard").sortWithinPartitions("shard", "kind")
-
-
-def _probability(order: _Order, counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-    return [order.probabilities(counts, totals)]
-
-
-def _log_probability(order: _Order, counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-    return [np.log10(order.probabilities(counts, totals))]
-
-
-def _ask(order: _Order, measure: Measure, requests: np.ndarray) -> Batches:
-    """Answer the requests for frequent n-grams on the spot, and send the others to their shards."""
-    found, figures = order.frequent.find(gram_keys(requests[1:]))
-    yield _sum_packets(order, summed(requests[0][found], measure(order, *figures)))
-    others = requests.compress(~found, axis=1)
-    yield packets(Kind.REQUESTS, others, order.sharding.of(others[1:]))
-
-
-def _back_off(order: _Order, lower: _Order, measure: Measure, width: int, batches: Batches) -> Batches:
-    for sums, unseen in _answer(order, measure, width, batches):
-        yield _sum_packets(lower, sums)
-        yield from _ask(lower, measure, np.delete(unseen, 1, axis=0))
-
-
-def _answer(order: _Order, measure: Measure, width: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stream each shard's requests past its n-grams, and give their sums and the requests that back off."""
-    for _, of_shard in itertools.groupby(each_packet(batches), lambda packet: packet[0]):
-        seen, backoffs = Lookup(NOTHING.keys, np.zeros((2, 0), np.int64)), Lookup(NOTHING.keys, np.zeros(0))
-        for kind, of_kind in itertools.groupby(of_shard, lambda packet: packet[1]):
-            contents = (data for _, _, data in of_kind)
-            if kind == Kind.COUNTS:
-                seen = order.lookup(next(contents))
-            elif kind == Kind.BACKOFFS:
-                contexts, weights = unpacked(next(contents), 2)
-                backoffs = Lookup(contexts, weights.view(np.float64))
-            elif kind == Kind.REQUESTS:
-                for requests in _gathered(contents, order.n + 1):
-                    yield _look_up(order, seen, backoffs, measure, requests)
-            else:
-                for sums in _gathered(contents, width + 1):
-                    yield summed(sums[0], sums[1:].view(np.float64)), np.zeros((order.n + 1, 0), np.int64)
-
-
-def _look_up(
-    order: _Order, seen: Lookup, backoffs: Lookup, measure: Measure, requests: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    found, known = seen.find(gram_keys(requests[1:]))
-    figures = np.zeros((2, len(found)), np.int64)
-    figures[0][found], figures[1][found] = known
-    values, unseen = measure(order, *figures), requests.compress(~found, axis=1)
-    if order.n > 1:
-        contexts = context_keys(unseen[1:])
-        values[0][~found] = order.spread_backoffs.get(contexts, backoffs.get(contexts, 0.0))
-    return summed(requests[0], values), unseen
-
-
-def _gathered(contents: Iterator[bytes], fields: int) -> Iterator[np.ndarray]:
-    """Join small packets into tables that are worth a NumPy call, yet of bounded size."""
-    tables, size = [], 0
-    for data in contents:
-        tables.append(unpacked(data, fields))
-        size += tables[-1].shape[1]
-        if size >= _REQUESTS_PER_TABLE:
-            yield np.hstack(tables)
-            tables, size = [], 0
-    if tables:
-        yield np.hstack(tables)
-
-
-def _sum_packets(order: _Order, sums: np.ndarray) -> pa.RecordBatch:
-    return packets(Kind.SUMS, sums, scrambled(sums[0]) % order.sharding.shards)
