@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function `(spark, docs, sf_dir)` that works on all that the stage before it kept. All but
-the last return the columns of `documents`.
+the last return their input's columns unchanged, whatever their names. Texts of any length are processed
+whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,45 @@ from flightlake.llm.tables import read_documents, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those whose language stays unclear."""
+    """Learn the languages from the labelled documents, and drop those whose language stays unclear.
+
+    Texts that are null or have no letter go, and so do ties between two languages. A null `lang` only means that
+    a row teaches nothing; if all are null, no language is clear. Ids don't matter, and repeated rows all stay.
+    """
     return train_language_classifier(docs).keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of every text."""
+    """Keep the largest id of every text.
+
+    Null and empty texts are equal. A null id loses to any other, and of repeated or tied rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group that an 80% overlap in five-word shingles connects."""
+    """Keep the smallest id of every group that an 80% overlap in five-word shingles connects.
+
+    Texts without words, null included, are in no group and stay. A null id loses to any other, and rows that tie
+    for the smallest id all stay.
+    """
     return JaccardJoin(docs, Similarity(shingle_words=5, percent=80)).drop_near_copies()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. Copies keep their document's id."""
+    """Leave out or repeat documents until the sources have their weights. Copies keep their document's id.
+
+    Null is a source of its own, and the last. Null and empty texts have no words, and repeated rows get equal
+    numbers of copies.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix, and cut it into the pieces of full sequences."""
+    """Tokenize the mix, and cut it into the pieces of full sequences.
+
+    A null or empty text is just its end token. Every row is packed, also if its id is null or repeated.
+    """
     return pack_documents(docs)
 
 
