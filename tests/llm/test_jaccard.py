@@ -45,13 +45,13 @@ def plain_links(texts, similarity):
             yield left, right, shared, combined
 
 
-def plain_components(similarity):
-    group = {text: {text} for _, text in DOCUMENTS}
+def plain_components(similarity, documents=DOCUMENTS):
+    group = {text: {text} for _, text in documents}
     for left, right, *_ in plain_links(group, similarity):
         group |= dict.fromkeys(group[left] | group[right], group[left] | group[right])
-    for doc_id, text in DOCUMENTS:
+    for doc_id, text in documents:
         size = len(shingles(text, similarity.shingle_words))
-        ids = [other for other, its_text in DOCUMENTS if its_text in group[text] and other is not None]
+        ids = [other for other, its_text in documents if its_text in group[text] and other is not None]
         yield doc_id, size, min(ids, default=None) if size else doc_id
 
 

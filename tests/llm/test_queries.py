@@ -11,9 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from flightlake.llm import queries
+from flightlake.llm.parity import Similarity
 from flightlake.llm.tokenizing import default_tokenizer_path
 from tests.compare import assert_same_rows
 from tests.llm.corpora import words
+from tests.llm.test_jaccard import plain_components
 from tests.llm.test_pii import plain_spans
 
 
@@ -70,6 +72,12 @@ def test_the_backoff_model_beats_the_unigram_model_on_held_out_documents(spark,
     assert held_out.base_score.sum() < held_out.score.sum() < 0
 
 
+def test_near_copies(spark, tiny_dir):
+    documents = pd.read_parquet(f"{tiny_dir}/documents.parquet")
+    wanted = plain_components(Similarity(3, 90), list(zip(documents.doc_id, documents.text)))
+    assert_same_rows(queries.near_copy_components(spark, tiny_dir), list(wanted))
+
+
 def test_licenses_are_found_where_they_are_stated_and_nowhere_else(beside_documents):
     result = beside_documents(queries.stated_licenses)
     assert ((result.n_licenses > 0) == result.text.str.contains("license|rights reserved", case=False)).all()
