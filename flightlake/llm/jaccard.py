@@ -97,11 +97,14 @@ class JaccardJoin:
         """The `component` of each linked `node`, without comparing nodes that are connected already.
 
         Comparing a bucket's members with one pivot connects most of a group of near copies in linear time.
-        That is repeated as long as it pays. Then all pairs that still span two components are compared.
+        The first pivot is the most typical member, since edited copies are nearer to their original than to
+        each other. Random pivots follow as long as that pays. Then all pairs that still span two components
+        are compared.
         """
         members, links, before = self._members.withColumn("component", F.col("node")), [], math.inf
         for attempt in itertools.count():
-            links.append(self._verified(self._pairs_with_pivots(members, attempt)))
+            merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality")
+            links.append(self._verified(self._pairs_with_pivots(members, merit)))
             labels = stored(connected_components(reduce(DataFrame.union, links)), "labels")
             members = _contested(_labelled(members.select("key", "node"), labels))
             rows, comparisons = members.agg(F.count("*"), F.sum("outsiders")).first()
@@ -113,8 +116,8 @@ class JaccardJoin:
         rest = self._verified(self._pairs_in_tiles(members))
         return labels if rest.isEmpty() else connected_components(reduce(DataFrame.union, links, rest))
 
-    def _pairs_with_pivots(self, members: DataFrame, attempt: int) -> DataFrame:
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(attempt)), "node", "component")).alias("pivot")
+    def _pairs_with_pivots(self, members: DataFrame, merit: Column) -> DataFrame:
+        pivot = F.max(F.struct(merit, "node", "component")).alias("pivot")
         pivots = members.groupBy("key").agg(pivot).selectExpr("key", "pivot.node AS b", "pivot.component AS other")
         pairs = members.join(stored(pivots, "pivots"), "key").where("component != other").selectExpr("node AS a", "b")
         return self._screened(_with_both(pairs.distinct(), self._sketches.select("node", "sketch")))
@@ -174,7 +177,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The `key` and `node` of all cells that several nodes share.
+    """The `key` and `node` of all cells that several nodes share, and as `typicality` how common the node's are.
 
     Each node withholds its commonest keys, as many as it can spare. Those are the cells that hold nothing
     but boilerplate, or nothing at all, whose buckets would be large and useless.
@@ -187,13 +190,17 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     met = F.count("*").over(Window.partitionBy("key", F.when(F.col("sampled").isNotNull(), F.col("node"))))
     count = F.coalesce(F.col("sampled") * TEXTS_PER_SAMPLED, met)
     shared = _keys(nodes).join(crowded, "key", "left").withColumn("count", count).where("count > 1")
-    commonness = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("count"), "key"))
-    ranked = shared.withColumn("commonness", commonness)
-    return stored(ranked.where("commonness > spare").select("key", "node"), "members")
+    own = Window.partitionBy("node", "band").orderBy(F.desc("count"), "key")
+    all_own = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = shared.withColumns(
+        {"commonness": F.row_number().over(own), "typicality": F.sum("count").over(all_own) / F.col("offered")}
+    )
+    return stored(ranked.where("commonness > spare").select("key", "node", "typicality"), "members")
 
 
 def _keys(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", F.inline("bands")).select("node", "band", "spare", F.explode("keys").alias("key"))
+    bands = nodes.select("node", F.inline("bands")).withColumn("offered", F.size("keys"))
+    return bands.select("node", "band", "spare", "offered", F.explode("keys").alias("key"))
 
 
 def _contested(members: DataFrame) -> DataFrame:
