@@ -3,19 +3,23 @@
 import itertools
 import json
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers
 
 from flightlake.llm.batches import offsets_of
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 150
+_MAX_REMEMBERED_BYTES = 24 << 20
 _FRAGMENTS_PER_CALL = 512
 
+# Latin or Cyrillic letters, perhaps after a space, which the byte-level split pattern leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
 
 def default_tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
@@ -36,8 +40,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _keeps_words_apart(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Per non-null text, its ids as little-endian unsigned 32-bit integers."""
@@ -52,22 +55,45 @@ class BatchTokenizer:
         cuts = np.flatnonzero(is_cut)
         fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
 
-        ids = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist()).take(fragments.indices)
+        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
         id_ends = np.frombuffer(ids.buffers()[1], np.int32)[np.searchsorted(cuts, ends)]
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(id_ends), ids.buffers()[2]])
 
-    def _ids_of(self, fragments: list[str]) -> pa.Array:
-        remembered = self._remembered
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            remembered.clear()
-            self._remembered_bytes = 0
-        for new in itertools.batched(itertools.filterfalse(remembered.__contains__, fragments), _FRAGMENTS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            ends = ID_BYTES * offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-            remembered.update(zip(new, (ids[start:end] for start, end in itertools.pairwise(ends.tolist()))))
-            self._remembered_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(new)
-        return pa.array(list(map(remembered.__getitem__, fragments)), pa.binary())
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, of which only those that earlier batches didn't have are encoded."""
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._known)
+        merged = pa.concat_arrays([self._known, fragments]).dictionary_encode()
+        new = merged.dictionary[known:]
+        is_word = pc.and_(pc.match_substring_regex(new, _PLAIN_WORD), self._may_cut)
+        ids = pa.nulls(len(new), pa.binary())
+        for chosen, encode in ((is_word, self._encode_words), (pc.invert(is_word), self._encode_any)):
+            calls = itertools.batched(new.filter(chosen).to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL)
+            encoded = pa.chunked_array([_binary(*encode(call)) for call in calls], pa.binary())
+            ids = pc.replace_with_mask(ids, chosen, encoded.combine_chunks())
+        self._known, self._known_ids = merged.dictionary, pa.concat_arrays([self._known_ids, ids])
+        return self._known_ids.take(merged.indices[known:])
+
+    def _encode_any(self, fragments: Sequence[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all fragments, and how many each has."""
+        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fragments))
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[list[int], np.ndarray]:
+        """The same for plain words. They need no splitting, so they go straight to the model, in half the time."""
+        as_bytes, tokenize = normalizers.ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        tokens = list(map(tokenize, as_bytes("\n".join(words)).split(as_bytes("\n"))))
+        return [token.id for word in tokens for token in word], np.array(list(map(len, tokens)))
+
+
+def _binary(ids: list[int], lengths: np.ndarray) -> pa.Array:
+    ends = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.array(ids, "<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
