@@ -7,7 +7,7 @@ verified on the shingles themselves. No step can lose a link.
 
 import itertools
 import math
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,18 +94,18 @@ class JaccardJoin:
         return self._rows.join(named, "digest", "left").withColumn("component_id", F.coalesce("component_id", own_id))
 
     def _connect(self) -> DataFrame:
-        """The `component` of each linked `node`, without comparing nodes that are connected already.
+        """The `component` of each `node` in a bucket, without comparing nodes that are connected already.
 
         Comparing a bucket's members with one pivot connects most of a group of near copies in linear time.
         The first pivot is the most typical member, since edited copies are nearer to their original than to
         each other. Random pivots follow as long as that pays. Then all pairs that still span two components
         are compared.
         """
-        members, links, before = self._members.withColumn("component", F.col("node")), [], math.inf
+        labels = self._sketches.selectExpr("node", "node AS component")
+        members, before = self._members.withColumn("component", F.col("node")), math.inf
         for attempt in itertools.count():
             merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality")
-            links.append(self._verified(self._pairs_with_pivots(members, merit)))
-            labels = stored(connected_components(reduce(DataFrame.union, links)), "labels")
+            labels = _merged(labels, self._verified(self._pairs_with_pivots(members, merit)))
             members = _contested(_labelled(members.select("key", "node"), labels))
             rows, comparisons = members.agg(F.count("*"), F.sum("outsiders")).first()
             if not rows:
@@ -113,8 +113,7 @@ class JaccardJoin:
             if comparisons <= FEW_COMPARISONS * rows or 2 * comparisons > before:
                 break
             before = comparisons
-        rest = self._verified(self._pairs_in_tiles(members))
-        return labels if rest.isEmpty() else connected_components(reduce(DataFrame.union, links, rest))
+        return _merged(labels, self._verified(self._pairs_in_tiles(members)))
 
     def _pairs_with_pivots(self, members: DataFrame, merit: Column) -> DataFrame:
         pivot = F.max(F.struct(merit, "node", "component")).alias("pivot")
@@ -157,7 +156,8 @@ class JaccardJoin:
                 yield from_rows(rows, schema)
 
         texts = self._texts.select("node", F.col("text").cast("binary"))
-        overlaps = _with_both(pairs, texts).select("a", "b", "a_text", "b_text").mapInArrow(compare, _OVERLAP)
+        pairs = _with_both(stored(pairs, "pairs"), texts)
+        overlaps = pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, _OVERLAP)
         return stored(overlaps.where(100 * F.col("shared") >= similarity.percent * F.col("combined")), "links")
 
 
@@ -217,6 +217,14 @@ def _contested(members: DataFrame) -> DataFrame:
     return contested.withColumn("outside", F.col("component") != F.col("inside"))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The `labels` once the new `links` have joined their components, each of which counts as a single node."""
+    edges = _with_both(links, labels).selectExpr("a_component AS a", "b_component AS b")
+    joined = connected_components(edges).selectExpr("node AS component", "component AS joined")
+    relabelled = labels.join(joined, "component", "left")
+    return stored(relabelled.select("node", F.coalesce("joined", "component").alias("component")), "labels")
+
+
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

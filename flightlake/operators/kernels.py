@@ -1,4 +1,4 @@
-"""The NumPy steps that the graph and track operators run inside a task, on a bounded share of rows."""
+"""The NumPy steps that the track operators run inside a task, on a bounded share of rows."""
 
 import sys
 from collections.abc import Iterator
@@ -11,24 +11,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give every node of the task's edges the connected node with the lowest rank."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    ends = np.concatenate([edges["a"], edges["b"]])
-    nodes = pd.Index(pd.unique(ends[np.argsort(np.concatenate([edges["a_rank"], edges["b_rank"]]))]))
-    a, b = nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"])
-    root = np.arange(len(nodes))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def thin_pieces(tolerance: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Simplify the pieces of a task, whose points arrive piece by piece in time order."""
     unfinished = None

@@ -10,7 +10,8 @@ import pytest
 from flightlake.llm import jaccard
 from flightlake.llm.jaccard import JaccardJoin
 from flightlake.llm.parity import Similarity
-from tests.compare import assert_same_rows
+from flightlake.operators.graphs import connected_components
+from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_ROWS, edited, prose, table, words
 
 
@@ -79,6 +80,28 @@ def test_components(spark, monkeypatch):
     assert_same_rows(JaccardJoin(table(spark, DOCUMENTS), similarity).components(), list(plain_components(similarity)))
 
 
+def test_later_links_are_added_without_connecting_the_earlier_ones_again(spark, monkeypatch):
+    graphs = []
+
+    def noting_labels(edges):
+        labels = connected_components(edges)
+        graphs.append(dict(rows(labels)))
+        return labels
+
+    monkeypatch.setattr(jaccard, "connected_components", noting_labels)
+    # Variants of one text, linked only if they differ in just one of seven places, so pivots miss most links.
+    parts, similarity = [prose(seed, 13) for seed in range(7)], Similarity(3, 90)
+    variants = [
+        (choices, " ".join(f"{part} choice{choices >> place & 1}" for place, part in enumerate(parts)) + " the end")
+        for choices in random.Random(1).sample(range(128), 40)
+    ]
+    found = JaccardJoin(table(spark, variants), similarity).components()
+    assert_same_rows(found, list(plain_components(similarity, variants)))
+    first, second = graphs
+    assert first and second
+    assert all(first.get(node, node) == node for node in second)
+
+
 def test_links_and_the_rows_that_stay(spark):
     documents = table(spark, DOCUMENTS)
     join = JaccardJoin(documents)

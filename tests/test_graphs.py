@@ -67,6 +67,33 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_t
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_hub_takes_no_more_jobs_for_being_spread_over_many_tasks(spark):
+    context, hub = spark.sparkContext, spark.range(1, 401).selectExpr("id AS a", "0L AS b")
+
+    def jobs(edges_per_task):
+        group = f"hub-{edges_per_task}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            labels = rows(connected_components(hub, edges_per_task))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(node for node, _ in labels) == list(range(401))
+        assert len({component for _, component in labels}) == 1
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    over_two, over_forty = jobs(edges_per_task=200), jobs(edges_per_task=10)
+    assert 0 < over_forty <= over_two
+
+
+def test_components_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", 0)
+    edges = [(f"n{a}", f"n{b}") for a, b, _ in random_edges(100, 70)]
+    members = defaultdict(set)
+    for node, component in rows(connected_components(spark.createDataFrame(edges, "a string, b string"))):
+        members[component].add(node)
+    assert set(map(frozenset, members.values())) == plain_components([], edges)
+
+
 def test_page_rank_over_several_tasks(spark):
     edges = random_edges(20, 30)
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
