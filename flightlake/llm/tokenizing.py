@@ -39,6 +39,9 @@ class BatchTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache of words isn't freed with it, so a reused worker would keep one per finished task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._may_cut = _keeps_words_apart(json.loads(definition))
         self._forget()
 

@@ -1,7 +1,11 @@
 """Packing: every token of every document comes back out of the sequences, exactly once."""
 
+import multiprocessing
 import os
+import random
+import string
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flightlake.llm.packing import assemble_sequences, pack_documents
 from flightlake.llm.tokenizing import BatchTokenizer, default_tokenizer_path
@@ -30,6 +34,20 @@ def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def megabytes_after_each_task(tasks):
+    """The memory of this process while, like a worker, it uses a new tokenizer for each task's made-up words."""
+    plain = Tokenizer(models.BPE({byte: n for n, byte in enumerate(pre_tokenizers.ByteLevel.alphabet())}, []))
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    chance = random.Random(0)
+    texts, sizes = pa.array(["".join(chance.choices(string.ascii_letters, k=30)) for _ in range(4000)]), []
+    for _ in range(tasks):
+        BatchTokenizer(plain.to_str()).encode(texts)
+        pa.default_memory_pool().release_unused()
+        pages = int(Path("/proc/self/statm").read_text().split()[1])
+        sizes.append(pages * os.sysconf("SC_PAGE_SIZE") >> 20)
+    return sizes
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def tokenizers(request):
     path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
@@ -44,6 +62,12 @@ def test_cutting_texts_changes_no_id(tokenizers, texts):
     assert list(map(unpacked, encoded.to_pylist())) == list(map(plain, texts))
 
 
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_finished():
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as worker:
+        sizes = worker.submit(megabytes_after_each_task, 25).result()
+    assert sizes[-1] - sizes[4] < 20
+
+
 def test_round_trip(spark):
     pieces = pack_documents(table(spark, DOCUMENTS), sequence_length=48).orderBy("sequence_id", "offset").collect()
     documents, position = [], 0
