@@ -1,7 +1,10 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import ctypes
+import functools
 import itertools
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +61,23 @@ def sliced(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
         pa.default_memory_pool().release_unused()
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches hand its freed memory back to the system when it ends.
+
+    Spark reuses Python workers, whose allocators would otherwise keep that memory through all later stages.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        # NumPy and the tokenizers allocate from the C library. Only the GNU one can be asked to let go.
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+    return run
+
+
 def lower_case_words(texts: pa.Array) -> Words:
     """The words of non-null `texts`, with A to Z in lower case."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))

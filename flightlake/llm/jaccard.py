@@ -12,9 +12,9 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.batches import Batches, arrow_schema, from_rows, sliced
+from flightlake.llm.batches import Batches, arrow_schema, from_rows, releasing_memory, sliced
 from flightlake.llm.parity import SKETCH, Similarity
-from flightlake.llm.tables import ids_and_texts, stored, text_or_empty
+from flightlake.llm.tables import ids_and_texts, stored, stored_in_small_batches, text_or_empty
 from flightlake.operators.graphs import connected_components
 from flightlake.operators.joins import broadcast_if_small
 
@@ -44,7 +44,7 @@ class JaccardJoin:
         self._documents, self._similarity = documents, similarity
         texts = ids_and_texts(documents, _digest().alias("digest"))
         numbered = _sketched(texts, similarity).withColumn("node", F.monotonically_increasing_id())
-        self._rows = stored(numbered, "sketches")
+        self._rows = stored_in_small_batches(numbered, "sketches")
 
         firsts = F.min("node").alias("node"), F.min("doc_id").alias("first_id")
         self._nodes = stored(self._rows.where("size > 0").groupBy("digest").agg(*firsts), "distinct-texts")
@@ -145,6 +145,7 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         similarity, schema = self._similarity, arrow_schema(_OVERLAP)
 
+        @releasing_memory
         def compare(batches: Batches) -> Batches:
             shingles = lru_cache(maxsize=4)(similarity.shingles)
             for batch in batches:
@@ -158,7 +159,8 @@ class JaccardJoin:
         texts = self._texts.select("node", F.col("text").cast("binary"))
         pairs = _with_both(stored(pairs, "pairs"), texts)
         overlaps = pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, _OVERLAP)
-        return stored(overlaps.where(100 * F.col("shared") >= similarity.percent * F.col("combined")), "links")
+        links = overlaps.where(100 * F.col("shared") >= similarity.percent * F.col("combined"))
+        return stored_in_small_batches(links, "links")
 
 
 def _digest() -> Column:
@@ -168,6 +170,7 @@ def _digest() -> Column:
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = arrow_schema(_SKETCHED)
 
+    @releasing_memory
     def sketch(batches: Batches) -> Batches:
         for batch in sliced(batches):
             rows = zip(batch["doc_id"].to_pylist(), batch["digest"].to_pylist(), similarity.sketches(batch["text"]))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.batches import Batches, arrow_schema
+from flightlake.llm.batches import Batches, arrow_schema, releasing_memory
 from flightlake.llm.tables import text_or_empty
 
 UNDETERMINED = "und"
@@ -87,6 +87,7 @@ class LanguageClassifier:
             return self.decode(self.margins(ngrams), min_lead) if known else (UNDETERMINED, 0.0, True)
 
         @F.arrow_udf(_PREDICTION)
+        @releasing_memory
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             alphabet = _alphabet()
             for texts in batches:

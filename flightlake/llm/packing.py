@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.batches import Batches, offsets_of, sliced
-from flightlake.llm.tables import ids_and_texts, stored, with_partition_offsets
+from flightlake.llm.batches import Batches, offsets_of, releasing_memory, sliced
+from flightlake.llm.tables import ids_and_texts, stored_in_small_batches, with_partition_offsets
 from flightlake.llm.tokenizing import ID_BYTES, BatchTokenizer, default_tokenizer_path
 
 SEQUENCE_LENGTH = 1024
@@ -33,7 +33,8 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    tokenized = stored(_tokenize(documents, tokenizer_path or default_tokenizer_path(), end_id), "tokens")
+    tokens = _tokenize(documents, tokenizer_path or default_tokenizer_path(), end_id)
+    tokenized = stored_in_small_batches(tokens, "tokens")
     first = F.col("partition_offset") + F.col("local_offset")
     end = first + F.col("doc_tokens")
     touched = F.sequence(*(F.call_function("div", place, F.lit(sequence_length)) for place in (first, end - 1)))
@@ -72,6 +73,7 @@ def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     # The definition travels with the tasks, so executors need no copy of the file.
     definition, end = Path(tokenizer_path).read_text(encoding="utf-8"), end_id.to_bytes(ID_BYTES, "little")
 
+    @releasing_memory
     def tokenize(batches: Batches) -> Batches:
         tokenizer, done = None, 0
         for batch in sliced(batches):

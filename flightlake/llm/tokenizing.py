@@ -1,14 +1,13 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import itertools
-import json
 import os
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from flightlake.llm.batches import offsets_of
 
@@ -42,7 +41,7 @@ class BatchTokenizer:
         # The model's own cache of words isn't freed with it, so a reused worker would keep one per finished task.
         if hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
-        self._may_cut = _keeps_words_apart(json.loads(definition))
+        self._may_cut = _keeps_words_apart(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -63,23 +62,30 @@ class BatchTokenizer:
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(id_ends), ids.buffers()[2]])
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+        self._known = pa.table({"fragment": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         """The ids of distinct fragments, of which only those that earlier batches didn't have are encoded."""
-        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        known = len(self._known)
-        merged = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        new = merged.dictionary[known:]
+        # The known fragments are looked up in the batch. A hash table of them would be several times their size.
+        places = pc.index_in(self._known["fragment"], value_set=fragments)
+        known_places, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(fragments)), known_places)
+        new = fragments.take(new_places)
+        new_ids = self._encode_new(new)
+        self._known = pa.concat_tables([self._known, pa.table({"fragment": new, "ids": new_ids})])
+        in_order = np.argsort(np.concatenate([known_places, new_places]))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(in_order)
+
+    def _encode_new(self, new: pa.Array) -> pa.Array:
         is_word = pc.and_(pc.match_substring_regex(new, _PLAIN_WORD), self._may_cut)
         ids = pa.nulls(len(new), pa.binary())
         for chosen, encode in ((is_word, self._encode_words), (pc.invert(is_word), self._encode_any)):
             calls = itertools.batched(new.filter(chosen).to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL)
             encoded = pa.chunked_array([_binary(*encode(call)) for call in calls], pa.binary())
             ids = pc.replace_with_mask(ids, chosen, encoded.combine_chunks())
-        self._known, self._known_ids = merged.dictionary, pa.concat_arrays([self._known_ids, ids])
-        return self._known_ids.take(merged.indices[known:])
+        return ids
 
     def _encode_any(self, fragments: Sequence[str]) -> tuple[list[int], np.ndarray]:
         """The ids of all fragments, and how many each has."""
@@ -99,11 +105,11 @@ def _binary(ids: list[int], lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    only_special = all(token["special"] for token in definition.get("added_tokens", []))
-    return byte_level and only_special and not splitter["add_prefix_space"] and not definition.get("normalizer")
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    return byte_level and only_special and not splitter.add_prefix_space and tokenizer.normalizer is None
 
 
 def _mark_safe_cuts(utf8: np.ndarray, is_cut: np.ndarray) -> None:
