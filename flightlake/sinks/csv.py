@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schema import ARCHIVE_ROW
-from flightlake.session import session_settings
+from flightlake.session import session_settings, session_with
 from flightlake.sources.tables import no_rows
 from flightlake.storage import Folder
 
@@ -56,10 +56,16 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
         f"{field.name} {'string' if field.name == 'sensors' else field.dataType.simpleString()}"
         for field in ARCHIVE_ROW
     )
+    small_files = {
+        # By default Spark would start a task for every folder, just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # By default it adds 4 MB to each file's size, so that a task gets only a few. `coalesce` is no cure:
+        # a task keeps a 2 MB parser for each of its splits until it ends.
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    reader = session_with(spark, small_files).read.schema(columns).option("recursiveFileLookup", True)
     # Spark also reads every text that equals nullValue as null, so it must be one that can't occur.
-    reader = spark.read.schema(columns).options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
-    # By default Spark would start a task for every folder, just to list it.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        rows = reader.option("recursiveFileLookup", True).csv(folder)
-    return rows.withColumn("sensors", F.from_json("sensors", ARCHIVE_ROW["sensors"].dataType))
+    rows = reader.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT).csv(folder)
+    states = rows.withColumn("sensors", F.from_json("sensors", ARCHIVE_ROW["sensors"].dataType))
+    # A union belongs to the session of its left side, which gives the caller a DataFrame of their own session.
+    return no_rows(spark, ARCHIVE_ROW).union(states)

@@ -4,6 +4,7 @@ All responses, lines and messages here are made up, the corrupted ones on purpos
 """
 
 import csv
+import itertools
 import json
 import logging
 import os
@@ -20,6 +21,7 @@ from flightlake.jobs.redrive import redrive
 from flightlake.jobs.scheduled import DailyStatistics, ScheduledSync
 from flightlake.records.changes import FLIGHT_STATISTICS
 from flightlake.schema import API_RESPONSE, ARCHIVE_ROW, RECORD_ID, STATE_FIELDS, WAREHOUSE_ROW
+from flightlake.session import session_settings
 from flightlake.sinks.csv import read_snapshots
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources.tables import read_archive, read_table
@@ -100,6 +102,28 @@ def test_export_of_nothing_but_failures_still_reports_them(spark, folder):
     assert snapshots.export_csv(responses(spark, None, None, status=429), folder)["failed"] == 2
 
 
+def test_small_snapshots_share_reading_tasks_and_leave_the_session_as_it_was(spark, folder):
+    snapshots.export_csv(responses(spark, *(body(time, state()) for time in range(64))), folder)
+    for split, tasks in [("4m", 2), ("1m", 8)]:
+        splitting = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.minPartitionNum": "1"}
+        with session_settings(spark, splitting):
+            settings = spark.conf.getAll
+            exported = read_snapshots(spark, folder)
+            assert (exported.rdd.getNumPartitions(), exported.count()) == (tasks, 64)
+            assert exported.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_odd_null_and_repeated_states_come_back_as_they_were_exported(spark, folder):
+    pieces = ["", '"', ",", "\n", "\r", " ", "\\", "a", "\N{AIRPLANE DEPARTURE}"]
+    texts = [None, *map("".join, itertools.product(pieces, repeat=3)), "a,\0b" * 5_000]
+    states = [state(text, callsign=text, origin_country="", squawk=text) for text in texts]
+    landed = responses(spark, None, "", body(1, state("replaced")), body(1, *states), body(2, *states), body(3))
+    snapshots.export_csv(landed, folder)
+    names = ["icao24", "callsign", "origin_country", "squawk"]
+    wanted = [tuple(entry[name] for name in names) for entry in states]
+    assert_same_rows(read_snapshots(spark, folder).select(names), wanted * 2)
+
+
 def test_file_loads_neither_double_nor_erase_each_other(spark, tmp_path, folder):
     line = json.dumps(state(origin_country="Norland", velocity=5, fetch_time="2024-02-01T00:00:00Z"))
     (tmp_path / "a.json").write_text(f"{line}\n{line}\n{{made-up junk\n")
