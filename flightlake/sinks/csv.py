@@ -24,6 +24,14 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# Every file gets a parser of its own, by default with a 2 MB buffer and room for 20,480 columns.
+_SMALL_PARSER = {
+    "inputBufferSize": 16 << 10,
+    "maxColumns": 512,
+    # By default this is U+0000, which is then dropped from a quoted text that has a quote or spans two buffers.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 
 def write_snapshots(states: DataFrame, folder: str) -> None:
     """Write one folder `snapshot_time=<epoch seconds>` per fetch_time, replacing an earlier one."""
@@ -59,13 +67,13 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     small_files = {
         # By default Spark would start a task for every folder, just to list it.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        # By default it adds 4 MB to each file's size, so that a task gets only a few. `coalesce` is no cure:
-        # a task keeps a 2 MB parser for each of its splits until it ends.
+        # By default it adds 4 MB to each file's size, so that a task gets only a few. `coalesce` would cost
+        # memory: a task keeps a parser for each of its splits until it ends.
         "spark.sql.files.openCostInBytes": "128k",
     }
     reader = session_with(spark, small_files).read.schema(columns).option("recursiveFileLookup", True)
     # Spark also reads every text that equals nullValue as null, so it must be one that can't occur.
-    rows = reader.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT).csv(folder)
+    rows = reader.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT, **_SMALL_PARSER).csv(folder)
     states = rows.withColumn("sensors", F.from_json("sensors", ARCHIVE_ROW["sensors"].dataType))
     # A union belongs to the session of its left side, which gives the caller a DataFrame of their own session.
     return no_rows(spark, ARCHIVE_ROW).union(states)

@@ -114,8 +114,8 @@ def test_small_snapshots_share_reading_tasks_and_leave_the_session_as_it_was(spa
 
 
 def test_odd_null_and_repeated_states_come_back_as_they_were_exported(spark, folder):
-    pieces = ["", '"', ",", "\n", "\r", " ", "\\", "a", "\N{AIRPLANE DEPARTURE}"]
-    texts = [None, *map("".join, itertools.product(pieces, repeat=3)), "a,\0b" * 5_000]
+    pieces = ["", '"', ",", "\n", "\r", " ", "\\", "\0", "a", "\N{AIRPLANE DEPARTURE}"]
+    texts = [None, *map("".join, itertools.product(pieces, repeat=3)), "a,\0b" * 5_000, '",\n' * 20_000]
     states = [state(text, callsign=text, origin_country="", squawk=text) for text in texts]
     landed = responses(spark, None, "", body(1, state("replaced")), body(1, *states), body(2, *states), body(3))
     snapshots.export_csv(landed, folder)
