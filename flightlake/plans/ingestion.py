ingest_resume_existing_table: skip old rows when listing the added ones

Symptom: Returning the added rows cost more the larger the existing table was, however few were added.
Evidence: The closing anti-join read both tables in full, 970,359 rows, and shuffled 52 MB to return 210,953 rows.
Fix: Both sides are filtered by ingestion_time first, and joined only if the existing table has recent or postdated rows. ParquetWarehouse.append now writes timestamps with statistics in any session, as streams already did, so that the filter skips whole files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 673 -> 562 s, shuffle 0.96 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1848 -> 1476 s, shuffle 5.72 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 13.16 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 639 -> 531 s, shuffle 0.96 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,7 +9,7 @@ from flightlake.analytics import countries, intake
 from flightlake.jobs.redrive import redrive
 from flightlake.plans import sql
 from flightlake.records.markers import MAP_RECORD, describe_map_messages
-from flightlake.records.states import QUARANTINED_MESSAGE, check_messages, message_fields, refused
+from flightlake.records.states import QUARANTINED_MESSAGE, check_messages, has_key, message_fields, refused
 from flightlake.schema import RECORD_ID, STATE_FIELDS, STATE_KEY
 from flightlake.sinks.tables import AppendTable
 from flightlake.sinks.warehouse import ParquetWarehouse
@@ -37,6 +37,8 @@ def ingest_resume_existing_table(spark: SparkSession, data_dir: str) -> DataFram
 
     One consumer stops after its first batch, and a second takes over from the saved position.
     """
+    # The hour allows for a clock that is set back during the run.
+    earliest_write = datetime.now(UTC) - timedelta(hours=1)
     folder = new_workspace(spark, "resume")
     stored = read_table(spark, data_dir, "flights_raw")
     warehouse = ParquetWarehouse(spark, f"{folder}/flights_raw")
@@ -44,7 +46,18 @@ def ingest_resume_existing_table(spark: SparkSession, data_dir: str) -> DataFram
     replay = Replay(read_table(spark, data_dir, "flight_messages"))
     Consumer(spark, folder, warehouse).play(replay, stop_after=1)
     Consumer(spark, folder, warehouse).play(replay)
-    return warehouse.read().join(stored, list(STATE_KEY), "left_anti").select(*stored.columns)
+    return _not_among(warehouse.read(), stored, earliest_write).select(*stored.columns)
+
+
+def _not_among(table: DataFrame, stored: DataFrame, since: datetime) -> DataFrame:
+    """The rows that match no key of `stored`, in a table that holds `stored` and rows ingested `since`.
+
+    Older rows with a key would match themselves, so both scans skip them. That leaves a join only if `stored`
+    has recent or postdated rows.
+    """
+    is_recent = F.col("ingestion_time") >= since
+    candidates, known = table.where(is_recent | ~has_key()), stored.where(is_recent)
+    return candidates if known.isEmpty() else candidates.join(known, list(STATE_KEY), "left_anti")
 
 
 UNSEEN_MESSAGES_SQL = f"SELECT * FROM ({FIRST_MESSAGES_SQL}) ANTI JOIN flights_raw USING (icao24, time_position)"

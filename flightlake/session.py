@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -57,6 +57,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply PRUNABLE_TIMESTAMPS inside the block. A stream has them already, so its batches wait for no lock."""
+    is_set = all(spark.conf.get(key) == value for key, value in PRUNABLE_TIMESTAMPS.items())
+    return nullcontext() if is_set else session_settings(spark, PRUNABLE_TIMESTAMPS)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with these settings. Files read through it are split by them, whenever the query runs."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))

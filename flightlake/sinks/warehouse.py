@@ -17,6 +17,7 @@ from flightlake.functions.clock import DAY, epoch_day, in_calendar, midnight, on
 from flightlake.operators.picks import first_per_key
 from flightlake.operators.pruning import TimeCover, time_cover
 from flightlake.schema import STATE_KEY, WAREHOUSE_ROW, record
+from flightlake.session import prunable_timestamps
 from flightlake.sinks.days import DayFolders
 from flightlake.sinks.parquet import write_parquet
 from flightlake.storage import Folder, Note
@@ -117,7 +118,8 @@ class ParquetWarehouse(Warehouse):
         saved = Observation()
         placed = self._with_days(rows).withColumn("generation", self.days.generation())
         in_order = placed.observe(saved, F.count("*").alias("rows")).sortWithinPartitions(*_FOLDERS, "time_position")
-        write_parquet(in_order, self.path, _FOLDERS, mode="append")
+        with prunable_timestamps(rows.sparkSession):
+            write_parquet(in_order, self.path, _FOLDERS, mode="append")
         return saved.get["rows"]
 
     def compact(self, before: date = date.max) -> list[str]:
