streaming_job_three_sinks: decode each batch once for all its outputs

Symptom: The processor and the consumer read and decoded many messages more than once, although each batch is cached.
Evidence: The quarantine and the three outputs started side by side on an empty cache, and different executors computed the same partitions. For 400,000 messages, some 620,000 rows were read and decoded.
Fix: One pass fills the cache and counts the refused messages before the outputs start. That count also replaces the quarantine's own scan for an empty batch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 743 -> 594 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2094 -> 1691 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 24.00 -> 17.42 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 677 -> 588 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.92 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -52,9 +52,13 @@ class AppendTable:
         write_parquet(rows.select(*self.schema.names), f"{self.path}/batch={batch}", mode="overwrite")
         return True
 
-    def append_any(self, rows: DataFrame, batch: str) -> bool:
-        """`append` for cached rows that are mostly absent: an empty batch gets no folder."""
-        return not rows.isEmpty() and self.append(rows, batch)
+    def append_any(self, rows: DataFrame, batch: str, count: int | None = None) -> bool:
+        """`append` for cached rows that are mostly absent: an empty batch gets no folder.
+
+        A caller that knows their `count` saves a scan.
+        """
+        is_empty = rows.isEmpty() if count is None else count == 0
+        return not is_empty and self.append(rows, batch)
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, self.schema)

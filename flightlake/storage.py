@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # What Hadoop throws at a file whose writer stopped halfway.
 _TORN_FILE = ("ChecksumException", "EOFException")
@@ -142,3 +143,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def count_in_one_pass(rows: DataFrame) -> int:
+    """Count `rows` while filling the cache that they come from. `count` would fill it, scan it again and shuffle."""
+    seen = Observation()
+    rows.select(F.lit(1)).observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return seen.get["rows"]

@@ -17,7 +17,7 @@ from flightlake.session import side_by_side
 from flightlake.sinks.days import StreamedTable
 from flightlake.sinks.tables import AppendTable, TotalsTable
 from flightlake.sinks.warehouse import ParquetWarehouse, Warehouse
-from flightlake.storage import cached
+from flightlake.storage import cached, count_in_one_pass
 from flightlake.streaming.job import AppendJob, StreamJob, each_batch
 
 log = logging.getLogger(__name__)
@@ -60,11 +60,14 @@ class ValidatingJob(StreamJob):
 
     def _process(self, checked: DataFrame, batch: str) -> None:
         with cached(checked):
-            if self.strict and (bad := refused(checked).select("msg_partition", "msg_offset", "reason").first()):
+            # This comes first, because outputs that start on an empty cache each decode the batch for themselves.
+            refusals = count_in_one_pass(refused(checked))
+            if self.strict and refusals:
+                bad = refused(checked).select("msg_partition", "msg_offset", "reason").first()
                 raise RefusedMessageError(f"{bad.reason} at partition {bad.msg_partition}, offset {bad.msg_offset}")
             side_by_side(
                 self.spark,
-                lambda: self.quarantine.append_any(refused(checked), batch),
+                lambda: self.quarantine.append_any(refused(checked), batch, refusals),
                 lambda: self.store(accepted(checked), batch),
             )
 

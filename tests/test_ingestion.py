@@ -5,11 +5,15 @@ All messages and stored rows here are made up, the corrupted ones on purpose.
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from flightlake.plans import ingestion
-from flightlake.session import session_settings
+from flightlake.session import session_settings, side_by_side
+from flightlake.streaming import ingest
 from tests.awkward import MIDNIGHT, write_tables
 from tests.compare import assert_same_rows, physical_plan
 from tests.messages import at, state
@@ -47,3 +51,31 @@ def test_stored_keys_never_count_as_added_whatever_their_ingestion_time(spark, t
     data_dir = write_tables(tmp_path, {"flights_raw": stored + keyless, "flight_messages": messages})
     added = ingestion.ingest_resume_existing_table(spark, data_dir).select("icao24", "time_position")
     assert_same_rows(added, [("new", MIDNIGHT), ("", MIDNIGHT), *[(None, MIDNIGHT)] * 4, ("timeless", None)])
+
+
+def test_a_batch_is_decoded_whole_and_once_before_its_outputs_start(spark, feed, folder, monkeypatch):
+    decoded, at_start = spark.sparkContext.accumulator(0), []
+
+    def counted(value):
+        decoded.add(1)
+        return value
+
+    def start_outputs(*arguments):
+        at_start.append(decoded.value)
+        return side_by_side(*arguments)
+
+    monkeypatch.setattr(ingest, "side_by_side", start_outputs)
+    feed.add((0, b"{cut off")).add((1, state("a"))).add((2, state("b")))
+    records = feed.stream().withColumn("msg_value", F.udf(counted, "binary").asNondeterministic()("msg_value"))
+    job = ingest.StreamingProcessor(spark, folder).drain(records)
+    assert (at_start[0], decoded.value, job.counts["read"]) == (3, 3, 3)
+
+
+@pytest.mark.parametrize(
+    "values, quarantined, saved",
+    [([], 0, 0), ([b'"keep-alive"'], 0, 0), ([None, b"", state(None)], 3, 0), ([state(), state(), b"{"], 1, 1)],
+)
+def test_only_a_batch_with_refused_messages_gets_a_quarantine_folder(spark, feed, folder, values, quarantined, saved):
+    job = ingest.StreamingProcessor(spark, folder).drain(feed.add(*enumerate(values)).stream())
+    assert (job.quarantine.read().count(), job.warehouse.read().count()) == (quarantined, saved)
+    assert Path(job.quarantine.path).exists() == bool(quarantined)
