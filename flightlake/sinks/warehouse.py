ingest_resume_existing_table: drop stored keys before picking first messages

Symptom: Messages whose key the table already held were sorted, shuffled and compared, only to be thrown away.
Evidence: The batches shuffled about 311,000 whole rows to add 210,953, because the broadcast anti-join ran after the aggregate.
Fix: Where the seen keys are broadcast, append_unseen joins first and picks each key's first row from the rest. Larger batches keep the old order, so that a busy key is reduced before their shuffled join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 673 -> 562 s, shuffle 0.96 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1848 -> 1476 s, shuffle 5.72 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 13.16 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 639 -> 531 s, shuffle 0.96 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -70,7 +70,7 @@ class Warehouse(ABC):
         """Store the first row by `order` of each key that the table lacks; return how many.
 
         Only stored rows from the times of `rows` are looked at. Against a small batch they are
-        merely streamed past its keys, so the table is never shuffled for a micro-batch.
+        merely streamed past its keys, so a micro-batch shuffles neither the table nor its own seen rows.
         """
         cover = time_cover(rows, "time_position")
         if cover.rows == 0:
@@ -80,6 +80,8 @@ class Warehouse(ABC):
         if cover.rows <= MAX_BROADCAST_KEYS:
             # The table has each key once, so no more keys are seen than the batch has rows.
             seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
+            return self.append(first_per_key(rows.join(seen, key, "left_anti"), key, order))
+        # This join shuffles, so a busy key's copies are reduced first.
         return self.append(first_per_key(rows, key, order).join(seen, key, "left_anti"))
 
 

@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 
+from flightlake.operators.picks import first_per_key
 from flightlake.records.states import clean
 from flightlake.schema import WAREHOUSE_ROW
 from flightlake.sinks import warehouse as module
@@ -61,6 +62,23 @@ def test_first_write_wins(spark, warehouse, monkeypatch, max_broadcast):
     assert_same_rows(warehouse.read().select("velocity"), [(1.0,), (3.0,), (4.0,)])
 
 
+@pytest.mark.parametrize("max_broadcast, compared", [(0, 9), (100, 4)])
+def test_only_a_small_batch_drops_seen_keys_before_the_shuffle(spark, tmp_path, monkeypatch, max_broadcast, compared):
+    warehouse, counts = ParquetWarehouse(spark, str(tmp_path)), []
+
+    def counting(rows, key, order):
+        counts.append(rows.count())
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr(module, "first_per_key", counting)
+    warehouse.append(stored_rows(spark, *(state(address, velocity=9.0) for address in ["seen", "seen", None])))
+    batch = [state(address, velocity=float(n)) for n, address in enumerate(["", None, "", None, *["seen"] * 5])]
+    assert (warehouse.append_unseen(stored_rows(spark, *batch), ["velocity"]), counts) == (2, [compared])
+    wanted = [("seen", 9.0), ("seen", 9.0), (None, 9.0), ("", 0.0), (None, 1.0)]
+    assert_same_rows(warehouse.read().select("icao24", "velocity"), wanted)
+
+
 def test_days_are_utc_and_include_both_ends(spark, warehouse):
     times = [None, at(-0.001), at(0), at(2 * 86400 - 0.001), at(2 * 86400)]
     warehouse.create()
