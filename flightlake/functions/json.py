@@ -65,9 +65,14 @@ def decode(rows: DataFrame, column: str, schema: StructType, quoted_numbers: boo
     return parsed.select(*rows.columns, _expand(decoded))
 
 
-def decode_by_field(rows: DataFrame, column: str, schema: StructType, quoted_numbers: bool = False) -> DataFrame:
-    """`decode` without its shortcut. Only this one takes a schema with a MIXED_ARRAY."""
-    return rows.select("*", _expand(_by_field(_as_text(column), schema, quoted_numbers)))
+def decode_by_field(
+    rows: DataFrame, column: str, schema: StructType, quoted_numbers: bool = False, diagnose: bool = True
+) -> DataFrame:
+    """`decode` without its shortcut. Only this one takes a schema with a MIXED_ARRAY.
+
+    Without `diagnose` there is no `json_kind` or `well_typed`. They cost further parses, even if dropped later.
+    """
+    return rows.select("*", _expand(_by_field(_as_text(column), schema, quoted_numbers, diagnose)))
 
 
 def by_position(array: str, schema: StructType) -> list[Column]:
@@ -112,7 +117,7 @@ def _doubts(text: str, parsed: str, schema: StructType) -> Iterator[str]:
                 yield f"isnan({value} * 0)"
 
 
-def _by_field(text: str, schema: StructType, quoted_numbers: bool) -> str:
+def _by_field(text: str, schema: StructType, quoted_numbers: bool, diagnose: bool = True) -> str:
     """SQL for the decoded struct. Fields are read as marked texts, so a mistyped one spares the others."""
     marked = _marked(_if_utf8(text))
     json_kind = f"""CASE WHEN texts IS NOT NULL THEN '{OBJECT}'
@@ -120,7 +125,8 @@ def _by_field(text: str, schema: StructType, quoted_numbers: bool) -> str:
                          ELSE '{MALFORMED}' END"""
     fields = _typed_fields("texts", schema, quoted_numbers)
     fitting = (f"(texts.`{MARK}{name}` IS NULL OR {value} IS NOT NULL)" for name, value in fields.items())
-    decoded = _struct({"json_kind": json_kind, "well_typed": " AND ".join(["texts IS NOT NULL", *fitting]), **fields})
+    diagnosis = {"json_kind": json_kind, "well_typed": " AND ".join(["texts IS NOT NULL", *fitting])}
+    decoded = _struct(diagnosis | fields if diagnose else fields)
     return _let("texts", _parse(marked, _texts_type(schema)), decoded)
 
 

@@ -23,7 +23,7 @@ def is_usable() -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its `time` and `states`; they are null where it has no such values."""
-    return json.decode_by_field(responses, "body", SNAPSHOT).drop("body", "json_kind", "well_typed")
+    return json.decode_by_field(responses, "body", SNAPSHOT, diagnose=False).drop("body")
 
 
 def states_inside(box: Box) -> Column:

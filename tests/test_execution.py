@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.analytics import airspace
+from flightlake.functions import json
 from flightlake.operators.picks import first_per_key
 from flightlake.operators.pruning import TimeCover
 from flightlake.operators.spatial import neighbour_candidates
 from flightlake.operators.timeline import Timeline
 from flightlake.plans import changes, flights, ingestion, reports
+from flightlake.records.snapshots import SNAPSHOT, parse_responses
 from flightlake.session import session_settings
 from flightlake.sinks.warehouse import ParquetWarehouse
 from flightlake.sources import tables
@@ -63,6 +65,13 @@ def test_a_filter_on_decoded_fields_parses_nothing_again(spark, tiny_dir):
     assert conditions and not any("from_json" in condition for condition in conditions)
 
 
+def test_a_response_has_its_states_parsed_once_and_as_by_a_full_decode(spark, awkward_dir):
+    responses = read_table(spark, awkward_dir, "api_snapshots")
+    parsed = parse_responses(responses)
+    assert physical_plan(parsed).count("from_json(ArrayType(ArrayType(") == 1
+    assert_same_rows(parsed, json.decode_by_field(responses, "body", SNAPSHOT).select(parsed.columns))
+
+
 def test_both_sides_of_the_proximity_join_share_a_shuffle(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         pairs = airspace.close_approaches(read_table(spark, tiny_dir, "state_vectors"))
